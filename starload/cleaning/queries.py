@@ -17,7 +17,8 @@ def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_sales_partial_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales deliveries cleaned as a feed of quantities, without dates, customers, prices or channels."""
-    return SALES_FEED.clean(SALES_FEED.read(spark, data_dir).select(LINE, DELIVERY, "vente_id", "produit_id", "quantite"))
+    quantities = SALES_FEED.read(spark, data_dir).select(LINE, DELIVERY, "vente_id", "produit_id", "quantite")
+    return SALES_FEED.clean(quantities)
 
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:

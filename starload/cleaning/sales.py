@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from starload.cleaning.faults import BAD_DATE, BAD_QUANTITY, BAD_TYPE, MALFORMED, MISSING_REQUIRED
 from starload.functions.keys import key_or_unknown
 from starload.functions.money import line_amount, round_money
-from starload.functions.parsing import ID_NUMBER_TYPE, is_non_negative, is_whole, parse_date, parse_number
+from starload.functions.parsing import ID_NUMBER_TYPE, is_non_negative, is_whole, parse_date, parse_id, parse_number
 from starload.functions.text import truncate_text
 from starload.operators.columns import INTEGER_TYPES
 from starload.operators.screening import COPY_KEY, FAULT, first_fault, kept_rows
 from starload.schemas import FACT_SALES, LINE
 
+ID_FIELDS = ("vente_id", "produit_id", "client_id")
+
 
 def _parsed(field: str) -> Column:
     return F.col(f"parsed_{field}")
@@ -34,19 +36,16 @@ def assess_sales(raw: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     ``date_formats`` are Spark datetime patterns to accept besides year-month-day and day/month/year.
     """
     types = dict(raw.dtypes)
-
-    def id_number(field: str) -> Column:
-        return F.col(field) if types.get(field) in INTEGER_TYPES else parse_number(F.col(field), ID_NUMBER_TYPE)
-
     parsers = {
-        "vente_id": id_number("vente_id"),
+        "vente_id": parse_number(F.col("vente_id"), ID_NUMBER_TYPE),
         "date_vente": parse_date(F.col("date_vente"), *date_formats),
-        "produit_id": id_number("produit_id"),
-        "client_id": id_number("client_id"),
+        "produit_id": parse_id(F.col("produit_id")),
+        "client_id": parse_id(F.col("client_id")),
         "quantite": parse_number(F.col("quantite")),
         "prix_unitaire": parse_number(F.col("prix_unitaire")),
         "canal": truncate_text(F.col("canal"), FACT_SALES.field("canal").max_length),
     }
+    parsers |= {field: F.col(field) for field in ID_FIELDS if types.get(field) in INTEGER_TYPES}
     rules = [
         ("malformed", MALFORMED, F.col("malformed")),
         ("date_vente", BAD_DATE, _parsed("date_vente").isNull()),
@@ -56,8 +55,8 @@ def assess_sales(raw: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
         ("canal", MISSING_REQUIRED, F.col("canal").isNull()),
         ("vente_id", BAD_TYPE, _integer("vente_id").isNull() | ~is_whole(_parsed("vente_id"))),
         ("quantite", BAD_TYPE, ~is_whole(_parsed("quantite"))),
-        ("produit_id", BAD_TYPE, F.col("produit_id").isNotNull() & _integer("produit_id").isNull()),
-        ("client_id", BAD_TYPE, F.col("client_id").isNotNull() & _integer("client_id").isNull()),
+        ("produit_id", BAD_TYPE, F.col("produit_id").isNotNull() & _parsed("produit_id").isNull()),
+        ("client_id", BAD_TYPE, F.col("client_id").isNotNull() & _parsed("client_id").isNull()),
     ]
     verdict = {FAULT: first_fault((reason, broken) for field, reason, broken in rules if field in types)}
     if "vente_id" in types:
@@ -71,8 +70,8 @@ def price_sales(valid: DataFrame, batch: Sequence[str] = ()) -> DataFrame:
     values = {
         "vente_id": _integer("vente_id"),
         "date_vente": _parsed("date_vente"),
-        "produit_id": key_or_unknown(_integer("produit_id")),
-        "client_id": key_or_unknown(_integer("client_id")),
+        "produit_id": key_or_unknown(_parsed("produit_id")),
+        "client_id": key_or_unknown(_parsed("client_id")),
         "quantite": _integer("quantite"),
         "prix_unitaire": round_money(_parsed("prix_unitaire")),
         "canal": _parsed("canal"),

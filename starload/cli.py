@@ -13,7 +13,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from starload.cleaning.feeds import CUSTOMER_FEED, PRODUCT_FEED, SALES_FEED
-from starload.operators.joins import union_all
+from starload.operators.unions import union_all
 from starload.plans.backfill import backfill, load_one_by_one
 from starload.plans.export import export_star
 from starload.plans.nightly import load_customers, load_products, load_sales

@@ -17,9 +17,11 @@ def _padded(pattern: str) -> str:
     return rf"\A[ \t\r\n]*+{pattern}[ \t\r\n]*+\z"
 
 
+_SHORT_INTEGER = r"\A[0-9]{1,18}+\z"
 _MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _PLAIN_NUMBER = _padded(_MANTISSA)
-_SCIENTIFIC_NUMBER = _padded(rf"{_MANTISSA}[eE][+-]?[0-9]++")
+# An exponent of ten digits would overflow inside the cast and fail the task.
+_SCIENTIFIC_NUMBER = _padded(rf"{_MANTISSA}[eE][+-]?0*[0-9]{{1,9}}")
 # The cast refuses 0e50 as too large and would spend minutes expanding 1e-99999999. Both are zero.
 _VANISHING_NUMBER = _padded(rf"(?:[+-]?(?:0++\.?0*+|\.0++)[eE][+-]?[0-9]++|{_MANTISSA}[eE]-0*+[1-9][0-9]{{5,}}+)")
 
@@ -41,7 +43,9 @@ def parse_number(value: Column, decimal_type: str = MEASURE_TYPE) -> Column:
 
 def parse_id(value: Column) -> Column:
     """A 64-bit id with any fraction cut off, so that ``42``, ``42.0`` and ``42.5`` are one id."""
-    return parse_number(value, ID_NUMBER_TYPE).try_cast("bigint")
+    text = value.cast("string")
+    any_spelling = parse_number(text, ID_NUMBER_TYPE).try_cast("bigint")
+    return F.when(text.rlike(_SHORT_INTEGER), text.try_cast("bigint")).otherwise(any_spelling)
 
 
 def is_whole(number: Column) -> Column:

@@ -67,7 +67,8 @@ def units_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def depots_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted list of depots that hold each product id."""
-    return read_table(spark, data_dir, "stocks").groupBy("produit_id").agg(stocked_depots().alias("entrepots_concernes"))
+    by_product = read_table(spark, data_dir, "stocks").groupBy("produit_id")
+    return by_product.agg(stocked_depots().alias("entrepots_concernes"))
 
 
 def value_per_delivered_product(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.cleaning.feeds import CUSTOMER_FEED, delivery_calendar
-from starload.operators.compare import differences
-from starload.operators.joins import union_all
+from starload.operators.compare import changed_fields
+from starload.operators.unions import union_all
 from starload.schemas import CUSTOMER_FIELDS, DELIVERY
 from starload.warehouse.folder import VersionedFolder
 
@@ -15,22 +15,33 @@ from starload.warehouse.folder import VersionedFolder
 def customer_changes(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
     """The inserts, updates and deletes that lead from the ``stored`` dimension through every snapshot."""
     calendar = delivery_calendar(deliveries)
-    snapshots = CUSTOMER_FEED.clean(deliveries)
-    baselines = union_all(
-        [
-            stored.withColumn(DELIVERY, calendar.agg(F.min(DELIVERY)).scalar()),
-            snapshots.join(calendar, DELIVERY).withColumn(DELIVERY, F.col("next_delivery")),
-        ]
-    ).where(F.col(DELIVERY).isNotNull())
-
-    change_type = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
+    snapshots = CUSTOMER_FEED.clean(deliveries).join(calendar, DELIVERY)
+    baseline = stored.withColumn("next_delivery", calendar.agg(F.min(DELIVERY)).scalar())
+
+    # Each row is compared with the snapshot just before it, and is deleted in the next one if it is absent there.
+    by_delivery = Window.partitionBy("client_id").orderBy(F.asc_nulls_first(DELIVERY))
+    state, delivery, next_delivery = F.struct(*CUSTOMER_FIELDS), F.col(DELIVERY), F.col("next_delivery")
+    neighbours = {
+        "old": F.when(F.lag(next_delivery).over(by_delivery) == delivery, F.lag(state).over(by_delivery)),
+        "deleted_at": F.nullif(next_delivery, F.lead(delivery).over(by_delivery)),
+    }
+    old = F.col("old")
+    written_as = F.when(old.isNull(), "insert").when(old != state, "update")
+    written = _change(delivery, written_as, changed_fields(old, state, CUSTOMER_FIELDS))
+    deleted = _change(F.col("deleted_at"), F.lit("delete"), F.lit(""))
     return (
-        differences(baselines, snapshots, [DELIVERY, "client_id"], CUSTOMER_FIELDS)
-        .withColumn("shown", F.coalesce("new", "old"))
-        .select(DELIVERY, "client_id", change_type.alias("change_type"), "changed_fields", "shown.*")
+        union_all([baseline, snapshots])
+        .withColumns(neighbours)
+        .select("client_id", F.inline(F.array(written, deleted)), *CUSTOMER_FIELDS)
+        .dropna(subset=[DELIVERY, "change_type"])
+        .select(DELIVERY, "client_id", "change_type", "changed_fields", *CUSTOMER_FIELDS)
     )
 
 
+def _change(delivery: Column, change_type: Column, fields: Column) -> Column:
+    return F.struct(delivery.alias(DELIVERY), change_type.alias("change_type"), fields.alias("changed_fields"))
+
+
 def publish_customer_changes(deliveries: DataFrame, stored: DataFrame, path: str) -> DataFrame:
     """Write the changes with a folder per delivery, so that a consumer can pick up where it left off."""
     changes = customer_changes(deliveries, stored).hint("rebalance", DELIVERY)

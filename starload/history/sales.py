@@ -10,7 +10,8 @@ from starload.functions.aggregates import money_total, total
 from starload.functions.keys import is_known
 from starload.functions.money import MONEY_TYPE
 from starload.operators.dedup import keep_first, keep_last
-from starload.operators.joins import attach, union_all
+from starload.operators.joins import attach
+from starload.operators.unions import union_all
 from starload.schemas import DELIVERY, FACT_SALES
 from starload.scratch import materialize
 from starload.warehouse.limits import check_batches, without_refused
@@ -20,13 +21,9 @@ def audit_loads(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
     """Per delivery, the sales that it inserts, really changes and rewrites unchanged, and the table's size after it."""
     sent = materialize(SALES_FEED.clean(deliveries))
     state = F.struct(*(F.col(field.name).try_cast(field.type).alias(field.name) for field in FACT_SALES.attributes))
+    accepted, _ = without_refused(sent, FACT_SALES, DELIVERY)
     # Stored rows act as a delivery without a time, which inserted them before all others.
-    versions = union_all(
-        [
-            without_refused(sent, FACT_SALES, DELIVERY).select("vente_id", DELIVERY, state.alias("state")),
-            stored.select("vente_id", state.alias("state")),
-        ]
-    )
+    versions = union_all(rows.withColumn("state", state) for rows in (accepted, stored))
     previous = F.col("previous")
     effects = (
         versions.withColumn("previous", F.lag("state").over(Window.partitionBy("vente_id").orderBy(DELIVERY)))
@@ -37,7 +34,7 @@ def audit_loads(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
             F.count_if(previous == F.col("state")).alias("unchanged"),
         )
     )
-    verdicts = check_batches(sent, FACT_SALES, [DELIVERY]).select(DELIVERY, "rows_checked", "refused")
+    verdicts = check_batches(sent, FACT_SALES, DELIVERY).select(DELIVERY, "rows_checked", "refused")
     return (
         union_all([deliveries.select(DELIVERY).distinct(), verdicts, effects])
         .groupBy(DELIVERY)
@@ -53,7 +50,7 @@ def audit_loads(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
 
 def restate_revenue(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
     """The days and channels already reported whose sales or revenue the deliveries would change."""
-    accepted = without_refused(materialize(SALES_FEED.clean(deliveries)), FACT_SALES, DELIVERY)
+    accepted, _ = without_refused(materialize(SALES_FEED.clean(deliveries)), FACT_SALES, DELIVERY)
     booking = F.struct("date_vente", "canal", F.col("montant_total").cast(MONEY_TYPE).alias("amount"))
     replacements = (
         keep_last(accepted, ["vente_id"], DELIVERY)
@@ -120,7 +117,8 @@ def discounts(deliveries: DataFrame, prices: DataFrame) -> DataFrame:
     in_force = (first_day.isNull() | (first_day <= day)) & (end_day.isNull() | (day < end_day))
     discount = (F.col("quantite") * F.col("prix_catalogue") - F.col("montant_total")).cast(MONEY_TYPE)
     sales = keep_last(SALES_FEED.clean(deliveries), ["vente_id"], DELIVERY)
-    return attach(sales, prices, ["produit_id"], "left", in_force).select(
+    priced = attach(sales, prices, ["produit_id"], spread_by="vente_id", condition=in_force, keys_like=deliveries)
+    return priced.select(
         "vente_id",
         day,
         "produit_id",

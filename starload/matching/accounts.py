@@ -29,11 +29,12 @@ def group_by_contact(customers: DataFrame) -> DataFrame:
         .agg(F.min("client_id").alias("first_account"), F.count("*").alias("accounts"))
         .where(F.col("accounts") > 1)
     )
-    links = attach(contacts, shared, ["contact"], "inner").select("client_id", "first_account")
+    links = attach(contacts, shared, ["contact"], "inner", spread_by="client_id")
 
-    followers = connected_components(links).toDF("client_id", "group_id")
+    followers = connected_components(links.select("client_id", "first_account")).toDF("client_id", "group_id")
     sizes = followers.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    linked = attach(followers, sizes, ["group_id"]).unionByName(sizes.withColumn("client_id", F.col("group_id")))
+    leaders = sizes.withColumn("client_id", F.col("group_id"))
+    linked = attach(followers, sizes, ["group_id"], spread_by="client_id").unionByName(leaders)
     return customers.join(linked, "client_id", "left").select(
         "client_id",
         F.coalesce("group_id", "client_id").alias("group_id"),
@@ -56,15 +57,17 @@ def match_names(customers: DataFrame, max_edits: int = 2, chunk_size: int = NAME
     equal = names.where(F.col("bearers") > 1).select(*spelling, "name", F.lit(0))
     name_pairs = similar.union(equal).toDF(*spelling, "other_name", "distance")
 
-    chunk_count = F.ceil(F.col("bearers") / chunk_size)
-    visits = (
-        attach(named, name_pairs, spelling, "inner")
-        .select("client_id", "code_postal", F.col("other_name").alias("name"), "distance")
-        .join(names, spelling)
-        .withColumn("chunk", F.explode(F.sequence(F.lit(0), chunk_count - 1)))
+    chunk_counts = names.select(*spelling, F.ceil(F.col("bearers") / chunk_size).alias("chunks"))
+    sought = name_pairs.join(chunk_counts.withColumnRenamed("name", "other_name"), ["code_postal", "other_name"])
+    visits = attach(named, sought, spelling, "inner", spread_by="client_id").select(
+        "client_id",
+        "code_postal",
+        F.col("other_name").alias("name"),
+        "distance",
+        F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"),
     )
-    hosts = named.join(names, spelling).select(
-        *spelling, F.pmod(F.xxhash64("client_id"), chunk_count).alias("chunk"), F.col("client_id").alias("other_id")
+    hosts = attach(named, chunk_counts, spelling, "inner", spread_by="client_id").select(
+        *spelling, F.pmod(F.xxhash64("client_id"), "chunks").alias("chunk"), F.col("client_id").alias("other_id")
     )
     return (
         spread(visits, *spelling, "chunk")

@@ -20,13 +20,14 @@ def suggest_categories(products: DataFrame) -> DataFrame:
     """Every product's ``predicted_categorie`` and the model's ``confidence``; null if no other product is labelled."""
     features = _features(products)
     label = F.col("categorie").alias("label")
-    labels = broadcast_if_small(products.dropna(subset="categorie").groupBy(label).agg(F.count("*").alias("label_size")))
+    label_sizes = products.dropna(subset="categorie").groupBy(label).agg(F.count("*").alias("label_size"))
+    labels = broadcast_if_small(label_sizes)
     labelled = labels.agg(total("label_size")).first()[0]
 
     seen = features.dropna(subset="categorie").where(F.col("feature") != ANY_PRODUCT).groupBy("feature", label).count()
     # Of the labels that share no feature with a product only the commonest can win, or the runner-up in its place.
     commonest = labels.orderBy(F.desc("label_size"), "label").limit(2)
-    model = attach(seen, labels, ["label"], "inner").unionByName(
+    model = seen.join(labels, "label").unionByName(
         commonest.withColumns({"feature": F.lit(ANY_PRODUCT), "count": F.lit(0)})
     )
 
@@ -34,7 +35,7 @@ def suggest_categories(products: DataFrame) -> DataFrame:
     prior = F.try_divide(F.col("label_size") - own, labelled - F.col("categorie").isNotNull().cast("int"))
     support = F.greatest(F.col("count") - own, F.lit(0))
     candidates = (
-        attach(features, model, ["feature"], "inner")
+        attach(features, model, ["feature"], "inner", spread_by="produit_id")
         .where(F.col("label_size") > own)
         .groupBy("produit_id", "label")
         .agg(F.max(prior).alias("prior"), F.sum(F.log1p(support / (prior * SMOOTHING))).alias("evidence"))

@@ -1,87 +1,80 @@
-"""Item-to-item recommendations: what other customers took up just before or after the products that you bought.
+"""Recommendations from customers of the same taste.
 
-Each purchase links to a fixed number of the customer's next ones, so the work is linear in the history however much
-one customer buys. Where these links offer too little, the ranking continues with all products by popularity.
+A customer's *signature* is the product that they come back to most, weighted towards products with enough buyers to
+learn from. Customers with one signature are peers. A product scores the number of a customer's peers who bought it,
+plus its share of all customers, which orders the products that no peer has. Every product thus has a score for every
+customer, and the best are found exactly with work that is linear in the history.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.functions.aggregates import total
-from starload.functions.keys import is_known
+from starload.functions.keys import UNKNOWN_KEY, is_known
 from starload.operators.dedup import top_per_group
-from starload.operators.joins import attach, spread, union_all
+from starload.operators.joins import attach
 from starload.operators.running import running_totals
+from starload.operators.unions import union_all
 from starload.scratch import materialize
 
-CONTEXT = 4
-NEIGHBOURS = 20
-PRIOR_BUYERS = 10
-STRAND_LENGTH = 1_000
-# Affinities are whole millionths, so that their sums, and with them the order of ties, are the same on every run.
-AFFINITY_UNITS = 1_000_000
+# A product that more than this share of the customers buy says nothing about taste.
+STAPLE_SHARE = 1 / 3
+EVERYONE = UNKNOWN_KEY
+RANKS_PER_ROW = 1_000
 
 
 def recommend_products(sales: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
     """For each customer with sales before ``cutoff``, the best ``count`` products that they had not bought by then."""
-    history = materialize(
-        sales.where(is_known("client_id") & is_known("produit_id") & (F.col("date_vente") < cutoff))
-        .groupBy("client_id", "produit_id")
-        .agg(F.min("vente_id").alias("first_sale"))
-    )
-    breadth = history.groupBy("client_id").agg(F.count("*").alias("products_bought"))
-    buyers = history.groupBy("produit_id").agg(F.count("*").alias("buyers"))
-
-    related = attach(history, _neighbours(history, breadth, buyers), ["produit_id"], "inner")
-    evidence = union_all(
-        [
-            history,
-            related.select("client_id", F.col("neighbour").alias("produit_id"), "affinity"),
-            _popular_enough(breadth, buyers, count),
-        ]
-    )
-    score = (total("affinity") + total(1 / (F.col("popularity_rank") + 1))) / AFFINITY_UNITS
+    history = _history(sales.where(is_known("client_id") & is_known("produit_id") & (F.col("date_vente") < cutoff)))
+    customers = materialize(_signatures(history))
+    ranks = _ranks_to_read(customers, count)
+    offered = attach(ranks, _rankings(history, customers), ["signature", "rank"], "inner", spread_by="client_id")
     unbought = (
-        evidence.groupBy("client_id", "produit_id")
-        .agg(score.alias("score"), F.count("first_sale").alias("bought"))
+        union_all([offered, history])
+        .groupBy("client_id", "produit_id")
+        .agg(F.max("score").alias("score"), F.count("purchases").alias("bought"))
         .where(F.col("bought") == 0)
     )
     best = top_per_group(unbought, ["client_id"], [F.desc("score"), "produit_id"], count)
     return best.select("client_id", "place", "produit_id", "score")
 
 
-def _neighbours(history: DataFrame, breadth: DataFrame, buyers: DataFrame) -> DataFrame:
-    """Each product's strongest neighbours, with the damped share of its buyers who bought the two close together."""
-    # A very long history is dealt into strands, so that no task has to sort all of it.
-    strand = F.pmod(F.xxhash64("produit_id"), F.ceil(F.col("products_bought") / STRAND_LENGTH))
-    in_sequence = Window.partitionBy("client_id", "strand").orderBy("first_sale")
-    following = F.array(*(F.lead("produit_id", step).over(in_sequence) for step in range(1, CONTEXT + 1)))
-    links = (
-        spread(attach(history, breadth, ["client_id"]).withColumn("strand", strand), "client_id", "strand")
-        .withColumn("following", following)
-        .select("produit_id", F.explode("following").alias("neighbour"))
-        .dropna()
-        .select(F.stack(F.lit(2), "produit_id", "neighbour", "neighbour", "produit_id"))
-        .toDF("produit_id", "neighbour")
+def _history(sales: DataFrame) -> DataFrame:
+    """Each customer's number of ``purchases`` of a product, and the product's ``reach`` among customers, below 1."""
+    purchases = materialize(sales.groupBy("client_id", "produit_id").agg(F.count("*").alias("purchases")))
+    customer_count = purchases.select("client_id").distinct().count()
+    reach = purchases.groupBy("produit_id").agg((F.count("*") / (customer_count + 1)).alias("reach"))
+    return materialize(attach(purchases, reach, ["produit_id"], spread_by="client_id"))
+
+
+def _signatures(history: DataFrame) -> DataFrame:
+    appeal = F.when(F.col("reach") <= STAPLE_SHARE, F.col("purchases") * F.sqrt("reach")).otherwise(0)
+    signature = F.max_by("produit_id", F.struct(appeal, "produit_id"))
+    return history.groupBy("client_id").agg(signature.alias("signature"), F.count("*").alias("products_bought"))
+
+
+def _rankings(history: DataFrame, customers: DataFrame) -> DataFrame:
+    """The products that each group of peers bought, and all products for ``EVERYONE``, by ``rank`` of their score."""
+    among_peers = (
+        attach(history, customers, ["client_id"], spread_by="produit_id")
+        .groupBy("signature", "produit_id")
+        .agg((F.count("*") + F.max("reach")).alias("score"))
     )
-    counted = links.groupBy("produit_id", "neighbour").count()
-    strongest = top_per_group(counted, ["produit_id"], [F.desc("count"), "neighbour"], NEIGHBOURS)
-    affinity = F.ceil(F.col("count") * AFFINITY_UNITS / (F.col("buyers") + PRIOR_BUYERS))
-    return strongest.join(buyers, "produit_id").select("produit_id", "neighbour", affinity.alias("affinity"))
+    overall = history.groupBy("produit_id").agg(F.max("reach").alias("score")).withColumn("signature", F.lit(EVERYONE))
+    scores, best_first = among_peers.unionByName(overall), [F.desc("score"), "produit_id"]
+    ranked = running_totals(scores, best_first, {"products": F.lit(1)}, groups=["signature"])
+    return ranked.select("signature", (F.col("products_before") + 1).alias("rank"), "produit_id", "score")
 
 
-def _popular_enough(breadth: DataFrame, buyers: DataFrame, count: int) -> DataFrame:
-    """For each customer, so many of the most popular products that ``count`` of them must be new to the customer."""
-    ranked = running_totals(buyers, [F.desc("buyers"), "produit_id"], {"products": F.lit(1)})
-    ranking = ranked.select("produit_id", (F.col("products_before") + 1).alias("popularity_rank"))
+def _ranks_to_read(customers: DataFrame, count: int) -> DataFrame:
+    """So many places in both of a customer's rankings that ``count`` of the products there must be new to them."""
     depth, start = F.col("products_bought") + count, F.col("start")
-    ranks = (
-        breadth.withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(STRAND_LENGTH))))
-        .withColumn("popularity_rank", F.explode(F.sequence(start, F.least(depth, start + STRAND_LENGTH - 1))))
-        .select("client_id", "popularity_rank")
+    return (
+        customers.withColumn("signature", F.explode(F.array("signature", F.lit(EVERYONE))))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(RANKS_PER_ROW))))
+        .withColumn("rank", F.explode(F.sequence(start, F.least(depth, start + RANKS_PER_ROW - 1))))
+        .select("client_id", "signature", "rank")
     )
-    return attach(ranks, ranking, ["popularity_rank"], "inner")

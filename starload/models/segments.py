@@ -19,13 +19,18 @@ MEASURES = ("recency_days", "frequency", "monetary")
 def segment_customers(sales: DataFrame, as_of: date, segments: int = 5, seed: int = 42) -> DataFrame:
     """Each buying customer's measures and ``segment``.
 
-    The measures have long tails and unlike units, so they are clustered as standardised logarithms.
+    The measures have long tails and unlike units, so they are clustered as standardised logarithms. Customers
+    who are all alike form one segment.
     """
     profiles = materialize(buying_profiles(sales, as_of))
+    undivided = profiles.withColumn("segment", F.lit(0))
     if profiles.isEmpty():
-        return profiles.withColumn("segment", F.lit(0))
+        return undivided
     logarithms = F.array(*(F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES))
     points = profiles.withColumn("point", array_to_vector(logarithms))
-    scaled = StandardScaler(inputCol="point", outputCol="features", withMean=True).fit(points).transform(points)
+    scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True).fit(points)
+    if scaler.std.numNonzeros() == 0:
+        return undivided
+    scaled = scaler.transform(points)
     clustering = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment").fit(scaled)
     return clustering.transform(scaled).select(*profiles.columns, "segment")

@@ -4,22 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def changed_fields(old: Column, new: Column, fields: Sequence[str]) -> Column:
+    """The fields in which two structs differ, joined by commas. Null equals only null; a null struct gives ``''``."""
+    both = old.isNotNull() & new.isNotNull()
+    return F.concat_ws(",", *(F.when(both & ~old[name].eqNullSafe(new[name]), name) for name in fields))
+
+
 def differences(old: DataFrame, new: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """One row per key on which the two sides disagree; null equals only null.
+    """One row per key on which the two sides disagree, with its :func:`changed_fields`.
 
     The structs ``old`` and ``new`` hold each side's fields and are null where a side lacks the key.
-    ``changed_fields`` names the differing fields, joined by commas, when both sides have it.
     """
     before, after = F.col("old"), F.col("new")
-    both = before.isNotNull() & after.isNotNull()
-    changed = F.concat_ws(",", *(F.when(both & ~before[name].eqNullSafe(after[name]), name) for name in fields))
     return (
         old.select(*keys, F.struct(*fields).alias("old"))
         .join(new.select(*keys, F.struct(*fields).alias("new")), list(keys), "full")
-        .withColumn("changed_fields", changed)
-        .where(~both | (F.col("changed_fields") != ""))
+        .withColumn("changed_fields", changed_fields(before, after, fields))
+        .where(before.isNull() | after.isNull() | (F.col("changed_fields") != ""))
     )

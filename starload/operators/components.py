@@ -21,20 +21,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     first, second = edges.columns
     links = materialize(_pointing_down(edges.select(F.greatest(first, second), F.least(first, second))))
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize(_large_star(links))
+        links = materialize(_small_star(links))
     return links
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every node past its parent, at that parent's lowest parent."""
     lowest = links.groupBy("node").agg(F.min("parent")).toDF("parent", "lowest")
-    return _pointing_down(attach(links, lowest, ["parent"]).select("node", F.coalesce("lowest", "parent")))
+    moved = attach(links, lowest, ["parent"], spread_by="node")
+    return moved.select("node", F.coalesce("lowest", "parent").alias("parent"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point every node, and its other parents, at its lowest parent."""
     lowest = links.groupBy("node").agg(F.min("parent").alias("lowest"))
-    return _pointing_down(attach(links, lowest, ["node"]).select("parent", "lowest").union(lowest))
+    moved = attach(links, lowest, ["node"], spread_by="parent")
+    return _pointing_down(moved.select("parent", "lowest").union(lowest))
 
 
 def _are_stars(links: DataFrame) -> bool:

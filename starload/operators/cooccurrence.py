@@ -9,15 +9,19 @@ basket is cut into blocks that are spread over the cluster.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.dedup import top_per_group
-from starload.operators.joins import attach, spread, union_all
+from starload.operators.joins import attach, find_hot_keys, salted_join, spread
+from starload.operators.unions import union_all
 from starload.scratch import materialize
 
 BLOCK_SIZE = 128
-ITERATIONS_PER_WRITE = 4
+ITERATIONS_PER_WRITE = 5
+LINKS_PER_TASK = 1_000_000
+
+PAIR = ["item", "partner"]
 
 
 def frequent_pairs(memberships: DataFrame, min_baskets: int, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -25,18 +29,18 @@ def frequent_pairs(memberships: DataFrame, min_baskets: int, block_size: int = B
 
     Such a pair still meets in some basket when the item's ``min_baskets - 1`` largest are set aside.
     """
-    pair, ordered = ["item", "partner"], F.col("item") < F.col("partner")
+    ordered = F.col("item") < F.col("partner")
     large = memberships.where(F.col("size") > block_size)
     meetings = _meetings_in_small_baskets(memberships, block_size)
     if large.isEmpty():
-        counted = meetings.where(ordered).groupBy(*pair).agg(F.count("*").alias("baskets"))
+        counted = meetings.where(ordered).groupBy(*PAIR).agg(F.count("*").alias("baskets"))
     else:
         set_aside = _largest_baskets(large, min_baskets - 1)
         meetings = meetings.unionByName(_meetings_in_large_baskets(large, set_aside, block_size))
-        found = meetings.where(ordered).groupBy(*pair).agg(F.count("*").alias("baskets"))
-        looked_up = attach(found, set_aside, ["item"], "inner").join(_as_partners(large), ["basket", "partner"], "semi")
-        both = union_all([found, looked_up.select(*pair, F.lit(1).alias("baskets"))])
-        counted = both.groupBy(*pair).agg(F.sum("baskets").alias("baskets"))
+        found = materialize(meetings.where(ordered).groupBy(*PAIR).agg(F.count("*").alias("baskets")))
+        looked_up = _look_up(found, set_aside, large, "semi")
+        both = union_all([found, looked_up.select(*PAIR, F.lit(1).alias("baskets"))])
+        counted = both.groupBy(*PAIR).agg(F.sum("baskets").alias("baskets"))
     return counted.where(F.col("baskets") >= min_baskets)
 
 
@@ -45,46 +49,70 @@ def partner_counts(memberships: DataFrame, block_size: int = BLOCK_SIZE) -> Data
 
     Everything in its largest basket is a partner, so only partners outside that basket have to be listed.
     """
-    others = F.col("item") != F.col("partner")
     large = memberships.where(F.col("size") > block_size)
     meetings = _meetings_in_small_baskets(memberships, block_size)
     if large.isEmpty():
-        return meetings.where(others).distinct().groupBy("item").agg(F.count("*").alias("partners"))
+        return meetings.distinct().groupBy("item").agg(F.count("*").alias("partners"))
     set_aside = _largest_baskets(large, 1)
-    met = meetings.unionByName(_meetings_in_large_baskets(large, set_aside, block_size)).where(others).distinct()
-    outside = attach(met, set_aside, ["item"]).join(_as_partners(large), ["basket", "partner"], "left_anti")
+    met = materialize(meetings.unionByName(_meetings_in_large_baskets(large, set_aside, block_size)).distinct())
+    outside = _look_up(met, set_aside, large, "anti")
     parts = outside.select("item", F.lit(1).alias("partners")).union(set_aside.select("item", F.col("size") - 1))
     return parts.groupBy("item").agg(F.sum("partners").alias("partners"))
 
 
-def page_rank(memberships: DataFrame, iterations: int, damping: float) -> DataFrame:
+def page_rank(memberships: DataFrame, iterations: int, damping: float, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Each item's PageRank ``score`` in the graph whose edge weights count shared baskets.
 
-    The graph is never built. Items pay into their baskets and each basket pays its sum back to all its members,
-    which costs two passes over the memberships. A private pool per item refunds what it thereby paid to itself.
+    The edges of a large basket are never built. Its members pay into it and it pays the sum to each of them, while a
+    negative link from every member to itself takes back its own part.
     """
-    shared = memberships.where(F.col("size") > 1)
-    items = materialize(
-        shared.groupBy("item").agg(F.sum(F.col("size") - 1).alias("weight"), F.count("*").alias("baskets"))
-    )
+    shared, large = memberships.where(F.col("size") > 1), memberships.where(F.col("size") > block_size)
+    items = materialize(shared.groupBy("item").agg(F.sum(F.col("size") - 1).alias("total_weight")))
     item_count = max(items.count(), 1)
-    pool = ["is_private", "pool"]
-    in_baskets = shared.join(items, "item").select(F.lit(False), "basket", "item", 1 / F.col("weight"), F.lit(1))
-    in_private = items.select(F.lit(True), "item", "item", 1 / F.col("weight"), -F.col("baskets"))
-    links = materialize(in_baskets.union(in_private).toDF(*pool, "item", "pays_in", "draws_out"))
+    weighted = attach(_links(memberships, block_size), items, ["item"], spread_by="target", keys_like=shared)
+    share = F.col("weight") / F.col("total_weight")
+    links = materialize(weighted.select("item", "target", "blocks", share.alias("share")))
+    blocks = None if large.isEmpty() else materialize(_blocks(large, block_size).withColumnRenamed("basket", "target"))
+    hot = find_hot_keys(links, ["item"]) if item_count > LINKS_PER_TASK else []
 
     scores = items.select("item", F.lit(1 / item_count).alias("score"))
     for iteration in range(1, iterations + 1):
-        paid = attach(links, scores, ["item"], "inner")
-        pools = paid.groupBy(*pool).agg(F.sum(F.col("score") * F.col("pays_in")).alias("held"))
-        drawn = F.sum(F.col("held") * F.col("draws_out"))
-        score = drawn * damping + (1 - damping) / item_count
-        scores = attach(links, pools, pool, "inner").groupBy("item").agg(score.alias("score"))
+        paying = salted_join(links, scores.hint("shuffle_hash"), ["item"], "inner", hot=hot, spread_by="target")
+        payments = paying.select("target", "blocks", (F.col("score") * F.col("share")).alias("amount"))
+        received = payments if blocks is None else _pay_out_baskets(payments, blocks)
+        score = F.sum("amount") * damping + (1 - damping) / item_count
+        scores = received.groupBy(F.col("target").alias("item")).agg(score.alias("score"))
         if iteration % ITERATIONS_PER_WRITE == 0:
             scores = materialize(scores)
     return scores
 
 
+def _links(memberships: DataFrame, block_size: int) -> DataFrame:
+    """Weighted links from an item to a ``target``: an item if ``blocks`` is 0, else a basket of so many blocks."""
+    large, to_item = memberships.where(F.col("size") > block_size), F.lit(0)
+    pairs = _meetings_in_small_baskets(memberships, block_size).groupBy(*PAIR).count()
+    return (
+        pairs.select("item", "partner", to_item, "count")
+        .union(large.select("item", "basket", _block_count(block_size), F.lit(1)))
+        .union(large.select("item", "item", to_item, F.lit(-1)))
+        .toDF("item", "target", "blocks", "weight")
+    )
+
+
+def _pay_out_baskets(payments: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Replace the payments into each basket by their sum paid to every member."""
+    # Blocks count from 1, so a payment to an item gets block 0 and matches none.
+    every_block = F.sequence(F.least("blocks", F.lit(1)), "blocks")
+    payees = F.when(F.col("blocks") == 0, F.array("target")).otherwise(F.col("members"))
+    return (
+        payments.groupBy("target", "blocks")
+        .agg(F.sum("amount").alias("amount"))
+        .withColumn("block", F.explode(every_block))
+        .join(blocks, ["target", "block"], "left")
+        .select(F.explode(payees).alias("target"), "amount")
+    )
+
+
 def _meetings_in_small_baskets(memberships: DataFrame, block_size: int) -> DataFrame:
     small = memberships.where(F.col("size").between(2, block_size))
     members = small.groupBy("basket").agg(F.collect_list("item").alias("members"))
@@ -92,22 +120,30 @@ def _meetings_in_small_baskets(memberships: DataFrame, block_size: int) -> DataF
 
 
 def _meetings_in_large_baskets(large: DataFrame, set_aside: DataFrame, block_size: int) -> DataFrame:
-    block_count = F.ceil(F.col("size") / block_size)
-    block = F.pmod(F.xxhash64("item"), block_count).alias("block")
-    blocks = large.groupBy("basket", block).agg(F.collect_list("item").alias("members"))
-    visits = large.join(set_aside, ["basket", "item"], "left_anti").select(
-        "basket", "item", F.explode(F.sequence(F.lit(0), block_count - 1)).alias("block")
-    )
-    return _with_partners(spread(visits, "basket", "block").join(blocks, ["basket", "block"]))
+    every_block = F.explode(F.sequence(F.lit(1), _block_count(block_size))).alias("block")
+    visits = large.join(set_aside, ["basket", "item"], "left_anti").select("basket", "item", every_block)
+    return _with_partners(spread(visits, "basket", "block").join(_blocks(large, block_size), ["basket", "block"]))
+
+
+def _block_count(block_size: int) -> Column:
+    return F.ceil(F.col("size") / block_size)
+
+
+def _blocks(large: DataFrame, block_size: int) -> DataFrame:
+    block = (F.pmod(F.xxhash64("item"), _block_count(block_size)) + 1).alias("block")
+    return large.groupBy("basket", block).agg(F.collect_list("item").alias("members"))
 
 
 def _with_partners(visits: DataFrame) -> DataFrame:
-    return visits.select("item", F.explode("members").alias("partner"))
+    return visits.select("item", F.explode("members").alias("partner")).where(F.col("item") != F.col("partner"))
 
 
 def _largest_baskets(large: DataFrame, count: int) -> DataFrame:
     return materialize(top_per_group(large, ["item"], [F.desc("size"), "basket"], count).drop("place"))
 
 
-def _as_partners(memberships: DataFrame) -> DataFrame:
-    return memberships.select("basket", F.col("item").alias("partner"))
+def _look_up(pairs: DataFrame, set_aside: DataFrame, large: DataFrame, how: str) -> DataFrame:
+    """Pairs by whether the partner is (``semi``) or is not (``anti``) in a basket set aside for the item."""
+    members = large.select("basket", F.col("item").alias("partner"))
+    visits = attach(pairs, set_aside, ["item"], spread_by="partner")
+    return attach(visits, members, ["basket", "partner"], how, spread_by="item")

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.operators.joins import attach, union_all
+from starload.operators.joins import attach
+from starload.operators.unions import union_all
 from starload.scratch import materialize
 
 CROWDED_BUCKET = 64
@@ -33,7 +34,7 @@ def near_texts(texts: DataFrame, max_edits: int, crowded_bucket: int = CROWDED_B
     entries = _take_segments(entries.where(F.length("text") >= F.col("surplus")), max_edits)
     settled = []
     while not (crowded := _crowded_buckets(entries, max_edits, crowded_bucket)).isEmpty():
-        marked = materialize(attach(entries, crowded, ["bucket"]))
+        marked = materialize(attach(entries, crowded, ["bucket"], spread_by="text"))
         settled.append(marked.where(F.col("count").isNull()).drop("count"))
         entries = _take_segments(marked.where(F.col("count").isNotNull()).drop("count"), max_edits)
     return _compare(union_all([*settled, entries]), max_edits)

@@ -1,9 +1,12 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+A lookup table that Spark can broadcast needs no help. Otherwise the detail rows of each hot key are *salted* over
+all shuffle partitions, and that key's lookup rows are repeated for every salt. All other keys join as they are.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -11,22 +14,63 @@ from pyspark.sql import functions as F
 from starload.scratch import materialize
 
 BROADCAST_ROW_LIMIT = 200_000
+HOT_SHARE = 0.01
+
+_SALT = "_salt"
 
 
 def attach(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left", condition: Column | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    spread_by: str,
+    condition: Column | None = None,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join a per-key ``summary`` to the detail ``rows``. Null keys match each other.
+    """Join detail ``rows`` to a ``lookup`` with few rows per key: ``left``, ``inner``, ``semi`` or ``anti``.
 
-    A plain join would reuse the partitioning of the aggregation behind ``summary``, and adaptive execution splits
-    a skewed join only when both sides come straight from a shuffle. Null-safe keys hash differently, which gives
-    the small side a shuffle of its own and leaves Spark free to spread a hot key over many tasks.
+    ``spread_by`` names a column that varies among the rows of one key. The search for hot keys reads the keys of
+    ``rows`` once more; where that is costly, ``keys_like`` is a plain table in which the same keys are hot.
     """
-    aliases = {key: f"_summary_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    hot = [] if _fits_broadcast(lookup) else find_hot_keys(rows if keys_like is None else keys_like, keys)
+    return salted_join(rows, lookup, keys, how, hot=hot, spread_by=spread_by, condition=condition)
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of at most ``1 / HOT_SHARE`` keys, among which is every key on more than that share of the rows."""
+    return rows.select(_key_hash(keys).alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    *,
+    hot: Sequence[int],
+    spread_by: str,
+    condition: Column | None = None,
+) -> DataFrame:
+    """:func:`attach` with the result of :func:`find_hot_keys` given. It affects the balance, never the rows."""
+    if hot:
+        is_hot, salts = _key_hash(keys).isin(*hot), _shuffle_partitions(rows)
+        rows = rows.withColumn(_SALT, F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0))
+        lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+        keys = [*keys, _SALT]
+    aliases = {key: f"_lookup_{key}" for key in keys}
+    matches = [F.col(key) == F.col(alias) for key, alias in aliases.items()]
     if condition is not None:
         matches.append(condition)
-    return rows.join(summary.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+    return rows.join(lookup.withColumnsRenamed(aliases), matches, how).drop(_SALT, *aliases.values())
+
+
+def join_groups(rows: DataFrame, per_group: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join in which null keys match each other, as they do in a grouping."""
+    aliases = {key: f"_group_{key}" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    return rows.join(per_group.withColumnsRenamed(aliases), matches, "left").drop(*aliases.values())
 
 
 def broadcast_if_small(rows: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -36,19 +80,24 @@ def broadcast_if_small(rows: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) ->
     return F.broadcast(lookup) if size.get["rows"] <= row_limit else lookup
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of one or more frames, matched by column name. Columns that a frame lacks are null."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
-
-
-def union_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
-    """All rows of the named frames, with a first column ``label`` that says which frame each came from."""
-    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
-
-
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Hash rows over all shuffle partitions ahead of a step that multiplies them.
 
     Adaptive execution sizes tasks by their input, and would otherwise pack such rows into a few tasks.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(_shuffle_partitions(rows), *keys)
+
+
+def _key_hash(keys: Sequence[str]) -> Column:
+    # Hashed as text, so that both sides agree on which keys are hot even if one holds them in a wider integer type.
+    return F.xxhash64(*(F.col(key).cast("string") for key in keys))
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Spark's own size test: the planner's estimate against ``spark.sql.autoBroadcastJoinThreshold``."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

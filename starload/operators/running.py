@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starload.operators.joins import attach
+from starload.operators.joins import join_groups
 from starload.scratch import materialize
 
 
@@ -45,7 +45,7 @@ def running_totals(
         totals[f"{name}_before"] = _or_zero(F.col("_earlier")[name]) + _or_zero(F.sum(value).over(earlier_rows))
         totals[f"{name}_total"] = F.coalesce(F.col("_whole")[name], _or_zero(F.sum(value).over(whole_piece)))
     # Only the first and the last group of a range can reach beyond it, so there are at most two offsets per range.
-    return attach(cut, F.broadcast(offsets), piece).withColumns(totals).select(*rows.columns, *totals)
+    return join_groups(cut, F.broadcast(offsets), piece).withColumns(totals).select(*rows.columns, *totals)
 
 
 def _or_zero(value: Column) -> Column:

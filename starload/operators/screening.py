@@ -49,7 +49,7 @@ def rejected_rows(assessed: DataFrame, order: str, batch: Sequence[str] = ()) ->
         "reason": F.when(is_duplicate, DUPLICATE).otherwise(F.col(FAULT)),
         "first_copy": F.when(is_duplicate, F.col("first_copy")),
     }
-    return attach(assessed, repeated, keys).withColumns(verdict).where(F.col("reason").isNotNull())
+    return attach(assessed, repeated, keys, spread_by=order).withColumns(verdict).where(F.col("reason").isNotNull())
 
 
 def collapse_copies(assessed: DataFrame, order: str, batch: Sequence[str] = ()) -> DataFrame:

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starload.functions.dates import month_of
 from starload.warehouse.folder import VersionedFolder
-from starload.warehouse.members import with_attributes
+from starload.warehouse.members import describe_sales
 
 EXPORT_COLUMNS = (
     "vente_id", "date_vente", "sale_month", "produit_id", "client_id", "quantite", "canal", "montant_total",
@@ -16,9 +17,12 @@ EXPORT_COLUMNS = (
 
 def flatten_star(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Every sale with its month and the attributes of its product and customer, where the dimensions have them."""
-    with_product = with_attributes(sales, products, "produit_id", "categorie", "fournisseur", nom_produit="nom")
-    with_both = with_attributes(with_product, customers, "client_id", "ville", "pays", "statut", nom_client="nom")
-    return with_both.withColumn("sale_month", month_of("date_vente")).select(*EXPORT_COLUMNS)
+    described = describe_sales(
+        sales,
+        products.select("produit_id", F.col("nom").alias("nom_produit"), "categorie", "fournisseur"),
+        customers.select("client_id", F.col("nom").alias("nom_client"), "ville", "pays", "statut"),
+    )
+    return described.withColumn("sale_month", month_of("date_vente")).select(*EXPORT_COLUMNS)
 
 
 def export_star(sales: DataFrame, customers: DataFrame, products: DataFrame, path: str) -> DataFrame:

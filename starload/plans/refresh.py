@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.aggregates import money_total
 from starload.functions.dates import timestamp_literal
-from starload.operators.joins import union_all
+from starload.operators.unions import union_all
 from starload.plans.nightly import load_customers, load_products, load_sales
 from starload.quality.gate import check_table
 from starload.schemas import DIM_PRODUCTS, FACT_SALES

@@ -50,9 +50,9 @@ def flag_anomalies(
 
 def limit_report(feed: Feed, deliveries: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per delivery and column, the cleaned rows beyond the target's limits, and whether the load must be refused."""
-    checked = check_batches(feed.clean(deliveries), feed.target, [DELIVERY])
-    every_delivery = deliveries.select(DELIVERY).distinct().join(checked, DELIVERY, "left").fillna(0).fillna(False)
-    by_column = every_delivery.unpivot([DELIVERY, "rows_checked", "refused"], list(columns), "column_name", "violations")
+    checked = check_batches(feed.clean(deliveries), feed.target, DELIVERY)
+    verdicts = deliveries.select(DELIVERY).distinct().join(checked, DELIVERY, "left").fillna(0).fillna(False)
+    by_column = verdicts.unpivot([DELIVERY, "rows_checked", "refused"], list(columns), "column_name", "violations")
     table_name = F.lit(feed.target.name).alias("table_name")
     return by_column.select(table_name, DELIVERY, "column_name", "rows_checked", "violations", "refused")
 
@@ -63,12 +63,13 @@ def duplicate_conflicts(deliveries: DataFrame) -> DataFrame:
     identified = deliveries.where(F.col("vente_id").isNotNull())
     repeated = identified.groupBy(*sale).count().where(F.col("count") > 1).select(*sale)
     versions = (
-        attach(identified, repeated, sale, "inner")
+        attach(identified, repeated, sale, "semi", spread_by=LINE)
         .groupBy(DELIVERY, *SALE_FIELDS)
         .agg(F.count("*").alias("copies"), F.min(LINE).alias(LINE))
     )
     valid = F.col(FAULT).isNull()
-    return assess_sales(versions).groupBy(*sale).agg(
+    by_sale = assess_sales(versions).groupBy(*sale)
+    return by_sale.agg(
         F.sum("copies").alias("copies"),
         F.min(LINE).alias(f"first_{LINE}"),
         F.count("*").alias("versions"),

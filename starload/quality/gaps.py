@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starload.operators.joins import union_all
 from starload.operators.running import running_totals
+from starload.operators.unions import union_all
 
 BLOCK_BITS = 14
 

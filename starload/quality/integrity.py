@@ -57,13 +57,11 @@ def stale_members(dimension: DataFrame, still_sent: DataFrame, sales: DataFrame,
 def reconcile_products(products: DataFrame, stocks: DataFrame, stored: DataFrame) -> DataFrame:
     """The products on which source and warehouse disagree, with the stock and value that a load would move."""
     source = roll_up_catalogue(products, stocks)
-    status = (
-        F.when(F.col("old").isNull(), "only_source").when(F.col("new").isNull(), "only_warehouse").otherwise("different")
-    )
+    one_sided = F.when(F.col("old").isNull(), "only_source").when(F.col("new").isNull(), "only_warehouse")
     units = {side: F.coalesce(f"{side}.quantite_total_stock", F.lit(0)) for side in ("old", "new")}
     return differences(stored, source, ["produit_id"], DIM_PRODUCTS.attribute_names).select(
         "produit_id",
-        status.alias("status"),
+        one_sided.otherwise("different").alias("status"),
         "changed_fields",
         (units["new"] - units["old"]).alias("stock_change"),
         money_difference(F.col("new.valeur_stock"), F.col("old.valeur_stock")).alias("value_change"),

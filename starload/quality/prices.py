@@ -15,9 +15,8 @@ def median_prices(sales: DataFrame) -> DataFrame:
 
     The median is read off a histogram of prices, so a best seller's prices are never gathered in one place.
     """
-    histogram = (
-        sales.where(is_known("produit_id") & (F.col("prix_unitaire") > 0)).groupBy("produit_id", "prix_unitaire").count()
-    )
+    priced_sales = sales.where(is_known("produit_id") & (F.col("prix_unitaire") > 0))
+    histogram = priced_sales.groupBy("produit_id", "prix_unitaire").count()
     ranked = running_totals(histogram, ["prix_unitaire"], {"sales": F.col("count")}, groups=["produit_id"])
     before, priced = F.col("sales_before"), F.col("sales_total")
     holds_the_middle = (before * 2 < priced) & ((before + F.col("count")) * 2 >= priced)
@@ -34,7 +33,7 @@ def price_outliers(sales: DataFrame, factor: int = 5, min_sales: int = 5) -> Dat
     )
     usual = median_prices(sales).where(F.col("priced_sales") >= min_sales)
     return (
-        attach(sales.where(is_known("produit_id")), usual, ["produit_id"], "inner")
+        attach(sales.where(is_known("produit_id")), usual, ["produit_id"], "inner", spread_by="vente_id")
         .select("vente_id", "produit_id", price, median, "priced_sales", outlier_type.alias("outlier_type"))
         .where(F.col("outlier_type").isNotNull())
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.aggregates import total
-from starload.operators.joins import union_all
+from starload.operators.unions import union_all
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
@@ -14,7 +14,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     names, types = zip(*rows.dtypes, strict=True)
     cells = rows.select(F.posexplode(F.array(*(F.col(name).cast("string") for name in names))).alias("index", "value"))
     frequencies = cells.groupBy("index", "value").count()
-    every_column = rows.sparkSession.range(0, len(names), numPartitions=1).select(F.col("id").cast("int").alias("index"))
+    every_column = rows.sparkSession.range(0, len(names), numPartitions=1).selectExpr("int(id) AS index")
 
     value, count = F.col("value"), F.col("count")
     is_text = F.get(F.lit([data_type == "string" for data_type in types]), "index")

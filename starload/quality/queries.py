@@ -9,7 +9,7 @@ from starload.cleaning.customers import assess_customers
 from starload.cleaning.feeds import CUSTOMER_FEED, FEEDS, PRODUCT_FEED, SALES_FEED
 from starload.cleaning.sales import assess_sales
 from starload.functions.parsing import parse_id
-from starload.operators.joins import union_all, union_labelled
+from starload.operators.unions import union_all, union_labelled
 from starload.quality.deliveries import delivery_outcomes, duplicate_conflicts, flag_anomalies, limit_report
 from starload.quality.gaps import find_id_gaps
 from starload.quality.gate import NOT_NULL, check_table
@@ -49,7 +49,7 @@ def count_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enforce_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned delivery of the three feeds tested against its table's limits."""
-    return union_all(limit_report(feed, feed.read(spark, data_dir), at_risk) for feed, at_risk in COLUMNS_AT_RISK.items())
+    return union_all(limit_report(feed, feed.read(spark, data_dir), COLUMNS_AT_RISK[feed]) for feed in FEEDS)
 
 
 def cleaning_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

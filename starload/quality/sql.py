@@ -154,7 +154,7 @@ RAW_COLUMN_PROFILE = " UNION ALL ".join(
 ORPHAN_KEYS = " UNION ALL ".join(
     f"""
     SELECT '{key}' AS column_name, {SALE_MONTH} AS sale_month,
-        CASE WHEN coalesce(sale.{key}, -1) = -1 THEN 'unknown' ELSE if(dim.{key} IS NULL, 'orphan', 'matched') END status,
+        if(coalesce(sale.{key}, -1) = -1, 'unknown', if(dim.{key} IS NULL, 'orphan', 'matched')) AS status,
         count(*) AS sale_count, count(DISTINCT nullif(sale.{key}, -1)) AS distinct_keys, {REVENUE} AS revenue
     FROM fact_ventes sale LEFT JOIN {table} dim ON sale.{key} = dim.{key} GROUP BY ALL
     """

@@ -14,14 +14,12 @@ from starload.scratch import materialize
 def basket_memberships(sales: DataFrame) -> DataFrame:
     """One row per ``basket`` and ``item``, with the basket's ``size``. Its lowest sale number identifies a basket."""
     visit = ["client_id", "date_vente"]
-    items = (
-        sales.where(F.col("date_vente").isNotNull() & is_known("client_id") & is_known("produit_id"))
-        .groupBy(*visit, F.col("produit_id").alias("item"))
-        .agg(F.min("vente_id").alias("first_sale"))
-    )
+    known = sales.where(F.col("date_vente").isNotNull() & is_known("client_id") & is_known("produit_id"))
+    items = known.groupBy(*visit, F.col("produit_id").alias("item")).agg(F.min("vente_id").alias("first_sale"))
     baskets = items.groupBy(*visit).agg(F.min("first_sale").alias("basket"), F.count("*").alias("size"))
     opens_basket = (F.col("first_sale") == F.col("basket")).alias("opens_basket")
-    return materialize(attach(items, baskets, visit).select("basket", "item", "size", opens_basket))
+    sized = attach(items, baskets, visit, spread_by="item", keys_like=known)
+    return materialize(sized.select("basket", "item", "size", opens_basket))
 
 
 def product_affinities(sales: DataFrame, min_baskets: int = 3) -> DataFrame:
@@ -29,9 +27,11 @@ def product_affinities(sales: DataFrame, min_baskets: int = 3) -> DataFrame:
     memberships = basket_memberships(sales)
     basket_count = memberships.where("opens_basket").count()
     support = memberships.groupBy("item").count()
-    pairs = frequent_pairs(memberships, min_baskets).toDF("produit_a", "produit_b", "baskets_both")
-    for side in "ab":
-        pairs = attach(pairs, support.toDF(f"produit_{side}", f"baskets_{side}"), [f"produit_{side}"])
+    frequent = materialize(frequent_pairs(memberships, min_baskets).toDF("produit_a", "produit_b", "baskets_both"))
+    pairs = frequent
+    for side, other in (("a", "produit_b"), ("b", "produit_a")):
+        counts = support.toDF(f"produit_{side}", f"baskets_{side}")
+        pairs = attach(pairs, counts, [f"produit_{side}"], spread_by=other, keys_like=frequent)
     both, first, second = F.col("baskets_both"), F.col("baskets_a"), F.col("baskets_b")
     lift = both.cast("double") * basket_count / (first.cast("double") * second)
     return pairs.withColumns({"confidence_ab": both / first, "confidence_ba": both / second, "lift": lift})

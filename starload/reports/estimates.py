@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starload.functions.dates import month_of
 from starload.functions.keys import is_known
 from starload.operators.dedup import top_per_group
-from starload.operators.joins import attach
+from starload.operators.joins import join_groups
 
 STRATUM = ["sale_month", "canal"]
 GRAINS = ["month_channel", "month", "channel", "all"]
@@ -85,6 +85,6 @@ def stratified_sample(sales: DataFrame, per_stratum: int = 25, seed: int = 42) -
     drawn = top_per_group(monthly, STRATUM, [F.xxhash64(F.lit(seed), "vente_id"), "vente_id"], per_stratum)
     sizes = monthly.groupBy(*STRATUM).agg(F.count("*").alias("stratum_size"))
     weight = F.col("stratum_size") / F.least("stratum_size", F.lit(per_stratum))
-    return attach(drawn, sizes, STRATUM).select(
+    return join_groups(drawn, sizes, STRATUM).select(
         "vente_id", *STRATUM, "montant_total", "stratum_size", weight.alias("weight")
     )

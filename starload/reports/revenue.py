@@ -9,7 +9,7 @@ from starload.functions.aggregates import money_total, total
 from starload.functions.dates import month_number, month_of
 from starload.functions.keys import is_known, known_key
 from starload.functions.money import ratio
-from starload.warehouse.members import with_attributes
+from starload.warehouse.members import describe_sales
 
 
 def revenue_by_day_and_channel(sales: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def month_category_country_cube(sales: DataFrame, customers: DataFrame, products
     """
     month, category, country = "sale_month", "categorie", "pays"
     buyer = ["client_id", country]
-    described = with_attributes(with_attributes(sales, products, "produit_id", category), customers, "client_id", country)
+    described = describe_sales(sales, products.select("produit_id", category), customers.select("client_id", country))
     per_buyer = (
         described.withColumn(month, month_of("date_vente"))
         .groupingSets([[month, category, *buyer], [month, *buyer], [category, *buyer], buyer], month, category, *buyer)
@@ -70,7 +70,7 @@ def growth_by_category(sales: DataFrame, products: DataFrame) -> DataFrame:
     months = Window.partitionBy("categorie").orderBy(month_number("sale_month"))
     revenue, last_month, last_year = F.col("revenue"), F.col("previous_month"), F.col("previous_year")
     return (
-        with_attributes(per_product, products, "produit_id", "categorie")
+        per_product.join(products.where(is_known("produit_id")), "produit_id", "left")
         .groupBy("categorie", "sale_month")
         .agg(money_total(revenue).alias("revenue"))
         .withColumn("previous_month", F.max(revenue).over(months.rangeBetween(-1, -1)))

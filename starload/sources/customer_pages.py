@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from starload.functions.aggregates import total
 from starload.functions.parsing import parse_id
 from starload.operators.dedup import top_per_group
-from starload.operators.joins import attach, union_all
+from starload.operators.joins import attach
+from starload.operators.unions import union_all
 from starload.schemas import CUSTOMER_FIELDS
 from starload.scratch import materialize
 from starload.sources.http_client import DEFAULT_RETRY_SECONDS, MAX_ATTEMPTS, OK, RETRY_SECONDS_PATTERN, THROTTLED
@@ -48,7 +49,8 @@ def walk_listings(responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> Dat
         .groupBy(LISTING)
         .agg(F.min("page").alias("last_page"), F.min_by("ending", "page").alias("outcome"))
     )
-    return attach(pages, ends, [LISTING], "inner", F.col("page") <= F.col("last_page")).drop("ending")
+    walked = attach(pages, ends, [LISTING], "inner", spread_by="page", condition=F.col("page") <= F.col("last_page"))
+    return walked.drop("ending")
 
 
 def listing_report(walked: DataFrame) -> DataFrame:
@@ -84,6 +86,11 @@ def scan_customers(responses: DataFrame) -> DataFrame:
     return records.select(LISTING, "page", "position", parse_id(F.col("id")).alias("client_id"), *CUSTOMER_FIELDS)
 
 
+def usable_pages(responses: DataFrame) -> DataFrame:
+    """The successful responses whose body is a well-formed page, whatever became of their listing."""
+    return _summarise_bodies(responses).where(F.col("body").isNotNull()).drop("body")
+
+
 def explode_items(responses: DataFrame, *keep: str) -> DataFrame:
     """One row per item of each body: the ``keep`` columns, its ``position`` from 1, and its fields as text."""
     # The JSON reader would pass a number with a fraction through a double, which loses digits of a long id.
@@ -99,21 +106,23 @@ def _judge_pages(responses: DataFrame, max_attempts: int) -> DataFrame:
     status, page = F.col("statut_http"), F.col("page").cast("bigint")
     is_error = (status >= 400) & (status != THROTTLED)
     deciding = F.min(F.when((status == OK) | is_error, F.col("attempt"))).over(Window.partitionBy(LISTING, "page"))
-    summaries = _summarise_bodies(responses.where(page >= 1))
+    answered = _summarise_bodies(responses.where(page >= 1))
+    # Stand-ins for the first page and for the page after each one, which rank behind all real responses.
+    expected = responses.select(LISTING, F.explode(F.array(F.lit(1), F.greatest(page + 1, F.lit(1)))).alias("page"))
+    attempts = union_all([answered, expected])
     used = (
-        top_per_group(summaries, [LISTING, "page"], ["reponse_id"], max_attempts, "attempt")
+        top_per_group(attempts, [LISTING, "page"], [F.asc_nulls_last("reponse_id")], max_attempts, "attempt")
         .withColumn("last_attempt", F.coalesce(deciding, F.lit(max_attempts)))
         .where(F.col("attempt") <= F.col("last_attempt"))
     )
-    expected = responses.select(LISTING, F.explode(F.array(F.lit(1), F.greatest(page + 1, F.lit(1)))).alias("page"))
 
     retry_after = F.when(F.col("retry_after").rlike(rf"\A{RETRY_SECONDS_PATTERN}\z"), F.col("retry_after").cast("int"))
-    pages = union_all([used, expected]).groupBy(LISTING, "page").agg(
+    pages = used.groupBy(LISTING, "page").agg(
         F.max(F.when(status == OK, F.col("reponse_id"))).alias("reponse_id"),
         F.max("body.items").alias("items"),
         F.max("body.total_pages").alias("total_pages"),
         F.count_if(is_error).alias("errors"),
-        F.count("attempt").alias("requests"),
+        F.count(status).alias("requests"),
         F.count_if(status == THROTTLED).alias("throttled"),
         total(F.when(status == THROTTLED, F.coalesce(retry_after, F.lit(DEFAULT_RETRY_SECONDS)))).alias("wait_seconds"),
     )
@@ -128,7 +137,7 @@ def _judge_pages(responses: DataFrame, max_attempts: int) -> DataFrame:
 
 
 def _summarise_bodies(responses: DataFrame) -> DataFrame:
-    """Replace each body by its number of ``items`` and its ``total_pages``, or by null if it is unusable.
+    """Add as ``body`` each response's number of ``items`` and its ``total_pages``, or null if it is unusable.
 
     The JSON reader ignores whatever follows a value. Parsing the body inside an envelope exposes such leftovers.
     """
@@ -152,4 +161,4 @@ def _summarise_bodies(responses: DataFrame) -> DataFrame:
         & ~F.coalesce(F.exists(body["items"], F.isnull), F.lit(False))
     )
     summary = F.struct(items.alias("items"), F.coalesce(body["total_pages"], F.lit(1)).alias("total_pages"))
-    return responses.withColumn("envelope", parsed).withColumn("body", F.when(usable, summary)).drop("envelope", "corps")
+    return responses.withColumn("envelope", parsed).withColumn("body", F.when(usable, summary)).drop("envelope")

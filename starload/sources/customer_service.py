@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starload.operators.joins import union_all
+from starload.operators.unions import union_all
 from starload.scratch import materialize
 from starload.sources import http_client
 from starload.sources.customer_pages import LISTING, MISSING, walk_listings

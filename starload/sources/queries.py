@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from starload.cleaning.feeds import CUSTOMER_FEED
 from starload.functions.dates import format_iso_date
 from starload.scratch import new_folder
-from starload.sources.customer_pages import explode_items, listing_report, scan_customers, walk_listings
-from starload.sources.http_client import OK
+from starload.sources.customer_pages import explode_items, listing_report, scan_customers, usable_pages, walk_listings
 from starload.sources.sales_csv import scan_sales
 from starload.sources.staging import read_staged_records, stage_records
 from starload.sources.tables import read_table
@@ -26,8 +25,8 @@ def scan_customer_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explode_page_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The items of every successful response, also those of listings that went on to fail."""
-    return explode_items(read_table(spark, data_dir, "api_reponses").where(F.col("statut_http") == OK), "reponse_id")
+    """The items of every well-formed page, also those of listings that went on to fail."""
+    return explode_items(usable_pages(read_table(spark, data_dir, "api_reponses")), "reponse_id")
 
 
 def customer_fetch_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,23 +25,26 @@ WHERE texte NOT IN ('', '{",".join(SALE_FIELDS)}')
 SCAN_SALES_CSV = f"SELECT * EXCLUDE (texte, malformed) FROM ({SPLIT_LINES}) WHERE NOT malformed"
 
 _ITEM_FIELDS = ", ".join(f"item ->> '{name}' AS {name}" for name in ("id", *CUSTOMER_FIELDS))
-_BODIES = "SELECT *, if(statut_http = 200 AND json_valid(corps), corps, NULL)::JSON AS body FROM api_reponses"
+_BODIES = """
+SELECT *, if(statut_http = 200 AND json_valid(corps), corps, NULL)::JSON AS body,
+    json_type(body) = 'OBJECT'
+        AND coalesce(json_type(body, '$.items'), 'ARRAY') = 'ARRAY'
+        AND list_has_all(['OBJECT'], json_type(body, '$.items[*]'))
+        AND coalesce(json_type(body, '$.total_pages'), 'BIGINT') IN ('BIGINT', 'UBIGINT') AS usable
+FROM api_reponses
+"""
 
 EXPLODE_PAGE_ITEMS = f"""
 SELECT reponse_id, position::INTEGER AS position, {_ITEM_FIELDS}
 FROM (
     SELECT reponse_id, unnest(items) AS item, generate_subscripts(items, 1) AS position
-    FROM (SELECT reponse_id, json_extract(body, '$.items[*]') AS items FROM ({_BODIES}))
+    FROM (SELECT reponse_id, json_extract(body, '$.items[*]') AS items FROM ({_BODIES}) WHERE usable)
 )
 """
 
 WALKED_PAGES = f"""
 WITH RECURSIVE attempts AS (
-    SELECT *, statut_http = 200 OR (statut_http >= 400 AND statut_http <> 429) AS decides,
-        json_type(body) = 'OBJECT'
-            AND coalesce(json_type(body, '$.items'), 'ARRAY') = 'ARRAY'
-            AND list_has_all(['OBJECT'], json_type(body, '$.items[*]'))
-            AND coalesce(json_type(body, '$.total_pages'), 'BIGINT') IN ('BIGINT', 'UBIGINT') AS usable
+    SELECT *, statut_http = 200 OR (statut_http >= 400 AND statut_http <> 429) AS decides
     FROM ({_BODIES}) QUALIFY row_number() OVER (PARTITION BY collecte_id, page ORDER BY reponse_id) <= 5
 ), used AS (
     SELECT * FROM attempts

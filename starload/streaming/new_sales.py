@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from starload.cleaning.feeds import SALES_FEED
 from starload.operators.dedup import keep_first
 from starload.schemas import DELIVERY, FACT_SALES
+from starload.scratch import staged
 from starload.streaming.inbox import Position, drain, read_inbox
 from starload.warehouse.folder import VersionedFolder
 from starload.warehouse.loading import accepted_batches
-from starload.warehouse.members import with_attributes
+from starload.warehouse.members import describe_sales
 
 NEW_SALE_TYPES = {
     "vente_id": "bigint",
@@ -37,8 +38,8 @@ def publish_new_sales(
             position = Position.of(accepted, batch_id)
             if position.is_due(published.marks()):
                 seen = stored_sales.select("vente_id").union(published.read().select("vente_id"))
-                new = keep_first(accepted, ["vente_id"], DELIVERY).join(seen, "vente_id", "left_anti")
-                published.append(_enrich(new, customers, products), position.marks)
+                with staged(keep_first(accepted, ["vente_id"], DELIVERY).join(seen, "vente_id", "left_anti")) as new:
+                    published.append(_enrich(new, customers, products), position.marks)
 
     published.create(", ".join(f"{name} {data_type}" for name, data_type in NEW_SALE_TYPES.items()))
     drain(read_inbox(spark, inbox, SALES_FEED), f"{output}/checkpoint", apply)
@@ -46,6 +47,6 @@ def publish_new_sales(
 
 
 def _enrich(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    with_category = with_attributes(sales, products, "produit_id", "categorie")
-    with_both = with_attributes(with_category, customers, "client_id", "pays")
-    return with_both.select(*(F.col(name).cast(data_type) for name, data_type in NEW_SALE_TYPES.items()))
+    categories, countries = products.select("produit_id", "categorie"), customers.select("client_id", "pays")
+    described = describe_sales(sales, categories, countries)
+    return described.select(*(F.col(name).cast(data_type) for name, data_type in NEW_SALE_TYPES.items()))

@@ -1,4 +1,7 @@
-"""Counts of bad fields per channel over a sliding week of raw sales."""
+"""Counts of bad fields per channel over a sliding week of raw sales.
+
+The stream counts each row once, in its day. Weeks are summed from days, which spares handling every row seven times.
+"""
 
 from __future__ import annotations
 
@@ -8,17 +11,15 @@ from pyspark.sql import functions as F
 from starload.cleaning.feeds import SALES_FEED
 from starload.cleaning.sales import assess_sales
 from starload.functions.parsing import is_non_negative, is_whole
-from starload.operators.upsert import upsert_rows
 from starload.schemas import DELIVERY
-from starload.scratch import staged
 from starload.streaming.inbox import drain, read_inbox
 from starload.warehouse.folder import VersionedFolder
 
 RESEND_DAYS = 14
 
 
-def quality_windows(raw: DataFrame) -> DataFrame:
-    """Per seven-day window, starting each midnight, and raw channel: the rows read and those showing each symptom."""
+def daily_symptoms(raw: DataFrame) -> DataFrame:
+    """Per ``day`` of delivery and raw channel: the rows read and those showing each symptom."""
     quantity = F.col("parsed_quantite")
     symptoms = {
         "bad_dates": F.col("parsed_date_vente").isNull(),
@@ -30,25 +31,33 @@ def quality_windows(raw: DataFrame) -> DataFrame:
     return (
         assess_sales(raw)
         .withColumns(symptoms)
-        .groupBy(F.window(DELIVERY, "7 days", "1 day"), "canal")
+        .groupBy(F.window(DELIVERY, "1 day").alias("day"), "canal")
         .agg(F.count("*").alias("rows_read"), *(F.count_if(name).alias(name) for name in symptoms))
-        .select(F.col("window.start").alias("window_start"), "canal", "rows_read", *symptoms)
+    )
+
+
+def sliding_weeks(days: DataFrame) -> DataFrame:
+    """The counts of :func:`daily_symptoms` summed over the seven days from each midnight."""
+    counts = days.drop("day", "canal").columns
+    return (
+        days.groupBy(F.window("day.start", "7 days", "1 day"), "canal")
+        .agg(*(F.sum(name).alias(name) for name in counts))
+        .select(F.col("window.start").alias("window_start"), "canal", *counts)
     )
 
 
 def update_quality_windows(spark: SparkSession, inbox: str, output: str) -> DataFrame:
-    """Add the new raw sales to the window counts kept under ``output``, and return the counts.
+    """Add the new raw sales to the weekly counts kept under ``output``, and return the counts.
 
-    There is no watermark, because no row may be dropped as late; the state is one row per day and channel. Updates
-    carry whole counts and not increments, so writing one twice does no harm.
+    There is no watermark, because no row may be dropped as late; the state is one row per day and channel. Each
+    micro-batch publishes whole counts and not increments, so a replay does no harm.
     """
-    counts = VersionedFolder(spark, f"{output}/windows")
-    windows = quality_windows(read_inbox(spark, inbox, SALES_FEED))
+    weeks = VersionedFolder(spark, f"{output}/windows")
+    days = daily_symptoms(read_inbox(spark, inbox, SALES_FEED))
 
-    def apply(updates: DataFrame, _: int) -> None:
-        with staged(updates) as changed:
-            counts.replace(upsert_rows(counts.read(), changed, ["window_start", "canal"]))
+    def publish(all_days: DataFrame, _: int) -> None:
+        weeks.replace(sliding_weeks(all_days))
 
-    counts.create(windows.schema.toDDL())
-    drain(windows, f"{output}/checkpoint", apply, mode="update")
-    return counts.read()
+    weeks.create(sliding_weeks(days).schema.toDDL())
+    drain(days, f"{output}/checkpoint", publish, mode="complete")
+    return weeks.read()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starload.cleaning.feeds import SALES_FEED
 from starload.functions.aggregates import money_total, total
-from starload.operators.joins import union_all
+from starload.operators.unions import union_all
 from starload.schemas import DELIVERY, FACT_SALES
 from starload.scratch import staged
 from starload.streaming.inbox import Position, drain, read_inbox

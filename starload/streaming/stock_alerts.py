@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starload.cleaning.feeds import PRODUCT_FEED
 from starload.cleaning.products import stock_levels
 from starload.operators.dedup import keep_last
-from starload.operators.joins import union_all
+from starload.operators.unions import union_all
 from starload.schemas import DELIVERY
 from starload.scratch import staged
 from starload.streaming.inbox import Position, drain, read_inbox

@@ -5,30 +5,53 @@ One row beyond a limit refuses its whole batch, as a database transaction would.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.operators.joins import broadcast_if_small
+from starload.operators.joins import attach
 from starload.warehouse.spec import TableSpec
 
+NAMED_REFUSALS = 100
 
-def violation_counts(spec: TableSpec) -> list[Column]:
-    """Aggregates: ``rows_checked``, then under each field's name the number of rows that break its limits."""
-    return [F.count("*").alias("rows_checked"), *(F.count_if(f.is_violated()).alias(f.name) for f in spec.fields)]
 
+class Refusals(NamedTuple):
+    """How many ``batches`` were refused, how many ``rows`` they held, and the names of the ``first`` of them."""
 
-def check_batches(rows: DataFrame, spec: TableSpec, batch: Sequence[str]) -> DataFrame:
+    batches: int = 0
+    rows: int = 0
+    first: tuple[str, ...] = ()
+
+
+def violation_counts(rows: DataFrame, spec: TableSpec) -> list[Column]:
+    """Aggregates over ``rows``: ``rows_checked``, then under each field's name the rows that break its limits."""
+    sent_as = dict(rows.dtypes)
+    per_field = (F.count_if(field.is_violated(sent_as[field.name])).alias(field.name) for field in spec.fields)
+    return [F.count("*").alias("rows_checked"), *per_field]
+
+
+def check_batches(rows: DataFrame, spec: TableSpec, batch: str) -> DataFrame:
     """One row per batch with its :func:`violation_counts` and whether it is ``refused``."""
-    counts = rows.groupBy(*batch).agg(*violation_counts(spec))
+    counts = rows.groupBy(batch).agg(*violation_counts(rows, spec))
     return counts.withColumn("refused", F.greatest(F.lit(0), *spec.types) > 0)
 
 
-def without_refused(rows: DataFrame, spec: TableSpec, batch: str) -> DataFrame:
-    """The rows that a load would accept. ``rows`` are read twice."""
-    refused = check_batches(rows, spec, [batch]).where("refused").select(batch)
-    return rows.join(broadcast_if_small(refused), batch, "left_anti")
+def without_refused(
+    rows: DataFrame, spec: TableSpec, batch: str, named: int = NAMED_REFUSALS
+) -> tuple[DataFrame, Refusals]:
+    """The rows that a load would accept, and what it would refuse. ``rows`` are read more than once.
+
+    A few refused batches become a filter; more than ``named`` of them are taken out by a join.
+    """
+    refused = check_batches(rows, spec, batch).where("refused")
+    sizes = dict(refused.orderBy(batch).select(F.col(batch).cast("string"), "rows_checked").take(named))
+    if len(sizes) < named:
+        values = [F.lit(name).cast(rows.schema[batch].dataType) for name in sizes]
+        return rows.where(~F.col(batch).isin(values)), Refusals(len(sizes), sum(sizes.values()), tuple(sizes))
+    batch_count, row_count = refused.agg(F.count("*"), F.sum("rows_checked")).first()
+    accepted = attach(rows, refused.select(batch), [batch], "anti", spread_by=spec.key.name)
+    return accepted, Refusals(batch_count, row_count, tuple(sizes))
 
 
 def count_repeated_keys(rows: DataFrame, spec: TableSpec) -> int:

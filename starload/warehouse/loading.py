@@ -12,23 +12,18 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Observation
-from pyspark.sql import functions as F
 
-from starload.functions.aggregates import total
 from starload.functions.dates import timestamp_literal
 from starload.operators.dedup import keep_last
-from starload.operators.joins import BROADCAST_ROW_LIMIT
 from starload.operators.upsert import fold_batches
 from starload.scratch import staged
 from starload.warehouse.folder import Marks
-from starload.warehouse.limits import check_batches, count_repeated_keys, violation_counts
+from starload.warehouse.limits import Refusals, count_repeated_keys, violation_counts, without_refused
 from starload.warehouse.spec import AUDIT_COLUMNS, LOADED_AT, TableSpec
 from starload.warehouse.table import Table
 
 logger = logging.getLogger(__name__)
 
-NAMED_REFUSALS = 50
-
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -39,7 +34,7 @@ class LoadReport:
     rows_loaded: int
     refused_batches: int
     violations: Mapping[str, int]
-    first_refused: tuple[object, ...] = ()
+    first_refused: tuple[str, ...] = ()
 
     def log(self) -> None:
         logger.info("%s: %d rows sent, %d accepted", self.table, self.rows_sent, self.rows_loaded)
@@ -48,7 +43,7 @@ class LoadReport:
                 "%s: refused %d batch(es) %s for rows beyond the limits: %s",
                 self.table,
                 self.refused_batches,
-                [str(batch) for batch in self.first_refused],
+                list(self.first_refused),
                 dict(self.violations),
             )
 
@@ -115,19 +110,9 @@ def accepted_batches(rows: DataFrame, spec: TableSpec, batch: str) -> Iterator[t
     The report is logged once the block has succeeded.
     """
     with _checked(rows, spec) as (sent, row_count, violations):
-        if not violations:
-            report = LoadReport(spec.name, row_count, row_count, 0, violations)
-            yield sent, report
-        else:
-            tally = Observation()
-            verdicts = check_batches(sent, spec, [batch]).where("refused")
-            counted = verdicts.observe(tally, F.count("*").alias("batches"), total("rows_checked").alias("rows"))
-            with staged(counted.select(batch)) as refused:
-                lost = tally.get
-                named = tuple(row[batch] for row in refused.orderBy(batch).take(NAMED_REFUSALS))
-                report = LoadReport(spec.name, row_count, row_count - lost["rows"], lost["batches"], violations, named)
-                lookup = F.broadcast(refused) if lost["batches"] <= BROADCAST_ROW_LIMIT else refused
-                yield sent.join(lookup, batch, "left_anti"), report
+        accepted, refused = without_refused(sent, spec, batch) if violations else (sent, Refusals())
+        report = LoadReport(spec.name, row_count, row_count - refused.rows, refused.batches, violations, refused.first)
+        yield accepted, report
     report.log()
 
 
@@ -135,6 +120,6 @@ def accepted_batches(rows: DataFrame, spec: TableSpec, batch: str) -> Iterator[t
 def _checked(rows: DataFrame, spec: TableSpec) -> Iterator[tuple[DataFrame, int, dict[str, int]]]:
     """Stage rows, counting them and their violations by column in the same pass."""
     tally = Observation()
-    with staged(rows.observe(tally, *violation_counts(spec))) as sent:
+    with staged(rows.observe(tally, *violation_counts(rows, spec))) as sent:
         counts = tally.get
         yield sent, counts["rows_checked"], {name: counts[name] for name in spec.types if counts[name]}

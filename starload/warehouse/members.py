@@ -8,16 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.keys import UNKNOWN_KEY, is_known
+from starload.operators.joins import attach
 from starload.warehouse.loading import stamp
 from starload.warehouse.table import ParquetTable
 
 PLACEHOLDER_NAME = "inconnu"
 
 
-def with_attributes(sales: DataFrame, dimension: DataFrame, key: str, *columns: str, **renamed: str) -> DataFrame:
-    """Add a dimension's ``columns`` to every row; they are null where the key is unknown or the member is missing."""
-    aliased = (F.col(column).alias(name) for name, column in renamed.items())
-    return sales.join(dimension.where(is_known(key)).select(key, *columns, *aliased), key, "left")
+def describe_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Every sale with the given columns of its product and customer; null where a key is unknown or leads nowhere."""
+    described = sales
+    for key, dimension in (("produit_id", products), ("client_id", customers)):
+        described = attach(described, dimension.where(is_known(key)), [key], spread_by="vente_id", keys_like=sales)
+    return described
 
 
 def add_missing_members(dimension: ParquetTable, sales: DataFrame, load_time: datetime) -> DataFrame:

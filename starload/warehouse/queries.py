@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starload.cleaning.feeds import CUSTOMER_FEED, PRODUCT_FEED
 from starload.operators.columns import drop_null_required
-from starload.operators.joins import union_labelled
+from starload.operators.unions import union_labelled
 from starload.schemas import DELIVERY
 from starload.sources.tables import read_table
 from starload.warehouse.loading import load_batch, load_batches

@@ -22,11 +22,14 @@ class Field:
     max_length: int | None = None
     default: object = None
 
-    def is_violated(self) -> Column:
-        """Whether a row's value is null though required, too long, or outside the range of the type. Never null."""
+    def is_violated(self, sent_as: str) -> Column:
+        """Whether a value of the type ``sent_as`` is null though required, too long, or out of range. Never null."""
         value = F.col(self.name)
-        unfit = value.try_cast(self.type).isNull() if self.max_length is None else F.length(value) > self.max_length
-        return F.when(value.isNull(), self.required).otherwise(unfit)
+        if self.max_length is not None:
+            unfit = F.length(value) > self.max_length
+        else:
+            unfit = F.lit(False) if sent_as == self.type else value.try_cast(self.type).isNull()
+        return value.isNull() | unfit if self.required else value.isNotNull() & unfit
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.operators.joins import union_all
+from starload.operators.unions import union_all
 from starload.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES
 from starload.scratch import new_folder
 from starload.sources.database import Database
