@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from starload.functions.aggregates import first_non_null, sorted_list, total, value_total
 from starload.functions.money import line_amount
 from starload.operators.columns import drop_null_required, fill_defaults
+from starload.operators.joins import attach
+from starload.operators.unions import union_all
 from starload.schemas import DELIVERY, DIM_PRODUCTS, PRODUCT_FIELDS
 
 
@@ -24,12 +26,11 @@ def stocked_depots() -> Column:
 
 def join_stock(products: DataFrame, stocks: DataFrame) -> DataFrame:
     """One row per product and stock row. A product without stock stays; stock without a product does not."""
-    # A skewed join is split only on a side whose unmatched rows it need not find, and stock is the skewed side.
-    stocked = stocks.join(products, "produit_id")
+    held = ["entrepot", "quantite_dispo"]
+    # Stock is the side with hot keys, and an outer join cannot split the side in which it looks for absences.
+    stocked = attach(stocks, products, ["produit_id"], "inner", spread_by=F.struct(*held))
     unstocked = products.join(stocks.select("produit_id").distinct(), "produit_id", "left_anti")
-    return stocked.unionByName(unstocked, allowMissingColumns=True).select(
-        "produit_id", *PRODUCT_FIELDS, "entrepot", "quantite_dispo"
-    )
+    return union_all([stocked, unstocked]).select("produit_id", *PRODUCT_FIELDS, *held)
 
 
 def roll_up_stock(joined: DataFrame, batch: Sequence[str] = (), order: str | None = None) -> DataFrame:

@@ -29,7 +29,7 @@ from starload.sources.database import Database
 from starload.sources.http_client import PageClient
 from starload.sources.sales_csv import read_lines
 from starload.sources.tables import read_tables
-from starload.streaming.loads import load_deliveries
+from starload.streaming.loads import load_deliveries, load_sales_files
 from starload.streaming.new_sales import publish_new_sales
 from starload.streaming.quality import update_quality_windows
 from starload.streaming.revenue import update_daily_revenue
@@ -39,6 +39,7 @@ from starload.warehouse.loading import LoadReport
 from starload.warehouse.star import Warehouse, database_warehouse, parquet_warehouse
 
 FEEDS = {"sales": SALES_FEED, "customers": CUSTOMER_FEED, "products": PRODUCT_FEED}
+SALES_FILES = "sales-files"
 QUERY_PACKAGES = (
     "plans", "sources", "cleaning", "warehouse", "streaming", "quality",
     "history", "reports", "matching", "models", "operators", "functions",
@@ -108,9 +109,13 @@ class Commands:
             _require_accepted([backfill(feed, deliveries, target)])
 
     def follow(self) -> None:
-        """Load the deliveries that have arrived since the last run."""
-        feed, target = FEEDS[self.args.feed], getattr(self._warehouse(), self.args.feed)
-        _require_accepted(load_deliveries(self.spark, feed, self.args.inbox, target, self.args.checkpoint))
+        """Load the deliveries, or the sales CSV files, that have arrived since the last run."""
+        warehouse, inbox, checkpoint = self._warehouse(), self.args.inbox, self.args.checkpoint
+        if self.args.feed == SALES_FILES:
+            _require_accepted(load_sales_files(self.spark, inbox, warehouse.sales, checkpoint))
+        else:
+            feed, target = FEEDS[self.args.feed], getattr(warehouse, self.args.feed)
+            _require_accepted(load_deliveries(self.spark, feed, inbox, target, checkpoint))
 
     def monitor(self) -> None:
         """Bring one of the streaming outputs up to date."""
@@ -202,8 +207,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(Commands.check)
     backlog, follow, monitor = map(command, (Commands.backfill, Commands.follow, Commands.monitor))
-    for options in (backlog, follow):
-        options.add_argument("feed", choices=FEEDS)
+    backlog.add_argument("feed", choices=FEEDS)
+    follow.add_argument("feed", choices=[*FEEDS, SALES_FILES])
     for options in (backlog, follow, monitor):
         options.add_argument("--inbox", required=True, help="the folder in which deliveries arrive")
     backlog.add_argument("--one-by-one", action="store_true", help="commit each delivery on its own")

@@ -122,7 +122,8 @@ def _meetings_in_small_baskets(memberships: DataFrame, block_size: int) -> DataF
 def _meetings_in_large_baskets(large: DataFrame, set_aside: DataFrame, block_size: int) -> DataFrame:
     every_block = F.explode(F.sequence(F.lit(1), _block_count(block_size))).alias("block")
     visits = large.join(set_aside, ["basket", "item"], "left_anti").select("basket", "item", every_block)
-    return _with_partners(spread(visits, "basket", "block").join(_blocks(large, block_size), ["basket", "block"]))
+    blocks = _blocks(large, block_size).hint("merge")
+    return _with_partners(spread(visits, "basket", "block").join(blocks, ["basket", "block"]))
 
 
 def _block_count(block_size: int) -> Column:

@@ -71,8 +71,9 @@ def _crowded_buckets(entries: DataFrame, max_edits: int, crowded_bucket: int) ->
 def _compare(entries: DataFrame, max_edits: int) -> DataFrame:
     anchors = entries.where("is_anchor").select("bucket", "block", F.col("text").alias("text_a"))
     seekers = entries.select("bucket", "block", "surplus", F.col("text").alias("text_b"))
+    # Both sides are many times the size that Spark estimates for them, so neither may be broadcast.
     return (
-        seekers.join(anchors, ["bucket", "block"])
+        seekers.join(anchors.hint("merge"), ["bucket", "block"])
         .where((F.col("surplus") > 0) | (F.col("text_a") < F.col("text_b")))
         .select("block", "text_a", "text_b", F.levenshtein("text_a", "text_b", max_edits).alias("distance"))
         .where(F.col("distance") > 0)

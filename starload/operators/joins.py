@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-A lookup table that Spark can broadcast needs no help. Otherwise the detail rows of each hot key are *salted* over
-all shuffle partitions, and that key's lookup rows are repeated for every salt. All other keys join as they are.
+A lookup table that passes a size test is broadcast. Otherwise the detail rows of each hot key are *salted* over all
+shuffle partitions, and that key's lookup rows are repeated for every salt. All other keys join as they are.
 """
 
 from __future__ import annotations
@@ -25,16 +25,21 @@ def attach(
     keys: Sequence[str],
     how: str = "left",
     *,
-    spread_by: str,
+    spread_by: Column | str,
     condition: Column | None = None,
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join detail ``rows`` to a ``lookup`` with few rows per key: ``left``, ``inner``, ``semi`` or ``anti``.
 
-    ``spread_by`` names a column that varies among the rows of one key. The search for hot keys reads the keys of
+    ``spread_by`` is a value that varies among the rows of one key. The search for hot keys reads the keys of
     ``rows`` once more; where that is costly, ``keys_like`` is a plain table in which the same keys are hot.
     """
-    hot = [] if _fits_broadcast(lookup) else find_hot_keys(rows if keys_like is None else keys_like, keys)
+    if _fits_broadcast(lookup):
+        return salted_join(rows, F.broadcast(lookup), keys, how, hot=[], spread_by=spread_by, condition=condition)
+    if how == "inner":
+        # Spark's estimate overlooks what an explode adds, so it must not be free to broadcast the detail rows.
+        rows = rows.hint("merge")
+    hot = find_hot_keys(rows if keys_like is None else keys_like, keys)
     return salted_join(rows, lookup, keys, how, hot=hot, spread_by=spread_by, condition=condition)
 
 
@@ -50,7 +55,7 @@ def salted_join(
     how: str,
     *,
     hot: Sequence[int],
-    spread_by: str,
+    spread_by: Column | str,
     condition: Column | None = None,
 ) -> DataFrame:
     """:func:`attach` with the result of :func:`find_hot_keys` given. It affects the balance, never the rows."""

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from starload.cleaning.customers import assess_customers
 from starload.cleaning.sales import assess_sales
-from starload.operators.screening import rejected_rows
+from starload.operators.screening import COPY_KEY, FAULT, rejected_rows
 from starload.schemas import DELIVERY, LINE, SALE_FIELDS
+from starload.scratch import materialize
 from starload.sources.sales_csv import split_lines
 from starload.warehouse.folder import VersionedFolder
 
@@ -18,9 +19,9 @@ from starload.warehouse.folder import VersionedFolder
 def rejected_sales_lines(
     lines: DataFrame, fields: Sequence[str] = SALE_FIELDS, date_formats: Sequence[str] = ()
 ) -> DataFrame:
-    """The lines of the sales file that the nightly load drops."""
-    assessed = assess_sales(split_lines(lines, fields), date_formats)
-    return rejected_rows(assessed, LINE).select(*lines.columns, "reason")
+    """The lines of the sales file that the nightly load drops. Each line is parsed only once."""
+    assessed = assess_sales(split_lines(lines, fields), date_formats).select(*lines.columns, COPY_KEY, FAULT)
+    return rejected_rows(materialize(assessed), LINE).select(*lines.columns, "reason")
 
 
 def rejected_sales(deliveries: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.functions.aggregates import total
@@ -20,22 +20,14 @@ from starload.operators.unions import union_all
 from starload.schemas import CUSTOMER_FIELDS
 from starload.scratch import materialize
 from starload.sources.http_client import DEFAULT_RETRY_SECONDS, MAX_ATTEMPTS, OK, RETRY_SECONDS_PATTERN, THROTTLED
+from starload.sources.page_bodies import explode_items, summarise_bodies
 
 logger = logging.getLogger(__name__)
 
 LISTING = "collecte_id"
 COMPLETE = "complete"
-MISSING = "missing"
 NAMED_FAILURES = 50
 
-_ITEM_FIELDS = ("id", *CUSTOMER_FIELDS)
-_ITEMS_SCHEMA = f"items array<struct<{', '.join(f'{name} string' for name in _ITEM_FIELDS)}>>"
-_ENVELOPE_SCHEMA = (
-    "bodies array<struct<items array<struct<id string>>, total_pages bigint>>, closed boolean, unreadable string"
-)
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_FIELD_WITH_FRACTION = rf'("(?:{"|".join(_ITEM_FIELDS)})"\s*+:\s*+)(-?[0-9]++[.eE][0-9eE+-]++)'
-
 
 def walk_listings(responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """One row per walked page, the failing one included, with its listing's ``outcome``.
@@ -62,43 +54,26 @@ def listing_report(walked: DataFrame) -> DataFrame:
     )
 
 
-def log_failed_listings(walked: DataFrame) -> int:
-    """Log how many listings failed, naming the first few, and return their number."""
-    failed = walked.where((F.col("outcome") != COMPLETE) & (F.col("page") == F.col("last_page")))
-    named = dict(failed.select(LISTING, "outcome").orderBy(LISTING).take(NAMED_FAILURES))
-    failures = len(named) if len(named) < NAMED_FAILURES else failed.count()
-    if failures:
-        logger.warning("customer service: %d listing(s) failed, starting with %s", failures, named)
-    return failures
-
-
-def customer_records(responses: DataFrame, walked: DataFrame) -> DataFrame:
-    """The items of all complete listings, with ``collecte_id``, ``page`` and ``position``."""
+def customer_records(responses: DataFrame) -> DataFrame:
+    """The items of all complete listings, with ``collecte_id``, ``page`` and ``position``. Logs the other listings."""
+    walked = walk_listings(responses)
+    _log_failed_listings(walked)
     deciding = walked.where(F.col("outcome") == COMPLETE).select("reponse_id")
     return explode_items(responses.join(deciding, "reponse_id", "left_semi"), LISTING, "page")
 
 
 def scan_customers(responses: DataFrame) -> DataFrame:
-    """The records of all complete listings, with their id read as ``client_id``. Logs the listings that failed."""
-    walked = walk_listings(responses)
-    log_failed_listings(walked)
-    records = customer_records(responses, walked)
-    return records.select(LISTING, "page", "position", parse_id(F.col("id")).alias("client_id"), *CUSTOMER_FIELDS)
-
-
-def usable_pages(responses: DataFrame) -> DataFrame:
-    """The successful responses whose body is a well-formed page, whatever became of their listing."""
-    return _summarise_bodies(responses).where(F.col("body").isNotNull()).drop("body")
+    """The :func:`customer_records` with their id read as ``client_id``."""
+    client_id = parse_id(F.col("id")).alias("client_id")
+    return customer_records(responses).select(LISTING, "page", "position", client_id, *CUSTOMER_FIELDS)
 
 
-def explode_items(responses: DataFrame, *keep: str) -> DataFrame:
-    """One row per item of each body: the ``keep`` columns, its ``position`` from 1, and its fields as text."""
-    # The JSON reader would pass a number with a fraction through a double, which loses digits of a long id.
-    exact = F.regexp_replace("corps", _FIELD_WITH_FRACTION, '$1"$2"')
-    items = F.from_json(exact, _ITEMS_SCHEMA, _STRICT_JSON)["items"]
-    return responses.select(*keep, F.posexplode(items).alias("index", "item")).select(
-        *keep, (F.col("index") + 1).alias("position"), "item.*"
-    )
+def _log_failed_listings(walked: DataFrame) -> None:
+    failed = walked.where((F.col("outcome") != COMPLETE) & (F.col("page") == F.col("last_page")))
+    named = dict(failed.select(LISTING, "outcome").orderBy(LISTING).take(NAMED_FAILURES))
+    if named:
+        failures = len(named) if len(named) < NAMED_FAILURES else failed.count()
+        logger.warning("customer service: %d listing(s) failed, starting with %s", failures, named)
 
 
 def _judge_pages(responses: DataFrame, max_attempts: int) -> DataFrame:
@@ -106,7 +81,7 @@ def _judge_pages(responses: DataFrame, max_attempts: int) -> DataFrame:
     status, page = F.col("statut_http"), F.col("page").cast("bigint")
     is_error = (status >= 400) & (status != THROTTLED)
     deciding = F.min(F.when((status == OK) | is_error, F.col("attempt"))).over(Window.partitionBy(LISTING, "page"))
-    answered = _summarise_bodies(responses.where(page >= 1))
+    answered = summarise_bodies(responses.where(page >= 1))
     # Stand-ins for the first page and for the page after each one, which rank behind all real responses.
     expected = responses.select(LISTING, F.explode(F.array(F.lit(1), F.greatest(page + 1, F.lit(1)))).alias("page"))
     attempts = union_all([answered, expected])
@@ -131,34 +106,6 @@ def _judge_pages(responses: DataFrame, max_attempts: int) -> DataFrame:
         .when(F.col("reponse_id").isNotNull(), "bad_body")
         .when(F.col("errors") > 0, "http_error")
         .when(F.col("requests") == max_attempts, "exhausted")
-        .otherwise(MISSING)
+        .otherwise("missing")
     )
     return pages.withColumn("ending", ending).drop("errors")
-
-
-def _summarise_bodies(responses: DataFrame) -> DataFrame:
-    """Add as ``body`` each response's number of ``items`` and its ``total_pages``, or null if it is unusable.
-
-    The JSON reader ignores whatever follows a value. Parsing the body inside an envelope exposes such leftovers.
-    """
-    enveloped = F.concat(F.lit('{"bodies":['), "corps", F.lit('],"closed":true}'))
-    options = {**_STRICT_JSON, "columnNameOfCorruptRecord": "unreadable"}
-    parsed = F.from_json(F.when(F.col("statut_http") == OK, enveloped), _ENVELOPE_SCHEMA, options)
-
-    envelope = F.col("envelope")
-    body = F.get(envelope["bodies"], 0)
-
-    def given_or_absent(key: str) -> Column:
-        return body[key].isNotNull() | ~F.array_contains(F.json_object_keys("corps"), key)
-
-    items = F.coalesce(F.array_size(body["items"]), F.lit(0))
-    usable = (
-        envelope["unreadable"].isNull()
-        & envelope["closed"]
-        & (F.array_size(envelope["bodies"]) == 1)
-        & given_or_absent("items")
-        & given_or_absent("total_pages")
-        & ~F.coalesce(F.exists(body["items"], F.isnull), F.lit(False))
-    )
-    summary = F.struct(items.alias("items"), F.coalesce(body["total_pages"], F.lit(1)).alias("total_pages"))
-    return responses.withColumn("envelope", parsed).withColumn("body", F.when(usable, summary)).drop("envelope")

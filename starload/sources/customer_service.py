@@ -18,8 +18,9 @@ from pyspark.sql.types import StructType
 from starload.operators.unions import union_all
 from starload.scratch import materialize
 from starload.sources import http_client
-from starload.sources.customer_pages import LISTING, MISSING, walk_listings
+from starload.sources.customer_pages import LISTING
 from starload.sources.http_client import PageClient
+from starload.sources.page_bodies import summarise_bodies
 from starload.warehouse.folder import VersionedFolder
 
 # The client travels with its tasks, so executors need not have the library installed.
@@ -27,7 +28,7 @@ cloudpickle.register_pickle_by_value(http_client)
 
 PAGES_PER_PASS = 5_000
 
-_FETCHED_SCHEMA = f"{LISTING} bigint, page int, statut_http int, retry_after string, corps string"
+_FETCHED_SCHEMA = f"{LISTING} bigint, url string, page int, statut_http int, retry_after string, corps string"
 _IDS_PER_PARTITION = 2**33
 
 
@@ -45,25 +46,27 @@ def fetch_listings(
 
     ``pages_per_pass`` bounds what a lost executor or a failed page wastes per listing; later passes fetch the rest.
     """
-    listings = materialize(listings.select(LISTING, "url"))
     passes = [_fetch(listings.withColumn("page", F.lit(1)), client, first_id=0)]
-    while True:
-        wanted = materialize(_announced_pages(union_all(passes), listings, client.max_attempts, pages_per_pass))
-        if wanted.isEmpty():
-            return archive.replace(union_all(passes))
+    while not (wanted := materialize(_next_pages(passes[-1], pages_per_pass))).isEmpty():
         passes.append(_fetch(wanted, client, first_id=len(passes) * client.connections * _IDS_PER_PARTITION))
+    return archive.replace(union_all(passes).drop("url"))
 
 
-def _announced_pages(responses: DataFrame, listings: DataFrame, max_attempts: int, pages_per_pass: int) -> DataFrame:
-    """The next pages of the listings that have neither ended nor failed."""
+def _next_pages(latest_pass: DataFrame, pages_per_pass: int) -> DataFrame:
+    """The following pages of each listing whose pages in the latest pass all succeeded and all announced more."""
+    page, announced, last_page = F.col("page"), F.col("body.total_pages"), F.col("last_page")
     unfinished = (
-        walk_listings(responses, max_attempts)
-        .where(F.col("outcome") == MISSING)
-        .groupBy(LISTING, "last_page")
-        .agg(F.max("total_pages").alias("total_pages"))
+        summarise_bodies(latest_pass)
+        .groupBy(LISTING, "url")
+        .agg(
+            F.max(page).alias("last_page"),
+            F.max(announced).alias("total_pages"),
+            (F.count_if(page < announced) == F.max(page) - F.min(page) + 1).alias("goes_on"),
+        )
+        .where("goes_on")
     )
-    pages = F.sequence("last_page", F.least("total_pages", F.col("last_page") + pages_per_pass - 1))
-    return unfinished.join(listings, LISTING).select(LISTING, "url", F.explode(pages).alias("page"))
+    pages = F.sequence(last_page + 1, F.least("total_pages", last_page + pages_per_pass))
+    return unfinished.select(LISTING, "url", F.explode(pages).alias("page"))
 
 
 def _fetch(wanted: DataFrame, client: PageClient, first_id: int) -> DataFrame:
@@ -72,7 +75,7 @@ def _fetch(wanted: DataFrame, client: PageClient, first_id: int) -> DataFrame:
     def request_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for listing, url, page in zip(*batch.to_pydict().values(), strict=True):
-                rows = [(listing, page, *response) for response in client.request_page(url, page)]
+                rows = [(listing, url, page, *response) for response in client.request_page(url, page)]
                 yield pa.record_batch(list(zip(*rows, strict=True)), schema=schema)
 
     responses = (

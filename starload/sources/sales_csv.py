@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starload.functions.text import null_if_in
 from starload.operators.joins import broadcast_if_small
 from starload.schemas import LINE, SALE_FIELDS
+from starload.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -25,26 +26,30 @@ MISSING_MARKERS = (
 )
 
 _FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
+_SPLIT = ["file_path", "file_block_start"]
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The lines of text files as ``texte``, numbered from 1 in ``ligne_id`` through the files in name order.
+    """The lines of text files as ``texte``, numbered from 1 in ``ligne_id`` through the files in name order."""
+    return number_lines(with_file_split(spark.read.text([paths] if isinstance(paths, str) else list(paths))))
 
-    A first pass counts the lines of each file split, so that every task can number its own lines.
-    """
-    split = ["file_path", "file_block_start"]
-    lines = spark.read.text([paths] if isinstance(paths, str) else list(paths)).select(
-        *(F.col(f"_metadata.{name}") for name in split),
-        F.monotonically_increasing_id().alias("counter"),
-        F.col("value").alias("texte"),
-    )
-    first_line = F.sum("lines").over(Window.orderBy(*split)) - F.col("lines") + 1
+
+def with_file_split(text_files: DataFrame) -> DataFrame:
+    """Each line of a batch or streaming text scan as ``texte``, with the part of the file that it was read from."""
+    return text_files.select(*(F.col(f"_metadata.{name}") for name in _SPLIT), F.col("value").alias("texte"))
+
+
+def number_lines(scanned: DataFrame) -> DataFrame:
+    """Number the lines of :func:`with_file_split`: each task counts its own and is offset by the splits before it."""
+    # How Spark splits files depends on the executors alive at the time, so the scan is written down and not repeated.
+    lines = materialize(scanned.withColumn("counter", F.monotonically_increasing_id()))
+    first_line = F.sum("lines").over(Window.orderBy(*_SPLIT)) - F.col("lines") + 1
     shifts = (
-        lines.groupBy(*split)
+        lines.groupBy(*_SPLIT)
         .agg(F.count("*").alias("lines"), F.min("counter").alias("first_counter"))
-        .select(*split, (first_line - F.col("first_counter")).alias("shift"))
+        .select(*_SPLIT, (first_line - F.col("first_counter")).alias("shift"))
     )
-    numbered = lines.join(broadcast_if_small(shifts, row_limit=1_000_000), split, "left")
+    numbered = lines.join(broadcast_if_small(shifts, row_limit=1_000_000), _SPLIT)
     return numbered.select((F.col("counter") + F.col("shift")).alias(LINE), "texte")
 
 

@@ -23,6 +23,9 @@ from starload.warehouse.folder import Marks
 BATCH_MARK = "micro_batch"
 NEWEST_MARK = "newest_delivery"
 
+# By default Spark ignores files over a week older than the newest one, and a moved file keeps its age.
+INBOX_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 class DeliveryOrderError(RuntimeError):
     """Rows arrived for a delivery that is not newer than one already applied."""
@@ -30,9 +33,7 @@ class DeliveryOrderError(RuntimeError):
 
 def read_inbox(spark: SparkSession, inbox: str, feed: Feed) -> DataFrame:
     """The feed's rows as a stream, under its declared schema."""
-    # By default Spark ignores files over a week older than the newest one, and a moved file keeps its age.
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
-    return reader.schema(TABLE_SCHEMAS[feed.table]).parquet(inbox)
+    return spark.readStream.options(**INBOX_OPTIONS).schema(TABLE_SCHEMAS[feed.table]).parquet(inbox)
 
 
 def drain(stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, int], None], mode: str = "append") -> None:

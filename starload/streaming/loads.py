@@ -1,17 +1,23 @@
-"""Keeping a warehouse table current as the deliveries of its feed arrive."""
+"""Keeping a warehouse table current as the deliveries of its feed, or new sales files, arrive."""
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.cleaning.feeds import Feed
+from starload.plans.nightly import load_sales
 from starload.schemas import DELIVERY
 from starload.scratch import staged
-from starload.streaming.inbox import Position, drain, read_inbox
+from starload.sources.sales_csv import number_lines, with_file_split
+from starload.streaming.inbox import INBOX_OPTIONS, Position, drain, read_inbox
 from starload.warehouse.loading import LoadReport, accepted_batches, net_effect
 from starload.warehouse.table import Table
 
+FILE_MARK = "sales_file"
+
 
 def load_deliveries(spark: SparkSession, feed: Feed, inbox: str, target: Table, checkpoint: str) -> list[LoadReport]:
     """Clean, check and upsert the new deliveries in ``inbox``, and return a report per micro-batch.
@@ -31,3 +37,22 @@ def load_deliveries(spark: SparkSession, feed: Feed, inbox: str, target: Table,
     target.create()
     drain(read_inbox(spark, inbox, feed), checkpoint, apply)
     return reports
+
+
+def load_sales_files(spark: SparkSession, inbox: str, target: Table, checkpoint: str) -> list[LoadReport]:
+    """Give each new CSV file in ``inbox`` a nightly load of its own, oldest first, and return the reports.
+
+    The first copy of a sale wins within a file and the last file wins overall. Every file needs a new name.
+    """
+    reports = []
+
+    def apply(scanned: DataFrame, _: int) -> None:
+        first_line = scanned.first()
+        if first_line and first_line.file_path != target.marks().get(FILE_MARK):
+            marks = {FILE_MARK: first_line.file_path}
+            reports.append(load_sales(number_lines(scanned), target, datetime.now(UTC), marks))
+
+    target.create()
+    files = spark.readStream.options(**INBOX_OPTIONS, maxFilesPerTrigger=1).text(inbox)
+    drain(with_file_split(files), checkpoint, apply)
+    return reports

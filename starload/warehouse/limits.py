@@ -42,13 +42,13 @@ def without_refused(
 ) -> tuple[DataFrame, Refusals]:
     """The rows that a load would accept, and what it would refuse. ``rows`` are read more than once.
 
-    A few refused batches become a filter; more than ``named`` of them are taken out by a join.
+    Fewer than ``named`` refused batches become a filter; any more are taken out by a join.
     """
     refused = check_batches(rows, spec, batch).where("refused")
     sizes = dict(refused.orderBy(batch).select(F.col(batch).cast("string"), "rows_checked").take(named))
     if len(sizes) < named:
-        values = [F.lit(name).cast(rows.schema[batch].dataType) for name in sizes]
-        return rows.where(~F.col(batch).isin(values)), Refusals(len(sizes), sum(sizes.values()), tuple(sizes))
+        listed = [F.lit(name).cast(rows.schema[batch].dataType) for name in sizes]
+        return rows.where(~F.col(batch).isin(listed)), Refusals(len(sizes), sum(sizes.values()), tuple(sizes))
     batch_count, row_count = refused.agg(F.count("*"), F.sum("rows_checked")).first()
     accepted = attach(rows, refused.select(batch), [batch], "anti", spread_by=spec.key.name)
     return accepted, Refusals(batch_count, row_count, tuple(sizes))

@@ -34,7 +34,7 @@ class Field:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table with a single-column key. Every stored row also carries its first and its latest load time."""
+    """A table with one integer key. Every stored row also carries its first and its latest load time."""
 
     name: str
     key: Field

@@ -12,6 +12,8 @@ from starload.operators.upsert import upsert_rows
 from starload.warehouse.folder import Marks, VersionedFolder, path_of
 from starload.warehouse.spec import LOADED_AT, TableSpec
 
+KEY_BLOCK_BITS = 10
+
 
 class Table(Protocol):
     """A keyed table that takes upserts whole or not at all."""
@@ -68,11 +70,20 @@ class ParquetTable:
         return self.folder.read(replace(published, paths=[added]))
 
     def _split_files(self, stored: DataFrame, rows: DataFrame) -> tuple[list[str], list[str]]:
-        """The stored files that hold a key of ``rows``, and the others. Only the key column is read."""
-        every_file = {path_of(uri) for uri in stored.inputFiles()}
-        if len(every_file) <= 1:
-            return list(every_file), []
-        key = self.spec.key.name
-        matches = stored.select(key, F.col("_metadata.file_path")).join(rows, key, "left_semi")
-        touched = {path_of(row.file_path) for row in matches.select("file_path").distinct().collect()}
-        return sorted(touched), sorted(every_file - touched)
+        """The stored files that may hold a key of ``rows``, and the others.
+
+        Only the key column is read, and only its span within each file and block of consecutive keys is shuffled.
+        """
+        paths = [path_of(uri) for uri in stored.inputFiles()]
+        if len(paths) <= 1:
+            return paths, []
+        key = F.col(self.spec.key.name)
+        block = F.shiftright(key, KEY_BLOCK_BITS).alias("block")
+        spans = stored.groupBy("_metadata.file_path", block).agg(F.min(key).alias("low"), F.max(key).alias("high"))
+        sent = rows.select(key, block.alias("sent_block"))
+        within = (F.col("sent_block") == F.col("block")) & key.between(F.col("low"), F.col("high"))
+        hit = spans.join(sent, within, "left_semi").select("file_path").distinct()
+        touched = {path_of(row.file_path) for row in hit.collect()}
+        if unlisted := touched.difference(paths):
+            raise RuntimeError(f"The scan names files differently from the listing, such as {min(unlisted)}")
+        return sorted(touched), sorted(set(paths) - touched)

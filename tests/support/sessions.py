@@ -24,7 +24,8 @@ def local_session(shared_folder: Path) -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
     }
-    spark = session_builder("starload tests").master("local[*]").config(map=options).getOrCreate()
+    # A task gets a second attempt, as it would on a cluster.
+    spark = session_builder("starload tests").master("local[*,2]").config(map=options).getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 

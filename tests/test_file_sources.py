@@ -57,7 +57,9 @@ class TestReadingFiles:
         (tmp_path / "c.csv.gz").write_bytes(gzip.compress("\n".join(lines[1_100:]).encode()))
         (tmp_path / "a.csv").write_text("\n".join(lines[:100]) + "\n")
         with configured({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"}):
-            assert tuples(read_lines(spark, str(tmp_path))) == list(enumerate(lines, start=1))
+            numbered = read_lines(spark, str(tmp_path))
+            assert tuples(numbered) == list(enumerate(lines, start=1))
+        assert tuples(numbered) == list(enumerate(lines, start=1)), "the numbers must outlast a change of splits"
 
     def test_a_byte_order_mark_does_not_hide_the_header(self, spark, tmp_path):
         (tmp_path / "sales.csv").write_text(f"{HEADER}\n5,2026-03-01\n", encoding="utf-8-sig")

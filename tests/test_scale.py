@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starload.cleaning import queries as cleaning
 from starload.cleaning.sales import assess_sales
-from starload.operators.joins import broadcast_if_small
+from starload.operators.joins import attach, broadcast_if_small
 from starload.operators.running import running_totals
 from starload.operators.screening import rejected_rows
 from starload.quality.queries import quality_gate
@@ -61,6 +61,11 @@ def test_a_lookup_is_broadcast_only_within_its_row_limit(spark, row_limit, is_br
         assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
 
 
+def test_exploded_rows_are_never_the_side_that_is_broadcast(spark):
+    exploded = spark.range(9).selectExpr("id AS owner", "explode(sequence(1L, 999L)) AS id")
+    assert "Broadcast" not in plan_of(attach(exploded, spark.range(10**9), ["id"], "inner", spread_by="owner"))
+
+
 @pytest.mark.parametrize("hot_key", ["5", "-1", "NULL"])
 def test_a_customer_key_on_a_third_of_the_sales_is_spread(spark, hot_key):
     sales = spark.range(30_000).selectExpr("id vente_id", "id produit_id", f"if(id % 3 = 0, {hot_key}, id) client_id")

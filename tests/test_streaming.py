@@ -1,5 +1,6 @@
 """Every stream must end in the same state, however deliveries are grouped and wherever a run dies."""
 
+import os
 from collections.abc import Callable
 from datetime import datetime
 from pathlib import Path
@@ -13,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 from starload.cleaning.feeds import CUSTOMER_FEED, PRODUCT_FEED, SALES_FEED, Feed
 from starload.sources.tables import read_table, read_tables, table_path
 from starload.streaming import sql
-from starload.streaming.loads import load_deliveries
+from starload.streaming.loads import load_deliveries, load_sales_files
 from starload.streaming.new_sales import publish_new_sales
 from starload.streaming.quality import update_quality_windows
 from starload.streaming.revenue import update_daily_revenue
@@ -111,3 +112,17 @@ def test_a_late_delivery_stops_the_load_before_it_overwrites_newer_values(stream
         streams.load(CUSTOMER_FEED)
     stored = ParquetTable(streams.spark, f"{streams.output}/table", CUSTOMER_FEED.target).read()
     assert values(stored.where("client_id = 77"), "nom") == ["newer"]
+
+
+def test_sales_files_load_once_each_and_the_last_file_wins(spark, streams):
+    files = {"b.csv": [(1, "early"), (2, "first"), (2, "copy")], "empty.csv": [], "a.csv": [(1, "late")]}
+    for age, (name, sales) in enumerate(files.items(), start=1):
+        (streams.inbox / name).write_text("".join(f"{key},2026-03-01,1,1,1,1,{channel}\n" for key, channel in sales))
+        os.utime(streams.inbox / name, (night(age).timestamp(),) * 2)
+    target = ParquetTable(spark, f"{streams.output}/table", SALES_FEED.target)
+    arguments = spark, str(streams.inbox), target, f"{streams.output}/checkpoint"
+
+    with crash_at_commit("table", after=True):
+        load_sales_files(*arguments)
+    assert [report.rows_loaded for report in load_sales_files(*arguments)] == [1]
+    assert tuples(target.read(), "vente_id", "canal") == [(1, "late"), (2, "first")]

@@ -5,6 +5,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -76,6 +77,16 @@ class TestLoads:
         assert load_batch(target, customers(), night(1)).refused_batches == 0
         assert target.read().isEmpty()
 
+    def test_tasks_that_die_midway_double_neither_rows_nor_counts(self, spark, target):
+        def die_on_first_attempt(batches):
+            yield from batches
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("lost executor")
+
+        rows = spark.range(0, 50_000, numPartitions=2).selectExpr("id AS client_id", "'A' AS nom")
+        report = load_batch(target, rows.mapInArrow(die_on_first_attempt, rows.schema), night(1))
+        assert report.rows_loaded == target.read().count() == 50_000
+
     def test_many_batches_load_as_if_one_by_one(self, target):
         sent = [(night(1), 1, "a"), (night(2), 1, "b"), (night(2), 2, "c"), (night(3), 2, "d"), (night(3), 3, None)]
         rows = frame("batch timestamp_ntz, client_id bigint, nom string", sent)
