@@ -65,8 +65,8 @@ def assess_sales(raw: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     return parsed.withColumns(verdict)
 
 
-def price_sales(valid: DataFrame, batch: Sequence[str] = ()) -> DataFrame:
-    """Turn assessed rows without a fault into fact rows. The amount comes from the price before its rounding."""
+def price_sales(assessed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Turn assessed rows into fact rows after the ``keep`` columns. The amount comes from the unrounded price."""
     values = {
         "vente_id": _integer("vente_id"),
         "date_vente": _parsed("date_vente"),
@@ -76,11 +76,11 @@ def price_sales(valid: DataFrame, batch: Sequence[str] = ()) -> DataFrame:
         "prix_unitaire": round_money(_parsed("prix_unitaire")),
         "canal": _parsed("canal"),
     }
-    columns = set(valid.columns)
+    columns = set(assessed.columns)
     present = {field: value for field, value in values.items() if f"parsed_{field}" in columns}
     if "quantite" in present and "prix_unitaire" in present:
         present["montant_total"] = line_amount(_parsed("quantite"), _parsed("prix_unitaire"))
-    return valid.select(*batch, *(value.alias(field) for field, value in present.items()))
+    return assessed.select(*keep, *(value.alias(field) for field, value in present.items()))
 
 
 def clean_sales(

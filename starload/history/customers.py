@@ -46,28 +46,3 @@ def publish_customer_changes(deliveries: DataFrame, stored: DataFrame, path: str
     """Write the changes with a folder per delivery, so that a consumer can pick up where it left off."""
     changes = customer_changes(deliveries, stored).hint("rebalance", DELIVERY)
     return VersionedFolder(deliveries.sparkSession, path).replace(changes, partition_by=[DELIVERY])
-
-
-def customer_versions(deliveries: DataFrame) -> DataFrame:
-    """One row per version of each customer, valid from the delivery that changed a field until the next that does."""
-    by_delivery = Window.partitionBy("client_id").orderBy(DELIVERY)
-    state = F.struct(*CUSTOMER_FIELDS)
-    valid_to = F.lead(DELIVERY).over(by_delivery)
-    return (
-        CUSTOMER_FEED.clean(deliveries)
-        .withColumn("previous", F.lag(state).over(by_delivery))
-        .where(~state.eqNullSafe(F.col("previous")))
-        .select(
-            "client_id",
-            F.row_number().over(by_delivery).alias("version"),
-            F.col(DELIVERY).alias("valid_from"),
-            valid_to.alias("valid_to"),
-            valid_to.isNull().alias("is_current"),
-            *CUSTOMER_FIELDS,
-        )
-    )
-
-
-def publish_customer_versions(deliveries: DataFrame, path: str) -> DataFrame:
-    """Write the history table in place of the previous one, and return it as written."""
-    return VersionedFolder(deliveries.sparkSession, path).replace(customer_versions(deliveries))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starload.history.customers import publish_customer_changes, publish_customer_versions
-from starload.history.sales import arrival_lag, audit_loads, discounts, price_periods, restate_revenue
+from starload.history.customers import publish_customer_changes
+from starload.history.dimensions import publish_customer_versions, publish_product_versions
+from starload.history.prices import discounts, price_periods
+from starload.history.sales import arrival_lag, audit_loads, never_loaded, restate_revenue
 from starload.history.stock import depot_movements, out_of_stock_spells
 from starload.scratch import new_folder
 from starload.sources.tables import read_table, read_tables
@@ -22,6 +24,11 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_customer_versions(read_table(spark, data_dir, "clients_raw"), new_folder(spark, "customer-history"))
 
 
+def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every product's name, category, price, supplier and status, as published."""
+    return publish_product_versions(read_table(spark, data_dir, "produits_raw"), new_folder(spark, "product-history"))
+
+
 def stock_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's changes in units per depot between deliveries."""
     return depot_movements(read_table(spark, data_dir, "produits_raw"))
@@ -47,6 +54,11 @@ def sales_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrival_lag(*read_tables(spark, data_dir, "ventes_raw", "fact_ventes"))
 
 
+def sales_never_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered sales that every delivery loses, and why."""
+    return never_loaded(*read_tables(spark, data_dir, "ventes_raw", "fact_ventes"))
+
+
 def sales_against_catalogue_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The discount on each delivered sale against the list price of its day."""
     sales, catalogues, stored_products = read_tables(spark, data_dir, "ventes_raw", "produits_raw", "dim_produits")

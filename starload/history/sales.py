@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starload.cleaning.feeds import PRODUCT_FEED, SALES_FEED
+from starload.cleaning.feeds import SALES_FEED
+from starload.cleaning.sales import assess_sales, price_sales
 from starload.functions.aggregates import money_total, total
-from starload.functions.keys import is_known
 from starload.functions.money import MONEY_TYPE
 from starload.operators.dedup import keep_first, keep_last
-from starload.operators.joins import attach
+from starload.operators.joins import without_keys
+from starload.operators.screening import FAULT
 from starload.operators.unions import union_all
-from starload.schemas import DELIVERY, FACT_SALES
+from starload.schemas import DELIVERY, FACT_SALES, LINE
 from starload.scratch import materialize
 from starload.warehouse.limits import check_batches, without_refused
 
@@ -88,43 +89,25 @@ def arrival_lag(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
     channel = Window.partitionBy("canal")
     share = F.sum("sale_count").over(channel.orderBy("lag_days")) / F.sum("sale_count").over(channel)
     return (
-        first_arrivals.join(stored, "vente_id", "left_anti")
+        without_keys(first_arrivals, stored, "vente_id")
         .groupBy("canal", F.datediff(F.to_date(DELIVERY), "date_vente").alias("lag_days"))
         .agg(F.count("*").alias("sale_count"))
         .withColumn("cumulative_share", share)
     )
 
 
-def price_periods(catalogue_deliveries: DataFrame, stored_products: DataFrame) -> DataFrame:
-    """Each product's list price from ``first_day`` until before ``end_day``, a null day meaning no bound.
+def never_loaded(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
+    """The delivered sales that no load would ever store, with the reason why their latest delivery fails them.
 
-    The stored price, which has no ``priced_at``, holds until the product's first delivery.
+    Most rejected rows are made good by a resend. These are the ones that the source has to send again.
     """
-    columns = ["produit_id", "prix_catalogue"]
-    delivered = PRODUCT_FEED.clean(catalogue_deliveries).select(*columns, F.col(DELIVERY).alias("priced_at"))
-    by_time = Window.partitionBy("produit_id").orderBy(F.asc_nulls_first("priced_at"))
-    return (
-        union_all([delivered, stored_products.select(*columns)])
-        .where(is_known("produit_id"))
-        .withColumn("first_day", F.to_date("priced_at"))
-        .withColumn("end_day", F.lead("first_day").over(by_time))
-    )
-
-
-def discounts(deliveries: DataFrame, prices: DataFrame) -> DataFrame:
-    """The latest version of each delivered sale against the price of its day from :func:`price_periods`."""
-    day, first_day, end_day = F.col("date_vente"), F.col("first_day"), F.col("end_day")
-    in_force = (first_day.isNull() | (first_day <= day)) & (end_day.isNull() | (day < end_day))
-    discount = (F.col("quantite") * F.col("prix_catalogue") - F.col("montant_total")).cast(MONEY_TYPE)
-    sales = keep_last(SALES_FEED.clean(deliveries), ["vente_id"], DELIVERY)
-    priced = attach(sales, prices, ["produit_id"], spread_by="vente_id", condition=in_force, keys_like=deliveries)
-    return priced.select(
-        "vente_id",
-        day,
-        "produit_id",
-        "quantite",
-        "montant_total",
-        "priced_at",
-        "prix_catalogue",
-        discount.alias("discount"),
+    first_copies = keep_first(deliveries.dropna(subset="vente_id"), [DELIVERY, "vente_id"], LINE)
+    attempts = materialize(price_sales(assess_sales(first_copies), keep=[DELIVERY, FAULT]))
+    accepted, _ = without_refused(attempts.where(F.col(FAULT).isNull()), FACT_SALES, DELIVERY)
+    delivered = attempts.groupBy("vente_id").agg(
+        F.count("*").alias("deliveries"),
+        F.min(DELIVERY).alias("first_delivered"),
+        F.max(DELIVERY).alias("last_delivered"),
+        F.coalesce(F.max_by(FAULT, DELIVERY), F.lit("refused_delivery")).alias("reason"),
     )
+    return without_keys(delivered, accepted.select("vente_id").union(stored.select("vente_id")), "vente_id")

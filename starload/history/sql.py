@@ -1,9 +1,9 @@
 """The history queries restated in DuckDB SQL. The tests compare the two."""
 
-from starload.cleaning.sql import CLEAN_CUSTOMERS, CLEAN_SALES, PRODUCT_STOCK_ROLLUP
+from starload.cleaning.sql import CLEAN_CUSTOMERS, CLEAN_SALES, JUDGED_SALES, PRODUCT_STOCK_ROLLUP
 from starload.functions.sql import UNITS, changed_fields
 from starload.plans.sql import SALES_BACKFILL
-from starload.schemas import CUSTOMER_FIELDS, FACT_SALES
+from starload.schemas import CUSTOMER_FIELDS, FACT_SALES, PRODUCT_FIELDS
 from starload.warehouse.sql import accepted
 
 _CUSTOMER = ", ".join(CUSTOMER_FIELDS)
@@ -14,6 +14,18 @@ def _calendar(raw: str) -> str:
     return f"SELECT livre_le, row_number() OVER (ORDER BY livre_le) AS step FROM (SELECT DISTINCT livre_le FROM {raw})"
 
 
+def _versions(snapshots: str, key: str, fields: str) -> str:
+    return f"""
+    SELECT {key}, (row_number() OVER by_delivery)::INTEGER AS version, livre_le AS valid_from,
+        lead(livre_le) OVER by_delivery AS valid_to, valid_to IS NULL AS is_current, {fields}
+    FROM (
+        SELECT * FROM (SELECT *, json_array({fields}) AS state FROM ({snapshots}))
+        QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY {key} ORDER BY livre_le)
+    )
+    WINDOW by_delivery AS (PARTITION BY {key} ORDER BY livre_le)
+    """
+
+
 CUSTOMER_CHANGE_FEED = f"""
 WITH calendar AS ({_calendar("clients_raw")}), snapshots AS (
     SELECT step, client_id, {_CUSTOMER} FROM ({CLEAN_CUSTOMERS}) JOIN calendar USING (livre_le)
@@ -30,15 +42,9 @@ SELECT * FROM (
 ) WHERE change_type <> 'update' OR changed_fields <> ''
 """
 
-CUSTOMER_HISTORY = f"""
-SELECT client_id, (row_number() OVER by_delivery)::INTEGER AS version, livre_le AS valid_from,
-    lead(livre_le) OVER by_delivery AS valid_to, valid_to IS NULL AS is_current, {_CUSTOMER}
-FROM (
-    SELECT * FROM (SELECT *, json_array({_CUSTOMER}) AS state FROM ({CLEAN_CUSTOMERS}))
-    QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY client_id ORDER BY livre_le)
-)
-WINDOW by_delivery AS (PARTITION BY client_id ORDER BY livre_le)
-"""
+CUSTOMER_HISTORY = _versions(CLEAN_CUSTOMERS, "client_id", _CUSTOMER)
+
+PRODUCT_HISTORY = _versions(PRODUCT_STOCK_ROLLUP, "produit_id", ", ".join(PRODUCT_FIELDS))
 
 STOCK_MOVEMENTS = f"""
 WITH calendar AS ({_calendar("produits_raw")}), levels AS (
@@ -111,6 +117,13 @@ FROM (
 WINDOW channel AS (PARTITION BY canal)
 """
 
+SALES_NEVER_LOADED = f"""
+SELECT vente_id, count(*) AS deliveries, min(livre_le) AS first_delivered, max(livre_le) AS last_delivered,
+    arg_max(coalesce(fault, 'refused_delivery'), livre_le) AS reason
+FROM ({JUDGED_SALES}) ANTI JOIN ({SALES_BACKFILL}) USING (vente_id)
+WHERE vente_id IS NOT NULL AND ligne_id = first_ligne_id GROUP BY vente_id
+"""
+
 SALES_AGAINST_CATALOGUE_PRICE = f"""
 SELECT *, (quantite * prix_catalogue - montant_total)::DECIMAL(38, 2) AS discount
 FROM (

@@ -71,6 +71,17 @@ def salted_join(
     return rows.join(lookup.withColumnsRenamed(aliases), matches, how).drop(_SALT, *aliases.values())
 
 
+def without_keys(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
+    """The rows whose unique integer ``key`` does not occur in ``seen``.
+
+    The seen keys are packed into 64-bit words before the shuffle, which shrinks numbers given out in sequence 64-fold.
+    """
+    word, bit = F.shiftright(key, 6), F.expr(f"shiftleft(1L, int(`{key}` & 63))")
+    words = seen.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_new = F.col("_bits").isNull() | (F.col("_bits").bitwiseAND(bit) == 0)
+    return rows.join(words, word == F.col("_word"), "left").where(is_new).drop("_word", "_bits")
+
+
 def join_groups(rows: DataFrame, per_group: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left join in which null keys match each other, as they do in a grouping."""
     aliases = {key: f"_group_{key}" for key in keys}

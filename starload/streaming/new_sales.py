@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starload.cleaning.feeds import SALES_FEED
 from starload.operators.dedup import keep_first
+from starload.operators.joins import without_keys
 from starload.schemas import DELIVERY, FACT_SALES
 from starload.scratch import staged
 from starload.streaming.inbox import Position, drain, read_inbox
@@ -38,7 +39,7 @@ def publish_new_sales(
             position = Position.of(accepted, batch_id)
             if position.is_due(published.marks()):
                 seen = stored_sales.select("vente_id").union(published.read().select("vente_id"))
-                with staged(keep_first(accepted, ["vente_id"], DELIVERY).join(seen, "vente_id", "left_anti")) as new:
+                with staged(without_keys(keep_first(accepted, ["vente_id"], DELIVERY), seen, "vente_id")) as new:
                     published.append(_enrich(new, customers, products), position.marks)
 
     published.create(", ".join(f"{name} {data_type}" for name, data_type in NEW_SALE_TYPES.items()))

@@ -15,9 +15,10 @@ from starload.operators.components import connected_components
 from starload.operators.cooccurrence import frequent_pairs, page_rank, partner_counts
 from starload.operators.dedup import keep_first, keep_last
 from starload.operators.edit_distance import near_texts
-from starload.operators.joins import attach, find_hot_keys, join_groups
+from starload.operators.joins import attach, find_hot_keys, join_groups, without_keys
 from starload.operators.running import running_totals
 from starload.operators.upsert import fold_batches, upsert_rows
+from starload.operators.versions import versions
 from tests.support.results import in_order, tuples
 from tests.support.rows import frame
 from tests.support.sessions import NO_BROADCAST, configured
@@ -58,6 +59,14 @@ class TestKeyedRows:
         rows = frame("key int, batch int, value string, since int", [(1, 1, "a", 1), (1, 2, None, 2), (2, 1, "b", 1)])
         assert tuples(fold_batches(rows, "key", "batch", ["since"])) == [(1, 2, None, 1), (2, 1, "b", 1)]
 
+    def test_a_return_to_old_values_starts_a_version_and_an_absence_does_not(self):
+        snapshots = frame("key int, time int, value string", [(1, 1, None), (1, 3, None), (1, 4, ""), (1, 5, None)])
+        assert tuples(versions(snapshots, "key", "time", ["value"])) == [
+            (1, 1, 1, 4, False, None),
+            (1, 2, 4, 5, False, ""),
+            (1, 3, 5, None, True, None),
+        ]
+
     def test_differences_tell_a_null_row_from_an_absent_one(self):
         schema = "key int, a string, b string"
         old = frame(schema, [(1, None, None), (2, None, "x"), (3, None, "x")])
@@ -84,6 +93,12 @@ class TestJoins:
         assert set(find_hot_keys(frame("key int", [(7,), (None,)]), ["key"])) <= set(hot)
         assert len(hot) <= 100
 
+    def test_packed_keys_are_exact_at_word_edges_and_below_zero(self):
+        keys = [*range(-130, 130), 2**63 - 1, 2**63 - 2, -(2**63)]
+        seen = [None, 63, 63, *Random(6).sample(keys, 150)]
+        rows, seen_rows = (frame("key bigint", [(key,) for key in side]) for side in (keys, seen))
+        assert tuples(without_keys(rows, seen_rows, "key")) == [(key,) for key in sorted(set(keys) - set(seen))]
+
     def test_null_groups_match_each_other(self):
         joined = join_groups(frame("key int", [(None,), (1,)]), frame("key int, size int", [(None, 5)]), ["key"])
         assert tuples(joined) == [(None, 5), (1, None)]
