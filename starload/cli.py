@@ -7,7 +7,7 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Iterable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,14 +20,14 @@ from starload.plans.nightly import load_customers, load_products, load_sales
 from starload.plans.refresh import Sources, control_totals, logged_step, refresh
 from starload.quality.gate import QualityError, check_table, require_passed
 from starload.quality.quarantine import quarantine, rejected_sales_lines
-from starload.schemas import SALE_FIELDS, TABLE_SCHEMAS
+from starload.schemas import TABLE_SCHEMAS
 from starload.scratch import new_folder
 from starload.session import session_builder
 from starload.sources.catalogue import read_catalogue
 from starload.sources.customer_service import customer_listings, fetch_listings
 from starload.sources.database import Database
 from starload.sources.http_client import PageClient
-from starload.sources.sales_csv import read_lines
+from starload.sources.sales_csv import SalesFile, read_sales_files
 from starload.sources.tables import read_tables
 from starload.streaming.loads import load_deliveries, load_sales_files
 from starload.streaming.new_sales import publish_new_sales
@@ -76,10 +76,10 @@ class Commands:
 
     def sales(self) -> None:
         """Load the sales CSV files into the fact table."""
-        lines, layout = self._sales_lines(), {"fields": self.args.fields, "date_formats": self.args.date_format}
+        file = self._sales_file()
         if self.args.quarantine:
-            quarantine(rejected_sales_lines(lines, **layout), self.args.quarantine)
-        _require_accepted([load_sales(lines, self._warehouse().sales, self.args.load_time, **layout)])
+            quarantine(rejected_sales_lines(file), self.args.quarantine)
+        _require_accepted([load_sales(file, self._warehouse().sales, self.args.load_time)])
 
     def customers(self) -> None:
         """Load the customer service's pages into the customer dimension."""
@@ -91,7 +91,7 @@ class Commands:
 
     def refresh(self) -> None:
         """Run the three loads, then the quality checks."""
-        sources = Sources(self._sales_lines, self._responses, self._catalogue)
+        sources = Sources(self._sales_file, self._responses, self._catalogue)
         require_passed(refresh(self.spark, sources, self._warehouse(), self.args.load_time, self.args.run_id))
 
     def check(self) -> None:
@@ -136,7 +136,8 @@ class Commands:
 
     def query(self) -> None:
         """Run a named query on a data folder or a Parquet warehouse."""
-        rows = available_queries()[self.args.name](self.spark, self.args.data)
+        query = available_queries()[self.args.name]
+        rows = query(self.spark, self.args.data, *_moment_for(query, self.args.at))
         if self.args.output:
             rows.write.parquet(self.args.output)
         else:
@@ -154,8 +155,8 @@ class Commands:
         login = {name: os.environ[variable] for name, variable in variables.items() if variable in os.environ}
         return Database(self.spark, url, login)
 
-    def _sales_lines(self) -> DataFrame:
-        return read_lines(self.spark, self.args.csv)
+    def _sales_file(self) -> SalesFile:
+        return read_sales_files(self.spark, self.args.csv, self.args.date_format)
 
     def _responses(self) -> DataFrame:
         if self.args.recorded_responses:
@@ -169,6 +170,15 @@ class Commands:
         return read_tables(self.spark, self.args.catalogue, "produits", "stocks")
 
 
+def _moment_for(query: Callable[..., DataFrame], text: str | None) -> list[date]:
+    """The day or time to pass to a query in place of its default, of the same type as that default."""
+    if text is None:
+        return []
+    if not query.__defaults__:
+        raise ValueError(f"{query.__name__} takes no day or time")
+    return [type(query.__defaults__[0]).fromisoformat(text)]
+
+
 def _require_accepted(reports: Iterable[LoadReport]) -> None:
     if refusals := [f"{report.table} {dict(report.violations)}" for report in reports if report.refused_batches]:
         raise RefusedError(f"batches were refused for rows beyond the limits: {'; '.join(refusals)}")
@@ -193,6 +203,7 @@ def build_parser() -> argparse.ArgumentParser:
         options.add_argument("--load-time", type=datetime.fromisoformat, help="the audit time in UTC; default: now")
     for options in (sales, whole_run):
         options.add_argument("--csv", nargs="+", required=True, help="sales files or folders, read in name order")
+        options.add_argument("--date-format", action="append", default=[], help="a further Spark date pattern")
     for options in (customers, whole_run):
         source = options.add_mutually_exclusive_group(required=True)
         source.add_argument("--service", nargs="+", help="the base URL of each customer service")
@@ -200,8 +211,6 @@ def build_parser() -> argparse.ArgumentParser:
         options.add_argument("--archive", help="a folder in which to keep the fetched responses")
     for options in (products, whole_run):
         options.add_argument("--catalogue", required=True, help="a JDBC URL or a data folder with produits and stocks")
-    sales.add_argument("--fields", nargs="+", default=SALE_FIELDS, help="the files' columns in order")
-    sales.add_argument("--date-format", action="append", default=[], help="a further Spark date pattern to accept")
     sales.add_argument("--quarantine", help="a folder for the rejected lines")
     whole_run.add_argument("--run-id", help="give the same id again to resume a run that stopped")
 
@@ -220,6 +229,7 @@ def build_parser() -> argparse.ArgumentParser:
     query = command(Commands.query, needs_warehouse=False)
     query.add_argument("name", choices=available_queries(), metavar="name", help="one of: %(choices)s")
     query.add_argument("--data", required=True, help="the folder that holds the tables")
+    query.add_argument("--at", help="the report day, model cutoff or load time, for a query that has one")
     query.add_argument("--output", help="a new Parquet folder for the result; default: show the first rows")
     return parser
 

@@ -18,7 +18,7 @@ def truncate_text(value: Column, length: int) -> Column:
     return F.substring(to_text(value), 1, length)
 
 
-def null_if_in(text: Column, markers: Iterable[str]) -> Column:
+def null_if_in(text: Column, markers: Iterable[Column | str]) -> Column:
     """Null where the text is exactly one of the markers."""
     return F.when(~text.isin(*markers), text)
 

@@ -14,6 +14,7 @@ from starload.plans.nightly import load_customers, load_products, load_sales
 from starload.plans.refresh import Sources, control_totals, load_warehouse, refresh
 from starload.quality.gate import failed_checks
 from starload.scratch import new_folder
+from starload.sources.sales_csv import SalesFile
 from starload.sources.tables import read_table, read_tables
 from starload.warehouse.star import parquet_warehouse, working_copy
 
@@ -26,7 +27,7 @@ PRODUCTS_TIME = datetime(2026, 3, 30, 3, 0)
 
 def _sources(spark: SparkSession, data_dir: str) -> Sources:
     return Sources(
-        sales_lines=lambda: read_table(spark, data_dir, "ventes_csv"),
+        sales_file=lambda: SalesFile(read_table(spark, data_dir, "ventes_csv")),
         customer_responses=lambda: read_table(spark, data_dir, "api_reponses"),
         products_and_stocks=lambda: read_tables(spark, data_dir, "produits", "stocks"),
     )
@@ -35,7 +36,7 @@ def _sources(spark: SparkSession, data_dir: str) -> Sources:
 def sales_etl(spark: SparkSession, data_dir: str, load_time: datetime = SALES_TIME) -> DataFrame:
     """The fact table after the nightly load of the sales file."""
     target = working_copy(spark, data_dir).sales
-    load_sales(read_table(spark, data_dir, "ventes_csv"), target, load_time)
+    load_sales(SalesFile(read_table(spark, data_dir, "ventes_csv")), target, load_time)
     return target.read()
 
 

@@ -23,6 +23,7 @@ from starload.operators.unions import union_all
 from starload.plans.nightly import load_customers, load_products, load_sales
 from starload.quality.gate import check_table
 from starload.schemas import DIM_PRODUCTS, FACT_SALES
+from starload.sources.sales_csv import SalesFile
 from starload.warehouse.spec import LOADED_AT, MODIFIED_AT
 from starload.warehouse.star import Warehouse
 from starload.warehouse.table import Table
@@ -37,7 +38,7 @@ MONEY_COLUMNS = {FACT_SALES.name: "montant_total", DIM_PRODUCTS.name: "valeur_st
 class Sources:
     """How to open each source. One is opened only if its load has to run, so a restart fetches nothing twice."""
 
-    sales_lines: Callable[[], DataFrame]
+    sales_file: Callable[[], SalesFile]
     customer_responses: Callable[[], DataFrame]
     products_and_stocks: Callable[[], tuple[DataFrame, DataFrame]]
 
@@ -56,7 +57,7 @@ def load_warehouse(
     """
     marks = {RUN_MARK: run_id} if run_id else {}
     loads = {
-        "sales": lambda: load_sales(sources.sales_lines(), warehouse.sales, load_time, marks),
+        "sales": lambda: load_sales(sources.sales_file(), warehouse.sales, load_time, marks),
         "customers": lambda: load_customers(sources.customer_responses(), warehouse.customers, load_time, marks),
         "products": lambda: load_products(*sources.products_and_stocks(), warehouse.products, load_time, marks),
     }

@@ -2,26 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.cleaning.customers import assess_customers
 from starload.cleaning.sales import assess_sales
 from starload.operators.screening import COPY_KEY, FAULT, rejected_rows
-from starload.schemas import DELIVERY, LINE, SALE_FIELDS
+from starload.schemas import DELIVERY, LINE
 from starload.scratch import materialize
-from starload.sources.sales_csv import split_lines
+from starload.sources.sales_csv import SalesFile
 from starload.warehouse.folder import VersionedFolder
 
 
-def rejected_sales_lines(
-    lines: DataFrame, fields: Sequence[str] = SALE_FIELDS, date_formats: Sequence[str] = ()
-) -> DataFrame:
+def rejected_sales_lines(file: SalesFile) -> DataFrame:
     """The lines of the sales file that the nightly load drops. Each line is parsed only once."""
-    assessed = assess_sales(split_lines(lines, fields), date_formats).select(*lines.columns, COPY_KEY, FAULT)
-    return rejected_rows(materialize(assessed), LINE).select(*lines.columns, "reason")
+    assessed = assess_sales(file.split(), file.date_formats).select(LINE, "texte", COPY_KEY, FAULT)
+    return rejected_rows(materialize(assessed), LINE).select(LINE, "texte", "reason")
 
 
 def rejected_sales(deliveries: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from starload.quality.profile import profile_columns
 from starload.quality.quarantine import quarantine, rejected_customers, rejected_sales, rejected_sales_lines
 from starload.schemas import DELIVERY, LINE
 from starload.scratch import new_folder
+from starload.sources.sales_csv import SalesFile
 from starload.sources.tables import read_table, read_tables
 from starload.warehouse.star import STAR_SPECS
 
@@ -68,7 +69,7 @@ def delivery_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the sales file that the nightly load drops, as put in quarantine."""
-    rejected = rejected_sales_lines(read_table(spark, data_dir, "ventes_csv"))
+    rejected = rejected_sales_lines(SalesFile(read_table(spark, data_dir, "ventes_csv")))
     return quarantine(rejected, new_folder(spark, "quarantine"))
 
 

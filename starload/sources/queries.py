@@ -10,14 +10,14 @@ from starload.functions.dates import format_iso_date
 from starload.scratch import new_folder
 from starload.sources.customer_pages import listing_report, scan_customers, walk_listings
 from starload.sources.page_bodies import items_of_usable_pages
-from starload.sources.sales_csv import scan_sales
+from starload.sources.sales_csv import SalesFile, scan_sales
 from starload.sources.staging import read_staged_records, stage_records
 from starload.sources.tables import read_table
 
 
 def scan_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven text fields of each well-formed line of the sales file."""
-    return scan_sales(read_table(spark, data_dir, "ventes_csv"))
+    return scan_sales(SalesFile(read_table(spark, data_dir, "ventes_csv")))
 
 
 def scan_customer_pages(spark: SparkSession, data_dir: str) -> DataFrame:

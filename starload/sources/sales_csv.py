@@ -1,4 +1,4 @@
-"""The sales CSV file: one sale per line, in an order that decides which copy of a sale counts.
+"""The sales CSV file: one sale per line.
 
 Lines are split with patterns and not with Spark's CSV parser, which silently accepts stray quotes and surplus
 fields. A line such as ``...,9,99,site`` must be set aside, not loaded at a price of 9.
@@ -8,14 +8,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.text import null_if_in
-from starload.operators.joins import broadcast_if_small
 from starload.schemas import LINE, SALE_FIELDS
-from starload.scratch import materialize
+from starload.sources.text_files import read_lines
 
 logger = logging.getLogger(__name__)
 
@@ -26,65 +26,61 @@ MISSING_MARKERS = (
 )
 
 _FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
-_SPLIT = ["file_path", "file_block_start"]
 
 
-def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The lines of text files as ``texte``, numbered from 1 in ``ligne_id`` through the files in name order."""
-    return number_lines(with_file_split(spark.read.text([paths] if isinstance(paths, str) else list(paths))))
-
-
-def with_file_split(text_files: DataFrame) -> DataFrame:
-    """Each line of a batch or streaming text scan as ``texte``, with the part of the file that it was read from."""
-    return text_files.select(*(F.col(f"_metadata.{name}") for name in _SPLIT), F.col("value").alias("texte"))
-
-
-def number_lines(scanned: DataFrame) -> DataFrame:
-    """Number the lines of :func:`with_file_split`: each task counts its own and is offset by the splits before it."""
-    # How Spark splits files depends on the executors alive at the time, so the scan is written down and not repeated.
-    lines = materialize(scanned.withColumn("counter", F.monotonically_increasing_id()))
-    first_line = F.sum("lines").over(Window.orderBy(*_SPLIT)) - F.col("lines") + 1
-    shifts = (
-        lines.groupBy(*_SPLIT)
-        .agg(F.count("*").alias("lines"), F.min("counter").alias("first_counter"))
-        .select(*_SPLIT, (first_line - F.col("first_counter")).alias("shift"))
-    )
-    numbered = lines.join(broadcast_if_small(shifts, row_limit=1_000_000), _SPLIT)
-    return numbered.select((F.col("counter") + F.col("shift")).alias(LINE), "texte")
-
-
-def split_lines(lines: DataFrame, fields: Sequence[str] = SALE_FIELDS) -> DataFrame:
-    """Add to each line its declared ``fields`` as text and whether it is ``malformed``, in which case all are null.
-
-    Empty lines and repetitions of the header are skipped. Missing markers and fields absent from a short line
-    are null.
-    """
-    text = F.col("texte")
-    well_formed = text.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(fields) - 1}}}\z")
-    quoted_cells = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"))
-    cells = F.when(F.col("malformed"), None).when(text.contains('"'), quoted_cells).otherwise(F.split(text, ","))
-    return (
-        lines.where(~text.isin("", ",".join(fields)))
-        .withColumn("malformed", ~well_formed)
-        .withColumn("cells", cells)
-        .withColumns({name: _unquote(F.get("cells", index)) for index, name in enumerate(fields)})
-        .withColumns({name: null_if_in(F.col(name), MISSING_MARKERS) for name in fields})
-        .drop("cells")
-    )
-
-
-def count_lines(split: DataFrame) -> Row:
-    """How many data lines were read (``lines_read``) and how many of them are ``malformed``."""
-    return split.agg(F.count("*").alias("lines_read"), F.count_if("malformed").alias("malformed")).first()
-
-
-def scan_sales(lines: DataFrame, fields: Sequence[str] = SALE_FIELDS) -> DataFrame:
+@dataclass(frozen=True)
+class SalesFile:
+    """Numbered ``lines`` and their declared schema: text ``columns`` in file order, and further ``date_formats``."""
+
+    lines: DataFrame
+    columns: Sequence[str] = SALE_FIELDS
+    date_formats: Sequence[str] = ()
+
+    @classmethod
+    def by_header(cls, lines: DataFrame, date_formats: Sequence[str] = ()) -> SalesFile:
+        """Take the columns from the header, which is any line that names all sale fields, if there is one."""
+        text, wanted = F.col("texte"), F.lit(list(SALE_FIELDS))
+        names = F.split(F.replace(text, F.lit('"')), ",")
+        is_header = text.contains(SALE_FIELDS[0]) & (F.size(F.array_except(wanted, names)) == 0)
+        headers = [header for (header,) in lines.where(is_header).select(names).distinct().take(2)]
+        if len(headers) > 1:
+            raise ValueError(f"Files with different headers must be loaded apart: {headers}")
+        return cls(lines, headers[0] if headers else SALE_FIELDS, date_formats)
+
+    def split(self) -> DataFrame:
+        """Each line with its sale fields as text and whether it is ``malformed``, in which case all are null.
+
+        Empty lines and repetitions of the header are skipped. Missing markers and fields absent from a short line
+        are null. Columns that are no sale field are ignored.
+        """
+        text = F.col("texte")
+        well_formed = text.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(self.columns) - 1}}}\z")
+        quoted_cells = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"))
+        cells = F.when(F.col("malformed"), None).when(text.contains('"'), quoted_cells).otherwise(F.split(text, ","))
+        places = {name: place for place, name in enumerate(self.columns) if name in SALE_FIELDS}
+        markers = [F.lit(marker) for marker in MISSING_MARKERS]
+        return (
+            self.lines.where(~text.isin("", ",".join(self.columns)))
+            .withColumn("malformed", ~well_formed)
+            .withColumn("cells", cells)
+            .withColumns({name: _unquote(F.get("cells", place)) for name, place in places.items()})
+            .withColumns({name: null_if_in(F.col(name), markers) for name in places})
+            .drop("cells")
+        )
+
+
+def read_sales_files(spark: SparkSession, paths: str | Sequence[str], date_formats: Sequence[str] = ()) -> SalesFile:
+    """CSV files, or folders of them, taken as one file in name order."""
+    return SalesFile.by_header(read_lines(spark, paths), date_formats)
+
+
+def scan_sales(file: SalesFile) -> DataFrame:
     """The well-formed lines as ``ligne_id`` and text fields. Logs how many lines were read and set aside."""
-    split = split_lines(lines, fields)
-    counts = count_lines(split)
-    level = logging.WARNING if counts.malformed else logging.INFO
-    logger.log(level, "sales file: %d lines read, %d malformed", counts.lines_read, counts.malformed)
-    return split.where(~F.col("malformed")).select(LINE, *fields)
+    split = file.split()
+    lines_read, malformed = split.agg(F.count("*"), F.count_if("malformed")).first()
+    level = logging.WARNING if malformed else logging.INFO
+    logger.log(level, "sales file: %d lines read, %d malformed", lines_read, malformed)
+    return split.where(~F.col("malformed")).select(LINE, *(name for name in SALE_FIELDS if name in file.columns))
 
 
 def _unquote(cell: Column) -> Column:

@@ -11,7 +11,8 @@ from starload.cleaning.feeds import Feed
 from starload.plans.nightly import load_sales
 from starload.schemas import DELIVERY
 from starload.scratch import staged
-from starload.sources.sales_csv import number_lines, with_file_split
+from starload.sources.sales_csv import SalesFile
+from starload.sources.text_files import number_lines, with_file_split
 from starload.streaming.inbox import INBOX_OPTIONS, Position, drain, read_inbox
 from starload.warehouse.loading import LoadReport, accepted_batches, net_effect
 from starload.warehouse.table import Table
@@ -49,8 +50,8 @@ def load_sales_files(spark: SparkSession, inbox: str, target: Table, checkpoint:
     def apply(scanned: DataFrame, _: int) -> None:
         first_line = scanned.first()
         if first_line and first_line.file_path != target.marks().get(FILE_MARK):
-            marks = {FILE_MARK: first_line.file_path}
-            reports.append(load_sales(number_lines(scanned), target, datetime.now(UTC), marks))
+            file = SalesFile.by_header(number_lines(scanned))
+            reports.append(load_sales(file, target, datetime.now(UTC), {FILE_MARK: first_line.file_path}))
 
     target.create()
     files = spark.readStream.options(**INBOX_OPTIONS, maxFilesPerTrigger=1).text(inbox)

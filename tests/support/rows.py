@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starload.schemas import TABLE_SCHEMAS
+from starload.sources.sales_csv import SalesFile
 
 STORED_AT = datetime(2026, 3, 1, 2, 0)
 
@@ -71,8 +72,8 @@ def write_table(path: Path, name: str, changes: Iterable[Mapping]) -> None:
     pq.write_table(arrow_table(TABLE_SCHEMAS[name], records(name, changes)), path)
 
 
-def csv_lines(*lines: str) -> DataFrame:
-    return table("ventes_csv", *({"texte": line} for line in lines))
+def sales_file(*lines: str) -> SalesFile:
+    return SalesFile(table("ventes_csv", *({"texte": line} for line in lines)))
 
 
 def page_body(*items: Mapping, total_pages: int = 1) -> str:

@@ -36,6 +36,9 @@ def test_a_refresh_then_an_export_and_a_report(spark, run, tmp_path):
     assert run("query daily_channel_revenue --data ~/dw --output ~/report") == 0
     assert tuples(spark.read.parquet(str(tmp_path / "report")), "canal", "revenue") == [("site", 9)]
 
+    assert run("query customer_rfm --data ~/dw --at 2026-03-11 --output ~/scores") == 0
+    assert values(spark.read.parquet(str(tmp_path / "scores")), "recency_days") == [10]
+
 
 def test_failed_checks_end_in_one_error_and_status_one(run, caplog):
     assert run("init --warehouse ~/dw") == 0

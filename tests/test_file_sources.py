@@ -11,17 +11,18 @@ from urllib.parse import urlsplit
 import pytest
 
 from starload.schemas import SALE_FIELDS
-from starload.sources.sales_csv import MISSING_MARKERS, read_lines, scan_sales
+from starload.sources.sales_csv import MISSING_MARKERS, read_sales_files, scan_sales
 from starload.sources.staging import read_staged_records, stage_records
+from starload.sources.text_files import read_lines
 from tests.support.results import tuples, values
-from tests.support.rows import csv_lines, frame
+from tests.support.rows import frame, sales_file
 from tests.support.sessions import configured
 
 HEADER = ",".join(SALE_FIELDS)
 
 
 def cells(line):
-    return [row[1:] for row in tuples(scan_sales(csv_lines(line)))]
+    return [row[1:] for row in tuples(scan_sales(sales_file(line)))]
 
 
 class TestSplitting:
@@ -36,7 +37,7 @@ class TestSplitting:
 
     def test_missing_markers_are_null_quoted_or_not(self):
         lines = [f"1,{cell}" for marker in MISSING_MARKERS for cell in (marker, f'"{marker}"')]
-        scanned = scan_sales(csv_lines(*lines, "1,na", "1, NA"))
+        scanned = scan_sales(sales_file(*lines, "1,na", "1, NA"))
         assert values(scanned, "date_vente") == [None] * len(lines) + [" NA", "na"]
 
     def test_very_long_fields_are_read_whole(self):
@@ -45,7 +46,7 @@ class TestSplitting:
     def test_malformed_lines_are_counted_while_headers_and_empty_lines_are_not(self, caplog):
         malformed = ["1,2,3,4,5,9,99,site", "1,2,3,4,5,6,7,", '1,"open', '1,a"b', '1,"a"b', '1, "a"']
         with caplog.at_level(logging.INFO, "starload"):
-            scanned = scan_sales(csv_lines(HEADER, "1", "", HEADER, "1", *malformed))
+            scanned = scan_sales(sales_file(HEADER, "1", "", HEADER, "1", *malformed))
         assert values(scanned, "ligne_id") == [2, 5]
         assert "8 lines read, 6 malformed" in caplog.text
 
@@ -63,7 +64,15 @@ class TestReadingFiles:
 
     def test_a_byte_order_mark_does_not_hide_the_header(self, spark, tmp_path):
         (tmp_path / "sales.csv").write_text(f"{HEADER}\n5,2026-03-01\n", encoding="utf-8-sig")
-        assert values(scan_sales(read_lines(spark, str(tmp_path / "sales.csv"))), "vente_id") == ["5"]
+        assert values(scan_sales(read_sales_files(spark, str(tmp_path / "sales.csv"))), "vente_id") == ["5"]
+
+    def test_the_header_gives_the_column_order_and_other_columns_are_ignored(self, spark, tmp_path):
+        (tmp_path / "a.csv").write_text(f"texte,{','.join(reversed(SALE_FIELDS))}\nnote,7,6,5,4,3,2,1\n")
+        assert tuples(scan_sales(read_sales_files(spark, str(tmp_path)))) == [(2, *"1234567")]
+
+        (tmp_path / "b.csv").write_text(HEADER)
+        with pytest.raises(ValueError, match="different headers"):
+            read_sales_files(spark, str(tmp_path))
 
 
 class TestStaging:

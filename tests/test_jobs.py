@@ -20,10 +20,10 @@ from starload.warehouse.spec import AUDIT_COLUMNS
 from starload.warehouse.star import parquet_warehouse
 from tests.support.crashes import crash_at_commit
 from tests.support.results import assert_matches_sql, tuples, values
-from tests.support.rows import csv_lines, night, page_body, table
+from tests.support.rows import night, page_body, sales_file, table
 
 SOURCES = Sources(
-    sales_lines=lambda: csv_lines("1,2026-03-01,1,1,2,4.50,site"),
+    sales_file=lambda: sales_file("1,2026-03-01,1,1,2,4.50,site"),
     customer_responses=lambda: table("api_reponses", {"corps": page_body({"id": 1, "nom": "A"})}),
     products_and_stocks=lambda: (table("produits", {}), table("stocks", {})),
 )
@@ -36,7 +36,7 @@ def warehouse(spark, tmp_path):
 
 class TestSalesLoad:
     def test_ids_are_compared_as_numbers_and_drops_are_reported(self, warehouse, caplog):
-        lines = csv_lines(
+        lines = sales_file(
             "1,01/03/2026,7.9,NA,3,1.004,site",
             "1.0,2026-03-01,7,3,9,1,site",
             "2.5,2026-03-01,7,3,1,1,site",
@@ -51,18 +51,18 @@ class TestSalesLoad:
         assert "5 rows read, 4 dropped" in caplog.text
 
     def test_a_rerun_moves_only_the_modification_time(self, warehouse):
-        load_sales(SOURCES.sales_lines(), warehouse.sales, night(1))
+        load_sales(SOURCES.sales_file(), warehouse.sales, night(1))
         (first,) = tuples(warehouse.sales.read())
-        load_sales(SOURCES.sales_lines(), warehouse.sales, night(2))
+        load_sales(SOURCES.sales_file(), warehouse.sales, night(2))
         assert tuples(warehouse.sales.read()) == [(*first[:-1], night(2))]
 
     def test_a_price_that_rounds_beyond_the_limit_stops_the_whole_file(self, warehouse):
-        lines = csv_lines("1,2026-03-01,1,1,1,1,site", "2,2026-03-01,1,1,1,99999999.995,site")
+        lines = sales_file("1,2026-03-01,1,1,1,1,site", "2,2026-03-01,1,1,1,99999999.995,site")
         assert load_sales(lines, warehouse.sales, night(1)).violations == {"prix_unitaire": 1}
         assert warehouse.sales.read().isEmpty()
 
     def test_an_empty_file_loads_nothing(self, warehouse):
-        assert load_sales(csv_lines(""), warehouse.sales, night(1)).rows_sent == 0
+        assert load_sales(sales_file(""), warehouse.sales, night(1)).rows_sent == 0
 
 
 def test_listings_load_in_order_and_a_refused_or_failed_one_stops_no_other(warehouse):
@@ -88,7 +88,7 @@ def test_a_nameless_product_or_an_overflowing_stock_stops_the_product_load(wareh
 class TestRefresh:
     def test_a_refused_load_stops_no_other_and_the_gate_names_every_failure(self, spark, warehouse):
         nameless = table("produits", {"nom": None}), table("stocks")
-        sources = replace(SOURCES, sales_lines=csv_lines, products_and_stocks=lambda: nameless)
+        sources = replace(SOURCES, sales_file=sales_file, products_and_stocks=lambda: nameless)
         checks = refresh(spark, sources, warehouse, night(1))
         with pytest.raises(QualityError, match="2 quality check.*dim_produits is empty; fact_ventes is empty"):
             require_passed(checks)
@@ -105,7 +105,7 @@ class TestRefresh:
         assert warehouse.customers.read().isEmpty()
 
         reopened = parquet_warehouse(spark, str(tmp_path))
-        unopenable = replace(SOURCES, sales_lines=pytest.fail, products_and_stocks=pytest.fail)
+        unopenable = replace(SOURCES, sales_file=pytest.fail, products_and_stocks=pytest.fail)
         require_passed(refresh(spark, unopenable, reopened, night(2), run_id="tonight"))
         assert tuples(reopened.rows_by_audit_times()) == [
             ("dim_clients", night(2), night(2), 1),

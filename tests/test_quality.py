@@ -15,7 +15,7 @@ from starload.quality.profile import profile_columns
 from starload.quality.quarantine import rejected_customers, rejected_sales, rejected_sales_lines
 from starload.schemas import DIM_CUSTOMERS, DIM_PRODUCTS
 from tests.support.results import tuples
-from tests.support.rows import csv_lines, frame, night, table
+from tests.support.rows import frame, night, sales_file, table
 
 
 def test_the_gate_raises_once_with_every_failure():
@@ -37,7 +37,7 @@ def test_a_rejected_line_gets_the_first_rule_that_it_fails():
         "2.5,2026-03-01,1,1,1,1,site": "bad_type",
         "2.50,2026-03-01,1,1,1,1,site": "duplicate",
     }
-    rejected = rejected_sales_lines(csv_lines(*reasons, "2,2026-03-01,1,1,1,1,site"))
+    rejected = rejected_sales_lines(sales_file(*reasons, "2,2026-03-01,1,1,1,1,site"))
     assert dict(tuples(rejected, "texte", "reason")) == reasons
 
 
