@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 import os
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from importlib import import_module
 
@@ -35,7 +35,7 @@ from starload.streaming.quality import update_quality_windows
 from starload.streaming.revenue import update_daily_revenue
 from starload.streaming.stock_alerts import raise_stock_alerts
 from starload.warehouse.folder import VersionedFolder
-from starload.warehouse.loading import LoadReport
+from starload.warehouse.loading import RefusedError, require_accepted
 from starload.warehouse.star import Warehouse, database_warehouse, parquet_warehouse
 
 FEEDS = {"sales": SALES_FEED, "customers": CUSTOMER_FEED, "products": PRODUCT_FEED}
@@ -46,10 +46,6 @@ QUERY_PACKAGES = (
 )
 
 
-class RefusedError(ValueError):
-    """A load left batches out because they break the table's limits."""
-
-
 def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of each package's ``queries`` module, by name."""
     modules = [import_module(f"starload.{package}.queries") for package in QUERY_PACKAGES]
@@ -79,20 +75,20 @@ class Commands:
         file = self._sales_file()
         if self.args.quarantine:
             quarantine(rejected_sales_lines(file), self.args.quarantine)
-        _require_accepted([load_sales(file, self._warehouse().sales, self.args.load_time)])
+        require_accepted([load_sales(file, self._warehouse().sales, self.args.load_time)])
 
     def customers(self) -> None:
         """Load the customer service's pages into the customer dimension."""
-        _require_accepted([load_customers(self._responses(), self._warehouse().customers, self.args.load_time)])
+        require_accepted([load_customers(self._responses(), self._warehouse().customers, self.args.load_time)])
 
     def products(self) -> None:
         """Load the catalogue and its stock into the product dimension."""
-        _require_accepted([load_products(*self._catalogue(), self._warehouse().products, self.args.load_time)])
+        require_accepted([load_products(*self._catalogue(), self._warehouse().products, self.args.load_time)])
 
     def refresh(self) -> None:
         """Run the three loads, then the quality checks."""
         sources = Sources(self._sales_file, self._responses, self._catalogue)
-        require_passed(refresh(self.spark, sources, self._warehouse(), self.args.load_time, self.args.run_id))
+        refresh(self.spark, sources, self._warehouse(), self.args.load_time, self.args.run_id).require_success()
 
     def check(self) -> None:
         """Run the quality checks."""
@@ -104,18 +100,18 @@ class Commands:
         reader = self.spark.read.schema(TABLE_SCHEMAS[feed.table])
         deliveries = reader.parquet(self.args.inbox, recursiveFileLookup=True)
         if self.args.one_by_one:
-            _require_accepted(load_one_by_one(feed, deliveries, target).values())
+            require_accepted(load_one_by_one(feed, deliveries, target).values())
         else:
-            _require_accepted([backfill(feed, deliveries, target)])
+            require_accepted([backfill(feed, deliveries, target)])
 
     def follow(self) -> None:
         """Load the deliveries, or the sales CSV files, that have arrived since the last run."""
         warehouse, inbox, checkpoint = self._warehouse(), self.args.inbox, self.args.checkpoint
         if self.args.feed == SALES_FILES:
-            _require_accepted(load_sales_files(self.spark, inbox, warehouse.sales, checkpoint))
+            require_accepted(load_sales_files(self.spark, inbox, warehouse.sales, checkpoint))
         else:
             feed, target = FEEDS[self.args.feed], getattr(warehouse, self.args.feed)
-            _require_accepted(load_deliveries(self.spark, feed, inbox, target, checkpoint))
+            require_accepted(load_deliveries(self.spark, feed, inbox, target, checkpoint))
 
     def monitor(self) -> None:
         """Bring one of the streaming outputs up to date."""
@@ -179,11 +175,6 @@ def _moment_for(query: Callable[..., DataFrame], text: str | None) -> list[date]
     return [type(query.__defaults__[0]).fromisoformat(text)]
 
 
-def _require_accepted(reports: Iterable[LoadReport]) -> None:
-    if refusals := [f"{report.table} {dict(report.violations)}" for report in reports if report.refused_batches]:
-        raise RefusedError(f"batches were refused for rows beyond the limits: {'; '.join(refusals)}")
-
-
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starload", description="Load, check and report on the retail warehouse.")
     subcommands = parser.add_subparsers(dest="command", required=True)

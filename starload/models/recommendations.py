@@ -30,8 +30,9 @@ def recommend_products(sales: DataFrame, cutoff: date, count: int = 10) -> DataF
     """For each customer with sales before ``cutoff``, the best ``count`` products that they had not bought by then."""
     history = _history(sales.where(is_known("client_id") & is_known("produit_id") & (F.col("date_vente") < cutoff)))
     customers = materialize(_signatures(history))
-    ranks = _ranks_to_read(customers, count)
-    offered = attach(ranks, _rankings(history, customers), ["signature", "rank"], "inner", spread_by="client_id")
+    rankings = materialize(_rankings(history, customers))
+    ranks = _ranks_to_read(customers, rankings, count)
+    offered = attach(ranks, rankings, ["signature", "rank"], "inner", spread_by="client_id")
     unbought = (
         union_all([offered, history])
         .groupBy("client_id", "produit_id")
@@ -66,14 +67,21 @@ def _rankings(history: DataFrame, customers: DataFrame) -> DataFrame:
     overall = history.groupBy("produit_id").agg(F.max("reach").alias("score")).withColumn("signature", F.lit(EVERYONE))
     scores, best_first = among_peers.unionByName(overall), [F.desc("score"), "produit_id"]
     ranked = running_totals(scores, best_first, {"products": F.lit(1)}, groups=["signature"])
-    return ranked.select("signature", (F.col("products_before") + 1).alias("rank"), "produit_id", "score")
+    rank, length = (F.col("products_before") + 1).alias("rank"), F.col("products_total").alias("length")
+    return ranked.select("signature", rank, length, "produit_id", "score")
 
 
-def _ranks_to_read(customers: DataFrame, count: int) -> DataFrame:
-    """So many places in both of a customer's rankings that ``count`` of the products there must be new to them."""
+def _ranks_to_read(customers: DataFrame, rankings: DataFrame, count: int) -> DataFrame:
+    """So many places in a customer's ranking that ``count`` of the products there must be new to the customer.
+
+    Where the peers' ranking is too short for that, as many places of the overall ranking are read as well.
+    """
+    lengths = rankings.where(F.col("rank") == 1).select("signature", "length")
     depth, start = F.col("products_bought") + count, F.col("start")
+    to_read = F.when(F.col("length") < depth, F.array("signature", F.lit(EVERYONE))).otherwise(F.array("signature"))
     return (
-        customers.withColumn("signature", F.explode(F.array("signature", F.lit(EVERYONE))))
+        attach(customers, lengths, ["signature"], spread_by="client_id")
+        .withColumn("signature", F.explode(to_read))
         .withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(RANKS_PER_ROW))))
         .withColumn("rank", F.explode(F.sequence(start, F.least(depth, start + RANKS_PER_ROW - 1))))
         .select("client_id", "signature", "rank")

@@ -56,7 +56,7 @@ def products_etl(spark: SparkSession, data_dir: str, load_time: datetime = PRODU
 
 def refresh_warehouse(spark: SparkSession, data_dir: str, load_time: datetime = REFRESH_TIME) -> DataFrame:
     """The quality checks after all three nightly loads, with the rows that each load wrote."""
-    return refresh(spark, _sources(spark, data_dir), working_copy(spark, data_dir), load_time)
+    return refresh(spark, _sources(spark, data_dir), working_copy(spark, data_dir), load_time).checks
 
 
 def first_warehouse_load(spark: SparkSession, data_dir: str, load_time: datetime = REFRESH_TIME) -> DataFrame:
@@ -75,7 +75,7 @@ def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     run_until_customer_write(spark, sources, path, REFRESH_TIME, run_id)
 
     reopened = parquet_warehouse(spark, path)
-    failed_checks(refresh(spark, sources, reopened, RESTART_TIME, run_id))
+    failed_checks(refresh(spark, sources, reopened, RESTART_TIME, run_id).checks)
     return reopened.rows_by_audit_times()
 
 

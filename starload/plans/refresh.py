@@ -21,9 +21,10 @@ from starload.functions.aggregates import money_total
 from starload.functions.dates import timestamp_literal
 from starload.operators.unions import union_all
 from starload.plans.nightly import load_customers, load_products, load_sales
-from starload.quality.gate import check_table
+from starload.quality.gate import check_table, require_passed
 from starload.schemas import DIM_PRODUCTS, FACT_SALES
 from starload.sources.sales_csv import SalesFile
+from starload.warehouse.loading import LoadReport, require_accepted
 from starload.warehouse.spec import LOADED_AT, MODIFIED_AT
 from starload.warehouse.star import Warehouse
 from starload.warehouse.table import Table
@@ -43,6 +44,19 @@ class Sources:
     products_and_stocks: Callable[[], tuple[DataFrame, DataFrame]]
 
 
+@dataclass(frozen=True)
+class Outcome:
+    """The ``reports`` of the loads that ran, and the quality ``checks`` on the tables that they left."""
+
+    reports: list[LoadReport]
+    checks: DataFrame
+
+    def require_success(self) -> None:
+        """End with one error that names every failed check or, if all passed, every table that refused a batch."""
+        require_passed(self.checks)
+        require_accepted(self.reports)
+
+
 def load_warehouse(
     spark: SparkSession,
     sources: Sources,
@@ -50,10 +64,10 @@ def load_warehouse(
     load_time: datetime,
     run_id: str | None = None,
     parallel: bool = True,
-) -> None:
+) -> list[LoadReport]:
     """Run those of the three loads that ``run_id`` has not committed yet; without an id, all three.
 
-    A refused batch is no failure. When a load does fail, the loads already running finish and its error is raised.
+    A refused batch stops nothing. When a load fails, the loads already running finish and its error is raised.
     """
     marks = {RUN_MARK: run_id} if run_id else {}
     loads = {
@@ -62,21 +76,20 @@ def load_warehouse(
         "products": lambda: load_products(*sources.products_and_stocks(), warehouse.products, load_time, marks),
     }
 
-    def run(job: str, table: Table) -> None:
+    def run(job: str, table: Table) -> LoadReport | None:
         with logged_step(job, load_time):
             if run_id and table.marks().get(RUN_MARK) == run_id:
                 logger.info("%s: already committed by run %s", job, run_id)
-            else:
-                loads[job]()
+                return None
+            return loads[job]()
 
     if parallel:
         with ThreadPoolExecutor(len(loads)) as pool:
             running = [pool.submit(inheritable_thread_target(spark)(run), *job) for job in warehouse._asdict().items()]
-        for load in running:
-            load.result()
+        reports = [load.result() for load in running]
     else:
-        for job, table in warehouse._asdict().items():
-            run(job, table)
+        reports = [run(*job) for job in warehouse._asdict().items()]
+    return [report for report in reports if report]
 
 
 def check_refresh(warehouse: Warehouse, load_time: datetime) -> DataFrame:
@@ -91,10 +104,10 @@ def check_refresh(warehouse: Warehouse, load_time: datetime) -> DataFrame:
 
 def refresh(
     spark: SparkSession, sources: Sources, warehouse: Warehouse, load_time: datetime, run_id: str | None = None
-) -> DataFrame:
-    """Load the warehouse and return the checks on the result. A failed check undoes nothing."""
-    load_warehouse(spark, sources, warehouse, load_time, run_id)
-    return check_refresh(warehouse, load_time)
+) -> Outcome:
+    """Load the warehouse, then check it. A failed check undoes nothing."""
+    reports = load_warehouse(spark, sources, warehouse, load_time, run_id)
+    return Outcome(reports, check_refresh(warehouse, load_time))
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:

@@ -6,7 +6,7 @@ Rows are staged before they are checked, so the source is read once and the chec
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
@@ -48,6 +48,16 @@ class LoadReport:
             )
 
 
+class RefusedError(ValueError):
+    """A load left batches out because they break the table's limits."""
+
+
+def require_accepted(reports: Iterable[LoadReport]) -> None:
+    """Raise one :class:`RefusedError` if any of the loads refused a batch."""
+    if refusals := [f"{report.table} {dict(report.violations)}" for report in reports if report.refused_batches]:
+        raise RefusedError(f"batches were refused for rows beyond the limits: {'; '.join(refusals)}")
+
+
 def stamp(rows: DataFrame, load_time: datetime | Column) -> DataFrame:
     """Give rows the audit times that they have if they turn out to be new."""
     moment = timestamp_literal(load_time) if isinstance(load_time, datetime) else load_time

@@ -12,10 +12,11 @@ from starload.plans.backfill import backfill, load_one_by_one
 from starload.plans.export import export_star
 from starload.plans.nightly import load_customers, load_products, load_sales
 from starload.plans.refresh import Sources, control_totals, refresh
-from starload.quality.gate import QualityError, require_passed
+from starload.quality.gate import QualityError
 from starload.schemas import DIM_CUSTOMERS
 from starload.streaming.sql import INCREMENTAL_CUSTOMER_LOAD
 from starload.warehouse.database import DatabaseTable
+from starload.warehouse.loading import RefusedError
 from starload.warehouse.spec import AUDIT_COLUMNS
 from starload.warehouse.star import parquet_warehouse
 from tests.support.crashes import crash_at_commit
@@ -89,15 +90,21 @@ class TestRefresh:
     def test_a_refused_load_stops_no_other_and_the_gate_names_every_failure(self, spark, warehouse):
         nameless = table("produits", {"nom": None}), table("stocks")
         sources = replace(SOURCES, sales_file=sales_file, products_and_stocks=lambda: nameless)
-        checks = refresh(spark, sources, warehouse, night(1))
+        outcome = refresh(spark, sources, warehouse, night(1))
         with pytest.raises(QualityError, match="2 quality check.*dim_produits is empty; fact_ventes is empty"):
-            require_passed(checks)
+            outcome.require_success()
         assert tuples(control_totals(warehouse), "table_name", "row_count", "max_key") == [
             ("dim_clients", 1, 1),
             ("dim_produits", 0, None),
             ("fact_ventes", 0, None),
         ]
 
+    def test_a_refusal_fails_the_run_even_if_every_check_passes(self, spark, warehouse):
+        load_sales(SOURCES.sales_file(), warehouse.sales, night(1))
+        too_many_units = replace(SOURCES, sales_file=lambda: sales_file("2,2026-03-01,1,1,3000000000,1,site"))
+        with pytest.raises(RefusedError, match="fact_ventes {'quantite': 1}"):
+            refresh(spark, too_many_units, warehouse, night(2)).require_success()
+
     def test_a_restart_runs_only_the_load_that_did_not_commit(self, spark, warehouse, tmp_path, caplog):
         with crash_at_commit("dim_clients"):
             refresh(spark, SOURCES, warehouse, night(1), run_id="tonight")
@@ -106,7 +113,7 @@ class TestRefresh:
 
         reopened = parquet_warehouse(spark, str(tmp_path))
         unopenable = replace(SOURCES, sales_file=pytest.fail, products_and_stocks=pytest.fail)
-        require_passed(refresh(spark, unopenable, reopened, night(2), run_id="tonight"))
+        refresh(spark, unopenable, reopened, night(2), run_id="tonight").require_success()
         assert tuples(reopened.rows_by_audit_times()) == [
             ("dim_clients", night(2), night(2), 1),
             ("dim_produits", night(1), night(1), 1),
