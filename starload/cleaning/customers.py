@@ -34,15 +34,17 @@ def assess_customers(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_customers(
-    raw: DataFrame, batch: Sequence[str] = (), order: str = LINE, date_formats: Sequence[str] = ()
-) -> DataFrame:
-    """Validate, deduplicate and type raw customers, each ``batch`` on its own.
+def type_customers(assessed: DataFrame, keep: Sequence[str] = (), date_formats: Sequence[str] = ()) -> DataFrame:
+    """Turn assessed records into dimension rows after the ``keep`` columns.
 
     Text is neither trimmed nor cut. An unreadable sign-up date becomes null and the customer stays.
     """
-    return (
-        kept_rows(assess_customers(raw), order, batch)
-        .withColumn("date_inscription", parse_date(F.col("date_inscription"), *date_formats))
-        .select(*batch, "client_id", *CUSTOMER_FIELDS)
-    )
+    dated = assessed.withColumn("date_inscription", parse_date(F.col("date_inscription"), *date_formats))
+    return dated.select(*keep, "client_id", *CUSTOMER_FIELDS)
+
+
+def clean_customers(
+    raw: DataFrame, batch: Sequence[str] = (), order: str = LINE, date_formats: Sequence[str] = ()
+) -> DataFrame:
+    """Validate, deduplicate and type raw customers, each ``batch`` on its own."""
+    return type_customers(kept_rows(assess_customers(raw), order, batch), batch, date_formats)

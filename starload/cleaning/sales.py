@@ -15,12 +15,11 @@ from starload.functions.keys import key_or_unknown
 from starload.functions.money import line_amount, round_money
 from starload.functions.parsing import ID_NUMBER_TYPE, is_non_negative, is_whole, parse_date, parse_id, parse_number
 from starload.functions.text import truncate_text
-from starload.operators.columns import INTEGER_TYPES
-from starload.operators.screening import COPY_KEY, FAULT, first_fault, kept_rows
+from starload.operators.columns import INTEGER_TYPES, where_parsed
+from starload.operators.dedup import keep_first
+from starload.operators.screening import COPY_KEY, FAULT, first_fault
 from starload.schemas import FACT_SALES, LINE
 
-ID_FIELDS = ("vente_id", "produit_id", "client_id")
-
 
 def _parsed(field: str) -> Column:
     return F.col(f"parsed_{field}")
@@ -30,14 +29,19 @@ def _integer(field: str) -> Column:
     return _parsed(field).try_cast("bigint")
 
 
-def assess_sales(raw: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
-    """Add to each raw row a ``parsed_`` column per field, its ``fault`` and, if it has an id, its ``copy_key``.
+def _is_integer(raw: DataFrame, field: str) -> bool:
+    return dict(raw.dtypes).get(field) in INTEGER_TYPES
 
-    ``date_formats`` are Spark datetime patterns to accept besides year-month-day and day/month/year.
-    """
-    types = dict(raw.dtypes)
+
+def _sale_number(raw: DataFrame) -> Column:
+    """The id with any fraction kept, so that ``42.0`` is a copy of ``42`` and ``42.5`` is not."""
+    return F.col("vente_id") if _is_integer(raw, "vente_id") else parse_number(F.col("vente_id"), ID_NUMBER_TYPE)
+
+
+def _parsers(raw: DataFrame, date_formats: Sequence[str] = ()) -> dict[str, Column]:
+    """How to read each sale field that ``raw`` has."""
     parsers = {
-        "vente_id": parse_number(F.col("vente_id"), ID_NUMBER_TYPE),
+        "vente_id": _sale_number(raw),
         "date_vente": parse_date(F.col("date_vente"), *date_formats),
         "produit_id": parse_id(F.col("produit_id")),
         "client_id": parse_id(F.col("client_id")),
@@ -45,7 +49,16 @@ def assess_sales(raw: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
         "prix_unitaire": parse_number(F.col("prix_unitaire")),
         "canal": truncate_text(F.col("canal"), FACT_SALES.field("canal").max_length),
     }
-    parsers |= {field: F.col(field) for field in ID_FIELDS if types.get(field) in INTEGER_TYPES}
+    parsers |= {field: F.col(field) for field in ("produit_id", "client_id") if _is_integer(raw, field)}
+    return {field: parser for field, parser in parsers.items() if field in raw.columns}
+
+
+def assess_sales(raw: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
+    """Add to each raw row a ``parsed_`` column per field, its ``fault`` and, if it has an id, its ``copy_key``.
+
+    ``date_formats`` are Spark datetime patterns to accept besides year-month-day and day/month/year.
+    """
+    present = set(raw.columns)
     rules = [
         ("malformed", MALFORMED, F.col("malformed")),
         ("date_vente", BAD_DATE, _parsed("date_vente").isNull()),
@@ -58,10 +71,10 @@ def assess_sales(raw: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
         ("produit_id", BAD_TYPE, F.col("produit_id").isNotNull() & _parsed("produit_id").isNull()),
         ("client_id", BAD_TYPE, F.col("client_id").isNotNull() & _parsed("client_id").isNull()),
     ]
-    verdict = {FAULT: first_fault((reason, broken) for field, reason, broken in rules if field in types)}
-    if "vente_id" in types:
+    verdict = {FAULT: first_fault((reason, broken) for field, reason, broken in rules if field in present)}
+    if "vente_id" in present:
         verdict[COPY_KEY] = F.when(_integer("vente_id").isNotNull(), _parsed("vente_id"))
-    parsed = raw.withColumns({f"parsed_{field}": parser for field, parser in parsers.items() if field in types})
+    parsed = raw.withColumns({f"parsed_{field}": parser for field, parser in _parsers(raw, date_formats).items()})
     return parsed.withColumns(verdict)
 
 
@@ -90,6 +103,5 @@ def clean_sales(
 
     Deduplication comes first: a sale whose first copy is invalid is lost even if a later copy is valid.
     """
-    assessed = assess_sales(raw, date_formats)
-    valid = kept_rows(assessed, order, batch) if "vente_id" in raw.columns else assessed.where(F.col(FAULT).isNull())
-    return price_sales(valid, batch)
+    first_copies = keep_first(raw, [_sale_number(raw), *batch], order) if "vente_id" in raw.columns else raw
+    return price_sales(where_parsed(assess_sales(first_copies, date_formats), F.col(FAULT).isNull()), batch)

@@ -13,6 +13,15 @@ from starload.functions.parsing import is_non_negative, parse_date, parse_id, pa
 INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 
 
+def where_parsed(rows: DataFrame, condition: Column) -> DataFrame:
+    """Filter on columns that are costly to compute.
+
+    Spark pushes a plain filter below the projection and parses again for each mention of a column. A generator
+    that gives one row or none stays where it is put.
+    """
+    return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
+
+
 def drop_null_required(rows: DataFrame, *required: str) -> DataFrame:
     """Drop rows with a null in a required column. Empty text passes, and absent columns are not demanded."""
     present = [name for name in required if name in rows.columns]
@@ -21,12 +30,12 @@ def drop_null_required(rows: DataFrame, *required: str) -> DataFrame:
 
 def keep_non_negative(rows: DataFrame, column: str) -> DataFrame:
     """Parse ``column`` as a number and keep the rows where it is zero or more."""
-    return rows.withColumn(column, parse_number(F.col(column))).where(is_non_negative(F.col(column)))
+    return where_parsed(rows.withColumn(column, parse_number(F.col(column))), is_non_negative(F.col(column)))
 
 
 def keep_valid_dates(rows: DataFrame, column: str, *other_formats: str) -> DataFrame:
     """Parse ``column`` as a date and keep the rows where it is one."""
-    return rows.withColumn(column, parse_date(F.col(column), *other_formats)).where(F.col(column).isNotNull())
+    return where_parsed(rows.withColumn(column, parse_date(F.col(column), *other_formats)), F.col(column).isNotNull())
 
 
 def fill_unknown_keys(rows: DataFrame, *foreign_keys: str) -> DataFrame:

@@ -71,7 +71,8 @@ def page_rank(memberships: DataFrame, iterations: int, damping: float, block_siz
     item_count = max(items.count(), 1)
     weighted = attach(_links(memberships, block_size), items, ["item"], spread_by="target", keys_like=shared)
     share = F.col("weight") / F.col("total_weight")
-    links = materialize(weighted.select("item", "target", "blocks", share.alias("share")))
+    # Spark infers the null test for all iterations but the last. Stating it lets them all share one shuffle of links.
+    links = materialize(weighted.select("item", "target", "blocks", share.alias("share"))).where("target IS NOT NULL")
     blocks = None if large.isEmpty() else materialize(_blocks(large, block_size).withColumnRenamed("basket", "target"))
     hot = find_hot_keys(links, ["item"]) if item_count > LINKS_PER_TASK else []
 

@@ -13,18 +13,18 @@ from pyspark.sql import functions as F
 
 
 def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], count: int, place: str = "place"
+    rows: DataFrame, keys: Sequence[Column | str], order_by: Sequence[Column | str], count: int, place: str = "place"
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in the column ``place``."""
     ranking = Window.partitionBy(*keys).orderBy(*order_by)
     return rows.withColumn(place, F.row_number().over(ranking)).where(F.col(place) <= count)
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+def keep_first(rows: DataFrame, keys: Sequence[Column | str], order: str) -> DataFrame:
     """The row with the lowest ``order`` for each key. Null keys form one group."""
     return top_per_group(rows, keys, [F.asc(order)], 1, "_place").drop("_place")
 
 
-def keep_last(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+def keep_last(rows: DataFrame, keys: Sequence[Column | str], order: str) -> DataFrame:
     """The row with the highest ``order`` for each key. Null keys form one group."""
     return top_per_group(rows, keys, [F.desc(order)], 1, "_place").drop("_place")

@@ -1,7 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 A lookup table that passes a size test is broadcast. Otherwise the detail rows of each hot key are *salted* over all
-shuffle partitions, and that key's lookup rows are repeated for every salt. All other keys join as they are.
+shuffle partitions, and that key's lookup rows are repeated for every salt. All other keys join as they are, and
+any milder skew among them is left to adaptive execution.
 """
 
 from __future__ import annotations

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starload.functions.aggregates import total
@@ -35,6 +35,15 @@ def kept_rows(assessed: DataFrame, order: str, batch: Sequence[str] = ()) -> Dat
     return keep_first(assessed, [*batch, COPY_KEY], order).where(F.col(FAULT).isNull())
 
 
+def kept_rows_counted(
+    assessed: DataFrame, order: str, faults: Iterable[str], batch: Sequence[str] = ()
+) -> tuple[DataFrame, Observation]:
+    """The :func:`kept_rows`, and an observation that holds the :func:`outcome_counts` once they are computed."""
+    outcomes = Observation()
+    first_copies = collapse_copies(assessed, order, batch).observe(outcomes, *outcome_counts(faults))
+    return first_copies.where(F.col(FAULT).isNull()), outcomes
+
+
 def rejected_rows(assessed: DataFrame, order: str, batch: Sequence[str] = ()) -> DataFrame:
     """Every row that :func:`kept_rows` drops, with its ``reason`` and, for a duplicate, the ``first_copy``'s order."""
     keys = [*batch, COPY_KEY]

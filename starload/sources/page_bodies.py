@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starload.operators.columns import where_parsed
 from starload.schemas import CUSTOMER_FIELDS
 from starload.sources.http_client import OK
 
@@ -57,6 +58,4 @@ def explode_items(responses: DataFrame, *keep: str) -> DataFrame:
 
 def items_of_usable_pages(responses: DataFrame, *keep: str) -> DataFrame:
     """:func:`explode_items` for any responses, of which only the well-formed pages give rows."""
-    # Blanked and not filtered out: Spark would push a filter down and parse the body again for each of its tests.
-    usable_body = F.when(F.col("body").isNotNull(), F.col("corps"))
-    return explode_items(summarise_bodies(responses).withColumn("corps", usable_body), *keep)
+    return explode_items(where_parsed(summarise_bodies(responses), F.col("body").isNotNull()), *keep)

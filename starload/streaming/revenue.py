@@ -35,7 +35,7 @@ def update_daily_revenue(spark: SparkSession, inbox: str, output: str) -> DataFr
             with staged(net_effect(accepted, FACT_SALES, DELIVERY, F.col(DELIVERY))) as arrived:
                 # The totals need the ledger as it was, so they commit first; a replay then only finishes the ledger.
                 if position.is_due(totals.marks()):
-                    replaced = ledger.read().join(arrived, "vente_id", "left_semi")
+                    replaced = ledger.matching(arrived)
                     totals.replace(adjust_totals(totals.read(), arrived, replaced), marks=position.marks)
                 ledger.upsert(arrived, position.marks)
 

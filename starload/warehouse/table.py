@@ -62,6 +62,12 @@ class ParquetTable:
         merged = upsert_rows(stored, self.spec.conform(rows), [self.spec.key.name], preserve=[LOADED_AT])
         self.folder.publish(base, base.schema, [*untouched, self.folder.write(merged)], marks)
 
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that an upsert of ``rows`` would replace, read only from the files that hold them."""
+        base = self.folder.current()
+        touched, _ = self._split_files(self.folder.read(base), rows)
+        return self.folder.read(replace(base, paths=touched)).join(rows, self.spec.key.name, "left_semi")
+
     def insert_missing(self, rows: DataFrame) -> DataFrame:
         """Commit those of ``rows`` whose key is not stored, leave every stored row as it is, and return the former."""
         base = self.folder.current()
@@ -73,6 +79,7 @@ class ParquetTable:
         """The stored files that may hold a key of ``rows``, and the others.
 
         Only the key column is read, and only its span within each file and block of consecutive keys is shuffled.
+        What is collected is one name per file, as in Spark's own listing.
         """
         paths = [path_of(uri) for uri in stored.inputFiles()]
         if len(paths) <= 1:

@@ -1,4 +1,4 @@
-"""The rules that turn raw sales, customers and stock rows into warehouse rows."""
+"""The rules that turn raw sales, customers and stock rows into warehouse rows. All rows are made up."""
 
 from datetime import date
 from decimal import Decimal
@@ -81,6 +81,10 @@ class TestSales:
         raw = frame("ligne_id int, vente_id int, quantite int", [(1, 8, 2), (2, 8, 3)])
         assert tuples(clean_sales(raw)) == [(8, 2)]
 
+    def test_ids_in_text_are_compared_as_numbers(self):
+        raw = frame("ligne_id int, vente_id string, canal string", [(1, "8.5", "a"), (2, "8.0", "b"), (3, "8", "c")])
+        assert tuples(clean_sales(raw)) == [(8, "b")]
+
     def test_without_ids_nothing_is_a_copy(self):
         assert clean_sales(table("ventes_raw", {}, {}).drop("vente_id")).count() == 2
 

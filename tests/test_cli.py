@@ -64,3 +64,10 @@ def test_a_refused_delivery_gives_status_one_after_the_others_loaded(run, wareho
     write_table(tmp_path / "inbox" / "march" / "part.parquet", "produits_raw", deliveries)
     assert run(f"{command} products --warehouse ~/dw --inbox ~/inbox") == 1
     assert values(warehouse.products.read(), "date_chargement") == [night(2)]
+
+
+def test_a_monitor_compares_deliveries_with_the_warehouse(spark, run, tmp_path):
+    write_table(tmp_path / "inbox" / "part.parquet", "produits_raw", [{"quantite_dispo": 0}])
+    assert run("products --warehouse ~/dw --catalogue ~/source") == 0
+    assert run("monitor stock --warehouse ~/dw --inbox ~/inbox --output ~/watch") == 0
+    assert tuples(VersionedFolder(spark, str(tmp_path / "watch" / "alerts")).read()) == [(1, night(1), "out", 4, 0)]

@@ -1,4 +1,4 @@
-"""Column expressions, by example and against Python's exact arithmetic and calendar."""
+"""Column expressions, on made-up text and against Python's exact arithmetic and calendar."""
 
 import re
 from datetime import UTC, date, datetime, timedelta, timezone

@@ -1,4 +1,4 @@
-"""The nightly loads, the whole refresh with its restart, the backfill and the export."""
+"""The nightly loads, the whole refresh with its restart, the backfill and the export, on made-up rows."""
 
 import logging
 from dataclasses import replace
@@ -66,7 +66,7 @@ class TestSalesLoad:
         assert load_sales(sales_file(""), warehouse.sales, night(1)).rows_sent == 0
 
 
-def test_listings_load_in_order_and_a_refused_or_failed_one_stops_no_other(warehouse):
+def test_listings_load_in_order_and_a_refused_or_failed_one_stops_no_other(warehouse, caplog):
     bodies = [
         page_body({"id": 1, "nom": "early"}, {"id": 2, "nom": "first"}, {"id": "2", "nom": "n" * 300}),
         page_body({"id": 2, "nom": "refused"}, {"id": 3, "nom": "A", "telephone": "9" * 21}),
@@ -74,9 +74,16 @@ def test_listings_load_in_order_and_a_refused_or_failed_one_stops_no_other(wareh
         page_body({"id": 1, "nom": "unfinished"}, total_pages=2),
     ]
     responses = table("api_reponses", *({"collecte_id": index, "corps": body} for index, body in enumerate(bodies)))
-    report = load_customers(responses, warehouse.customers, night(1))
+    with caplog.at_level(logging.INFO, "starload"):
+        report = load_customers(responses, warehouse.customers, night(1))
     assert tuples(warehouse.customers.read(), "client_id", "nom") == [(1, "late"), (2, "first")]
     assert report.first_refused == ("1",)
+    assert "7 rows read, 2 dropped {'duplicate': 1, 'missing_required': 1, 'bad_type': 0}, 3 loaded" in caplog.text
+
+
+@pytest.mark.parametrize("responses", [[], [{"statut_http": 503}], [{"corps": "{}"}]], ids=["none", "down", "empty"])
+def test_a_night_without_customers_loads_nothing(warehouse, responses):
+    assert load_customers(table("api_reponses", *responses), warehouse.customers, night(1)).rows_sent == 0
 
 
 def test_a_nameless_product_or_an_overflowing_stock_stops_the_product_load(warehouse):

@@ -9,6 +9,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from starload.operators import cooccurrence
 from starload.operators.columns import cast_columns, drop_null_required, fill_defaults, fill_unknown_keys, project
 from starload.operators.compare import differences
 from starload.operators.components import connected_components
@@ -180,12 +181,14 @@ class TestBaskets:
     def test_partner_counts(self, memberships, weights, block_size):
         assert dict(partner_counts(memberships, block_size).collect()) == Counter(item for item, _ in weights)
 
-    def test_page_rank(self, memberships, weights, block_size):
+    @pytest.mark.parametrize("links_per_task", [1, cooccurrence.LINKS_PER_TASK], ids=["salted", "plain"])
+    def test_page_rank(self, memberships, weights, block_size, links_per_task, monkeypatch):
+        monkeypatch.setattr(cooccurrence, "LINKS_PER_TASK", links_per_task)
         totals = Counter(item for item, _ in weights.elements())
         scores = dict.fromkeys(totals, 1 / len(totals))
-        for _ in range(6):
+        for _ in range(11):
             received = Counter()
             for (item, partner), weight in weights.items():
                 received[partner] += scores[item] * weight / totals[item]
             scores = {item: 0.15 / len(totals) + 0.85 * received[item] for item in totals}
-        assert dict(page_rank(memberships, 6, 0.85, block_size).collect()) == pytest.approx(scores, rel=1e-9)
+        assert dict(page_rank(memberships, 11, 0.85, block_size).collect()) == pytest.approx(scores, rel=1e-9)

@@ -42,6 +42,11 @@ def test_cleaning_is_one_scan_and_one_shuffle_with_copies_reduced_before_it(spar
     assert "Python" not in plan
 
 
+def test_sales_are_parsed_once_and_only_after_their_copies_are_gone(spark, sample_dir):
+    after_shuffle, before_shuffle = plan_of(cleaning.clean_sales(spark, sample_dir)).split("Exchange")
+    assert (after_shuffle.count("regexp_replace(date_vente"), before_shuffle.count("RLIKE")) == (1, 0)
+
+
 def test_the_gate_scans_each_table_once_and_only_its_required_columns(spark, sample_dir):
     assert re.findall(r"ReadSchema: struct<(.*)>", plan_of(quality_gate(spark, sample_dir))) == [
         "date_vente:date,quantite:int,prix_unitaire:decimal(10,2),canal:string",

@@ -3,6 +3,7 @@
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
@@ -136,6 +137,10 @@ class TestParquetTable:
         assert {Path(path).name for path in before & set(target.read().inputFiles())} == {"0.parquet", "2.parquet"}
         assert values(target.read(), "client_id") == [0, 1, 2, 3, 4, 5, 9]
 
+    def test_a_lookup_reads_only_the_files_that_hold_its_keys(self, target):
+        found = target.matching(customers({"client_id": 3}, {"client_id": 9}))
+        assert (values(found, "client_id"), [Path(path).name for path in found.inputFiles()]) == ([3], ["1.parquet"])
+
     def test_a_crash_before_the_commit_shows_nothing(self, target):
         before = tuples(target.read())
         with crash_at_commit("clients"):
@@ -186,3 +191,8 @@ class TestFolders:
             assert all(shared_folder(spark) in path for path in rows.inputFiles())
             raise KeyError("stop")
         assert set(shared.iterdir()) == before
+
+    def test_a_cluster_without_a_shared_folder_is_refused_a_local_one(self):
+        cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            shared_folder(cluster)
