@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from contextlib import suppress
 from datetime import datetime
 from typing import NoReturn
@@ -12,6 +13,8 @@ from starload.plans.refresh import Sources, load_warehouse
 from starload.warehouse.folder import VersionedFolder
 from starload.warehouse.star import parquet_warehouse
 
+logger = logging.getLogger(__name__)
+
 
 class DrillStop(RuntimeError):
     """The planned failure of a drill."""
@@ -27,6 +30,11 @@ def run_until_customer_write(
 ) -> None:
     """Leave an existing warehouse with sales committed, customer files written but uncommitted, products untouched."""
     warehouse = parquet_warehouse(spark, warehouse_path)
-    warehouse.customers.folder = _StopsBeforeCommit(spark, warehouse.customers.folder.path)
+    customer_files = warehouse.customers.folder
+    visible_before = customer_files.current()
+    warehouse.customers.folder = _StopsBeforeCommit(spark, customer_files.path)
     with suppress(DrillStop):
         load_warehouse(spark, sources, warehouse, load_time, run_id, parallel=False)
+    if customer_files.current() != visible_before:
+        raise RuntimeError("Readers can see the customer write that was never committed")
+    logger.info("drill: readers still see the old customers; abandoned: %s", customer_files.unused_folders())

@@ -62,9 +62,10 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, load_time: datetime =
 def first_warehouse_load(spark: SparkSession, data_dir: str, load_time: datetime = REFRESH_TIME) -> DataFrame:
     """The control totals of a warehouse built from nothing but the sources."""
     warehouse = parquet_warehouse(spark, new_folder(spark, "warehouse"))
+    warehouse.create()
     load_warehouse(spark, _sources(spark, data_dir), warehouse, load_time)
     if recreated := warehouse.create():
-        raise RuntimeError(f"The first load left these tables uncreated: {recreated}")
+        raise RuntimeError(f"A second creation replaced these tables: {recreated}")
     return control_totals(warehouse)
 
 
