@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starload.cleaning.feeds import CUSTOMER_FEED, PRODUCT_FEED, SALES_FEED, Feed
+from starload.plans.backfill import backfill
 from starload.sources.tables import read_table, read_tables, table_path
 from starload.streaming import sql
 from starload.streaming.loads import load_deliveries, load_sales_files
@@ -114,6 +115,25 @@ def test_a_late_delivery_stops_the_load_before_it_overwrites_newer_values(stream
     assert values(stored.where("client_id = 77"), "nom") == ["newer"]
 
 
+def test_a_backfill_and_a_new_inbox_recover_from_a_late_delivery(spark, tmp_path):
+    target = ParquetTable(spark, str(tmp_path / "table"), CUSTOMER_FEED.target)
+
+    def deliver(inbox, number, *ids):
+        rows = [{"livre_le": night(number), "id": str(key)} for key in ids]
+        write_table(tmp_path / inbox / f"{number}.parquet", "clients_raw", rows)
+
+    def follow(inbox):
+        load_deliveries(spark, CUSTOMER_FEED, str(tmp_path / inbox), target, str(tmp_path / f"{inbox}-checkpoint"))
+
+    deliver("old", 2, 2, 3)
+    follow("old")
+    deliver("old", 1, 1, 2)
+    backfill(CUSTOMER_FEED, spark.read.parquet(str(tmp_path / "old")), target)
+    deliver("new", 3, 3)
+    follow("new")
+    assert tuples(target.read(), "client_id", "date_modification") == [(key, night(key)) for key in (1, 2, 3)]
+
+
 def test_sales_files_load_once_each_and_the_last_file_wins(spark, streams):
     files = {"b.csv": [(1, "early"), (2, "first"), (2, "copy")], "empty.csv": [], "a.csv": [(1, "late")]}
     for age, (name, sales) in enumerate(files.items(), start=1):
