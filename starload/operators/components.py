@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.joins import attach
-from starload.scratch import materialize
+from starload.scratch import Iteration
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,10 +19,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The lowest node itself gets no row.
     """
     first, second = edges.columns
-    links = materialize(_pointing_down(edges.select(F.greatest(first, second), F.least(first, second))))
+    state = Iteration()
+    links = state.advance(_pointing_down(edges.select(F.greatest(first, second), F.least(first, second))))
     while not _are_stars(links):
-        links = materialize(_large_star(links))
-        links = materialize(_small_star(links))
+        links = state.advance(_large_star(links))
+        links = state.advance(_small_star(links))
     return links
 
 

@@ -61,7 +61,7 @@ def salted_join(
 ) -> DataFrame:
     """:func:`attach` with the result of :func:`find_hot_keys` given. It affects the balance, never the rows."""
     if hot:
-        is_hot, salts = _key_hash(keys).isin(*hot), _shuffle_partitions(rows)
+        is_hot, salts = _key_hash(keys).isin(*hot), shuffle_partitions(rows)
         rows = rows.withColumn(_SALT, F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0))
         lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
         keys = [*keys, _SALT]
@@ -102,7 +102,7 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
     Adaptive execution sizes tasks by their input, and would otherwise pack such rows into a few tasks.
     """
-    return rows.repartition(_shuffle_partitions(rows), *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
@@ -116,5 +116,6 @@ def _fits_broadcast(rows: DataFrame) -> bool:
     return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -5,7 +5,7 @@ A written table outlives any executor, cuts the lineage of iterative jobs, and g
 
 from __future__ import annotations
 
-import tempfile
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -14,17 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starload.files import TemporaryFolder
 
+LOCAL_SCRATCH_VARIABLE = "STARLOAD_LOCAL_SCRATCH"
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a single-machine session may leave it unset. It then uses the folder named by ``STARLOAD_LOCAL_SCRATCH``, or
+    else one inside Spark's warehouse folder.
+    """
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starload-"))
-    return context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
+        folder = os.environ.get(LOCAL_SCRATCH_VARIABLE) or f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
+    return folder.rstrip("/")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -34,11 +39,26 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and read them back. The files last until the application ends."""
-    folder = TemporaryFolder(rows.sparkSession, shared_folder(rows.sparkSession))
-    try:
-        return _write_and_read(rows, folder.path)
-    finally:
-        folder.remove_at_exit()
+    return Iteration().advance(rows)
+
+
+class Iteration:
+    """The state of a loop. Each step's files are removed as soon as the next step is written."""
+
+    def __init__(self) -> None:
+        self._latest: TemporaryFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows``, which may read the previous step, and read them back."""
+        folder = TemporaryFolder(rows.sparkSession, shared_folder(rows.sparkSession))
+        try:
+            written = _write_and_read(rows, folder.path)
+        finally:
+            folder.remove_at_exit()
+        if self._latest is not None:
+            self._latest.remove()
+        self._latest = folder
+        return written
 
 
 @contextmanager
