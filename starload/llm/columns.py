@@ -1,0 +1,13 @@
+"""Working columns that must live beside a caller's own."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def unused_name(rows: DataFrame, wanted: str) -> str:
+    """``wanted``, lengthened until no column of ``rows`` has that name in any case."""
+    taken = {name.lower() for name in rows.columns}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted
