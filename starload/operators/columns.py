@@ -13,6 +13,14 @@ from starload.functions.parsing import is_non_negative, parse_date, parse_id, pa
 INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 
 
+def unused_name(rows: DataFrame, wanted: str) -> str:
+    """A name for a working column: ``wanted``, lengthened until no column of ``rows`` has it in any case."""
+    taken = {name.lower() for name in rows.columns}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted
+
+
 def where_parsed(rows: DataFrame, condition: Column) -> DataFrame:
     """Filter on columns that are costly to compute.
 

@@ -74,7 +74,7 @@ def page_rank(memberships: DataFrame, iterations: int, damping: float, block_siz
     # Spark infers the null test for all iterations but the last. Stating it lets them all share one shuffle of links.
     links = materialize(weighted.select("item", "target", "blocks", share.alias("share"))).where("target IS NOT NULL")
     blocks = None if large.isEmpty() else materialize(_blocks(large, block_size).withColumnRenamed("basket", "target"))
-    hot = find_hot_keys(links, ["item"]) if item_count > LINKS_PER_TASK else []
+    hot = find_hot_keys(links, ["item"]) if item_count > LINKS_PER_TASK else {}
 
     scores = items.select("item", F.lit(1 / item_count).alias("score"))
     for iteration in range(1, iterations + 1):

@@ -1,23 +1,24 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-A lookup table that passes a size test is broadcast. Otherwise the detail rows of each hot key are *salted* over all
-shuffle partitions, and that key's lookup rows are repeated for every salt. All other keys join as they are, and
-any milder skew among them is left to adaptive execution.
+A lookup table that passes a size test is broadcast. Otherwise the detail rows of each hot key are *salted* over as
+many shuffle partitions as they need, and that key's lookup rows are repeated for every salt.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from starload.operators.columns import unused_name
 from starload.scratch import materialize
 
 BROADCAST_ROW_LIMIT = 200_000
-HOT_SHARE = 0.01
 
-_SALT = "_salt"
+_SALTS_PER_TASK = 4
+_LARGEST_SKETCH = 1_000_000
 
 
 def attach(
@@ -29,14 +30,17 @@ def attach(
     spread_by: Column | str,
     condition: Column | None = None,
     keys_like: DataFrame | None = None,
+    narrow: bool = False,
 ) -> DataFrame:
     """Join detail ``rows`` to a ``lookup`` with few rows per key: ``left``, ``inner``, ``semi`` or ``anti``.
 
     ``spread_by`` is a value that varies among the rows of one key. The search for hot keys reads the keys of
     ``rows`` once more; where that is costly, ``keys_like`` is a plain table in which the same keys are hot.
+    A ``narrow`` lookup is computed once and its size is counted, where that of any other is estimated.
     """
-    if _fits_broadcast(lookup):
-        return salted_join(rows, F.broadcast(lookup), keys, how, hot=[], spread_by=spread_by, condition=condition)
+    lookup, is_small = _counted(lookup, BROADCAST_ROW_LIMIT) if narrow else (lookup, _fits_broadcast(lookup))
+    if is_small:
+        return salted_join(rows, F.broadcast(lookup), keys, how, hot={}, spread_by=spread_by, condition=condition)
     if how == "inner":
         # Spark's estimate overlooks what an explode adds, so it must not be free to broadcast the detail rows.
         rows = rows.hint("merge")
@@ -44,9 +48,17 @@ def attach(
     return salted_join(rows, lookup, keys, how, hot=hot, spread_by=spread_by, condition=condition)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of at most ``1 / HOT_SHARE`` keys, among which is every key on more than that share of the rows."""
-    return rows.select(_key_hash(keys).alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """By hash, each key that fills over half an average task, with a power of two of salts in line with its share.
+
+    So there are at most twice as many keys, and eight times as many salts, as shuffle partitions.
+    """
+    partitions = shuffle_partitions(rows)
+    tracked = min(16 * partitions, _LARGEST_SKETCH)
+    sketch = F.expr(f"approx_top_k(key, {min(2 * partitions, tracked)}, {tracked})")
+    total, frequent = rows.select(F.expr(_key_hash(keys)).alias("key")).agg(F.count("*"), sketch).first()
+    tasks = {key: count * partitions / total for key, count in frequent}
+    return {key: 2 ** ceil(log2(_SALTS_PER_TASK * share)) for key, share in tasks.items() if share > 0.5}
 
 
 def salted_join(
@@ -55,21 +67,21 @@ def salted_join(
     keys: Sequence[str],
     how: str,
     *,
-    hot: Sequence[int],
+    hot: Mapping[int, int],
     spread_by: Column | str,
     condition: Column | None = None,
 ) -> DataFrame:
     """:func:`attach` with the result of :func:`find_hot_keys` given. It affects the balance, never the rows."""
-    if hot:
-        is_hot, salts = _key_hash(keys).isin(*hot), shuffle_partitions(rows)
-        rows = rows.withColumn(_SALT, F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0))
-        lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-        keys = [*keys, _SALT]
-    aliases = {key: f"_lookup_{key}" for key in keys}
+    working = [unused_name(rows, "_salt")] if hot else []
+    for salt in working:
+        salts = _salt_count(keys, hot)
+        rows = rows.withColumn(salt, F.pmod(F.hash(spread_by), salts))
+        lookup = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    aliases = {key: unused_name(rows, f"_lookup_{key}") for key in [*keys, *working]}
     matches = [F.col(key) == F.col(alias) for key, alias in aliases.items()]
     if condition is not None:
         matches.append(condition)
-    return rows.join(lookup.withColumnsRenamed(aliases), matches, how).drop(_SALT, *aliases.values())
+    return rows.join(lookup.withColumnsRenamed(aliases), matches, how).drop(*working, *aliases.values())
 
 
 def without_keys(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
@@ -92,9 +104,8 @@ def join_groups(rows: DataFrame, per_group: DataFrame, keys: Sequence[str]) -> D
 
 def broadcast_if_small(rows: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Compute a narrow lookup table once, and mark it for broadcast only if its counted size allows."""
-    size = Observation()
-    lookup = materialize(rows.observe(size, F.count("*").alias("rows")))
-    return F.broadcast(lookup) if size.get["rows"] <= row_limit else lookup
+    lookup, is_small = _counted(rows, row_limit)
+    return F.broadcast(lookup) if is_small else lookup
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
@@ -105,17 +116,29 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), *keys)
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _counted(rows: DataFrame, row_limit: int) -> tuple[DataFrame, bool]:
+    size = Observation()
+    written = materialize(rows.observe(size, F.count("*").alias("rows")))
+    return written, size.get["rows"] <= row_limit
+
+
+def _key_hash(keys: Sequence[str]) -> str:
     # Hashed as text, so that both sides agree on which keys are hot even if one holds them in a wider integer type.
-    return F.xxhash64(*(F.col(key).cast("string") for key in keys))
+    return f"xxhash64({', '.join(f'string(`{key}`)' for key in keys)})"
+
+
+def _salt_count(keys: Sequence[str], hot: Mapping[int, int]) -> Column:
+    listed = {salts: ", ".join(f"{key}L" for key in hot if hot[key] == salts) for salts in set(hot.values())}
+    cases = " ".join(f"WHEN {_key_hash(keys)} IN ({hashes}) THEN {salts}" for salts, hashes in listed.items())
+    return F.expr(f"CASE {cases} ELSE 1 END")
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:
     """Spark's own size test: the planner's estimate against ``spark.sql.autoBroadcastJoinThreshold``."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
