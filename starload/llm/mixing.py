@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from starload.llm.columns import unused_name
+from starload.operators.columns import unused_name
 from starload.operators.joins import attach
 from starload.scratch import Iteration
 
@@ -24,6 +24,7 @@ TOLERANCE = 0.002
 N_TOPICS = 8
 
 _TOPIC_WORD_BYTES = 8
+_CELLS_PER_TASK = 500_000
 _LOTS = 2**53
 # A value that cannot reach its target would otherwise be scaled up until it overflows.
 _MAX_WEIGHT = 1e12
@@ -78,7 +79,10 @@ def rake(
     cells = docs.select(F.struct(*targets).alias("cell"), size.alias("tokens"))
     state = Iteration()
     cells = state.advance(cells.groupBy("cell").agg(F.sum("tokens").alias("tokens")))
-    budget = keep_share * (cells.agg(F.sum("tokens")).first()[0] or 0.0)
+    n_cells, n_tokens = cells.agg(F.count("*"), F.sum("tokens")).first()
+    # There are far fewer cells than documents, so the sweeps get their own number of tasks.
+    budget, tasks = keep_share * (n_tokens or 0.0), n_cells // _CELLS_PER_TASK + 1
+    cells = state.advance(cells.coalesce(tasks)).coalesce(tasks)
     fitted = cells.withColumn("weight", F.lit(float(keep_share)))
     for number, (dimension, target) in enumerate(targets.items()):
         fitted = _join_margin(fitted, dimension, _goals(cells, dimension, target, budget))
@@ -87,7 +91,7 @@ def rake(
     probability = F.least("weight", F.lit(1.0))
     fitted = state.advance(fitted)
     for _ in range(max_sweeps):
-        fitted, moved = fitted.withColumn("before", probability), Observation()
+        fitted, moved = fitted.coalesce(tasks).withColumn("before", probability), Observation()
         for number, dimension in enumerate(targets):
             margin = _margin(fitted, dimension, F.sum(F.col("tokens") * probability).alias("expected"))
             factor = F.coalesce(F.try_divide(f"goal_{number}", "expected"), F.signum(f"goal_{number}"))
