@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,9 +23,14 @@ class Feed:
     """A raw table of deliveries, the cleaning that applies to each delivery, and the table that it fills."""
 
     table: str
-    clean: Callable[[DataFrame], DataFrame]
+    clean: Callable[..., DataFrame]
     target: TableSpec
 
+    def with_date_formats(self, date_formats: Sequence[str]) -> Feed:
+        """The same feed, whose dates, if it has any, may also follow these Spark patterns."""
+        has_dates = "date" in self.target.types.values()
+        return replace(self, clean=partial(self.clean, date_formats=date_formats)) if has_dates else self
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return read_table(spark, data_dir, self.table)
 

@@ -28,7 +28,8 @@ def join_stock(products: DataFrame, stocks: DataFrame) -> DataFrame:
     """One row per product and stock row. A product without stock stays; stock without a product does not."""
     held = ["entrepot", "quantite_dispo"]
     # Stock is the side with hot keys, and an outer join cannot split the side in which it looks for absences.
-    stocked = attach(stocks, products, ["produit_id"], "inner", spread_by=F.struct(*held))
+    # Equal rows are told apart by the partition that they come from, which a retried task finds again.
+    stocked = attach(stocks, products, ["produit_id"], "inner", spread_by=F.struct(*held, F.spark_partition_id()))
     unstocked = products.join(stocks.select("produit_id").distinct(), "produit_id", "left_anti")
     return union_all([stocked, unstocked]).select("produit_id", *PRODUCT_FIELDS, *held)
 

@@ -12,12 +12,15 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starload.cleaning.feeds import CUSTOMER_FEED, PRODUCT_FEED, SALES_FEED
+from starload.cleaning.feeds import CUSTOMER_FEED, PRODUCT_FEED, SALES_FEED, Feed
+from starload.findings import FINDINGS_SETTING
 from starload.operators.unions import union_all
-from starload.plans.backfill import backfill, load_one_by_one
+from starload.plans.backfill import backfill, load_exports, load_one_by_one
 from starload.plans.export import export_star
-from starload.plans.nightly import load_customers, load_products, load_sales
+from starload.plans.nightly import load_products, load_sales
 from starload.plans.refresh import Sources, control_totals, logged_step, refresh
+from starload.plans.replay import replay_quarantine
+from starload.plans.retries import RetryPolicy, load_customers_with_retries
 from starload.quality.gate import QualityError, check_table, require_passed
 from starload.quality.quarantine import quarantine, rejected_sales_lines
 from starload.schemas import TABLE_SCHEMAS
@@ -28,14 +31,16 @@ from starload.sources.customer_service import customer_listings, fetch_listings
 from starload.sources.database import Database
 from starload.sources.http_client import PageClient
 from starload.sources.sales_csv import SalesFile, read_sales_files
+from starload.sources.sales_exports import EXPORT_DATE_FORMATS
 from starload.sources.tables import read_tables
 from starload.streaming.loads import load_deliveries, load_sales_files
 from starload.streaming.new_sales import publish_new_sales
 from starload.streaming.quality import update_quality_windows
 from starload.streaming.revenue import update_daily_revenue
 from starload.streaming.stock_alerts import raise_stock_alerts
+from starload.warehouse.compaction import compact_table
 from starload.warehouse.folder import VersionedFolder
-from starload.warehouse.loading import RefusedError, require_accepted
+from starload.warehouse.loading import IncompleteLoadError, require_accepted
 from starload.warehouse.star import Warehouse, database_warehouse, parquet_warehouse
 
 FEEDS = {"sales": SALES_FEED, "customers": CUSTOMER_FEED, "products": PRODUCT_FEED}
@@ -79,7 +84,11 @@ class Commands:
 
     def customers(self) -> None:
         """Load the customer service's pages into the customer dimension."""
-        require_accepted([load_customers(self._responses(), self._warehouse().customers, self.args.load_time)])
+        args, target = self.args, self._warehouse().customers
+        attempts = load_customers_with_retries(
+            lambda _: self._responses(), target, args.run_id, args.load_time, args.date_format, RetryPolicy(args.retries)
+        )
+        require_accepted(attempt.report for attempt in attempts[-1:])
 
     def products(self) -> None:
         """Load the catalogue and its stock into the product dimension."""
@@ -87,7 +96,7 @@ class Commands:
 
     def refresh(self) -> None:
         """Run the three loads, then the quality checks."""
-        sources = Sources(self._sales_file, self._responses, self._catalogue)
+        sources = Sources(self._sales_file, self._responses, self._catalogue, self.args.date_format)
         refresh(self.spark, sources, self._warehouse(), self.args.load_time, self.args.run_id).require_success()
 
     def check(self) -> None:
@@ -96,7 +105,7 @@ class Commands:
 
     def backfill(self) -> None:
         """Load a backlog of deliveries."""
-        feed, target = FEEDS[self.args.feed], getattr(self._warehouse(), self.args.feed)
+        feed, target = self._feed(), getattr(self._warehouse(), self.args.feed)
         reader = self.spark.read.schema(TABLE_SCHEMAS[feed.table])
         deliveries = reader.parquet(self.args.inbox, recursiveFileLookup=True)
         if self.args.one_by_one:
@@ -108,11 +117,25 @@ class Commands:
         """Load the deliveries, or the sales CSV files, that have arrived since the last run."""
         warehouse, inbox, checkpoint = self._warehouse(), self.args.inbox, self.args.checkpoint
         if self.args.feed == SALES_FILES:
-            require_accepted(load_sales_files(self.spark, inbox, warehouse.sales, checkpoint))
+            require_accepted(load_sales_files(self.spark, inbox, warehouse.sales, checkpoint, self.args.date_format))
         else:
-            feed, target = FEEDS[self.args.feed], getattr(warehouse, self.args.feed)
+            feed, target = self._feed(), getattr(warehouse, self.args.feed)
             require_accepted(load_deliveries(self.spark, feed, inbox, target, checkpoint))
 
+    def exports(self) -> None:
+        """Load sales CSV exports whose files each have their own header."""
+        exports = {datetime.fromisoformat(delivered_at): path for delivered_at, path in self.args.delivery}
+        date_formats = [*self.args.date_format, *EXPORT_DATE_FORMATS]
+        require_accepted([load_exports(self.spark, exports, self._warehouse().sales, date_formats)])
+
+    def replay(self) -> None:
+        """Repair the prices of quarantined sales and load those that nothing newer has replaced."""
+        replay_quarantine(self.spark, self.args.quarantine, self._warehouse().sales, self.args.load_time)
+
+    def compact(self) -> None:
+        """Merge the files of a Parquet table and leave its superseded rows behind."""
+        compact_table(getattr(parquet_warehouse(self.spark, self.args.warehouse), self.args.table))
+
     def monitor(self) -> None:
         """Bring one of the streaming outputs up to date."""
         locations = self.spark, self.args.inbox, self.args.output
@@ -151,6 +174,9 @@ class Commands:
         login = {name: os.environ[variable] for name, variable in variables.items() if variable in os.environ}
         return Database(self.spark, url, login)
 
+    def _feed(self) -> Feed:
+        return FEEDS[self.args.feed].with_date_formats(self.args.date_format)
+
     def _sales_file(self) -> SalesFile:
         return read_sales_files(self.spark, self.args.csv, self.args.date_format)
 
@@ -181,7 +207,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     def command(method: Callable[[Commands], None], needs_warehouse: bool = True) -> argparse.ArgumentParser:
         options = subcommands.add_parser(method.__name__, help=method.__doc__, description=method.__doc__)
-        options.set_defaults(run=method, load_time=datetime.now(UTC))
+        options.set_defaults(run=method, load_time=datetime.now(UTC), findings=None)
         if needs_warehouse:
             options.add_argument("--warehouse", required=True, help="a folder or a JDBC URL")
         return options
@@ -190,20 +216,24 @@ def build_parser() -> argparse.ArgumentParser:
     sales, customers, products, whole_run = map(
         command, (Commands.sales, Commands.customers, Commands.products, Commands.refresh)
     )
-    for options in (sales, customers, products, whole_run):
+    exports, replay = map(command, (Commands.exports, Commands.replay))
+    for options in (sales, customers, products, whole_run, replay):
         options.add_argument("--load-time", type=datetime.fromisoformat, help="the audit time in UTC; default: now")
     for options in (sales, whole_run):
         options.add_argument("--csv", nargs="+", required=True, help="sales files or folders, read in name order")
-        options.add_argument("--date-format", action="append", default=[], help="a further Spark date pattern")
     for options in (customers, whole_run):
         source = options.add_mutually_exclusive_group(required=True)
         source.add_argument("--service", nargs="+", help="the base URL of each customer service")
         source.add_argument("--recorded-responses", help="Parquet responses to load in place of a live fetch")
         options.add_argument("--archive", help="a folder in which to keep the fetched responses")
+        options.add_argument("--run-id", help="give the same id again to resume a run that stopped")
     for options in (products, whole_run):
         options.add_argument("--catalogue", required=True, help="a JDBC URL or a data folder with produits and stocks")
     sales.add_argument("--quarantine", help="a folder for the rejected lines")
-    whole_run.add_argument("--run-id", help="give the same id again to resume a run that stopped")
+    customers.add_argument("--retries", type=int, default=RetryPolicy.retries, help="after a failed listing")
+    exports.add_argument("--delivery", nargs=2, action="append", required=True, metavar=("TIME", "PATH"))
+    replay.add_argument("--quarantine", required=True, help="a Parquet folder with the result of rejected_rows")
+    command(Commands.compact).add_argument("table", choices=Warehouse._fields)
 
     command(Commands.check)
     backlog, follow, monitor = map(command, (Commands.backfill, Commands.follow, Commands.monitor))
@@ -211,6 +241,9 @@ def build_parser() -> argparse.ArgumentParser:
     follow.add_argument("feed", choices=[*FEEDS, SALES_FILES])
     for options in (backlog, follow, monitor):
         options.add_argument("--inbox", required=True, help="the folder in which deliveries arrive")
+    for options in (sales, customers, whole_run, exports, backlog, follow):
+        options.add_argument("--date-format", action="append", default=[], help="a further Spark date pattern")
+        options.add_argument("--findings", help="a folder for the lists of refused batches and failed listings")
     backlog.add_argument("--one-by-one", action="store_true", help="commit each delivery on its own")
     follow.add_argument("--checkpoint", required=True, help="a folder that remembers which files were read")
     monitor.add_argument("what", choices=("revenue", "quality", "new-sales", "stock"))
@@ -226,14 +259,16 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one subcommand. The exit status is 1 after a refused batch or a failed quality check."""
+    """Run one subcommand. The exit status is 1 after a failed listing, a refused batch or a failed quality check."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("starload").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or session_builder(f"starload {args.command}").getOrCreate()
+    if args.findings:
+        spark.conf.set(FINDINGS_SETTING, args.findings)
     try:
         with logged_step(args.command, args.load_time):
             args.run(Commands(spark, args))
-    except (QualityError, RefusedError):
+    except (QualityError, IncompleteLoadError):
         return 1
     return 0

@@ -1,7 +1,10 @@
-"""Small metadata files on any storage that Spark can reach, through Hadoop's file system API."""
+"""Folders and small metadata files on any storage that Spark can reach, through Hadoop's file system API."""
 
 from __future__ import annotations
 
+import os
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -38,24 +41,30 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Make a small file appear whole or not at all. Raises ``FileExistsError`` if the name is taken."""
+    """Make a small file appear whole or not at all. Raises ``FileExistsError`` if the name is taken.
+
+    Of two writers only one succeeds on a local disk and on HDFS. An object store without an atomic rename cannot
+    promise that.
+    """
     storage, location = _locate(spark, path)
     draft = location.suffix(f".{uuid4().hex}.draft")
-    stream = storage.create(draft, False)
-    try:
+    with closing(storage.create(draft, False)) as stream:
         stream.write(text.encode())
+    try:
+        if storage.getScheme() == "file":
+            # A local rename overwrites its target, but a link does not.
+            os.link(draft.toUri().getPath(), location.toUri().getPath())
+        elif storage.exists(location) or not storage.rename(draft, location):
+            raise FileExistsError(path)
     finally:
-        stream.close()
-    if storage.exists(location) or not storage.rename(draft, location):
         storage.delete(draft, False)
-        raise FileExistsError(path)
 
 
-class TemporaryFolder:
-    """A uniquely named folder under ``parent``. It is the only kind of folder that the library ever removes."""
+class OwnFolder:
+    """A new, uniquely named folder under ``parent``. It is the only kind of folder that the library ever removes."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        self.path = f"{parent}/temporary-{uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "temporary-") -> None:
+        self.path = f"{parent}/{prefix}{uuid4().hex}"
         self._storage, self._location = _locate(spark, self.path)
 
     def remove(self) -> None:
@@ -63,3 +72,28 @@ class TemporaryFolder:
 
     def remove_at_exit(self) -> None:
         self._storage.deleteOnExit(self._location)
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A path to write to in a ``with`` block, which takes the place of ``path`` once the block has succeeded.
+
+    An earlier output is not deleted but set aside as the hidden sibling ``.<name>.replaced-<id>``. A folder with
+    anything other than a finished Spark output in it is refused.
+    """
+    storage, location = _locate(spark, qualify(spark, path))
+    if (names := list_names(spark, path)) and "_SUCCESS" not in names:
+        raise FileExistsError(f"{path} holds something other than an earlier output")
+    parent, name = location.getParent().toString(), location.getName()
+    draft = OwnFolder(spark, parent, f".{name}.incoming-")
+    _, aside = _locate(spark, f"{parent}/.{name}.replaced-{uuid4().hex}")
+    try:
+        yield draft.path
+        if storage.exists(location) and not storage.rename(location, aside):
+            raise OSError(f"The earlier output in {path} could not be set aside")
+        if not storage.rename(_locate(spark, draft.path)[1], location):
+            raise OSError(f"The new output could not be moved to {path}")
+    finally:
+        if storage.exists(aside) and not storage.exists(location):
+            storage.rename(aside, location)
+        draft.remove()

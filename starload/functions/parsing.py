@@ -6,6 +6,8 @@ so a pattern decides what is valid and the cast only converts.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -65,4 +67,20 @@ def parse_date(value: Column, *other_formats: str) -> Column:
         text.rlike(_DAY_FIRST_DATE), F.regexp_replace(text, _DAY_FIRST_DATE, "$3-$2-$1")
     )
     unpadded = F.btrim(text, F.lit(" \t\r\n"))
-    return F.coalesce(iso_text.try_cast("date"), *(F.try_to_date(unpadded, pattern) for pattern in other_formats))
+    others = (F.when(unpadded.rlike(_shape(pattern)), F.try_to_date(unpadded, pattern)) for pattern in other_formats)
+    return F.coalesce(iso_text.try_cast("date"), *others)
+
+
+def _shape(pattern: str) -> str:
+    """A regular expression for texts laid out like a datetime pattern. Spark raises an error for some near misses."""
+
+    def part(field: re.Match) -> str:
+        if field[0] == "yyyy":
+            return "(?!0000)[0-9]{4}"
+        if re.fullmatch("([yMdHhms])\\1?", field[0]):
+            return f"[0-9]{{{len(field[0])},2}}"
+        if field[0].startswith("'"):
+            return re.escape(field[0][1:-1] or "'")
+        return ".+?" if field[1] else {"[": "(?:", "]": ")?"}.get(field[0], re.escape(field[0]))
+
+    return r"\A" + re.sub(r"([A-Za-z])\1*|'[^']*'|.", part, pattern) + r"\z"

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starload.matching.accounts import group_by_contact, match_names
-from starload.sources.tables import read_table
+from starload.matching.merging import merge_accounts
+from starload.scratch import new_folder
+from starload.sources.tables import read_table, read_tables
 
 
 def customer_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,3 +18,8 @@ def customer_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of customers in one postcode with equal or nearly equal names."""
     return match_names(read_table(spark, data_dir, "dim_clients"))
+
+
+def merge_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One master record per group of accounts, with the sales of all of them."""
+    return merge_accounts(*read_tables(spark, data_dir, "dim_clients", "fact_ventes"), new_folder(spark, "merged"))

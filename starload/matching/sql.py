@@ -14,6 +14,33 @@ WITH RECURSIVE contacts AS (
 SELECT client_id, min(linked) AS group_id, count(*) AS group_size FROM reach GROUP BY client_id
 """
 
+_LATEST_FIRST = "date_modification DESC, client_id DESC"
+
+
+def _latest_known(*names: str) -> str:
+    return ", ".join(f"first({name} ORDER BY {name} IS NULL, {_LATEST_FIRST}) AS {name}" for name in names)
+
+
+def _from_latest_address(*names: str) -> str:
+    return ", ".join(f"first({name} ORDER BY adresse IS NULL, {_LATEST_FIRST}) AS {name}" for name in names)
+
+
+MERGE_CUSTOMER_ACCOUNTS = f"""
+SELECT group_id AS client_id, * EXCLUDE (group_id) FROM (
+    SELECT group_id, count(*) AS accounts, {_latest_known("nom", "email", "telephone")},
+        {_from_latest_address("adresse", "ville", "code_postal", "pays")},
+        min(date_inscription) AS date_inscription, {_latest_known("statut")},
+        coalesce(sum(sales), 0)::BIGINT AS sale_count, coalesce(sum(amount), 0)::DECIMAL(38, 2) AS revenue
+    FROM (
+        WITH dim_clients AS (SELECT * FROM main.dim_clients WHERE client_id <> -1)
+        SELECT * FROM ({CUSTOMER_DUPLICATE_GROUPS}) JOIN dim_clients USING (client_id)
+    )
+    LEFT JOIN (SELECT client_id, count(*) AS sales, sum(montant_total) AS amount FROM fact_ventes GROUP BY client_id)
+        USING (client_id)
+    GROUP BY group_id
+)
+"""
+
 # DuckDB counts edits in bytes, so each pair of names is first rewritten in an ASCII alphabet of its own.
 CUSTOMER_NAME_MATCHES = """
 WITH named AS (

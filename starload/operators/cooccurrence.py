@@ -27,23 +27,31 @@ PAIR = ["item", "partner"]
 def frequent_pairs(memberships: DataFrame, min_baskets: int, block_size: int = BLOCK_SIZE) -> DataFrame:
     """The pairs ``item < partner`` that share at least ``min_baskets`` baskets, with the number of ``baskets``.
 
-    Such a pair still meets in some basket when the item's ``min_baskets - 1`` largest are set aside.
+    Items in fewer baskets than that are dropped before any pair is made. A pair of the others still meets in some
+    basket when the item's ``min_baskets - 1`` largest are set aside.
     """
-    ordered = F.col("item") < F.col("partner")
-    large = memberships.where(F.col("size") > block_size)
-    meetings = _meetings_in_small_baskets(memberships, block_size)
+    frequent = materialize(frequent_memberships(memberships, min_baskets))
+    large = frequent.where(F.col("size") > block_size)
+    meetings = _meetings_in_small_baskets(frequent, block_size, ascending=True)
     if large.isEmpty():
-        counted = meetings.where(ordered).groupBy(*PAIR).agg(F.count("*").alias("baskets"))
+        counted = meetings.groupBy(*PAIR).agg(F.count("*").alias("baskets"))
     else:
         set_aside = _largest_baskets(large, min_baskets - 1)
-        meetings = meetings.unionByName(_meetings_in_large_baskets(large, set_aside, block_size))
-        found = materialize(meetings.where(ordered).groupBy(*PAIR).agg(F.count("*").alias("baskets")))
+        meetings = meetings.unionByName(_meetings_in_large_baskets(large, set_aside, block_size, ascending=True))
+        found = materialize(meetings.groupBy(*PAIR).agg(F.count("*").alias("baskets")))
         looked_up = _look_up(found, set_aside, large, "semi")
         both = union_all([found, looked_up.select(*PAIR, F.lit(1).alias("baskets"))])
         counted = both.groupBy(*PAIR).agg(F.sum("baskets").alias("baskets"))
     return counted.where(F.col("baskets") >= min_baskets)
 
 
+def frequent_memberships(memberships: DataFrame, min_baskets: int) -> DataFrame:
+    """The memberships of items that have company in at least ``min_baskets`` baskets. Sizes become upper bounds."""
+    shared = memberships.where(F.col("size") > 1).select("basket", "item", "size")
+    items = shared.groupBy("item").count().where(F.col("count") >= min_baskets).select("item")
+    return attach(shared, items, ["item"], "semi", spread_by="basket")
+
+
 def partner_counts(memberships: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """For each item that shares a basket, its number of distinct ``partners``.
 
@@ -114,17 +122,19 @@ def _pay_out_baskets(payments: DataFrame, blocks: DataFrame) -> DataFrame:
     )
 
 
-def _meetings_in_small_baskets(memberships: DataFrame, block_size: int) -> DataFrame:
+def _meetings_in_small_baskets(memberships: DataFrame, block_size: int, ascending: bool = False) -> DataFrame:
     small = memberships.where(F.col("size").between(2, block_size))
     members = small.groupBy("basket").agg(F.collect_list("item").alias("members"))
-    return _with_partners(members.select(F.explode("members").alias("item"), "members"))
+    return _with_partners(members.select(F.explode("members").alias("item"), "members"), ascending)
 
 
-def _meetings_in_large_baskets(large: DataFrame, set_aside: DataFrame, block_size: int) -> DataFrame:
+def _meetings_in_large_baskets(
+    large: DataFrame, set_aside: DataFrame, block_size: int, ascending: bool = False
+) -> DataFrame:
     every_block = F.explode(F.sequence(F.lit(1), _block_count(block_size))).alias("block")
     visits = large.join(set_aside, ["basket", "item"], "left_anti").select("basket", "item", every_block)
     blocks = _blocks(large, block_size).hint("merge")
-    return _with_partners(spread(visits, "basket", "block").join(blocks, ["basket", "block"]))
+    return _with_partners(spread(visits, "basket", "block").join(blocks, ["basket", "block"]), ascending)
 
 
 def _block_count(block_size: int) -> Column:
@@ -136,8 +146,9 @@ def _blocks(large: DataFrame, block_size: int) -> DataFrame:
     return large.groupBy("basket", block).agg(F.collect_list("item").alias("members"))
 
 
-def _with_partners(visits: DataFrame) -> DataFrame:
-    return visits.select("item", F.explode("members").alias("partner")).where(F.col("item") != F.col("partner"))
+def _with_partners(visits: DataFrame, ascending: bool) -> DataFrame:
+    partners = F.filter("members", lambda member: member > F.col("item")) if ascending else F.col("members")
+    return visits.select("item", F.explode(partners).alias("partner")).where(F.col("item") != F.col("partner"))
 
 
 def _largest_baskets(large: DataFrame, count: int) -> DataFrame:

@@ -16,6 +16,8 @@ from starload.operators.columns import unused_name
 from starload.scratch import materialize
 
 BROADCAST_ROW_LIMIT = 200_000
+BROADCAST_WORD_LIMIT = 4_000_000
+PACKED_KEYS_SCHEMA = "_word bigint, _bits bigint"
 
 _SALTS_PER_TASK = 4
 _LARGEST_SKETCH = 1_000_000
@@ -84,15 +86,25 @@ def salted_join(
     return rows.join(lookup.withColumnsRenamed(aliases), matches, how).drop(*working, *aliases.values())
 
 
-def without_keys(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
-    """The rows whose unique integer ``key`` does not occur in ``seen``.
+def pack_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Integer keys as bits of 64-bit words, which shrinks numbers given out in sequence 64-fold."""
+    return rows.groupBy(_word(key).alias("_word")).agg(F.bit_or(_bit(key)).alias("_bits"))
 
-    The seen keys are packed into 64-bit words before the shuffle, which shrinks numbers given out in sequence 64-fold.
+
+def without_keys(rows: DataFrame, packed: DataFrame, key: str) -> DataFrame:
+    """The rows whose unique integer ``key`` is in none of the results of :func:`pack_keys` that ``packed`` unites."""
+    words = packed.groupBy("_word").agg(F.bit_or("_bits").alias("_bits"))
+    return rows.join(words, _is_packed(key), "left_anti")
+
+
+def with_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose unique integer ``key`` occurs in ``wanted``.
+
+    ``rows`` are not shuffled as long as the wanted keys pass a size test, either as they are or packed.
     """
-    word, bit = F.shiftright(key, 6), F.expr(f"shiftleft(1L, int(`{key}` & 63))")
-    words = seen.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_new = F.col("_bits").isNull() | (F.col("_bits").bitwiseAND(bit) == 0)
-    return rows.join(words, word == F.col("_word"), "left").where(is_new).drop("_word", "_bits")
+    if _fits_broadcast(keys := wanted.select(key)):
+        return rows.join(F.broadcast(keys), key, "left_semi").select(rows.columns)
+    return rows.join(broadcast_if_small(pack_keys(keys, key), BROADCAST_WORD_LIMIT), _is_packed(key), "left_semi")
 
 
 def join_groups(rows: DataFrame, per_group: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -121,6 +133,18 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _word(key: str) -> Column:
+    return F.shiftright(F.col(key).cast("bigint"), 6)
+
+
+def _bit(key: str) -> Column:
+    return F.expr(f"shiftleft(1L, int(`{key}` & 63))")
+
+
+def _is_packed(key: str) -> Column:
+    return (_word(key) == F.col("_word")) & (F.col("_bits").bitwiseAND(_bit(key)) != 0)
+
+
 def _counted(rows: DataFrame, row_limit: int) -> tuple[DataFrame, bool]:
     size = Observation()
     written = materialize(rows.observe(size, F.count("*").alias("rows")))

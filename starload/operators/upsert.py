@@ -4,26 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+REPLACES = "_replaces"
 
-def upsert_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], preserve: Sequence[str] = ()) -> DataFrame:
-    """The stored rows after the incoming ones have replaced them or joined them, by key.
 
-    Keys are unique on each side, and null keys match. An incoming row replaces every column, also with nulls,
-    except that the ``preserve`` columns keep a stored value. The single shuffle goes by key range, so the result
-    is sorted and the files written from it hold disjoint keys.
+def overwriting_rows(incoming: DataFrame, stored: DataFrame, key: str, preserve: Sequence[str] = ()) -> DataFrame:
+    """The incoming rows as they are to be stored, and in ``_replaces`` whether each takes a stored row's place.
+
+    Keys are unique on each side. An incoming row replaces every column, also with nulls, except that the
+    ``preserve`` columns keep a stored value.
     """
-    versions = stored.withColumn("_incoming", F.lit(False)).unionByName(incoming.withColumn("_incoming", F.lit(True)))
-    newest_first = Window.partitionBy(*keys).orderBy(F.desc("_incoming"))
-    preserved = {name: F.coalesce(F.lead(name).over(newest_first), name) for name in preserve}
-    return (
-        versions.repartitionByRange(*keys)
-        .withColumns({**preserved, "_place": F.row_number().over(newest_first)})
-        .where(F.col("_place") == 1)
-        .select(*stored.columns)
-    )
+    before = stored.select(key, F.struct(key, *preserve).alias("_stored"))
+    preserved = {name: F.coalesce(F.col("_stored")[name], name) for name in preserve}
+    merged = incoming.join(before, key, "left").withColumns(preserved)
+    return merged.select(*incoming.columns, F.col("_stored").isNotNull().alias(REPLACES))
 
 
 def fold_batches(rows: DataFrame, key: str, batch: str, earliest: Sequence[str] = ()) -> DataFrame:

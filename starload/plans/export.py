@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starload import files
 from starload.functions.dates import month_of
-from starload.warehouse.folder import VersionedFolder
 from starload.warehouse.members import describe_sales
 
 EXPORT_COLUMNS = (
@@ -26,7 +26,9 @@ def flatten_star(sales: DataFrame, customers: DataFrame, products: DataFrame) ->
 
 
 def export_star(sales: DataFrame, customers: DataFrame, products: DataFrame, path: str) -> DataFrame:
-    """Publish the wide table by month in place of the previous export, and return it as written."""
+    """Make ``path`` a plain Parquet folder by month, in place of the previous export, and return it as written."""
     # Rebalancing gives files of even size: it splits a large month over many tasks and merges small ones.
     wide = flatten_star(sales, customers, products).hint("rebalance", "sale_month")
-    return VersionedFolder(sales.sparkSession, path).replace(wide, partition_by=["sale_month"])
+    with files.replacing(sales.sparkSession, path) as draft:
+        wide.write.partitionBy("sale_month").parquet(draft)
+    return sales.sparkSession.read.schema(wide.schema).parquet(path).select(*EXPORT_COLUMNS)

@@ -7,15 +7,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from starload.cleaning.feeds import SALES_FEED
-from starload.plans.backfill import backfill
+from starload.plans.backfill import backfill, load_one_by_one
 from starload.plans.drill import run_until_customer_write
 from starload.plans.export import export_star
 from starload.plans.nightly import load_customers, load_products, load_sales
 from starload.plans.refresh import Sources, control_totals, load_warehouse, refresh
+from starload.plans.replay import replay_quarantine
 from starload.quality.gate import failed_checks
+from starload.quality.quarantine import rejected_sales
+from starload.schemas import DELIVERY
 from starload.scratch import new_folder
 from starload.sources.sales_csv import SalesFile
 from starload.sources.tables import read_table, read_tables
+from starload.warehouse.compaction import compact_table, monthly_control_totals
+from starload.warehouse.limits import without_batches
 from starload.warehouse.star import parquet_warehouse, working_copy
 
 REFRESH_TIME = datetime(2026, 3, 30, 1, 45)
@@ -23,6 +28,7 @@ RESTART_TIME = datetime(2026, 3, 30, 1, 50)
 SALES_TIME = datetime(2026, 3, 30, 2, 0)
 CUSTOMERS_TIME = datetime(2026, 3, 30, 2, 30)
 PRODUCTS_TIME = datetime(2026, 3, 30, 3, 0)
+REPLAY_TIME = datetime(2026, 3, 30, 5, 0)
 
 
 def _sources(spark: SparkSession, data_dir: str) -> Sources:
@@ -87,6 +93,24 @@ def sales_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
+def replay_rejected_sales(spark: SparkSession, data_dir: str, load_time: datetime = REPLAY_TIME) -> DataFrame:
+    """The sales that load once the quarantined rows of a backfill's accepted deliveries have their prices repaired."""
+    target, deliveries = working_copy(spark, data_dir).sales, SALES_FEED.read(spark, data_dir)
+    if refusals := backfill(SALES_FEED, deliveries, target).refusals.path:
+        deliveries = without_batches(deliveries, spark.read.parquet(refusals), target.spec, DELIVERY)
+    rejected_sales(deliveries).write.parquet(path := new_folder(spark, "quarantine"))
+    return replay_quarantine(spark, path, target, load_time)
+
+
+def compact_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly control totals of a copy of the fact table that took each delivery in a commit and was then compacted."""
+    target = parquet_warehouse(spark, new_folder(spark, "warehouse")).sales
+    target.folder.replace(read_table(spark, data_dir, target.spec.name))
+    load_one_by_one(SALES_FEED, SALES_FEED.read(spark, data_dir), target)
+    compact_table(target)
+    return monthly_control_totals(target)
+
+
 def sales_star_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale with its product and customer attributes, as published by month."""
     tables = read_tables(spark, data_dir, "fact_ventes", "dim_clients", "dim_produits")

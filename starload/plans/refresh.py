@@ -7,7 +7,7 @@ from the tables alone, which loads it can skip.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -42,6 +42,7 @@ class Sources:
     sales_file: Callable[[], SalesFile]
     customer_responses: Callable[[], DataFrame]
     products_and_stocks: Callable[[], tuple[DataFrame, DataFrame]]
+    signup_date_formats: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,7 @@ class Outcome:
     checks: DataFrame
 
     def require_success(self) -> None:
-        """End with one error that names every failed check or, if all passed, every table that refused a batch."""
+        """End with one error that names every failed check or, if all passed, every incomplete load."""
         require_passed(self.checks)
         require_accepted(self.reports)
 
@@ -72,7 +73,9 @@ def load_warehouse(
     marks = {RUN_MARK: run_id} if run_id else {}
     loads = {
         "sales": lambda: load_sales(sources.sales_file(), warehouse.sales, load_time, marks),
-        "customers": lambda: load_customers(sources.customer_responses(), warehouse.customers, load_time, marks),
+        "customers": lambda: load_customers(
+            sources.customer_responses(), warehouse.customers, load_time, marks, sources.signup_date_formats
+        ),
         "products": lambda: load_products(*sources.products_and_stocks(), warehouse.products, load_time, marks),
     }
 
@@ -92,14 +95,18 @@ def load_warehouse(
     return [report for report in reports if report]
 
 
-def check_refresh(warehouse: Warehouse, load_time: datetime) -> DataFrame:
-    """The quality checks on the committed tables, with the rows that the loads at ``load_time`` wrote and inserted."""
+def load_effects(load_time: datetime) -> dict[str, Column]:
+    """Aggregates over a table: the rows that the load at ``load_time`` wrote, and those that it inserted."""
     moment = timestamp_literal(load_time)
-    effects = {
+    return {
         "rows_written": F.count_if(F.col(MODIFIED_AT) == moment),
         "rows_inserted": F.count_if(F.col(LOADED_AT) == moment),
     }
-    return union_all(check_table(table.spec, table.read(), **effects) for table in warehouse)
+
+
+def check_refresh(warehouse: Warehouse, load_time: datetime) -> DataFrame:
+    """The quality checks on the committed tables, with the :func:`load_effects` on each."""
+    return union_all(check_table(table.spec, table.read(), **load_effects(load_time)) for table in warehouse)
 
 
 def refresh(

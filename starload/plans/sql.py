@@ -1,12 +1,12 @@
 """The results of the batch jobs restated in DuckDB SQL. The tests compare the two."""
 
-from starload.cleaning.sql import CLEAN_SALES, LEFT_JOIN_AGGREGATE, PRICED_FIELDS, TYPED_CUSTOMER
-from starload.functions.sql import SALE_MONTH
+from starload.cleaning.sql import CLEAN_SALES, JUDGED_SALES, LEFT_JOIN_AGGREGATE, PRICED_FIELDS, TYPED_CUSTOMER
+from starload.functions.sql import REVENUE, SALE_MONTH
 from starload.quality.sql import JUDGED_LINES, checks
 from starload.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES
 from starload.sources.sql import SCAN_CUSTOMER_PAGES
 from starload.warehouse.spec import TableSpec
-from starload.warehouse.sql import loaded
+from starload.warehouse.sql import VIOLATIONS, loaded
 
 _BATCHES = {
     FACT_SALES: f"""
@@ -72,6 +72,33 @@ FIRST_WAREHOUSE_LOAD = _refreshed("01:45", "01:45", "01:45", from_empty=True) +
 
 SALES_BACKFILL = loaded(FACT_SALES, CLEAN_SALES)
 
+COMPACT_FACT_TABLE = f"""
+SELECT {SALE_MONTH} AS sale_month, count(*) AS sale_count, coalesce(sum(quantite), 0)::BIGINT AS units,
+    {REVENUE} AS revenue, min(date_chargement) AS first_loaded, max(date_modification) AS last_modified,
+    count(*) AS stored_records
+FROM ({SALES_BACKFILL}) GROUP BY ALL
+"""
+
+_BEYOND_LIMITS = " OR ".join(VIOLATIONS[FACT_SALES.name].values())
+
+REPLAY_REJECTED_SALES = f"""
+WITH quarantined AS (
+    SELECT ligne_id, livre_le, vente_id, date_vente, produit_id, client_id, quantite, canal,
+        replace(replace(prix_unitaire, '€', ''), ',', '.') AS prix_unitaire
+    FROM ({JUDGED_SALES})
+    WHERE reason = 'missing_required' AND livre_le NOT IN (SELECT livre_le FROM ({CLEAN_SALES}) WHERE {_BEYOND_LIMITS})
+), repaired AS (
+    WITH ventes_raw AS (SELECT * FROM quarantined)
+    SELECT * FROM ({CLEAN_SALES}) WHERE NOT ({_BEYOND_LIMITS})
+    QUALIFY livre_le = max(livre_le) OVER (PARTITION BY vente_id)
+)
+SELECT {", ".join(f"repaired.{name}::{data_type} AS {name}" for name, data_type in FACT_SALES.types.items())},
+    coalesce(held.date_chargement, {_at("05:00")}) AS date_chargement, {_at("05:00")} AS date_modification,
+    if(held.vente_id IS NULL, 'insert', 'update') AS action, ligne_id, livre_le
+FROM repaired LEFT JOIN ({SALES_BACKFILL}) held ON held.vente_id = repaired.vente_id
+WHERE held.vente_id IS NULL OR held.date_modification < livre_le
+"""
+
 SALES_STAR_EXPORT = f"""
 SELECT vente_id, date_vente, {SALE_MONTH} AS sale_month, sale.produit_id, sale.client_id, quantite, canal,
     montant_total, product.nom AS nom_produit, categorie, fournisseur, buyer.nom AS nom_client, ville, pays, statut

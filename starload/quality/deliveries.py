@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.cleaning.faults import FIELD_FAULTS
@@ -31,23 +32,34 @@ def flag_anomalies(
     Medians keep one bad night from masking the next. ``outcomes`` has a row per night, so one task can order it.
     """
     recent = Window.orderBy(DELIVERY).rowsBetween(-history, -1)
-    rows_read, usual_rows = F.col("rows_read"), F.col("usual_rows")
+    rows_read, usual_rows, dropped = F.col("rows_read"), F.col("usual_rows"), F.col("rows_read") - F.col("kept")
+    share = F.struct(dropped.cast("decimal(18,0)").alias("part"), rows_read.cast("decimal(18,0)").alias("whole"))
     usual = {
         "usual_rows": F.percentile("rows_read", 0.5).over(recent),
         "usual_reject_share": F.percentile("reject_share", 0.5).over(recent),
+        "earlier_shares": F.collect_list("share").over(recent),
     }
     alerts = {
         "volume_alert": F.abs(rows_read - usual_rows) > usual_rows * volume_tolerance,
-        "reject_alert": F.col("reject_share") - F.col("usual_reject_share") > reject_tolerance,
+        "reject_alert": _exceeds_median(F.col("share"), F.col("earlier_shares"), Fraction(str(reject_tolerance))),
     }
     return (
-        outcomes.select(DELIVERY, rows_read, ((rows_read - F.col("kept")) / rows_read).alias("reject_share"))
+        outcomes.select(DELIVERY, rows_read, (dropped / rows_read).alias("reject_share"), share.alias("share"))
         .withColumns(usual)
         .withColumns(alerts)
         .fillna(False, list(alerts))
+        .drop("share", "earlier_shares")
     )
 
 
+def _exceeds_median(share: Column, others: Column, margin: Fraction) -> Column:
+    """Whether a fraction is over ``margin`` above the median of others. In doubles, 0.4 - 0.3 would exceed 0.1."""
+    ordered = F.array_sort(others, lambda a, b: F.signum(a.part * b.whole - b.part * a.whole).cast("int"))
+    low, high = (F.get(ordered, F.shiftright(F.size(others) - step, 1)) for step in (1, 0))
+    part, whole = low.part * high.whole + high.part * low.whole, 2 * low.whole * high.whole
+    return (share.part * whole - part * share.whole) * margin.denominator > share.whole * whole * margin.numerator
+
+
 def limit_report(feed: Feed, deliveries: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per delivery and column, the cleaned rows beyond the target's limits, and whether the load must be refused."""
     checked = check_batches(feed.clean(deliveries), feed.target, DELIVERY)

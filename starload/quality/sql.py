@@ -83,7 +83,7 @@ GROUP BY feed, livre_le
 
 DELIVERY_ANOMALIES = f"""
 SELECT *, coalesce(rows_read NOT BETWEEN 0.5 * usual_rows AND 1.5 * usual_rows, false) AS volume_alert,
-    coalesce(reject_share - usual_reject_share > 0.1, false) AS reject_alert
+    coalesce(round(reject_share - usual_reject_share, 14) > 0.1, false) AS reject_alert
 FROM (
     SELECT *, median(rows_read) OVER recent AS usual_rows, median(reject_share) OVER recent AS usual_reject_share
     FROM (

@@ -9,7 +9,7 @@ from starload.functions.aggregates import money_total, total
 from starload.functions.dates import month_number, month_of
 from starload.functions.keys import is_known, known_key
 from starload.functions.money import ratio
-from starload.warehouse.members import describe_sales
+from starload.operators.joins import attach
 
 
 def revenue_by_day_and_channel(sales: DataFrame) -> DataFrame:
@@ -39,18 +39,20 @@ def month_category_country_cube(sales: DataFrame, customers: DataFrame, products
     """
     month, category, country = "sale_month", "categorie", "pays"
     buyer = ["client_id", country]
-    described = describe_sales(sales, products.select("produit_id", category), customers.select("client_id", country))
+    categories = products.where(is_known("produit_id")).select("produit_id", category)
+    purchases = (
+        attach(sales, categories, ["produit_id"], spread_by="vente_id")
+        .groupBy(month_of("date_vente").alias(month), category, "client_id")
+        .agg(F.count("*").alias("sale_count"), money_total("montant_total").alias("revenue"))
+    )
+    countries = customers.where(is_known("client_id")).select(*buyer)
+    sums = F.sum("sale_count").alias("sale_count"), F.sum("revenue").alias("revenue")
     per_buyer = (
-        described.withColumn(month, month_of("date_vente"))
+        purchases.join(countries, "client_id", "left")
         .groupingSets([[month, category, *buyer], [month, *buyer], [category, *buyer], buyer], month, category, *buyer)
-        .agg(
-            (F.grouping(month) * 4 + F.grouping(category) * 2).alias("level"),
-            F.count("*").alias("sale_count"),
-            money_total("montant_total").alias("revenue"),
-        )
+        .agg((F.grouping(month) * 4 + F.grouping(category) * 2).alias("level"), *sums)
     )
     cell = ["level", month, category]
-    sums = F.sum("sale_count").alias("sale_count"), F.sum("revenue").alias("revenue")
     return (
         per_buyer.groupBy(*cell, country)
         .agg(*sums, F.count_if(is_known("client_id")).alias("buyers"))

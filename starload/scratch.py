@@ -12,7 +12,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starload.files import TemporaryFolder
+from starload.files import OwnFolder
 
 LOCAL_SCRATCH_VARIABLE = "STARLOAD_LOCAL_SCRATCH"
 
@@ -46,11 +46,11 @@ class Iteration:
     """The state of a loop. Each step's files are removed as soon as the next step is written."""
 
     def __init__(self) -> None:
-        self._latest: TemporaryFolder | None = None
+        self._latest: OwnFolder | None = None
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows``, which may read the previous step, and read them back."""
-        folder = TemporaryFolder(rows.sparkSession, shared_folder(rows.sparkSession))
+        folder = OwnFolder(rows.sparkSession, shared_folder(rows.sparkSession))
         try:
             written = _write_and_read(rows, folder.path)
         finally:
@@ -64,7 +64,7 @@ class Iteration:
 @contextmanager
 def staged(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
     """Compute ``rows`` once for use inside a ``with`` block, and remove the files when it ends."""
-    folder = TemporaryFolder(rows.sparkSession, shared_folder(rows.sparkSession))
+    folder = OwnFolder(rows.sparkSession, shared_folder(rows.sparkSession))
     try:
         yield _write_and_read(rows, folder.path, *partition_by)
     finally:

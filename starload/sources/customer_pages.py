@@ -12,6 +12,7 @@ import logging
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starload.findings import Findings, write_findings
 from starload.functions.aggregates import total
 from starload.functions.parsing import parse_id
 from starload.operators.dedup import top_per_group
@@ -20,13 +21,12 @@ from starload.operators.unions import union_all
 from starload.schemas import CUSTOMER_FIELDS
 from starload.scratch import materialize
 from starload.sources.http_client import DEFAULT_RETRY_SECONDS, MAX_ATTEMPTS, OK, RETRY_SECONDS_PATTERN, THROTTLED
-from starload.sources.page_bodies import explode_items, summarise_bodies
+from starload.sources.page_bodies import explode_records, parse_bodies
 
 logger = logging.getLogger(__name__)
 
 LISTING = "collecte_id"
 COMPLETE = "complete"
-NAMED_FAILURES = 50
 
 
 def walk_listings(responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
@@ -35,14 +35,13 @@ def walk_listings(responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> Dat
     The outcome is ``complete``, or says why the last page failed: ``http_error``, ``bad_body``, ``exhausted`` when
     ``max_attempts`` responses brought no answer, or ``missing`` when fewer did.
     """
-    pages = materialize(_judge_pages(responses, max_attempts))
-    ends = (
-        pages.where(F.col("ending").isNotNull())
-        .groupBy(LISTING)
-        .agg(F.min("page").alias("last_page"), F.min_by("ending", "page").alias("outcome"))
-    )
-    walked = attach(pages, ends, [LISTING], "inner", spread_by="page", condition=F.col("page") <= F.col("last_page"))
-    return walked.drop("ending")
+    return _walk(parse_bodies(responses), max_attempts)
+
+
+def failed_listings(walked: DataFrame) -> DataFrame:
+    """One row per listing that is not complete, with the ``page`` at which it failed and its ``outcome``."""
+    failing = walked.where((F.col("outcome") != COMPLETE) & (F.col("page") == F.col("last_page")))
+    return failing.select(LISTING, "page", "outcome")
 
 
 def listing_report(walked: DataFrame) -> DataFrame:
@@ -54,36 +53,45 @@ def listing_report(walked: DataFrame) -> DataFrame:
     )
 
 
-def customer_records(responses: DataFrame) -> DataFrame:
-    """The items of all complete listings, with ``collecte_id``, ``page`` and ``position``. Logs the other listings."""
-    walked = walk_listings(responses)
-    _log_failed_listings(walked)
-    deciding = walked.where(F.col("outcome") == COMPLETE).select("reponse_id")
-    return explode_items(responses.join(deciding, "reponse_id", "left_semi"), LISTING, "page")
+def customer_records(responses: DataFrame) -> tuple[DataFrame, Findings]:
+    """The items of all complete listings, with ``collecte_id``, ``page`` and ``position``, and the other listings.
+
+    Each body is parsed once. The walk then reads only the counts, and the result only the records.
+    """
+    parsed = materialize(parse_bodies(responses))
+    walked = _walk(parsed, MAX_ATTEMPTS)
+    failures = write_findings(failed_listings(walked), "failed-listings")
+    if failures.count:
+        logger.warning("customer service: %d listing(s) failed, listed in %s", failures.count, failures.path)
+    deciding = parsed.join(walked.where(F.col("outcome") == COMPLETE), [LISTING, "page", "reponse_id"], "left_semi")
+    return explode_records(deciding, LISTING, "page"), failures
 
 
 def scan_customers(responses: DataFrame) -> DataFrame:
     """The :func:`customer_records` with their id read as ``client_id``."""
-    client_id = parse_id(F.col("id")).alias("client_id")
-    return customer_records(responses).select(LISTING, "page", "position", client_id, *CUSTOMER_FIELDS)
+    records, _ = customer_records(responses)
+    return records.select(LISTING, "page", "position", parse_id(F.col("id")).alias("client_id"), *CUSTOMER_FIELDS)
 
 
-def _log_failed_listings(walked: DataFrame) -> None:
-    failed = walked.where((F.col("outcome") != COMPLETE) & (F.col("page") == F.col("last_page")))
-    named = dict(failed.select(LISTING, "outcome").orderBy(LISTING).take(NAMED_FAILURES))
-    if named:
-        failures = len(named) if len(named) < NAMED_FAILURES else failed.count()
-        logger.warning("customer service: %d listing(s) failed, starting with %s", failures, named)
+def _walk(parsed: DataFrame, max_attempts: int) -> DataFrame:
+    pages = materialize(_judge_pages(parsed, max_attempts))
+    ends = (
+        pages.where(F.col("ending").isNotNull())
+        .groupBy(LISTING)
+        .agg(F.min("page").alias("last_page"), F.min_by("ending", "page").alias("outcome"))
+    )
+    walked = attach(pages, ends, [LISTING], "inner", spread_by="page", condition=F.col("page") <= F.col("last_page"))
+    return walked.drop("ending")
 
 
-def _judge_pages(responses: DataFrame, max_attempts: int) -> DataFrame:
+def _judge_pages(parsed: DataFrame, max_attempts: int) -> DataFrame:
     """One row per page that was or should have been asked for. ``ending`` is null where the walk goes on."""
     status, page = F.col("statut_http"), F.col("page").cast("bigint")
     is_error = (status >= 400) & (status != THROTTLED)
     deciding = F.min(F.when((status == OK) | is_error, F.col("attempt"))).over(Window.partitionBy(LISTING, "page"))
-    answered = summarise_bodies(responses.where(page >= 1))
+    answered = parsed.where(page >= 1).drop("records")
     # Stand-ins for the first page and for the page after each one, which rank behind all real responses.
-    expected = responses.select(LISTING, F.explode(F.array(F.lit(1), F.greatest(page + 1, F.lit(1)))).alias("page"))
+    expected = parsed.select(LISTING, F.explode(F.array(F.lit(1), F.greatest(page + 1, F.lit(1)))).alias("page"))
     attempts = union_all([answered, expected])
     used = (
         top_per_group(attempts, [LISTING, "page"], [F.asc_nulls_last("reponse_id")], max_attempts, "attempt")
@@ -94,8 +102,8 @@ def _judge_pages(responses: DataFrame, max_attempts: int) -> DataFrame:
     retry_after = F.when(F.col("retry_after").rlike(rf"\A{RETRY_SECONDS_PATTERN}\z"), F.col("retry_after").cast("int"))
     pages = used.groupBy(LISTING, "page").agg(
         F.max(F.when(status == OK, F.col("reponse_id"))).alias("reponse_id"),
-        F.max("body.items").alias("items"),
-        F.max("body.total_pages").alias("total_pages"),
+        F.max("items").alias("items"),
+        F.max("total_pages").alias("total_pages"),
         F.count_if(is_error).alias("errors"),
         F.count(status).alias("requests"),
         F.count_if(status == THROTTLED).alias("throttled"),

@@ -19,15 +19,13 @@ from starload.operators.unions import union_all
 from starload.scratch import materialize
 from starload.sources import http_client
 from starload.sources.customer_pages import LISTING
-from starload.sources.http_client import PageClient
-from starload.sources.page_bodies import summarise_bodies
+from starload.sources.http_client import OK, PageClient
+from starload.sources.page_bodies import parse_bodies
 from starload.warehouse.folder import VersionedFolder
 
 # The client travels with its tasks, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(http_client)
 
-PAGES_PER_PASS = 5_000
-
 _FETCHED_SCHEMA = f"{LISTING} bigint, url string, page int, statut_http int, retry_after string, corps string"
 _IDS_PER_PARTITION = 2**33
 
@@ -39,24 +37,23 @@ def customer_listings(spark: SparkSession, *base_urls: str) -> DataFrame:
     return numbered.select((F.col("index") + 1).cast("bigint").alias(LISTING), "url")
 
 
-def fetch_listings(
-    listings: DataFrame, archive: VersionedFolder, client: PageClient, pages_per_pass: int = PAGES_PER_PASS
-) -> DataFrame:
+def fetch_listings(listings: DataFrame, archive: VersionedFolder, client: PageClient) -> DataFrame:
     """Fetch every page of each listing (``collecte_id``, ``url``), keep the responses in ``archive`` and return them.
 
-    ``pages_per_pass`` bounds what a lost executor or a failed page wastes per listing; later passes fetch the rest.
+    A pass asks a listing for no more pages than have succeeded so far, and a task gives a listing up at its first
+    failed request. So a failure wastes fewer requests than there were good pages before it.
     """
     passes = [_fetch(listings.withColumn("page", F.lit(1)), client, first_id=0)]
-    while not (wanted := materialize(_next_pages(passes[-1], pages_per_pass))).isEmpty():
+    while not (wanted := materialize(_next_pages(passes[-1]))).isEmpty():
         passes.append(_fetch(wanted, client, first_id=len(passes) * client.connections * _IDS_PER_PARTITION))
     return archive.replace(union_all(passes).drop("url"))
 
 
-def _next_pages(latest_pass: DataFrame, pages_per_pass: int) -> DataFrame:
+def _next_pages(latest_pass: DataFrame) -> DataFrame:
     """The following pages of each listing whose pages in the latest pass all succeeded and all announced more."""
-    page, announced, last_page = F.col("page"), F.col("body.total_pages"), F.col("last_page")
+    page, announced, last_page = F.col("page"), F.col("total_pages"), F.col("last_page")
     unfinished = (
-        summarise_bodies(latest_pass)
+        parse_bodies(latest_pass)
         .groupBy(LISTING, "url")
         .agg(
             F.max(page).alias("last_page"),
@@ -65,7 +62,7 @@ def _next_pages(latest_pass: DataFrame, pages_per_pass: int) -> DataFrame:
         )
         .where("goes_on")
     )
-    pages = F.sequence(last_page + 1, F.least("total_pages", last_page + pages_per_pass))
+    pages = F.sequence(last_page + 1, F.least("total_pages", 2 * last_page))
     return unfinished.select(LISTING, "url", F.explode(pages).alias("page"))
 
 
@@ -73,9 +70,15 @@ def _fetch(wanted: DataFrame, client: PageClient, first_id: int) -> DataFrame:
     schema = to_arrow_schema(StructType.fromDDL(_FETCHED_SCHEMA))
 
     def request_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given_up = None
         for batch in batches:
             for listing, url, page in zip(*batch.to_pydict().values(), strict=True):
-                rows = [(listing, url, page, *response) for response in client.request_page(url, page)]
+                if listing == given_up:
+                    continue
+                responses = list(client.request_page(url, page))
+                if responses[-1].status != OK:
+                    given_up = listing
+                rows = [(listing, url, page, *response) for response in responses]
                 yield pa.record_batch(list(zip(*rows, strict=True)), schema=schema)
 
     responses = (

@@ -2,60 +2,77 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.operators.columns import where_parsed
 from starload.schemas import CUSTOMER_FIELDS
 from starload.sources.http_client import OK
 
 _ITEM_FIELDS = ("id", *CUSTOMER_FIELDS)
 _ITEMS_SCHEMA = f"items array<struct<{', '.join(f'{name} string' for name in _ITEM_FIELDS)}>>"
-_ENVELOPE_SCHEMA = (
-    "bodies array<struct<items array<struct<id string>>, total_pages bigint>>, closed boolean, unreadable string"
-)
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _FIELD_WITH_FRACTION = rf'("(?:{"|".join(_ITEM_FIELDS)})"\s*+:\s*+)(-?[0-9]++[.eE][0-9eE+-]++)'
+_MOST_PAGES = 2**63 - 1
+
+# The JSON reader ignores whatever follows a value. So a body is read as the first element of an array, and must be
+# followed directly by a seal. No body can forge the seal or reopen the array, as both use this random word.
+_SECRET = f"_{uuid4().hex}"
 
 
-def summarise_bodies(responses: DataFrame) -> DataFrame:
-    """Add as ``body`` each response's number of ``items`` and its ``total_pages``, or null if it is unusable.
+def parse_bodies(responses: DataFrame) -> DataFrame:
+    """Replace ``corps`` by its ``records``, their number (``items``) and ``total_pages``; all null if it is unusable.
 
-    The JSON reader ignores whatever follows a value. Parsing the body inside an envelope exposes such leftovers.
+    A record's fields are text: strings as they are, and other values in their JSON spelling.
     """
-    enveloped = F.concat(F.lit('{"bodies":['), "corps", F.lit('],"closed":true}'))
+    sealed = F.concat(F.lit(f'{{"{_SECRET}":['), "corps", F.lit(f',{{"{_SECRET}":true}}]}}'))
+    schema = f"{_SECRET} array<struct<{_ITEMS_SCHEMA}, total_pages variant, {_SECRET} boolean>>, unreadable string"
     options = {**_STRICT_JSON, "columnNameOfCorruptRecord": "unreadable"}
-    parsed = F.from_json(F.when(F.col("statut_http") == OK, enveloped), _ENVELOPE_SCHEMA, options)
-
-    envelope = F.col("envelope")
-    body = F.get(envelope["bodies"], 0)
-
-    def given_or_absent(key: str) -> Column:
-        return body[key].isNotNull() | ~F.array_contains(F.json_object_keys("corps"), key)
-
-    items = F.coalesce(F.array_size(body["items"]), F.lit(0))
-    usable = (
-        envelope["unreadable"].isNull()
-        & envelope["closed"]
-        & (F.array_size(envelope["bodies"]) == 1)
-        & given_or_absent("items")
-        & given_or_absent("total_pages")
-        & ~F.coalesce(F.exists(body["items"], F.isnull), F.lit(False))
-    )
-    summary = F.struct(items.alias("items"), F.coalesce(body["total_pages"], F.lit(1)).alias("total_pages"))
-    return responses.withColumn("envelope", parsed).withColumn("body", F.when(usable, summary)).drop("envelope")
+    envelope, usable = F.col("envelope"), F.col("usable")
+    body, seal = (F.get(envelope[_SECRET], place) for place in range(2))
 
+    def or_default(key: str, value: Column, default: Column) -> Column:
+        return F.when(body[key].isNotNull(), value).when(~F.array_contains(F.json_object_keys("corps"), key), default)
 
-def explode_items(responses: DataFrame, *keep: str) -> DataFrame:
-    """One row per item of each body: the ``keep`` columns, its ``position`` from 1, and its fields as text."""
-    # The JSON reader would pass a number with a fraction through a double, which loses digits of a long id.
-    exact = F.regexp_replace("corps", _FIELD_WITH_FRACTION, '$1"$2"')
-    items = F.from_json(exact, _ITEMS_SCHEMA, _STRICT_JSON)["items"]
-    return responses.select(*keep, F.posexplode(items).alias("index", "item")).select(
-        *keep, (F.col("index") + 1).alias("position"), "item.*"
+    records = or_default("items", body["items"], F.array())
+    total_pages = or_default("total_pages", _page_count(body["total_pages"]), F.lit(1))
+    is_usable = envelope["unreadable"].isNull() & seal[_SECRET] & ~F.exists(records, F.isnull) & total_pages.isNotNull()
+    parts = {"records": _with_sent_digits(records), "items": F.array_size(records), "total_pages": total_pages}
+    return (
+        responses.withColumn("envelope", F.from_json(F.when(F.col("statut_http") == OK, sealed), schema, options))
+        .withColumn("usable", is_usable)
+        .withColumns({name: F.when(usable, part) for name, part in parts.items()})
+        .drop("corps", "envelope", "usable")
     )
 
 
-def items_of_usable_pages(responses: DataFrame, *keep: str) -> DataFrame:
-    """:func:`explode_items` for any responses, of which only the well-formed pages give rows."""
-    return explode_items(where_parsed(summarise_bodies(responses), F.col("body").isNotNull()), *keep)
+def explode_records(parsed: DataFrame, *keep: str) -> DataFrame:
+    """One row per record of :func:`parse_bodies`: the ``keep`` columns, its ``position`` from 1, and its fields."""
+    # Exploding the bare column would make Spark infer a filter on it, and parse each body again for that.
+    exploded = parsed.select(*keep, F.posexplode(F.coalesce("records", F.array())).alias("index", "record"))
+    return exploded.select(*keep, (F.col("index") + 1).alias("position"), "record.*")
+
+
+def _page_count(value: Column) -> Column:
+    """A JSON integer of any size, held to 64 bits; null for any other value."""
+    kind, spelling = F.schema_of_variant(value), F.get_json_object("corps", "$.total_pages")
+    clamped = F.when(spelling.startswith("-"), 0).otherwise(_MOST_PAGES)
+    is_huge = (kind != "STRING") & spelling.rlike(r"\A-?[0-9]+\z")
+    return F.when(kind == "BIGINT", value.try_cast("bigint")).when(is_huge, clamped)
+
+
+def _with_sent_digits(records: Column) -> Column:
+    """Restore numbers that the reader's detour through a double respelled, such as ``1.50`` or a long id.
+
+    Only a body that has such a number is read again, with its numbers quoted, and nested values are never replaced.
+    """
+    numbers = F.regexp_extract_all("corps", F.lit(_FIELD_WITH_FRACTION), 2)
+    is_respelled = F.exists(numbers, lambda sent: sent.try_cast("double").cast("string") != sent)
+    quoted = F.from_json(F.regexp_replace("corps", _FIELD_WITH_FRACTION, '$1"$2"'), _ITEMS_SCHEMA, _STRICT_JSON)
+
+    def restored(read: Column, sent: Column) -> Column:
+        fields = {name: F.when(read[name].rlike(r"\A[\[{]"), read[name]).otherwise(sent[name]) for name in _ITEM_FIELDS}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    return F.when(is_respelled, F.zip_with(records, quoted["items"], restored)).otherwise(records)

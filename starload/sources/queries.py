@@ -9,7 +9,7 @@ from starload.cleaning.feeds import CUSTOMER_FEED
 from starload.functions.dates import format_iso_date
 from starload.scratch import new_folder
 from starload.sources.customer_pages import listing_report, scan_customers, walk_listings
-from starload.sources.page_bodies import items_of_usable_pages
+from starload.sources.page_bodies import explode_records, parse_bodies
 from starload.sources.sales_csv import SalesFile, scan_sales
 from starload.sources.staging import read_staged_records, stage_records
 from starload.sources.tables import read_table
@@ -27,7 +27,7 @@ def scan_customer_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_page_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items of every well-formed page, also those of listings that went on to fail."""
-    return items_of_usable_pages(read_table(spark, data_dir, "api_reponses"), "reponse_id")
+    return explode_records(parse_bodies(read_table(spark, data_dir, "api_reponses")), "reponse_id")
 
 
 def customer_fetch_report(spark: SparkSession, data_dir: str) -> DataFrame:

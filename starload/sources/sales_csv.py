@@ -6,15 +6,17 @@ fields. A line such as ``...,9,99,site`` must be set aside, not loaded at a pric
 
 from __future__ import annotations
 
+import csv
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.text import null_if_in
 from starload.schemas import LINE, SALE_FIELDS
+from starload.scratch import materialize, staged
 from starload.sources.text_files import read_lines
 
 logger = logging.getLogger(__name__)
@@ -35,17 +37,29 @@ class SalesFile:
     lines: DataFrame
     columns: Sequence[str] = SALE_FIELDS
     date_formats: Sequence[str] = ()
+    header_may_be_quoted: bool = False
 
     @classmethod
     def by_header(cls, lines: DataFrame, date_formats: Sequence[str] = ()) -> SalesFile:
-        """Take the columns from the header, which is any line that names all sale fields, if there is one."""
-        text, wanted = F.col("texte"), F.lit(list(SALE_FIELDS))
-        names = F.split(F.replace(text, F.lit('"')), ",")
-        is_header = text.contains(SALE_FIELDS[0]) & (F.size(F.array_except(wanted, names)) == 0)
-        headers = [header for (header,) in lines.where(is_header).select(names).distinct().take(2)]
+        """Take the columns, by exact name, from the header of numbered lines that know their ``file_path``.
+
+        A file's first line is a header if it mentions a sale field in any case. The very first line is also one if it
+        has no digit. All headers must agree. Files without one follow the others, or else the standard order.
+        """
+        text = F.col("texte")
+        firsts = lines.where(text != "").groupBy("file_path").agg(F.min_by(text, LINE).alias("texte"))
+        with staged(firsts) as firsts:
+            naming = firsts.where(text.rlike(f"(?i){'|'.join(SALE_FIELDS)}"))
+            wordy = firsts.orderBy("file_path").limit(1).where(~text.rlike("[0-9]"))
+            spellings = naming.union(wordy).groupBy(_without_quotes(text)).agg(F.min(text)).take(2)
+        headers = list(csv.reader(spelling for _, spelling in spellings))
         if len(headers) > 1:
             raise ValueError(f"Files with different headers must be loaded apart: {headers}")
-        return cls(lines, headers[0] if headers else SALE_FIELDS, date_formats)
+        return cls(lines.drop("file_path"), headers[0] if headers else SALE_FIELDS, date_formats, True)
+
+    @property
+    def absent_fields(self) -> list[str]:
+        return [name for name in SALE_FIELDS if name not in self.columns]
 
     def split(self) -> DataFrame:
         """Each line with its sale fields as text and whether it is ``malformed``, in which case all are null.
@@ -57,10 +71,11 @@ class SalesFile:
         well_formed = text.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(self.columns) - 1}}}\z")
         quoted_cells = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"))
         cells = F.when(F.col("malformed"), None).when(text.contains('"'), quoted_cells).otherwise(F.split(text, ","))
-        places = {name: place for place, name in enumerate(self.columns) if name in SALE_FIELDS}
+        places = {name: self.columns.index(name) for name in SALE_FIELDS if name in self.columns}
         markers = [F.lit(marker) for marker in MISSING_MARKERS]
+        is_header = (_without_quotes(text) if self.header_may_be_quoted else text) == ",".join(self.columns)
         return (
-            self.lines.where(~text.isin("", ",".join(self.columns)))
+            self.lines.where((text != "") & ~is_header)
             .withColumn("malformed", ~well_formed)
             .withColumn("cells", cells)
             .withColumns({name: _unquote(F.get("cells", place)) for name, place in places.items()})
@@ -76,11 +91,16 @@ def read_sales_files(spark: SparkSession, paths: str | Sequence[str], date_forma
 
 def scan_sales(file: SalesFile) -> DataFrame:
     """The well-formed lines as ``ligne_id`` and text fields. Logs how many lines were read and set aside."""
-    split = file.split()
-    lines_read, malformed = split.agg(F.count("*"), F.count_if("malformed")).first()
-    level = logging.WARNING if malformed else logging.INFO
-    logger.log(level, "sales file: %d lines read, %d malformed", lines_read, malformed)
-    return split.where(~F.col("malformed")).select(LINE, *(name for name in SALE_FIELDS if name in file.columns))
+    tally, present = Observation(), [name for name in SALE_FIELDS if name in file.columns]
+    split = file.split().observe(tally, F.count("*").alias("read"), F.count_if("malformed").alias("malformed"))
+    scanned = materialize(split.where(~F.col("malformed")).select(LINE, *present))
+    level = logging.WARNING if tally.get["malformed"] else logging.INFO
+    logger.log(level, "sales file: %(read)d lines read, %(malformed)d malformed", tally.get)
+    return scanned
+
+
+def _without_quotes(text: Column) -> Column:
+    return F.replace(text, F.lit('"'))
 
 
 def _unquote(cell: Column) -> Column:

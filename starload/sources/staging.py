@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starload.warehouse.folder import VersionedFolder
+from starload import files
+
+_SCHEMA_FILE = "_schema"
 
 # By default Spark leaves null fields out and cuts timestamps to milliseconds.
 _LOSSLESS_JSON = {
@@ -15,10 +17,15 @@ _LOSSLESS_JSON = {
 
 
 def stage_records(rows: DataFrame, path: str) -> None:
-    """Publish one JSON object per row at ``path``, in place of whatever was staged there."""
-    VersionedFolder(rows.sparkSession, path, "json", **_LOSSLESS_JSON).replace(rows)
+    """Make ``path`` a plain folder with one JSON object per row, in place of whatever was staged there."""
+    with files.replacing(rows.sparkSession, path) as draft:
+        rows.write.options(**_LOSSLESS_JSON).json(draft)
+        files.create_text(rows.sparkSession, f"{draft}/{_SCHEMA_FILE}", rows.schema.toDDL())
 
 
 def read_staged_records(spark: SparkSession, path: str) -> DataFrame:
     """The staged rows under the schema declared when they were written. A damaged record fails the read."""
-    return VersionedFolder(spark, path, "json", mode="FAILFAST", **_LOSSLESS_JSON).read()
+    if _SCHEMA_FILE not in files.list_names(spark, path):
+        raise FileNotFoundError(f"Nothing has been staged in {path}")
+    schema = files.read_text(spark, f"{path}/{_SCHEMA_FILE}")
+    return spark.read.options(**_LOSSLESS_JSON).json(path, schema, mode="FAILFAST")

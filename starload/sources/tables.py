@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starload.schemas import TABLE_SCHEMAS
 from starload.warehouse.folder import UNPUBLISHED, VersionedFolder
+from starload.warehouse.table import visible_rows
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -19,7 +20,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table under its declared schema, which spares the job that would infer it."""
     published = VersionedFolder(spark, f"{data_dir}/{name}")
     if (version := published.current()) != UNPUBLISHED:
-        return published.read(version)
+        return visible_rows(published, version)
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

@@ -15,7 +15,7 @@ _SPLIT = ["file_path", "file_block_start"]
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The lines of text files as ``texte``, numbered from 1 in ``ligne_id`` through the files in name order."""
+    """Each line's ``ligne_id``, which counts from 1 through the files in name order, ``texte`` and ``file_path``."""
     return number_lines(with_file_split(spark.read.text([paths] if isinstance(paths, str) else list(paths))))
 
 
@@ -35,4 +35,4 @@ def number_lines(scanned: DataFrame) -> DataFrame:
         .select(*_SPLIT, (first_line - F.col("first_counter")).alias("shift"))
     )
     numbered = lines.join(broadcast_if_small(shifts, row_limit=1_000_000), _SPLIT)
-    return numbered.select((F.col("counter") + F.col("shift")).alias(LINE), "texte")
+    return numbered.select((F.col("counter") + F.col("shift")).alias(LINE), "texte", "file_path")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +19,15 @@ from starload.streaming.inbox import INBOX_OPTIONS, Position, drain, read_inbox
 from starload.warehouse.loading import LoadReport, accepted_batches, net_effect
 from starload.warehouse.table import Table
 
+logger = logging.getLogger(__name__)
+
 FILE_MARK = "sales_file"
 
 
 def load_deliveries(spark: SparkSession, feed: Feed, inbox: str, target: Table, checkpoint: str) -> list[LoadReport]:
     """Clean, check and upsert the new deliveries in ``inbox``, and return a report per micro-batch.
 
-    Deliveries that arrive together share one commit, so catching up rewrites the table's files only once.
+    Deliveries that arrive together share one commit, so catching up writes each key only once.
     """
     reports = []
 
@@ -40,17 +44,26 @@ def load_deliveries(spark: SparkSession, feed: Feed, inbox: str, target: Table,
     return reports
 
 
-def load_sales_files(spark: SparkSession, inbox: str, target: Table, checkpoint: str) -> list[LoadReport]:
+def load_sales_files(
+    spark: SparkSession, inbox: str, target: Table, checkpoint: str, date_formats: Sequence[str] = ()
+) -> list[LoadReport]:
     """Give each new CSV file in ``inbox`` a nightly load of its own, oldest first, and return the reports.
 
-    The first copy of a sale wins within a file and the last file wins overall. Every file needs a new name.
+    The first copy of a sale wins within a file and the last file wins overall. Every file needs a new name. A file
+    that lacks a sale field is refused and holds up no other.
     """
     reports = []
 
     def apply(scanned: DataFrame, _: int) -> None:
         first_line = scanned.first()
-        if first_line and first_line.file_path != target.marks().get(FILE_MARK):
-            file = SalesFile.by_header(number_lines(scanned))
+        if not first_line or first_line.file_path == target.marks().get(FILE_MARK):
+            return
+        file = SalesFile.by_header(number_lines(scanned), date_formats)
+        if file.absent_fields:
+            logger.warning("%s lacks the columns %s", first_line.file_path, file.absent_fields)
+            rows = file.split().count()
+            reports.append(LoadReport(target.spec.name, rows, 0, 1, dict.fromkeys(file.absent_fields, rows)))
+        else:
             reports.append(load_sales(file, target, datetime.now(UTC), {FILE_MARK: first_line.file_path}))
 
     target.create()

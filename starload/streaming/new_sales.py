@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from hashlib import sha256
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.cleaning.feeds import SALES_FEED
 from starload.operators.dedup import keep_first
-from starload.operators.joins import without_keys
+from starload.operators.joins import PACKED_KEYS_SCHEMA, pack_keys, without_keys
 from starload.schemas import DELIVERY, FACT_SALES
 from starload.scratch import staged
 from starload.streaming.inbox import Position, drain, read_inbox
@@ -33,13 +37,14 @@ def publish_new_sales(
 ) -> DataFrame:
     """Append the sales that are neither stored nor published yet, with category and country. Returns all published."""
     published = VersionedFolder(spark, f"{output}/sales")
+    seen = _SeenSales(VersionedFolder(spark, f"{output}/seen"), stored_sales, published)
 
     def apply(raw: DataFrame, batch_id: int) -> None:
         with accepted_batches(SALES_FEED.clean(raw), FACT_SALES, DELIVERY) as (accepted, _):
             position = Position.of(accepted, batch_id)
             if position.is_due(published.marks()):
-                seen = stored_sales.select("vente_id").union(published.read().select("vente_id"))
-                with staged(without_keys(keep_first(accepted, ["vente_id"], DELIVERY), seen, "vente_id")) as new:
+                first_copies = keep_first(accepted, ["vente_id"], DELIVERY)
+                with staged(without_keys(first_copies, seen.packed_ids(), "vente_id")) as new:
                     published.append(_enrich(new, customers, products), position.marks)
 
     published.create(", ".join(f"{name} {data_type}" for name, data_type in NEW_SALE_TYPES.items()))
@@ -47,6 +52,30 @@ def publish_new_sales(
     return published.read()
 
 
+class _SeenSales:
+    """The ids of stored and published sales, packed into written state that a micro-batch only adds to.
+
+    The state notes what it covers, so it catches up by itself after a crash. The stored sales are packed anew only
+    when their files have changed or, if they are not in files, once per run.
+    """
+
+    def __init__(self, state: VersionedFolder, stored: DataFrame, published: VersionedFolder) -> None:
+        self._state, self._stored, self._published = state, stored, published
+        self._stored_as = sha256("\n".join(sorted(stored.inputFiles()) or [uuid4().hex]).encode()).hexdigest()
+        state.create(PACKED_KEYS_SCHEMA)
+
+    def packed_ids(self) -> DataFrame:
+        covered, version = self._state.marks(), self._published.current()
+        marks = {"stored_as": self._stored_as, "published_paths": str(len(version.paths))}
+        if covered.get("stored_as") != self._stored_as:
+            ids = self._stored.select("vente_id").union(self._published.read(version).select("vente_id"))
+            self._state.replace(pack_keys(ids, "vente_id"), marks=marks)
+        elif covered != marks:
+            added = self._published.read(replace(version, paths=version.paths[int(covered["published_paths"]) :]))
+            self._state.append(pack_keys(added, "vente_id"), marks)
+        return self._state.read()
+
+
 def _enrich(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     categories, countries = products.select("produit_id", "categorie"), customers.select("client_id", "pays")
     described = describe_sales(sales, categories, countries)

@@ -32,12 +32,14 @@ def update_daily_revenue(spark: SparkSession, inbox: str, output: str) -> DataFr
             position = Position.of(accepted, batch_id)
             if not position.is_due(ledger.marks()):
                 return
-            with staged(net_effect(accepted, FACT_SALES, DELIVERY, F.col(DELIVERY))) as arrived:
+            with (
+                staged(net_effect(accepted, FACT_SALES, DELIVERY, F.col(DELIVERY))) as arrived,
+                staged(ledger.matching(arrived)) as replaced,
+            ):
                 # The totals need the ledger as it was, so they commit first; a replay then only finishes the ledger.
                 if position.is_due(totals.marks()):
-                    replaced = ledger.matching(arrived)
                     totals.replace(adjust_totals(totals.read(), arrived, replaced), marks=position.marks)
-                ledger.upsert(arrived, position.marks)
+                ledger.upsert(arrived, position.marks, replaced)
 
     totals.create(TOTALS_SCHEMA)
     ledger.create()

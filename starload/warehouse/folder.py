@@ -2,17 +2,14 @@
 
 Spark writes the rows under ``data/`` to a folder that nobody reads yet. One small file in ``_versions/`` then names
 the paths that make up the new content. A write that dies before that is never seen, and readers of an older version
-are not disturbed, because nothing is changed in place or removed.
+are not disturbed, because nothing is changed in place.
 """
 
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
-from urllib.parse import unquote
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,19 +35,13 @@ class ConcurrentWriteError(RuntimeError):
     """Another writer published a version since this one read the folder."""
 
 
-def path_of(uri: str) -> str:
-    """A file's URI, as Spark reports it, in the form that Spark's readers take."""
-    return unquote(re.sub(r"^(\w+):///", r"\1:/", uri))
-
-
 class VersionedFolder:
     """A dataset whose content changes only by whole versions. It expects one writer at a time."""
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet", **options: str) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = files.qualify(spark, path)
-        self.file_format = file_format
-        self.options = options
+        self._written: dict[str, files.OwnFolder] = {}
 
     def current(self) -> Version:
         """The latest version, or ``UNPUBLISHED``."""
@@ -69,7 +60,7 @@ class VersionedFolder:
             raise FileNotFoundError(f"Nothing has been published in {self.path}")
         if not version.paths:
             return self.spark.createDataFrame([], version.schema).limit(0)
-        return self.spark.read.load(list(version.paths), self.file_format, version.schema, **self.options)
+        return self.spark.read.schema(version.schema).parquet(*version.paths)
 
     def create(self, schema: str, initial_paths: Sequence[str] = ()) -> bool:
         """Publish a first version, empty or made of existing files, unless there is one. Says whether it did."""
@@ -91,9 +82,10 @@ class VersionedFolder:
 
     def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write files without publishing them, and return their folder."""
-        folder = f"{self.path}/data/{uuid4().hex}"
-        rows.write.partitionBy(*partition_by).save(folder, self.file_format, **self.options)
-        return folder
+        folder = files.OwnFolder(self.spark, f"{self.path}/data", prefix="")
+        self._written[folder.path] = folder
+        rows.write.partitionBy(*partition_by).parquet(folder.path)
+        return folder.path
 
     def publish(self, base: Version, schema: str, paths: Sequence[str], marks: Marks | None = None) -> Version:
         """Commit the version that follows ``base``."""
@@ -110,3 +102,8 @@ class VersionedFolder:
         in_use = {path.removeprefix(f"{self.path}/data/").split("/")[0] for path in self.current().paths}
         written = files.list_names(self.spark, f"{self.path}/data")
         return [f"{self.path}/data/{name}" for name in written if name not in in_use]
+
+    def remove_own_unused(self) -> None:
+        """Remove the unused folders that this very object wrote, and no others."""
+        for path in self._written.keys() & set(self.unused_folders()):
+            self._written.pop(path).remove()

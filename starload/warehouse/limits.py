@@ -5,24 +5,12 @@ One row beyond a limit refuses its whole batch, as a database transaction would.
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.joins import attach
 from starload.warehouse.spec import TableSpec
 
-NAMED_REFUSALS = 100
-
-
-class Refusals(NamedTuple):
-    """How many ``batches`` were refused, how many ``rows`` they held, and the names of the ``first`` of them."""
-
-    batches: int = 0
-    rows: int = 0
-    first: tuple[str, ...] = ()
-
 
 def violation_counts(rows: DataFrame, spec: TableSpec) -> list[Column]:
     """Aggregates over ``rows``: ``rows_checked``, then under each field's name the rows that break its limits."""
@@ -31,27 +19,26 @@ def violation_counts(rows: DataFrame, spec: TableSpec) -> list[Column]:
     return [F.count("*").alias("rows_checked"), *per_field]
 
 
+def is_within_limits(rows: DataFrame, spec: TableSpec) -> Column:
+    """Whether one of ``rows``, taken alone, breaks no limit."""
+    sent_as = dict(rows.dtypes)
+    return ~F.greatest(*(field.is_violated(sent_as[field.name]) for field in spec.fields))
+
+
 def check_batches(rows: DataFrame, spec: TableSpec, batch: str) -> DataFrame:
     """One row per batch with its :func:`violation_counts` and whether it is ``refused``."""
     counts = rows.groupBy(batch).agg(*violation_counts(rows, spec))
     return counts.withColumn("refused", F.greatest(F.lit(0), *spec.types) > 0)
 
 
-def without_refused(
-    rows: DataFrame, spec: TableSpec, batch: str, named: int = NAMED_REFUSALS
-) -> tuple[DataFrame, Refusals]:
-    """The rows that a load would accept, and what it would refuse. ``rows`` are read more than once.
-
-    Fewer than ``named`` refused batches become a filter; any more are taken out by a join.
-    """
-    refused = check_batches(rows, spec, batch).where("refused")
-    sizes = dict(refused.orderBy(batch).select(F.col(batch).cast("string"), "rows_checked").take(named))
-    if len(sizes) < named:
-        listed = [F.lit(name).cast(rows.schema[batch].dataType) for name in sizes]
-        return rows.where(~F.col(batch).isin(listed)), Refusals(len(sizes), sum(sizes.values()), tuple(sizes))
-    batch_count, row_count = refused.agg(F.count("*"), F.sum("rows_checked")).first()
-    accepted = attach(rows, refused.select(batch), [batch], "anti", spread_by=spec.key.name)
-    return accepted, Refusals(batch_count, row_count, tuple(sizes))
+def refused_batches(rows: DataFrame, spec: TableSpec, batch: str) -> DataFrame:
+    """One row per batch that breaks a limit, with its :func:`violation_counts`."""
+    return check_batches(rows, spec, batch).where("refused").drop("refused")
+
+
+def without_batches(rows: DataFrame, refused: DataFrame, spec: TableSpec, batch: str) -> DataFrame:
+    """The rows that belong to none of the ``refused`` batches."""
+    return attach(rows, refused.select(batch), [batch], "anti", spread_by=spec.key.name)
 
 
 def count_repeated_keys(rows: DataFrame, spec: TableSpec) -> int:

@@ -12,13 +12,15 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
+from starload.findings import Findings, write_findings
 from starload.functions.dates import timestamp_literal
 from starload.operators.dedup import keep_last
 from starload.operators.upsert import fold_batches
 from starload.scratch import staged
 from starload.warehouse.folder import Marks
-from starload.warehouse.limits import Refusals, count_repeated_keys, violation_counts, without_refused
+from starload.warehouse.limits import count_repeated_keys, refused_batches, violation_counts, without_batches
 from starload.warehouse.spec import AUDIT_COLUMNS, LOADED_AT, TableSpec
 from starload.warehouse.table import Table
 
@@ -27,35 +29,49 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What a load did. ``violations`` counts offending rows by column; ``first_refused`` names refused batches."""
+    """What a load did. ``violations`` counts offending rows by column.
+
+    Of a load of several batches, ``refusals`` lists each refused one. ``failures`` lists the parts of the source that
+    could not be read.
+    """
 
     table: str
     rows_sent: int
     rows_loaded: int
     refused_batches: int
     violations: Mapping[str, int]
-    first_refused: tuple[str, ...] = ()
+    refusals: Findings = Findings()
+    failures: Findings = Findings()
 
     def log(self) -> None:
         logger.info("%s: %d rows sent, %d accepted", self.table, self.rows_sent, self.rows_loaded)
         if self.refused_batches:
-            logger.warning(
-                "%s: refused %d batch(es) %s for rows beyond the limits: %s",
-                self.table,
-                self.refused_batches,
-                list(self.first_refused),
-                dict(self.violations),
-            )
+            listed = f", listed in {self.refusals.path}" if self.refusals.path else ""
+            logger.warning("%s: refused %d batch(es)%s: %s", self.table, self.refused_batches, listed, self.violations)
+
+
+class IncompleteLoadError(ValueError):
+    """Not everything that the source holds was loaded."""
+
+
+class RefusedError(IncompleteLoadError):
+    """Batches were left out because they lack a column or break the table's limits."""
 
 
-class RefusedError(ValueError):
-    """A load left batches out because they break the table's limits."""
+class SourceError(IncompleteLoadError):
+    """A source could not be read in full, so the load should be tried again."""
 
 
 def require_accepted(reports: Iterable[LoadReport]) -> None:
-    """Raise one :class:`RefusedError` if any of the loads refused a batch."""
-    if refusals := [f"{report.table} {dict(report.violations)}" for report in reports if report.refused_batches]:
-        raise RefusedError(f"batches were refused for rows beyond the limits: {'; '.join(refusals)}")
+    """Raise one error that names each load that missed part of its source or refused a batch."""
+    failures, refusals = [], []
+    for report in reports:
+        if report.failures.count:
+            failures.append(f"{report.table}: {report.failures.count} listing(s) failed, see {report.failures.path}")
+        if report.refused_batches:
+            refusals.append(f"batches were refused by {report.table} {dict(report.violations)}")
+    if failures or refusals:
+        raise (SourceError if failures else RefusedError)("; ".join(failures + refusals))
 
 
 def stamp(rows: DataFrame, load_time: datetime | Column) -> DataFrame:
@@ -80,12 +96,11 @@ def load_batch(
     """
     spec = table.spec
     table.create()
-    batch = spec.complete(keep_last(rows, [spec.key.name], order) if order else rows)
-    with _checked(batch, spec) as (sent, row_count, violations):
+    with _checked(spec.complete(rows), spec) as (sent, row_count, violations):
         if not (order or keys_are_unique) and (repeated := count_repeated_keys(sent, spec)):
             violations[f"repeated {spec.key.name}"] = repeated
         if not violations:
-            table.upsert(stamp(sent, load_time), marks)
+            table.upsert(stamp(keep_last(sent, [spec.key.name], order) if order else sent, load_time), marks)
     report = LoadReport(spec.name, row_count, 0 if violations else row_count, int(bool(violations)), violations)
     report.log()
     return report
@@ -120,8 +135,14 @@ def accepted_batches(rows: DataFrame, spec: TableSpec, batch: str) -> Iterator[t
     The report is logged once the block has succeeded.
     """
     with _checked(rows, spec) as (sent, row_count, violations):
-        accepted, refused = without_refused(sent, spec, batch) if violations else (sent, Refusals())
-        report = LoadReport(spec.name, row_count, row_count - refused.rows, refused.batches, violations, refused.first)
+        accepted, rows_loaded, refusals = sent, row_count, Findings()
+        if violations:
+            refused, lost = refused_batches(sent, spec, batch), Observation()
+            counted = refused.observe(lost, F.sum("rows_checked").alias("rows"))
+            refusals = write_findings(counted, f"refused-{spec.name}")
+            written = rows.sparkSession.read.schema(refused.schema).parquet(refusals.path)
+            accepted, rows_loaded = without_batches(sent, written, spec, batch), row_count - lost.get["rows"]
+        report = LoadReport(spec.name, row_count, rows_loaded, refusals.count, violations, refusals)
         yield accepted, report
     report.log()
 

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.cleaning.feeds import CUSTOMER_FEED, PRODUCT_FEED
-from starload.operators.columns import drop_null_required
 from starload.operators.unions import union_labelled
 from starload.schemas import DELIVERY
 from starload.sources.tables import read_table
-from starload.warehouse.loading import load_batch, load_batches
+from starload.warehouse.loading import load_batches
 from starload.warehouse.members import add_missing_members
 from starload.warehouse.spec import AUDIT_COLUMNS, LOADED_AT
 from starload.warehouse.star import working_copy
@@ -48,9 +47,9 @@ def ensure_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_by_key(spark: SparkSession, data_dir: str, load_time: datetime = MAINTENANCE_TIME) -> DataFrame:
-    """The product dimension after one upsert of all named products ever delivered, the last row of a key winning."""
+    """The product dimension after one upsert of all deliveries within the limits, the last row of a key winning."""
     target = working_copy(spark, data_dir).products
-    load_batch(target, drop_null_required(PRODUCT_FEED.read_clean(spark, data_dir), "nom"), load_time, order=DELIVERY)
+    load_batches(target, PRODUCT_FEED.read_clean(spark, data_dir), DELIVERY, load_time)
     return target.read()
 
 

@@ -68,12 +68,7 @@ ENSURE_TABLE = " UNION ALL ".join(
     for table in VIOLATIONS
 )
 
-_LAST_NAMED_PRODUCTS = f"""
-SELECT *, 1 AS batch FROM ({PRODUCT_STOCK_ROLLUP})
-WHERE nom IS NOT NULL QUALIFY livre_le = max(livre_le) OVER (PARTITION BY produit_id)
-"""
-
-UPSERT_BY_KEY = loaded(DIM_PRODUCTS, _LAST_NAMED_PRODUCTS, "batch", _MAINTENANCE_TIME)
+UPSERT_BY_KEY = loaded(DIM_PRODUCTS, PRODUCT_STOCK_ROLLUP, load_time=_MAINTENANCE_TIME)
 
 AUDIT_TIMESTAMPS = f"""
 SELECT client_id, date_chargement, date_modification FROM ({loaded(DIM_CUSTOMERS, CLEAN_CUSTOMERS)})

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starload.operators.upsert import upsert_rows
-from starload.warehouse.folder import Marks, VersionedFolder, path_of
+from starload.operators.joins import with_keys
+from starload.operators.upsert import REPLACES, overwriting_rows
+from starload.warehouse.folder import Marks, Version, VersionedFolder
 from starload.warehouse.spec import LOADED_AT, TableSpec
 
-KEY_BLOCK_BITS = 10
+logger = logging.getLogger(__name__)
+
+BROADCAST_SUPERSEDED_KEYS = 5_000_000
+
+_COMMIT = "_commit"
+# The table's own marks: how many stored rows are superseded, and the first of its paths that supersedes any.
+_SUPERSEDED, _FIRST_CHANGE = "_superseded_rows", "_first_change"
 
 
 class Table(Protocol):
@@ -34,11 +42,11 @@ class Table(Protocol):
 
 
 class ParquetTable:
-    """A table of Parquet files, each holding a range of keys.
+    """A table of Parquet files to which each upsert adds only its own rows.
 
-    An upsert rewrites only the files in which one of its keys is stored. Sales are numbered in sequence, so a
-    night's load leaves most of the history alone. ``starting_from`` names existing Parquet data that a new table
-    starts with; it is used in place and never copied or changed.
+    Stored files are never rewritten by a load. Readers hide the rows that a later commit supersedes, until
+    :meth:`compact` merges everything. ``starting_from`` names existing Parquet data that a new table starts with; it
+    is used in place and never changed.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec, starting_from: str | None = None) -> None:
@@ -50,23 +58,29 @@ class ParquetTable:
         return self.folder.create(self.spec.ddl, self._initial_paths)
 
     def read(self) -> DataFrame:
-        return self.folder.read()
+        return visible_rows(self.folder, self.folder.current())
 
     def marks(self) -> Marks:
-        return self.folder.marks()
-
-    def upsert(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        base = self.folder.current()
-        touched, untouched = self._split_files(self.folder.read(base), rows)
-        stored = self.folder.read(replace(base, paths=touched))
-        merged = upsert_rows(stored, self.spec.conform(rows), [self.spec.key.name], preserve=[LOADED_AT])
-        self.folder.publish(base, base.schema, [*untouched, self.folder.write(merged)], marks)
+        return {name: note for name, note in self.folder.marks().items() if name not in (_SUPERSEDED, _FIRST_CHANGE)}
+
+    def upsert(self, rows: DataFrame, marks: Marks | None = None, replaced: DataFrame | None = None) -> None:
+        """Of the history, only keys and first load times are scanned; nothing, if :meth:`matching` is passed in."""
+        base, key, tally = self.folder.current(), self.spec.key.name, Observation()
+        replaced = with_keys(visible_rows(self.folder, base), rows, key) if replaced is None else replaced
+        written = overwriting_rows(self.spec.conform(rows), replaced, key, preserve=[LOADED_AT])
+        written = written.withColumn(_COMMIT, F.lit(base.number + 1))
+        path = self.folder.write(written.observe(tally, F.count_if(REPLACES).alias("rows")))
+
+        superseded = _superseded(base) + tally.get["rows"]
+        first_change = base.marks[_FIRST_CHANGE] if _superseded(base) else str(len(base.paths))
+        own_marks = {_SUPERSEDED: str(superseded), _FIRST_CHANGE: first_change}
+        self.folder.publish(base, base.schema, [*base.paths, path], {**(marks or {}), **own_marks})
+        if superseded > BROADCAST_SUPERSEDED_KEYS:
+            logger.warning("%s: %d superseded rows make reads shuffle; compact the table", self.spec.name, superseded)
 
     def matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that an upsert of ``rows`` would replace, read only from the files that hold them."""
-        base = self.folder.current()
-        touched, _ = self._split_files(self.folder.read(base), rows)
-        return self.folder.read(replace(base, paths=touched)).join(rows, self.spec.key.name, "left_semi")
+        """The stored rows that an upsert of ``rows`` would replace."""
+        return with_keys(self.read(), rows, self.spec.key.name)
 
     def insert_missing(self, rows: DataFrame) -> DataFrame:
         """Commit those of ``rows`` whose key is not stored, leave every stored row as it is, and return the former."""
@@ -75,22 +89,28 @@ class ParquetTable:
         published = self.folder.publish(base, base.schema, [*base.paths, added])
         return self.folder.read(replace(published, paths=[added]))
 
-    def _split_files(self, stored: DataFrame, rows: DataFrame) -> tuple[list[str], list[str]]:
-        """The stored files that may hold a key of ``rows``, and the others.
-
-        Only the key column is read, and only its span within each file and block of consecutive keys is shuffled.
-        What is collected is one name per file, as in Spark's own listing.
-        """
-        paths = [path_of(uri) for uri in stored.inputFiles()]
-        if len(paths) <= 1:
-            return paths, []
-        key = F.col(self.spec.key.name)
-        block = F.shiftright(key, KEY_BLOCK_BITS).alias("block")
-        spans = stored.groupBy("_metadata.file_path", block).agg(F.min(key).alias("low"), F.max(key).alias("high"))
-        sent = rows.select(key, block.alias("sent_block"))
-        within = (F.col("sent_block") == F.col("block")) & key.between(F.col("low"), F.col("high"))
-        hit = spans.join(sent, within, "left_semi").select("file_path").distinct()
-        touched = {path_of(row.file_path) for row in hit.collect()}
-        if unlisted := touched.difference(paths):
-            raise RuntimeError(f"The scan names files differently from the listing, such as {min(unlisted)}")
-        return sorted(touched), sorted(set(paths) - touched)
+    def compact(self) -> None:
+        """Commit the same rows and marks as new files, sorted by key, in which no row is superseded."""
+        base = self.folder.current()
+        if len(base.paths) > 1:
+            merged = self.folder.write(visible_rows(self.folder, base).orderBy(self.spec.key.name))
+            self.folder.publish(base, base.schema, [merged], {_SUPERSEDED: "0"})
+
+
+def visible_rows(folder: VersionedFolder, version: Version) -> DataFrame:
+    """The rows of a table's version that no later commit supersedes. The key is the first column."""
+    if not _superseded(version):
+        return folder.read(version)
+    version = replace(version, schema=f"{version.schema}, {_COMMIT} int, {REPLACES} boolean")
+    stored = folder.read(version)
+    changes = folder.read(replace(version, paths=version.paths[int(version.marks[_FIRST_CHANGE]) :]))
+    key = stored.columns[0]
+    later = changes.where(REPLACES).select(F.col(key).alias("_key"), F.col(_COMMIT).alias("_later"))
+    if _superseded(version) <= BROADCAST_SUPERSEDED_KEYS:
+        later = F.broadcast(later)
+    is_superseded = (F.col(key) == F.col("_key")) & (F.coalesce(_COMMIT, F.lit(0)) < F.col("_later"))
+    return stored.join(later, is_superseded, "left_anti").drop(_COMMIT, REPLACES)
+
+
+def _superseded(version: Version) -> int:
+    return int(version.marks.get(_SUPERSEDED, 0))

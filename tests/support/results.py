@@ -8,8 +8,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from starload.findings import Findings
 from starload.schemas import TABLE_SCHEMAS
 
 
@@ -27,6 +28,11 @@ def values(rows: DataFrame, column: str) -> list:
     return [value for (value,) in tuples(rows, column)]
 
 
+def listed(findings: Findings, *columns: str) -> list[tuple]:
+    """The sorted entries of written findings."""
+    return tuples(SparkSession.active().read.parquet(findings.path), *columns)
+
+
 def only_row(rows: DataFrame) -> dict:
     (row,) = rows.collect()
     return row.asDict()

@@ -1,5 +1,7 @@
 """The command line from end to end, on real files."""
 
+from datetime import date
+
 import pytest
 
 from starload.cli import main
@@ -29,8 +31,10 @@ def test_a_refresh_then_an_export_and_a_report(spark, run, tmp_path):
     sources = "--csv ~/sales.csv --recorded-responses ~/responses.parquet --catalogue ~/source"
     assert run(f"refresh --warehouse ~/dw {sources}") == 0
 
+    assert run("sales --warehouse ~/dw --csv ~/sales.csv") == run("compact sales --warehouse ~/dw") == 0
+    assert run("sales --warehouse ~/dw --csv ~/sales.csv") == 0
     assert run("export --warehouse ~/dw --output ~/wide") == 0
-    wide = VersionedFolder(spark, str(tmp_path / "wide")).read()
+    wide = spark.read.parquet(str(tmp_path / "wide"))
     assert tuples(wide, "vente_id", "nom_produit", "nom_client") == [(1, "Arrosoir", "A")]
 
     assert run("query daily_channel_revenue --data ~/dw --output ~/report") == 0
@@ -40,6 +44,45 @@ def test_a_refresh_then_an_export_and_a_report(spark, run, tmp_path):
     assert values(spark.read.parquet(str(tmp_path / "scores")), "recency_days") == [10]
 
 
+def test_after_an_outage_the_same_run_loads_customers_without_repeating_sales(run, warehouse, tmp_path):
+    write_table(tmp_path / "down.parquet", "api_reponses", [{"statut_http": 503}])
+    assert run(f"customers --warehouse ~/dw --recorded-responses ~/responses.parquet --load-time {night(0):%FT%T}") == 0
+    tonight = "refresh --warehouse ~/dw --csv ~/sales.csv --catalogue ~/source --run-id tonight --recorded-responses"
+    assert run(f"{tonight} ~/down.parquet --load-time {night(1):%FT%T}") == 1
+    assert run(f"{tonight} ~/responses.parquet --load-time {night(2):%FT%T}") == 0
+    assert [values(table.read(), "date_modification") for table in warehouse] == [[night(1)], [night(2)], [night(1)]]
+
+
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [
+        ("customers --recorded-responses ~/dotted.parquet", "customers"),
+        ("backfill customers --inbox ~/deliveries", "customers"),
+        ("follow customers --inbox ~/deliveries --checkpoint ~/progress", "customers"),
+        ("follow sales-files --inbox ~/files --checkpoint ~/progress", "sales"),
+        ("exports --delivery 2026-03-16 ~/files", "sales"),
+    ],
+)
+def test_every_load_takes_further_date_formats(run, warehouse, tmp_path, command, table):
+    customer = {"id": "1", "nom": "A", "date_inscription": "2026.03.15"}
+    write_table(tmp_path / "dotted.parquet", "api_reponses", [{"corps": page_body(customer)}])
+    write_table(tmp_path / "deliveries" / "part.parquet", "clients_raw", [customer])
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files" / "a.csv").write_text(f"{','.join(SALE_FIELDS)}\n1,2026.03.15,1,1,1,1,a\n2,26.3.1,1,1,1,1,a")
+    assert run(f"{command} --warehouse ~/dw --date-format yyyy.MM.dd") == 0
+    (row,) = getattr(warehouse, table).read().collect()
+    assert date(2026, 3, 15) in tuple(row)
+
+
+@pytest.mark.parametrize("command", ["sales --csv", "follow sales-files --checkpoint ~/progress --inbox"])
+def test_a_sales_file_with_a_misspelt_column_loads_nothing(run, warehouse, tmp_path, command):
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files" / "a.csv").write_text((tmp_path / "sales.csv").read_text().replace("canal", "Canal"))
+    warehouse.create()
+    assert run(f"{command} ~/files --warehouse ~/dw") == 1
+    assert warehouse.sales.read().isEmpty()
+
+
 def test_failed_checks_end_in_one_error_and_status_one(run, caplog):
     assert run("init --warehouse ~/dw") == 0
     assert run("check --warehouse ~/dw") == 1

@@ -7,11 +7,11 @@ from urllib.response import addinfourl
 import pytest
 
 from starload.sources import http_client
-from starload.sources.customer_pages import listing_report, scan_customers, walk_listings
+from starload.sources.customer_pages import customer_records, listing_report, scan_customers, walk_listings
 from starload.sources.customer_service import customer_listings, fetch_listings
 from starload.sources.http_client import PageClient, Response
 from starload.warehouse.folder import VersionedFolder
-from tests.support.results import only_row, tuples, values
+from tests.support.results import listed, only_row, tuples, values
 from tests.support.rows import page_body, table
 from tests.support.service import ScriptedClient
 
@@ -60,7 +60,8 @@ class TestRecordedResponses:
         not_objects = [None, "", "null", "7", '"a"', "[]", "[{}]", '{"items": [', "{} {}", "{},{}", "{}]", "{'a': 1}"]
         bad_items = [f'{{"items": {items}}}' for items in ("null", "{}", '""', "[1]", "[null]", '[""]', "[[]]")]
         bad_totals = [f'{{"total_pages": {total}}}' for total in ("null", "1.5", '"1"', '""', "true", "[1]")]
-        bodies = not_objects + bad_items + bad_totals
+        escapes = ['{"items":[{"id":2,"nom":"B"}]}],"closed":true} junk', '{}],"x":[1', '{}],"bodies":[{}', "{},{}]}"]
+        bodies = not_objects + escapes + bad_items + bad_totals
         report = listing_report(walk_listings(listings(*([{"corps": body}] for body in bodies))))
         outcomes = {bodies[index]: outcome for index, outcome in tuples(report, "collecte_id", "outcome")}
         assert outcomes == dict.fromkeys(bodies, "bad_body")
@@ -74,7 +75,21 @@ class TestRecordedResponses:
         responses = listings([page(1, 5, 5, of=2), page(2, 6, of=2)], [page(1, 7, of=2), status(500, 2)])
         records = tuples(scan_customers(responses), "collecte_id", "page", "position", "client_id")
         assert records == [(0, 1, 1, 5), (0, 1, 2, 5), (0, 2, 1, 6)]
-        assert "1 listing(s) failed, starting with {1: 'http_error'}" in caplog.text
+        assert "1 listing(s) failed, listed in" in caplog.text
+
+    def test_every_one_of_many_failed_listings_is_listed(self):
+        _, failures = customer_records(listings(*[[status(503)]] * 300, [page(1, 1)]))
+        assert (failures.count, listed(failures)) == (300, [(index, 1, "http_error") for index in range(300)])
+
+    def test_a_page_count_beyond_64_bits_is_still_an_integer(self):
+        walks = ([{"corps": f'{{"total_pages": {total}}}'}] for total in (2**64, 10**50, -(10**50), f"{2**64}.0"))
+        outcomes = tuples(listing_report(walk_listings(listings(*walks))), "collecte_id", "outcome")
+        assert outcomes == list(enumerate(["missing", "missing", "complete", "bad_body"]))
+
+    def test_numbers_inside_nested_values_stay_numbers(self):
+        body = '{"items": [{"id": 9007199254740993.0, "adresse": {"code_postal":75001.0}}]}'
+        records = scan_customers(listings([{"corps": body}]))
+        assert tuples(records, "client_id", "adresse") == [(2**53 + 1, '{"code_postal":75001.0}')]
 
     def test_fields_keep_their_json_spelling(self):
         items = (
@@ -136,7 +151,9 @@ class TestFetching:
         assert requests == [(1, 1, 200), (1, 1, 429), (1, 2, 200), (1, 3, 200), (2, 1, 200)]
         assert values(scan_customers(responses), "client_id") == [1, 2, 3, 4]
 
-    def test_a_failed_listing_is_not_pursued(self, spark, archive):
-        client = ScriptedClient(script={url(NORTH, 1): served(1, of=10**15), url(NORTH, 2): [Response(503)]})
-        responses = fetch_listings(customer_listings(spark, NORTH), archive, client, pages_per_pass=2)
-        assert values(responses, "page") == [1, 2, 3]
+    @pytest.mark.parametrize("failing", [2, 6])
+    def test_a_failed_listing_is_not_pursued(self, spark, archive, failing):
+        script = {url(NORTH, number): served(number, of=10**15) for number in range(1, 20)}
+        client = ScriptedClient(script=script | {url(NORTH, failing): [Response(503)]}, connections=1)
+        responses = fetch_listings(customer_listings(spark, NORTH), archive, client)
+        assert values(responses, "page") == list(range(1, failing + 1))

@@ -9,12 +9,14 @@ from pathlib import Path
 from urllib.parse import urlsplit
 
 import pytest
+from pyspark.errors import PySparkException
 
 from starload.schemas import SALE_FIELDS
 from starload.sources.sales_csv import MISSING_MARKERS, read_sales_files, scan_sales
+from starload.sources.sales_exports import read_sales_exports
 from starload.sources.staging import read_staged_records, stage_records
 from starload.sources.text_files import read_lines
-from tests.support.results import tuples, values
+from tests.support.results import only_row, tuples, values
 from tests.support.rows import frame, sales_file
 from tests.support.sessions import configured
 
@@ -58,7 +60,7 @@ class TestReadingFiles:
         (tmp_path / "c.csv.gz").write_bytes(gzip.compress("\n".join(lines[1_100:]).encode()))
         (tmp_path / "a.csv").write_text("\n".join(lines[:100]) + "\n")
         with configured({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"}):
-            numbered = read_lines(spark, str(tmp_path))
+            numbered = read_lines(spark, str(tmp_path)).drop("file_path")
             assert tuples(numbered) == list(enumerate(lines, start=1))
         assert tuples(numbered) == list(enumerate(lines, start=1)), "the numbers must outlast a change of splits"
 
@@ -74,6 +76,28 @@ class TestReadingFiles:
         with pytest.raises(ValueError, match="different headers"):
             read_sales_files(spark, str(tmp_path))
 
+    @pytest.mark.parametrize(
+        ("header", "fields"),
+        [
+            ("client_id,produit_id", {"produit_id": "b", "client_id": "a"}),
+            ('"canal","vente_id"', {"vente_id": "b", "canal": "a"}),
+            ("client_id,Canal", {"client_id": "a"}),
+            ("customer,channel", {}),
+        ],
+        ids=["partial", "quoted", "misspelt", "foreign"],
+    )
+    def test_any_header_is_mapped_by_exact_name_and_is_no_row(self, spark, tmp_path, header, fields):
+        (tmp_path / "sales.csv").write_text(f"\n{header}\na,b\n{header}\n")
+        assert only_row(scan_sales(read_sales_files(spark, str(tmp_path)))) == {"ligne_id": 3, **fields}
+
+    def test_each_export_has_its_own_header_and_may_hold_line_breaks(self, spark, tmp_path):
+        (tmp_path / "a.csv").write_text('note,"canal",vente_id\n"one,\ntwo"," say ""hi""\nnow",1\n')
+        (tmp_path / "b.csv").write_text(f'{HEADER}\n2,,,,,,"NA"\n')
+        records, files = read_sales_exports(spark, {datetime(2026, 3, 2): str(tmp_path)})
+        in_order = tuples(records, "ligne_id", "vente_id", "canal")
+        assert [row[1:] for row in in_order] == [("1", ' say "hi"\nnow'), ("2", None)]
+        assert values(files, "absent_columns") == [[], list(SALE_FIELDS[1:-1])]
+
 
 class TestStaging:
     def test_the_round_trip_loses_nothing(self, spark, tmp_path):
@@ -89,6 +113,18 @@ class TestStaging:
             stage_records(frame("id bigint, note string", [(key, None)]), str(tmp_path))
         (written,) = read_staged_records(spark, str(tmp_path)).inputFiles()
         assert json.loads(Path(urlsplit(written).path).read_text()) == {"id": 2, "note": None}
+        assert values(spark.read.json(str(tmp_path), recursiveFileLookup=True), "id") == [2]
+
+    def test_a_failed_write_leaves_the_earlier_records_whole(self, spark, tmp_path):
+        stage_records(spark.range(2), str(tmp_path / "out"))
+        with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
+            stage_records(spark.range(4).selectExpr("1 DIV (id - 3) AS id"), str(tmp_path / "out"))
+        assert values(spark.read.json(str(tmp_path / "out")), "id") == [0, 1]
+
+    def test_a_folder_with_other_content_is_not_replaced(self, spark, tmp_path):
+        (tmp_path / "notes.txt").touch()
+        with pytest.raises(FileExistsError):
+            stage_records(spark.range(2), str(tmp_path))
 
     def test_reading_before_staging_fails(self, spark, tmp_path):
         with pytest.raises(FileNotFoundError):

@@ -12,15 +12,16 @@ from starload.plans.backfill import backfill, load_one_by_one
 from starload.plans.export import export_star
 from starload.plans.nightly import load_customers, load_products, load_sales
 from starload.plans.refresh import Sources, control_totals, refresh
+from starload.plans.retries import RetryPolicy, load_customers_with_retries
 from starload.quality.gate import QualityError
 from starload.schemas import DIM_CUSTOMERS
 from starload.streaming.sql import INCREMENTAL_CUSTOMER_LOAD
 from starload.warehouse.database import DatabaseTable
-from starload.warehouse.loading import RefusedError
+from starload.warehouse.loading import RefusedError, SourceError
 from starload.warehouse.spec import AUDIT_COLUMNS
 from starload.warehouse.star import parquet_warehouse
 from tests.support.crashes import crash_at_commit
-from tests.support.results import assert_matches_sql, tuples, values
+from tests.support.results import assert_matches_sql, listed, tuples, values
 from tests.support.rows import night, page_body, sales_file, table
 
 SOURCES = Sources(
@@ -77,7 +78,7 @@ def test_listings_load_in_order_and_a_refused_or_failed_one_stops_no_other(wareh
     with caplog.at_level(logging.INFO, "starload"):
         report = load_customers(responses, warehouse.customers, night(1))
     assert tuples(warehouse.customers.read(), "client_id", "nom") == [(1, "late"), (2, "first")]
-    assert report.first_refused == ("1",)
+    assert (listed(report.refusals, "collecte_id"), listed(report.failures)) == ([(1,)], [(3, 2, "missing")])
     assert "7 rows read, 2 dropped {'duplicate': 1, 'missing_required': 1, 'bad_type': 0}, 3 loaded" in caplog.text
 
 
@@ -86,6 +87,20 @@ def test_a_night_without_customers_loads_nothing(warehouse, responses):
     assert load_customers(table("api_reponses", *responses), warehouse.customers, night(1)).rows_sent == 0
 
 
+def test_a_customer_run_is_recorded_only_once_an_attempt_reads_every_listing(warehouse, caplog):
+    waits, down = [], table("api_reponses", {"statut_http": 503})
+
+    def run(source):
+        policy = RetryPolicy(retries=1, wait=waits.append)
+        return load_customers_with_retries(source, warehouse.customers, "tonight", night(1), policy=policy)
+
+    with pytest.raises(SourceError):
+        run(lambda attempt: down)
+    assert (waits, warehouse.customers.marks(), caplog.text.count("job customers failed")) == ([120], {}, 2)
+    assert len(run(lambda attempt: SOURCES.customer_responses())) == 1
+    assert run(pytest.fail) == []
+
+
 def test_a_nameless_product_or_an_overflowing_stock_stops_the_product_load(warehouse):
     stocks = table("stocks", {"quantite_dispo": 2**31 - 1}, {})
     report = load_products(table("produits", {}, {"nom": None}), stocks, warehouse.products, night(1))
@@ -138,7 +153,7 @@ class TestBackfill:
             {"livre_le": night(4), "quantite": "3000000000"},
         )
         for commits in (1, 2):
-            assert backfill(SALES_FEED, deliveries, warehouse.sales).first_refused == (str(night(4)),)
+            assert listed(backfill(SALES_FEED, deliveries, warehouse.sales).refusals, "livre_le") == [(night(4),)]
             stored = tuples(warehouse.sales.read(), "date_vente", *AUDIT_COLUMNS)
             assert stored == [(date(2025, 1, 1), night(1), night(2))]
             assert warehouse.sales.folder.current().number == 1 + commits
@@ -152,9 +167,10 @@ class TestBackfill:
         assert_matches_sql(target.read(), INCREMENTAL_CUSTOMER_LOAD, awkward_dir)
 
 
-def test_a_rerun_replaces_the_export_and_months_have_their_own_folders(tmp_path):
+def test_a_rerun_replaces_the_export_and_months_have_their_own_folders(spark, tmp_path):
     dimensions = table("dim_clients"), table("dim_produits")
     export_star(table("fact_ventes", {"date_vente": date(2025, 5, 9)}), *dimensions, str(tmp_path))
     exported = export_star(table("fact_ventes", {}, {"date_vente": None}), *dimensions, str(tmp_path))
     assert values(exported, "sale_month") == [None, date(2026, 2, 1)]
     assert any("/sale_month=2026-02-01/" in path for path in exported.inputFiles())
+    assert tuples(spark.read.parquet(str(tmp_path)), *exported.columns) == tuples(exported)

@@ -16,9 +16,9 @@ from starload.operators.components import connected_components
 from starload.operators.cooccurrence import frequent_pairs, page_rank, partner_counts
 from starload.operators.dedup import keep_first, keep_last
 from starload.operators.edit_distance import near_texts
-from starload.operators.joins import attach, find_hot_keys, join_groups, without_keys
+from starload.operators.joins import attach, find_hot_keys, join_groups, pack_keys, with_keys, without_keys
 from starload.operators.running import running_totals
-from starload.operators.upsert import fold_batches, upsert_rows
+from starload.operators.upsert import fold_batches, overwriting_rows
 from starload.operators.versions import versions
 from tests.support.results import in_order, tuples
 from tests.support.rows import frame
@@ -54,7 +54,8 @@ class TestKeyedRows:
     def test_upsert_overwrites_with_nulls_and_preserves_what_it_is_told_to(self):
         schema = "key int, value string, since int"
         stored, incoming = frame(schema, [(1, "a", 5), (2, "b", 5)]), frame(schema, [(2, None, 1), (3, "c", 1)])
-        assert tuples(upsert_rows(stored, incoming, ["key"], ["since"])) == [(1, "a", 5), (2, None, 5), (3, "c", 1)]
+        written = overwriting_rows(incoming, stored, "key", ["since"])
+        assert tuples(written) == [(2, None, 5, True), (3, "c", 1, False)]
 
     def test_folded_batches_keep_the_last_row_whole(self):
         rows = frame("key int, batch int, value string, since int", [(1, 1, "a", 1), (1, 2, None, 2), (2, 1, "b", 1)])
@@ -98,7 +99,10 @@ class TestJoins:
         keys = [*range(-130, 130), 2**63 - 1, 2**63 - 2, -(2**63)]
         seen = [None, 63, 63, *Random(6).sample(keys, 150)]
         rows, seen_rows = (frame("key bigint", [(key,) for key in side]) for side in (keys, seen))
-        assert tuples(without_keys(rows, seen_rows, "key")) == [(key,) for key in sorted(set(keys) - set(seen))]
+        unseen = without_keys(rows, pack_keys(seen_rows, "key"), "key")
+        assert tuples(unseen) == [(key,) for key in sorted(set(keys) - set(seen))]
+        with configured(NO_BROADCAST):
+            assert tuples(with_keys(rows, seen_rows, "key")) == [(key,) for key in sorted(set(keys) & set(seen))]
 
     def test_null_groups_match_each_other(self):
         joined = join_groups(frame("key int", [(None,), (1,)]), frame("key int, size int", [(None, 5)]), ["key"])

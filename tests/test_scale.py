@@ -8,14 +8,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from starload.cleaning import queries as cleaning
+from starload.cleaning.feeds import SALES_FEED
+from starload.cleaning.products import join_stock
 from starload.cleaning.sales import assess_sales
-from starload.operators.joins import attach, broadcast_if_small
+from starload.operators.cooccurrence import frequent_memberships
+from starload.operators.joins import attach, broadcast_if_small, find_hot_keys
 from starload.operators.running import running_totals
 from starload.operators.screening import rejected_rows
 from starload.quality.queries import quality_gate
 from starload.reports.queries import stock_cover_days
+from starload.sources.tables import read_table
+from starload.warehouse.folder import VersionedFolder
+from starload.warehouse.loading import load_batch
 from starload.warehouse.members import describe_sales
+from starload.warehouse.table import ParquetTable
 from tests.support.results import values
+from tests.support.rows import night, table
 from tests.support.sessions import NO_BROADCAST, configured
 
 # Nothing is broadcast and adaptive execution is off, so any balance is the operator's own doing.
@@ -89,3 +97,40 @@ def test_a_running_total_over_a_whole_table_is_spread(spark):
     with configured(UNAIDED):
         numbered = running_totals(spark.range(30_000), ["id"], {"rows": F.lit(1)})
         assert largest_task_share(numbered.where("rows_before = id")) < 0.25
+
+
+def test_equal_stock_rows_of_one_product_are_spread(spark):
+    stocks = spark.range(30_000, numPartitions=32).selectExpr("1L produit_id", "'Nord' entrepot", "4 quantite_dispo")
+    with configured(UNAIDED):
+        assert largest_task_share(join_stock(table("produits", {}), stocks)) < 0.25
+
+
+def test_a_key_below_one_percent_is_salted_when_there_are_many_partitions(spark):
+    rows = spark.range(100_000).selectExpr("if(id < 900, -1, id) AS key")
+    with configured({"spark.sql.shuffle.partitions": "2000"}):
+        assert list(find_hot_keys(rows, ["key"]).values()) == [128]
+
+
+@pytest.mark.parametrize("settings", [{}, NO_BROADCAST], ids=["keys as they are", "packed keys"])
+def test_a_delivery_neither_shuffles_nor_rewrites_the_stored_sales(spark, sample_dir, tmp_path, monkeypatch, settings):
+    history, plans, write = str(tmp_path / "history"), [], VersionedFolder.write
+    read_table(spark, sample_dir, "fact_ventes").repartitionByRange(64, "vente_id").write.parquet(history)
+    target = ParquetTable(spark, str(tmp_path / "sales"), SALES_FEED.target, starting_from=history)
+    cleaned = SALES_FEED.read_clean(spark, sample_dir)
+    delivery = cleaned.join(cleaned.agg(F.max("livre_le").alias("livre_le")), "livre_le")
+    monkeypatch.setattr(VersionedFolder, "write", lambda folder, rows: plans.append(plan_of(rows)) or write(folder, rows))
+    with configured(settings):
+        report = load_batch(target, delivery, night(40))
+        reading = plan_of(target.read())
+
+    _, written = target.folder.current().paths
+    assert spark.read.parquet(written).count() == report.rows_loaded > 0
+    assert "hashpartitioning" not in reading
+    between_scan_and_shuffle = plans[0].split(history)[0].rsplit("Exchange", 1)[-1]
+    assert re.search("BroadcastHashJoin .* LeftSemi", between_scan_and_shuffle)
+    assert "ReadSchema: struct<vente_id:bigint,date_chargement:timestamp_ntz>" in plans[0]
+
+
+def test_rare_items_make_no_pairs(spark):
+    rows = spark.range(3_000).selectExpr("id % 3 AS basket", "if(id < 6, id DIV 3, id) AS item", "1000 AS size")
+    assert values(frequent_memberships(rows, 3), "item") == [0, 0, 0, 1, 1, 1]

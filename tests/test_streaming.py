@@ -23,7 +23,7 @@ from starload.streaming.stock_alerts import raise_stock_alerts
 from starload.warehouse.table import ParquetTable
 from tests.support.crashes import crash_at_commit
 from tests.support.results import assert_matches_sql, tuples, values
-from tests.support.rows import night, write_table
+from tests.support.rows import night, table, write_table
 
 
 class Streams:
@@ -105,6 +105,25 @@ def test_a_correction_moves_a_sale_and_its_emptied_group_disappears(streams):
         assert tuples(streams.revenue(SALES_FEED), "canal", "sale_count", "revenue") == [(channel, 1, 9)]
 
 
+def test_new_sales_reread_the_fact_table_only_when_its_files_change(spark, streams, tmp_path):
+    facts = tmp_path / "fact_ventes.parquet"
+
+    def publish(number, *keys):
+        rows = [{"livre_le": night(number), "vente_id": key} for key in keys]
+        write_table(streams.inbox / f"{number}.parquet", "ventes_raw", rows)
+        stored = read_table(spark, str(tmp_path), "fact_ventes"), table("dim_clients"), table("dim_produits")
+        return values(publish_new_sales(*streams.locations, *stored), "vente_id")
+
+    write_table(facts / "a.parquet", "fact_ventes", [{"vente_id": 1}])
+    assert publish(1, 1, 2) == [2]
+    # The file is ruined on purpose, so that reading it again would fail.
+    (facts / "a.parquet").write_text("not Parquet")
+    assert publish(2, 1, 2, 3) == [2, 3]
+    for name, key in (("a", 1), ("b", 4)):
+        write_table(facts / f"{name}.parquet", "fact_ventes", [{"vente_id": key}])
+    assert publish(3, 1, 3, 4, 5) == [2, 3, 5]
+
+
 def test_a_late_delivery_stops_the_load_before_it_overwrites_newer_values(streams):
     write_table(streams.inbox / "a.parquet", "clients_raw", [{"livre_le": night(2), "id": "77", "nom": "newer"}])
     streams.load(CUSTOMER_FEED)

@@ -11,16 +11,17 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starload.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES
-from starload.scratch import shared_folder, staged
+from starload.scratch import LOCAL_SCRATCH_VARIABLE, shared_folder, staged
+from starload.warehouse.compaction import compact_table
 from starload.warehouse.database import DatabaseTable
 from starload.warehouse.folder import ConcurrentWriteError, VersionedFolder
-from starload.warehouse.limits import check_batches, without_refused
+from starload.warehouse.limits import check_batches
 from starload.warehouse.loading import load_batch, load_batches
 from starload.warehouse.members import add_missing_members
 from starload.warehouse.spec import AUDIT_COLUMNS
 from starload.warehouse.table import ParquetTable
 from tests.support.crashes import crash_at_commit
-from tests.support.results import only_row, tuples, values
+from tests.support.results import listed, only_row, tuples, values
 from tests.support.rows import STORED_AT, frame, night, table, write_table
 
 
@@ -74,6 +75,12 @@ class TestLoads:
         load_batch(target, rows, night(1), order="place")
         assert values(target.read(), "nom") == ["last"]
 
+    def test_an_overwritten_copy_is_still_checked_and_counted(self, target):
+        rows = frame("client_id int, nom string, telephone string, place int", [(1, "A", "9" * 21, 1), (1, "A", "", 2)])
+        report = load_batch(target, rows, night(1), order="place")
+        assert (report.rows_sent, report.rows_loaded, report.violations) == (2, 0, {"telephone": 1})
+        assert target.read().isEmpty()
+
     def test_an_empty_batch_is_accepted(self, target):
         assert load_batch(target, customers(), night(1)).refused_batches == 0
         assert target.read().isEmpty()
@@ -93,7 +100,7 @@ class TestLoads:
         rows = frame("batch timestamp_ntz, client_id bigint, nom string", sent)
         report = load_batches(target, rows, "batch", F.col("batch"))
         assert tuples(target.read(), "nom", *AUDIT_COLUMNS) == [("b", night(1), night(2)), ("c", night(2), night(2))]
-        assert (report.rows_sent, report.rows_loaded, report.first_refused) == (5, 3, (str(night(3)),))
+        assert (report.rows_sent, report.rows_loaded, listed(report.refusals, "batch")) == (5, 3, [(night(3),)])
 
 
 class TestLimits:
@@ -106,13 +113,13 @@ class TestLimits:
         counts = tuples(checked, "refused", "quantite", "prix_unitaire", "montant_total", "canal", "client_id")
         assert counts == [(False, 0, 0, 0, 0, 0), (True, 1, 1, 1, 1, 0)]
 
-    @pytest.mark.parametrize("named", [2, 100])
-    def test_any_number_of_batches_can_be_refused(self, named):
-        sent = [(batch, key, None if batch % 2 and key else "A") for batch in range(6) for key in range(2)]
-        rows = DIM_CUSTOMERS.complete(frame("batch int, client_id bigint, nom string", sent))
-        accepted, refusals = without_refused(rows, DIM_CUSTOMERS, "batch", named)
-        assert values(accepted, "batch") == [0, 0, 2, 2, 4, 4]
-        assert refusals == (3, 6, ("1", "3", "5")[:named])
+    def test_every_one_of_many_refused_batches_is_listed(self, spark, tmp_path):
+        sent = [(batch, 2 * batch + n, None if batch % 2 and n else "A") for batch in range(600) for n in range(2)]
+        target = ParquetTable(spark, str(tmp_path), DIM_CUSTOMERS)
+        report = load_batches(target, frame("batch int, client_id bigint, nom string", sent), "batch", night(1))
+        assert values(target.read(), "client_id") == [key for batch, key, _ in sent if batch % 2 == 0]
+        assert (report.refused_batches, report.rows_loaded) == (300, 600)
+        assert listed(report.refusals, "batch", "rows_checked", "nom") == [(batch, 2, 1) for batch in range(1, 600, 2)]
 
     def test_absent_columns_take_their_defaults(self, spark, tmp_path):
         target = ParquetTable(spark, str(tmp_path), DIM_PRODUCTS)
@@ -130,16 +137,31 @@ class TestParquetTable:
         stored.create()
         return stored
 
-    def test_only_files_that_hold_a_sent_key_are_rewritten(self, target):
+    def test_no_stored_file_is_rewritten_and_only_the_latest_row_of_a_key_shows(self, target):
         before = set(target.read().inputFiles())
-        load_batch(target, customers({"client_id": 3}, {"client_id": 9}), night(1))
-        load_batch(target, customers({"client_id": 9}), night(2))
-        assert {Path(path).name for path in before & set(target.read().inputFiles())} == {"0.parquet", "2.parquet"}
-        assert values(target.read(), "client_id") == [0, 1, 2, 3, 4, 5, 9]
+        load_batch(target, customers({"client_id": 8}), night(1))
+        load_batch(target, customers({"client_id": 3}, {"client_id": 8}, {"client_id": 9}), night(2))
+        load_batch(target, customers({"client_id": 3}), night(3))
+        assert before < set(target.read().inputFiles())
+        assert values(target.read(), "client_id") == [0, 1, 2, 3, 4, 5, 8, 9]
+        found = target.matching(customers({"client_id": 3}, {"client_id": 7}, {"client_id": 8}))
+        assert tuples(found, "client_id", *AUDIT_COLUMNS) == [(3, STORED_AT, night(3)), (8, night(1), night(2))]
+
+    def test_compaction_keeps_rows_and_marks_and_removes_only_what_its_own_run_wrote(self, spark, target, tmp_path):
+        load_batch(target, customers({"client_id": 3}), night(1), marks={"run": "first"})
+        reopened = ParquetTable(spark, target.folder.path, DIM_CUSTOMERS)
+        load_batch(reopened, customers({"client_id": 3}, {"client_id": 9}), night(2))
+        before, (_, earlier_run, _) = tuples(reopened.read()), reopened.folder.current().paths
+        with crash_at_commit("clients"):
+            compact_table(reopened)
+        assert tuples(reopened.read()) == before
 
-    def test_a_lookup_reads_only_the_files_that_hold_its_keys(self, target):
-        found = target.matching(customers({"client_id": 3}, {"client_id": 9}))
-        assert (values(found, "client_id"), [Path(path).name for path in found.inputFiles()]) == ([3], ["1.parquet"])
+        compact_table(reopened)
+        assert (tuples(reopened.folder.read()), reopened.marks()) == (before, {"run": "first"})
+        assert reopened.folder.unused_folders() == [earlier_run]
+        assert len(list((tmp_path / "old tablé 100%").iterdir())) == 3
+        load_batch(reopened, customers({"client_id": 9}), night(3))
+        assert tuples(reopened.read().where("client_id = 9"), *AUDIT_COLUMNS) == [(night(2), night(3))]
 
     def test_a_crash_before_the_commit_shows_nothing(self, target):
         before = tuples(target.read())
@@ -196,3 +218,9 @@ class TestFolders:
         cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
             shared_folder(cluster)
+
+    def test_one_machine_without_a_shared_folder_uses_the_warehouse_folder(self, monkeypatch):
+        monkeypatch.delenv(LOCAL_SCRATCH_VARIABLE, raising=False)
+        context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+        laptop = SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/home/tables"}, sparkContext=context)
+        assert shared_folder(laptop) == "file:/home/tables/scratch"
