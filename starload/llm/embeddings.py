@@ -126,7 +126,7 @@ def _tile_pairs(placed: DataFrame, cell_vectors: int) -> DataFrame:
     resides, lot, other = F.col("resides"), F.xxhash64("node", "cell"), F.col("other_tile")
     other_tiles = F.when(resides, F.col("comer_tiles")).otherwise(F.col("resident_tiles"))
     return (
-        attach(entries, sizes, ["length", "cell"], spread_by="node")
+        attach(entries, sizes, ["length", "cell"], spread_by="node", narrow=True)
         .withColumn("resides", F.explode(roles))
         .withColumn("other_tile", F.explode(F.sequence(F.lit(0), other_tiles - 1)))
         .select(

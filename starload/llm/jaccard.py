@@ -124,7 +124,7 @@ def _tile_pairs(nodes: DataFrame, tile_sets: int) -> DataFrame:
     room = F.sum(1 + F.floor(F.octet_length("shingles") / _SET_BYTES))
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("sets"), F.ceil(room / tile_sets).alias("tiles"))
     return (
-        attach(entries, buckets.where("sets > 1"), ["bucket"], "inner", spread_by="node")
+        attach(entries, buckets.where("sets > 1"), ["bucket"], "inner", spread_by="node", narrow=True)
         .withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
         .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .withColumns({"low_tile": F.least("tile", "other_tile"), "high_tile": F.greatest("tile", "other_tile")})

@@ -1,17 +1,19 @@
 """From links found inside tasks to one row per input row, without ever listing all pairs.
 
 Exact copies are first collapsed into one *node*. A task that finds links between nodes reports, for each node, only
-how many rows it is linked with there and one node of its local component.
+how many rows it is linked with there and the *root*, or lowest node, of its local component.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starload.operators.components import connected_components
@@ -22,6 +24,7 @@ Pairs = tuple[np.ndarray, np.ndarray]
 
 TALLY_SCHEMA = "node struct<id: bigint, digest: binary>, n_links bigint, root struct<id: bigint, digest: binary>"
 
+_BRIDGES_PER_TASK = 100_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -49,33 +52,68 @@ def collapse_copies(rows: DataFrame, *payload: str) -> DataFrame:
 
 def tally(members: pa.Table, links: Iterable[Pairs]) -> pa.Table:
     """Reduce links between the rows of ``members`` to at most one row each, in ``TALLY_SCHEMA``."""
-    copies = members["copies"].to_numpy()
-    n_links, roots = np.zeros(len(members), np.int64), np.arange(len(members))
+    nodes, copies = members["node"].combine_chunks(), members["copies"].to_numpy()
+    n_links, forest = np.zeros(len(members), np.int64), _Forest(nodes)
     for left, right in links:
         np.add.at(n_links, left, copies[right])
         np.add.at(n_links, right, copies[left])
-        while (apart := roots[left] != roots[right]).any():
-            left, right = roots[left[apart]], roots[right[apart]]
-            np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-            while ((above := roots[roots]) != roots).any():
-                roots = above
-    linked, nodes = np.flatnonzero(n_links), members["node"]
-    return pa.table({"node": nodes.take(linked), "n_links": n_links[linked], "root": nodes.take(roots[linked])})
+        forest.connect(left, right)
+    linked = np.flatnonzero(n_links)
+    return pa.table({"node": nodes.take(linked), "n_links": n_links[linked], "root": forest.roots(linked)})
 
 
 def label_components(rows: DataFrame, nodes: DataFrame, tallies: DataFrame) -> DataFrame:
     """``rows`` with ``n_links`` and ``component_id`` in place of ``digest``. A null digest links with nothing."""
-    with staged(tallies) as found:
-        parents = connected_components(found.select("node", "root"))
-        labels = (
-            nodes.join(found.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
-            .join(parents, "node", "left")
-            .select(
-                "node.digest",
-                (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                F.coalesce("parent.id", "node.id").alias("component_id"),
-            )
-        )
+    among_copies, bridges = nodes.select("node", (F.col("copies") - 1).alias("n_links")), Observation()
+    summary = (
+        tallies.unionByName(among_copies, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.sum("n_links").alias("n_links"), F.collect_set("root").alias("roots"))
+        .withColumn("lowest", F.coalesce(F.array_min("roots"), "node"))
+    )
+    with staged(summary.observe(bridges, F.count_if(F.size("roots") > 1).alias("count"))) as summary:
+        if bridges.get["count"]:
+            summary = _join_local_components(summary, bridges.get["count"])
+        labels = summary.select("node.digest", "n_links", F.col("lowest.id").alias("component_id"))
         alone = rows.where("digest IS NULL").withColumns({"n_links": F.lit(0), "component_id": F.col("id")})
-        others = attach(rows.where("digest IS NOT NULL"), labels, ["digest"], spread_by="id")
+        others = attach(rows.where("digest IS NOT NULL"), labels, ["digest"], spread_by="id", narrow=True)
         return materialize(others.unionByName(alone).drop("digest"))
+
+
+def _join_local_components(summary: DataFrame, n_bridges: int) -> DataFrame:
+    """A node with several local roots bridges them. Only this much smaller graph of roots needs iterating over."""
+    edges = summary.where(F.size("roots") > 1).select(F.explode("roots").alias("node"), "lowest").distinct()
+    stars = edges.coalesce(ceil(n_bridges / _BRIDGES_PER_TASK)).mapInArrow(_contract, edges.schema)
+    parents = connected_components(stars).toDF("lowest", "parent")
+    joined = attach(summary, parents, ["lowest"], spread_by="node")
+    return joined.withColumn("lowest", F.coalesce("parent", "lowest"))
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each batch of edges by stars that connect the same nodes, which saves rounds of shuffles."""
+    for edges in batches:
+        ends = pa.concat_arrays(edges.columns)
+        forest, rows = _Forest(ends), np.arange(len(ends))
+        forest.connect(*np.split(rows, 2))
+        yield pa.record_batch([ends, forest.roots(rows)], edges.column_names)
+
+
+class _Forest:
+    """Connected components among an array of nodes, each rooted at its lowest node."""
+
+    def __init__(self, nodes: pa.StructArray) -> None:
+        ids, digests = (pc.rank(field, tiebreaker="dense").to_numpy() for field in nodes.flatten())
+        _, firsts, self._ranks = np.unique(ids * (len(nodes) + 1) + digests, return_index=True, return_inverse=True)
+        self._nodes, self._roots = nodes.take(firsts), np.arange(len(firsts))
+
+    def connect(self, left: np.ndarray, right: np.ndarray) -> None:
+        left, right, roots = self._ranks[left], self._ranks[right], self._roots
+        while (apart := roots[left] != roots[right]).any():
+            left, right = roots[left[apart]], roots[right[apart]]
+            np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+            while ((above := roots[roots]) != roots).any():
+                roots = above
+        self._roots = roots
+
+    def roots(self, rows: np.ndarray) -> pa.StructArray:
+        return self._nodes.take(self._roots[self._ranks[rows]])
