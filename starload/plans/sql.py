@@ -95,7 +95,8 @@ WITH quarantined AS (
 SELECT {", ".join(f"repaired.{name}::{data_type} AS {name}" for name, data_type in FACT_SALES.types.items())},
     coalesce(held.date_chargement, {_at("05:00")}) AS date_chargement, {_at("05:00")} AS date_modification,
     if(held.vente_id IS NULL, 'insert', 'update') AS action, ligne_id, livre_le
-FROM repaired LEFT JOIN ({SALES_BACKFILL}) held ON held.vente_id = repaired.vente_id
+FROM repaired JOIN quarantined USING (livre_le, vente_id)
+LEFT JOIN ({SALES_BACKFILL}) held ON held.vente_id = repaired.vente_id
 WHERE held.vente_id IS NULL OR held.date_modification < livre_le
 """
 
