@@ -1,4 +1,4 @@
-"""Documents dealt into blocks of a few megabytes, and corpus-wide counts of the hashes that they hold.
+"""Documents dealt into blocks of some megabytes, and corpus-wide counts of the hashes that they hold.
 
 The text is shuffled once, and every pass over the blocks reads that same shuffle. Between passes, blocks exchange
 *mail*: rows addressed by their ``block`` column, whose other columns hold packed arrays. A block reduces its hashes
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -20,18 +20,24 @@ from starload.llm.arrays import bounds_of, owners_of, parcels, run_bounds, unpac
 from starload.llm.texts import id_and_text
 from starload.operators.joins import shuffle_partitions
 
-BLOCK_BYTES = 2**22
+MIN_BLOCK_BYTES = 2**22
+MAX_BLOCK_BYTES = 2**26
 
 _ROW_BYTES = 64
 _SECTIONS = 256
 
 
 class Blocks:
-    """The rows ``(block, doc_id, text)`` of a corpus, in as many blocks as its measured size needs."""
+    """The rows ``(block, doc_id, text)`` of a corpus, in as many blocks as its measured size needs.
 
-    def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> None:
+    Every block writes to every other, so by default blocks grow with the square root of the corpus, which keeps
+    their mail in few, well-filled rows. A task needs about 25 times a block's bytes of Python memory.
+    """
+
+    def __init__(self, docs: DataFrame, block_bytes: int | None = None) -> None:
         docs = id_and_text(docs)
         size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 1
+        block_bytes = block_bytes or min(max(16 * isqrt(size), MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
         cores = docs.sparkSession.sparkContext.defaultParallelism
         self.count = max(ceil(size / block_bytes), min(cores, ceil(16 * size / block_bytes)))
         self._partitions = min(self.count, shuffle_partitions(docs))

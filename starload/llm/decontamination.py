@@ -103,7 +103,7 @@ def contamination_report(docs: DataFrame, matches: DataFrame) -> DataFrame:
         F.bool_or("reparameterised").alias("reparameterised"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
-    return attach(docs.select("doc_id"), materialize(leaks), ["doc_id"], spread_by="doc_id").select(
+    return attach(docs.select("doc_id"), materialize(leaks), ["doc_id"], spread_by=F.spark_partition_id()).select(
         "doc_id",
         F.col("n_items").isNotNull().alias("contaminated"),
         F.coalesce("n_items", F.lit(0)).alias("n_items"),
@@ -114,7 +114,8 @@ def contamination_report(docs: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def _tokens(text: Column | str) -> Column:
-    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+    # Upper case spells "ß" as "SS", which lower case does not undo.
+    return F.regexp_extract_all(F.replace(text, F.lit("ß"), F.lit("ss")), F.lit(_TOKEN), 0)
 
 
 def _canonical(token: Column, lowered: Column) -> Column:

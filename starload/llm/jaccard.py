@@ -19,8 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.llm.arrays import bounds_of, combine, mix, owners_of, parcels, ranges, repeats_within, unpack
-from starload.llm.blocks import BLOCK_BYTES, Blocks, read_census
+from starload.llm.arrays import bounds_of, mix, owners_of, parcels, ranges, repeats_within, unpack
+from starload.llm.blocks import Blocks, read_census
 from starload.llm.links import TALLY_SCHEMA, collapse_copies, label_components, shuffles_released, tally
 from starload.llm.signature_tree import shared_token_bitmaps, similar_sets
 from starload.llm.texts import NON_SPACE, Texts, word_grams
@@ -40,7 +40,7 @@ def jaccard_components(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     min_percent: int = MIN_PERCENT,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int | None = None,
     tile_sets: int = TILE_SETS,
 ) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of at least ``min_percent``.

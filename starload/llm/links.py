@@ -90,7 +90,7 @@ def _join_local_components(summary: DataFrame, n_bridges: int) -> DataFrame:
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each batch of edges by stars that connect the same nodes, which saves rounds of shuffles."""
+    """Replace each batch of edges by stars that connect the same nodes, which saves iterations."""
     for edges in batches:
         ends = pa.concat_arrays(edges.columns)
         forest, rows = _Forest(ends), np.arange(len(ends))

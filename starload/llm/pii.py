@@ -38,7 +38,7 @@ def train_span_model(examples: Iterable[tuple[str, list[Span]]], max_examples: i
     steps = list(tokens.free_candidates([]))
     segments = Segments(*map(np.concatenate, zip(*((s.starts, s.ends, s.features) for s in steps), strict=True)))
     true = {(row, start, end): KINDS.index(kind) for row, each in enumerate(spans) for kind, start, end in each}
-    places = (tokens.owners[segments.starts], tokens.first_points[segments.starts], tokens.end_points[segments.ends - 1])
+    places = tokens.owners[segments.starts], tokens.first_points[segments.starts], tokens.end_points[segments.ends - 1]
     types = [true.get(place, OUTSIDE) for place in zip(*(column.tolist() for column in places), strict=True)]
     return fit_semi_crf(segments, np.array(types), len(KINDS), tokens.words.bounds)
 

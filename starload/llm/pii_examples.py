@@ -30,19 +30,22 @@ _PERSONAL = {
     "secret": (
         "{secret}=«{credential}»", '{secret} = "«{credential}»"', "{secret}: «{credential}»",
         "{secret}='«{credential}»'", '"{secret}": "«{credential}»"', "{secret} = «{credential}»",
-        f"«AKIA{'^' * 16}»", f"«ghp_{'*' * 36}»", f"«sk-{'*' * 32}»",
+        f"«AKIA{'^' * 16}»", f"«AKIA{'{capital}' * 16}»", f"«ghp_{'*' * 36}»", f"«sk-{'*' * 32}»",
     ),
     "name": ("{title}. «{Word} {Word}»", "{title}. «{Word}» {word}", "{title} «{Word} {Word}»", "{title} «{Word}»,"),
 }
 _HARMLESS = (
-    "#", "##", "###", "####", "#####", "########", "#.#", "#.##", "version #.#.#", "v#.##.#", "Version #.#", "##{percent}",
-    "####-##-##", "##/##/####", "##.##.####", "##:##", "##:##:##", "####-####", "###-###", "$#,###.##", "#,###,###",
-    "(####)", "[##]", "+#", "+##.#", "# + # = ##", "## ## ## ## ##", "### ### ###", "ISBN 978-#-####-####-#", "{word}#",
-    "{Word} ##", "{byte}.{byte}.{byte}", "{byte}.{byte}.{byte}.{byte}.{byte}", "{large}.{byte}.{byte}.{byte}",
-    "{byte}.{large}.{byte}.{large}", "{byte}.{byte}.{large}.{byte}", "{not_card}", "{not_card}", "{not_card}", "%" * 8,
-    "%" * 32, "%" * 40, "^" * 6, "^" * 20, "@{word}", "## @ $#.##", "(at {word})", "{secret} {word}", "{secret} {word}",
-    "{secret}. {Word}", "{secret}, {word}", "{secret} ##", "{secret} {Word}", "{title} {word}", "{title}, {word}",
+    "#", "##", "###", "####", "#####", "########", "#.#", "#.##", "##{percent}", "$#,###.##", "#,###,###", "(####)",
+    "[##]", "+#", "+##.#", "# + # = ##", "## ## ## ## ##", "### ### ###", "####-####", "###-###", "{word}#",
+    "####-##-##", "##/##/####", "##.##.####", "##:##", "##:##:##", "ISBN 978-#-####-####-#", "{Word} ##",
+    "version #.#.#", "v#.##.#", "Version #.#", "{byte}.{byte}.{byte}", "{byte}.{byte}.{byte}.{byte}.{byte}",
+    "{large}.{byte}.{byte}.{byte}", "{byte}.{large}.{byte}.{large}", "{byte}.{byte}.{large}.{byte}",
+    "{not_card}", "{not_card}", "{not_card}", "%" * 8, "%" * 32, "%" * 40, "^" * 6, "^" * 20,
+    "@{word}", "## @ $#.##", "(at {word})", "{title} {word}", "{title}, {word}",
+    "{secret} {word}", "{secret}, {word}", "{secret} ##", "{secret}. {Word}", "{secret}. {Word} {Word}",
+    "{Secret} {Word}", "{Secret} {Word} {Word}",
 )
+_FILLER_WEIGHTS = {"{word} ": 4, "{common} ": 4, "{Word} ": 2, "{word}, ": 1, "{word}. ": 1, "{word}: ": 1}
 _COMMON_WORDS = "the of and to in is for on at with by from a was or call me see de la und el".split()
 _CARD_LAYOUTS = ("#" * 16, "#" * 16, "#### #### #### ####", "####-####-####-####", "#### ###### #####", "#" * 13)
 
@@ -64,8 +67,8 @@ def made_up_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[Span
 
 
 def _filler(random: Random) -> str:
-    layouts = random.choices(["{word} ", "{common} ", "{Word} ", "{word}, ", "{word}. ", "{word}: "], [4, 4, 2, 1, 1, 1], k=3)
-    return _fill("".join(layouts[: random.randint(0, 3)]), random)
+    layouts = random.choices(list(_FILLER_WEIGHTS), list(_FILLER_WEIGHTS.values()), k=random.randint(0, 3))
+    return _fill("".join(layouts), random)
 
 
 def _fill(layout: str, random: Random) -> str:
@@ -80,6 +83,8 @@ def _draw(field: str, random: Random) -> str:
             return random.choice(string.hexdigits[:16])
         case "^":
             return random.choice(string.ascii_uppercase + string.digits)
+        case "capital":
+            return random.choice(string.ascii_uppercase)
         case "*":
             return random.choice(string.ascii_letters + string.digits)
         case "percent":
@@ -100,6 +105,8 @@ def _draw(field: str, random: Random) -> str:
             return number
         case "title":
             return random.choice(TITLES).title()
+        case "Secret":
+            return random.choice(SECRET_NAMES).title()
         case "secret":
             return random.choice([*SECRET_NAMES, "api_key", "access_token"])
     choices = {

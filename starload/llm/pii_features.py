@@ -1,7 +1,8 @@
 """Candidate spans of personal data, and the whole-span features that describe them.
 
 A token is a run of letters and digits, or one punctuation mark. A candidate has at most ``MAX_SPAN_TOKENS`` tokens
-and holds a *cue*: a digit, an at sign, a bracketed "at", or the word after one that announces a name or a secret.
+and holds a *cue*: a digit, an at sign, a bracketed "at", an access key's prefix, or the word after one that announces
+a name or a secret.
 """
 
 from __future__ import annotations
@@ -20,9 +21,11 @@ MAX_SPAN_TOKENS = 16
 # Words that announce a person's name or a credential.
 TITLES = ("mr", "mrs", "ms", "miss", "dr", "prof")
 SECRET_NAMES = ("password", "passwd", "pwd", "token", "secret", "key")
+# The first four characters of a cloud access key.
+KEY_PREFIX = "AKIA"
 
 # A text without a match has no cue.
-CUE_PATTERN = rf"(?i)[0-9@]|[(\[]\s*at\b|\b({'|'.join(TITLES + SECRET_NAMES)})\b"
+CUE_PATTERN = rf"{KEY_PREFIX}|(?i)[0-9@]|[(\[]\s*at\b|\b({'|'.join(TITLES + SECRET_NAMES)})\b"
 
 _PUNCTUATION, _DIGITS = byte_table(string.punctuation.encode()), byte_table(string.digits.encode())
 _UPPER_CASE = byte_table(string.ascii_uppercase.encode())
@@ -63,6 +66,8 @@ class Tokens:
         self._wordy, self._spaces = bounds_of(~is_mark & (n_digits == 0)), bounds_of(~self._glued)
         self._at_signs = bounds_of((self._kinds == ord("@")) | self._is_one_of(["at"]))
         self._colons = bounds_of(self._kinds == ord(":"))
+        self._announces = self._is_one_of([*TITLES]) + 2 * self._is_one_of([*SECRET_NAMES])
+        self._announcers = bounds_of(self._announces > 0)
 
         outline = np.where(is_mark, self._kinds, np.where(self._is_one_of(["at", "dot"]), 1, 0))
         powers = np.cumprod(np.full(len(starts), GOLDEN))
@@ -74,9 +79,10 @@ class Tokens:
     def candidates(self, barred: np.ndarray) -> Iterator[Segments]:
         """All candidates without a ``barred`` token, in order of their first token, a bounded number at a time."""
         tokens = np.arange(len(self.starts))
-        announced = self._near(self._is_one_of([*TITLES, *SECRET_NAMES]), tokens, self._previous_word(tokens))
+        announced = self._near(self._announces > 0, tokens, self._previous_word(tokens))
         bracketed = self._is_one_of(["at"]) & np.isin(self._near(self._kinds, tokens, tokens - 1), list(b"(["))
         is_cue = (self._kinds >= _NUMBER) | (self._kinds == ord("@")) | bracketed | announced & (self._kinds >= _LOWER)
+        is_cue |= self._prefixes == _hashes_of([KEY_PREFIX])
         next_cue, next_barred = (
             np.minimum.accumulate(np.where(marked, tokens, len(tokens))[::-1])[::-1] for marked in (is_cue, barred)
         )
@@ -103,6 +109,7 @@ class Tokens:
         )
         left, right = self._attached(first, -1), self._attached(last, 1)
         word_before = self._near(self._hashes, first, self._previous_word(first))
+        announced_as = self._near(self._announces, first, self._previous_word(first))
         mark_before = np.minimum(self._near(self._kinds, first, first - 1), _LOWER)
         features = (
             (np.zeros_like(first),),
@@ -123,7 +130,9 @@ class Tokens:
             (self._near(self._kinds, last, end), kinds),
             (word_before, mark_before),
             (word_before, kinds),
-            (word_before, mark_before, outline),
+            (announced_as,),
+            (announced_as, mark_before, kinds),
+            (self._announcers[end] > self._announcers[first],),
         )
         return np.column_stack([combine(*parts) + np.uint64(number) for number, parts in enumerate(features)])
 
@@ -144,5 +153,9 @@ class Tokens:
         return values.take(others, mode="clip") * inside
 
     def _is_one_of(self, words: list[str]) -> np.ndarray:
-        listed = Texts.of(words)
-        return np.isin(self._hashes, listed.hash_words(listed.words(ALPHANUMERIC)))
+        return np.isin(self._hashes, _hashes_of(words))
+
+
+def _hashes_of(words: list[str]) -> np.ndarray:
+    listed = Texts.of(words)
+    return listed.hash_words(listed.words(ALPHANUMERIC))

@@ -63,9 +63,10 @@ def train_quality_model(
 ) -> QualityModel:
     """Fit the model to ``labels`` (``doc_id``, ``quality`` 0 or 1) on a repeatable sample of whole documents.
 
-    The sample has at most ``max_documents`` documents and ``max_bytes`` of text; executors encode it, and only its
-    features are gathered. Null ids, texts and labels teach nothing. Repeated rows count once, and several labels of
-    one document count as their mean. With nothing to learn from, every text scores 0.5.
+    The sample has at most ``max_documents`` documents and ``max_bytes`` of text, and no document of over a quarter
+    of that. Executors encode it, and only its features are gathered. Null ids, texts and labels teach nothing.
+    Repeated rows count once, and several labels of one document count as their mean. With nothing to learn from,
+    every text scores 0.5.
     """
     encoded = map_texts(_packed_passages, "binary", "text").alias("passages")
     sample = _training_sample(docs, labels, max_documents, max_bytes).select("lot", "label", encoded)

@@ -34,7 +34,7 @@ from starload.llm.arrays import (
     true_runs,
     unpack,
 )
-from starload.llm.blocks import BLOCK_BYTES, Blocks, Census, mail, read_census
+from starload.llm.blocks import Blocks, Census, mail, read_census
 from starload.llm.suffix_array import permuted_common_prefixes, suffix_array
 from starload.llm.texts import Texts, eight_byte_view
 
@@ -57,7 +57,7 @@ class Routing:
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES, block_bytes: int = BLOCK_BYTES, routing: Routing = Routing()
+    docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES, block_bytes: int | None = None, routing: Routing = Routing()
 ) -> DataFrame:
     """Cut out each byte covered by ``min_bytes`` bytes that a document with a smaller ``doc_id`` also holds.
 

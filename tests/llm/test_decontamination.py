@@ -14,15 +14,15 @@ from tests.support.results import tuples, values
 from tests.support.sessions import NO_BROADCAST, configured
 
 SCHEMA = "item_id bigint, text string"
-QUESTION = "{} buys {} {} of flour at the market and gives half of it to {}. How much flour does {} have left in the end?"
+QUESTION = "{} buys {} {} of flour at the market and gives half of it to {}. How much flour does {} have in the end?"
 ORIGINAL = QUESTION.format("Tom", 12, "kg", "Mary", "Tom")
 SHORT = "why is the evening sky red"
 ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, SHORT), (3, None), (4, ""), (5, "Ann 1 Bob 2 Cid 3 Dan 4 Eve 5 and so")]
 
 
 def test_numbers_names_and_units_become_typed_placeholders(spark):
-    (tokens,) = spark.range(1).select(template(F.lit("Émile ran 1,200.5 Miles in THE 3km race!"))).first()
-    assert tokens == ["<name>", "ran", "<number>", "<unit>", "in", "the", "<number>", "<unit>", "race"]
+    (tokens,) = spark.range(1).select(template(F.lit("Émile ran 1,200.5 Miles in THE 3km Groß_straße!"))).first()
+    assert tokens == ["<name>", "ran", "<number>", "<unit>", "in", "the", "<number>", "<unit>", "<name>", "strasse"]
 
 
 @pytest.mark.parametrize("broadcast_windows", [1000, 0])
@@ -52,7 +52,8 @@ def test_copies_and_consistent_rewrites_are_caught(spark, broadcast_windows):
             *((doc_id, [1], 1.0, doc_id == 4) for doc_id in (1, 2, 3, 4, 4)),
             (7, [2], 1.0, False),
         ]
-        assert ("BroadcastHashJoin" in matches._jdf.queryExecution().executedPlan().toString()) == (broadcast_windows > 0)
+        plan = matches._jdf.queryExecution().executedPlan().toString()
+        assert ("BroadcastHashJoin" in plan) == (broadcast_windows > 0)
 
 
 def test_empty_tables(spark):

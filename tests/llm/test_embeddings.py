@@ -55,7 +55,8 @@ def test_the_dual_traversal_finds_each_close_pair_once():
 def test_links_match_brute_force_across_cells_and_tiles(spark):
     random = np.random.default_rng(4)
     spread, hot = unit_points(5, 400, 5) * random.uniform(0.1, 9, (400, 1)), 1 + random.normal(0, 0.2, (200, 5))
-    odd = [None, [], [0.0] * 5, [0.0] * 5, [1.0, None, 1, 1, 1], [math.nan] * 5, [math.inf] * 5, [1e300] * 5, [1e-300] * 5]
+    odd = [None, [], [0.0] * 5, [0.0] * 5, [1.0, None, 1, 1, 1], [math.nan] * 5, [math.inf] * 5]
+    odd += [[1e300] * 5, [1e-300] * 5]
     vectors = [*spread.tolist(), *hot.tolist(), *[[1.0] * 5] * 50, [1.0, 1.0], [2.0, 2.1], [1.0, -1.0], *odd]
     vectors = [vector and [None if value is None else float(value) for value in vector] for vector in vectors]
     rows = list(zip(random.permutation(len(vectors)).tolist(), vectors, strict=True))

@@ -62,7 +62,8 @@ def test_the_join_matches_brute_force_with_hot_groups_over_many_tiles():
     for _ in range(40):
         texts.append(edited(random, texts[-1], 1))
     numbered = [f"w{number}" for number in range(16)]
-    texts += [" ".join(numbered[:size]) for size in (16, 13, 12, 5, 4)] + ["one two", "ONE\ttwo", "one two one", "É", "é"]
+    texts += [" ".join(numbered[:size]) for size in (16, 13, 12, 5, 4)]
+    texts += ["one two", "ONE\ttwo", "one two one", "É", "é"]
     rows = [*zip(random.sample(range(1000), len(texts)), texts, strict=True), *odd_documents()]
     assert tuples(jaccard_components(documents(rows), block_bytes=60_000, tile_sets=25)) == brute_force(rows)
 
@@ -73,4 +74,5 @@ def test_an_empty_table_gives_an_empty_result():
 
 def test_the_query_matches_brute_force_on_the_sample_corpus(spark, sample_root):
     folder = str(sample_root / "sf0.001")
-    assert tuples(jaccard_join(spark, folder)) == brute_force(tuples(read_corpus_table(spark, folder), "doc_id", "text"))
+    rows = tuples(read_corpus_table(spark, folder), "doc_id", "text")
+    assert tuples(jaccard_join(spark, folder)) == brute_force(rows)

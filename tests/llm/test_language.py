@@ -46,7 +46,8 @@ def test_scores_match_a_word_by_word_backoff(spark):
     training = [(lang, prose(random, size, SYLLABLES[lang])) for lang, size in (("aa", 90), ("bb", 60))]
     texts = [prose(random, 4, f"{SYLLABLES['aa']} {SYLLABLES['bb']} q") for _ in range(40)] + ["ZULÖ—ka…1", "qöq", "xx"]
     model = train_language_model(spark.createDataFrame([*training, (None, "zu zu"), ("cc", None)], SCHEMA))
-    for (_, lang, score), text in zip(tuples(identify_language(documents(enumerate(texts)), model)), texts, strict=True):
+    guesses = tuples(identify_language(documents(enumerate(texts)), model))
+    for (_, lang, score), text in zip(guesses, texts, strict=True):
         first, second = brute_force_scores(training, text)
         assert lang == ("aa" if first >= second else "bb")
         assert score == pytest.approx(1 / (1 + math.exp(-abs(first - second))), abs=1e-5)

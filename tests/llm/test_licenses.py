@@ -38,15 +38,17 @@ def test_the_filtered_join_finds_what_comparing_every_block_finds(percent):
     random = Random(1)
 
     def part():
-        return f"{prose(random, random.randint(0, 70))} {edited(random, random.choice(TEMPLATES).text, random.randint(0, 3))}"
+        notice = edited(random, random.choice(TEMPLATES).text, random.randint(0, 3))
+        return f"{prose(random, random.randint(0, 70))} {notice}"
 
     rows = [*enumerate(f"{part()}\n{part()}" for _ in range(200)), (500, "the MIT"), (501, "license"), *odd_documents()]
     found = [
-        (row.doc_id, row.n_words, row.mentions, [(each.template, each.first_word, each.containment) for each in row.notices])
+        (*row[:3], [(each.template, each.first_word, each.containment) for each in row.notices])
         for row in scan_licenses(documents(rows), min_percent=percent).collect()
     ]
     split = [(doc_id, words_of(text)) for doc_id, text in rows]
-    assert in_order(found) == in_order((i, len(each), mentions_in(each), notices_in(each, percent)) for i, each in split)
+    expected = [(doc_id, len(words), mentions_in(words), notices_in(words, percent)) for doc_id, words in split]
+    assert in_order(found) == in_order(expected)
 
 
 def test_the_query_keeps_the_mentions_and_adds_the_best_label_of_each_family(spark, tmp_path):

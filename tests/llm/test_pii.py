@@ -13,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starload.llm.pii import default_span_model, find_personal_data, mask_personal_data
+from starload.llm.pii_examples import made_up_examples
 from starload.llm.pii_patterns import passes_luhn, pattern_spans
 from starload.llm.queries import personal_data
 from starload.llm.semi_crf import Segments, SemiCrf, expected_counts
@@ -25,13 +26,14 @@ FOUND_BY_THE_MODEL = [
     ("write to jane [at] example [dot] org soon", "email", "jane [at] example [dot] org"),
     ("Her number is 078-05-1120, she said", "ssn", "078-05-1120"),
     ("use password=9f3b7c1e5a2d4086be here", "secret", "9f3b7c1e5a2d4086be"),
-    ('set token = "0a1b2c3d4e5f60718293a4b5c6d7e8f901234567" first', "secret", "0a1b2c3d4e5f60718293a4b5c6d7e8f901234567"),
+    (f'set token = "{"0a1b2c3d4e" * 4}" first', "secret", "0a1b2c3d4e" * 4),
     ("We met Dr. Maria Okonkwo at noon", "name", "Maria Okonkwo"),
 ]
 HARMLESS = [
     "Licensed under the Apache License, Version 2.0.",
     "On 2024-03-15 at 14:30 we sold 1,250 units for $19.99 each, up 12%.",
     "The key to a secret garden is a token of trust.",
+    "The Secret Service flew to Key West.",
     "Order 4111111111111112 ships with build 999.10.300.4 of release 3.11.2",
 ]
 
@@ -46,7 +48,12 @@ def plain_patterns(text):
         "card": (r"[0-9]([ -]?[0-9])+", lambda match: 13 <= len(digits(match)) <= 19 and passes_luhn(digits(match))),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 9 <= len(digits(match)) <= 15),
     }
-    return [(kind, *m.span()) for kind, (pattern, valid) in rules.items() for m in re.finditer(pattern, text) if valid(m[0])]
+    return [
+        (kind, *match.span())
+        for kind, (pattern, is_valid) in rules.items()
+        for match in re.finditer(pattern, text)
+        if is_valid(match[0])
+    ]
 
 
 @settings(max_examples=500, deadline=None)
@@ -91,6 +98,16 @@ def test_the_model_adds_what_the_patterns_miss_and_leaves_look_alikes():
     assert spelled == [[(kind, value)] for _, kind, value in FOUND_BY_THE_MODEL] + [[]] * len(HARMLESS)
 
 
+def test_spans_of_held_out_snippets_are_found_with_their_exact_bounds():
+    texts, spans = zip(*made_up_examples(1000, seed=1), strict=True)
+    true = {(row, *span) for row, each in enumerate(spans) for span in each}
+    listed = tuples(find_personal_data(documents(enumerate(texts)), default_span_model()))
+    found = {(row, *span[:3]): span.by_pattern for row, each in listed for span in each}
+    added = {span for span, by_pattern in found.items() if not by_pattern}
+    assert len(true & found.keys()) >= 0.98 * len(true)
+    assert len(true & added) >= 0.98 * len(added) > 300
+
+
 def test_masking_merges_overlaps_and_leaves_other_texts_as_they_are():
     rows = [(1, "é +1 10.20.30.40 and a@b.example"), (2, "x " * 50_000 + "4111 1111 1111 1111"), *odd_documents()]
     masked = documents(rows).withColumn("masked", mask_personal_data("text", default_span_model()))
