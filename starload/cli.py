@@ -84,9 +84,9 @@ class Commands:
 
     def customers(self) -> None:
         """Load the customer service's pages into the customer dimension."""
-        args, target = self.args, self._warehouse().customers
+        args, target, policy = self.args, self._warehouse().customers, RetryPolicy(self.args.retries)
         attempts = load_customers_with_retries(
-            lambda _: self._responses(), target, args.run_id, args.load_time, args.date_format, RetryPolicy(args.retries)
+            lambda _: self._responses(), target, args.run_id, args.load_time, args.date_format, policy
         )
         require_accepted(attempt.report for attempt in attempts[-1:])
 

@@ -55,4 +55,5 @@ def read_sales_exports(
         .where(F.col("place") > F.col("top"))
         .select(F.struct(file, "place").alias(LINE), DELIVERY, *fields)
     )
-    return records, headers.select(DELIVERY, file, F.array_except(F.lit([*SALE_FIELDS]), "header").alias("absent_columns"))
+    absent = F.array_except(F.lit([*SALE_FIELDS]), "header").alias("absent_columns")
+    return records, headers.select(DELIVERY, file, absent)

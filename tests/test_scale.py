@@ -118,7 +118,7 @@ def test_a_delivery_neither_shuffles_nor_rewrites_the_stored_sales(spark, sample
     target = ParquetTable(spark, str(tmp_path / "sales"), SALES_FEED.target, starting_from=history)
     cleaned = SALES_FEED.read_clean(spark, sample_dir)
     delivery = cleaned.join(cleaned.agg(F.max("livre_le").alias("livre_le")), "livre_le")
-    monkeypatch.setattr(VersionedFolder, "write", lambda folder, rows: plans.append(plan_of(rows)) or write(folder, rows))
+    monkeypatch.setattr(VersionedFolder, "write", lambda self, rows: plans.append(plan_of(rows)) or write(self, rows))
     with configured(settings):
         report = load_batch(target, delivery, night(40))
         reading = plan_of(target.read())
