@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from starload.files import OwnFolder
 
 LOCAL_SCRATCH_VARIABLE = "STARLOAD_LOCAL_SCRATCH"
 
+_scope: ContextVar[list[Iteration] | None] = ContextVar("scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -38,7 +41,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and read them back. The files last until the application ends."""
+    """Compute ``rows`` once and read them back. The files last until the application or :func:`scope` ends."""
     return Iteration().advance(rows)
 
 
@@ -47,6 +50,8 @@ class Iteration:
 
     def __init__(self) -> None:
         self._latest: OwnFolder | None = None
+        if (members := _scope.get()) is not None:
+            members.append(self)
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows``, which may read the previous step, and read them back."""
@@ -55,11 +60,27 @@ class Iteration:
             written = _write_and_read(rows, folder.path)
         finally:
             folder.remove_at_exit()
-        if self._latest is not None:
-            self._latest.remove()
+        self.release()
         self._latest = folder
         return written
 
+    def release(self) -> None:
+        if self._latest is not None:
+            self._latest.remove()
+
+
+@contextmanager
+def scope() -> Iterator[None]:
+    """When a ``with`` block ends, remove the files of each :func:`materialize` and each loop that began in it."""
+    members: list[Iteration] = []
+    outer = _scope.set(members)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for member in members:
+            member.release()
+
 
 @contextmanager
 def staged(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from starload.cleaning.feeds import Feed
 from starload.schemas import DELIVERY, TABLE_SCHEMAS
+from starload.scratch import scope
 from starload.warehouse.folder import Marks
 
 BATCH_MARK = "micro_batch"
@@ -38,8 +39,13 @@ def read_inbox(spark: SparkSession, inbox: str, feed: Feed) -> DataFrame:
 
 def drain(stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, int], None], mode: str = "append") -> None:
     """Pass to ``apply`` whatever has arrived since the last run with this ``checkpoint``, then return."""
-    writer = stream.writeStream.outputMode(mode).foreachBatch(apply).option("checkpointLocation", checkpoint)
-    writer.trigger(availableNow=True).start().awaitTermination()
+
+    def apply_and_release(rows: DataFrame, batch_id: int) -> None:
+        with scope():
+            apply(rows, batch_id)
+
+    writer = stream.writeStream.outputMode(mode).foreachBatch(apply_and_release)
+    writer.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starload.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES
-from starload.scratch import LOCAL_SCRATCH_VARIABLE, shared_folder, staged
+from starload.scratch import LOCAL_SCRATCH_VARIABLE, Iteration, materialize, scope, shared_folder, staged
 from starload.warehouse.compaction import compact_table
 from starload.warehouse.database import DatabaseTable
 from starload.warehouse.folder import ConcurrentWriteError, VersionedFolder
@@ -214,6 +214,16 @@ class TestFolders:
             raise KeyError("stop")
         assert set(shared.iterdir()) == before
 
+    def test_a_loop_keeps_only_its_latest_step_and_a_scope_nothing(self, spark):
+        shared = Path(spark.conf.get("spark.checkpoint.dir"))
+        before = set(shared.iterdir())
+        with scope():
+            state, rows = Iteration(), materialize(spark.range(1))
+            for _ in range(3):
+                rows = state.advance(rows.selectExpr("id + 1 AS id"))
+            assert (values(rows, "id"), len(set(shared.iterdir()) - before)) == ([3], 2)
+        assert set(shared.iterdir()) == before
+
     def test_a_cluster_without_a_shared_folder_is_refused_a_local_one(self):
         cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
