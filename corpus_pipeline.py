@@ -17,7 +17,7 @@ from starload.llm.quality import MIN_SCORE, train_quality_model
 from starload.llm.queries import read_corpus_table
 from starload.operators.columns import unused_name
 from starload.operators.joins import broadcast_if_small
-from starload.scratch import Iteration
+from starload.scratch import Iteration, scope
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,16 +35,16 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     ids = jaccard_components(docs).where("doc_id IS NOT NULL").groupBy("doc_id")
     ids = ids.agg(F.bool_or(is_first).alias("stays"), F.count("*").alias("rows"))
     unusual = broadcast_if_small(ids.where("NOT stays OR rows > 1"))
-    single, repeated = docs.join(unusual, "doc_id", "anti").select(docs.columns), unusual.where("stays")
+    single, repeated = _by_id(docs, unusual, "anti"), unusual.where("stays")
     if repeated.isEmpty():
         return single
-    return single.unionByName(docs.join(repeated, "doc_id", "semi").dropDuplicates(["doc_id", "text"]))
+    return single.unionByName(_by_id(docs, repeated, "semi").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row of an id that leaks a benchmark item. Rows without a text or an id stay."""
     leaks = find_benchmark_matches(docs, read_corpus_table(spark, sf_dir, "benchmark"))
-    return docs.join(broadcast_if_small(leaks.select("doc_id").distinct()), "doc_id", "anti").select(docs.columns)
+    return _by_id(docs, broadcast_if_small(leaks.select("doc_id").distinct()), "anti")
 
 
 def mask_private_details(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,5 +71,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder before the next stage reads it."""
     docs, written = read_corpus_table(spark, sf_dir), Iteration()
     for _, stage in STAGES:
-        docs = written.advance(stage(spark, docs, sf_dir))
+        with scope():
+            docs = written.advance(stage(spark, docs, sf_dir))
     return docs
+
+
+def _by_id(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    """The documents whose id is (``semi``) or is not (``anti``) listed, with their columns in order."""
+    other = unused_name(docs, "listed_id")
+    return docs.join(listed.select(F.col("doc_id").alias(other)), F.col("doc_id") == F.col(other), how)
