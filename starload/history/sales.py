@@ -15,14 +15,14 @@ from starload.operators.screening import FAULT
 from starload.operators.unions import union_all
 from starload.schemas import DELIVERY, FACT_SALES, LINE
 from starload.scratch import materialize
-from starload.warehouse.limits import check_batches, refused_batches, without_batches
+from starload.warehouse.limits import check_batches, without_refused
 
 
 def audit_loads(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
     """Per delivery, the sales that it inserts, really changes and rewrites unchanged, and the table's size after it."""
     sent = materialize(SALES_FEED.clean(deliveries))
     state = F.struct(*(F.col(field.name).try_cast(field.type).alias(field.name) for field in FACT_SALES.attributes))
-    accepted, _ = refused_batches, without_batches(sent, FACT_SALES, DELIVERY)
+    accepted = without_refused(sent, FACT_SALES, DELIVERY)
     # Stored rows act as a delivery without a time, which inserted them before all others.
     versions = union_all(rows.withColumn("state", state) for rows in (accepted, stored))
     previous = F.col("previous")
@@ -51,8 +51,7 @@ def audit_loads(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
 
 def restate_revenue(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
     """The days and channels already reported whose sales or revenue the deliveries would change."""
-    sent = materialize(SALES_FEED.clean(deliveries))
-    accepted = without_batches(sent, materialize(refused_batches(sent, FACT_SALES, DELIVERY)), FACT_SALES, DELIVERY)
+    accepted = without_refused(materialize(SALES_FEED.clean(deliveries)), FACT_SALES, DELIVERY)
     booking = F.struct("date_vente", "canal", F.col("montant_total").cast(MONEY_TYPE).alias("amount"))
     replacements = (
         keep_last(accepted, ["vente_id"], DELIVERY)
@@ -104,7 +103,7 @@ def never_loaded(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
     """
     first_copies = keep_first(deliveries.dropna(subset="vente_id"), [DELIVERY, "vente_id"], LINE)
     attempts = materialize(price_sales(assess_sales(first_copies), keep=[DELIVERY, FAULT]))
-    accepted, _ = refused_batches, without_batches(attempts.where(F.col(FAULT).isNull()), FACT_SALES, DELIVERY)
+    accepted = without_refused(attempts.where(F.col(FAULT).isNull()), FACT_SALES, DELIVERY)
     delivered = attempts.groupBy("vente_id").agg(
         F.count("*").alias("deliveries"),
         F.min(DELIVERY).alias("first_delivered"),

@@ -91,8 +91,13 @@ def pack_keys(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(_word(key).alias("_word")).agg(F.bit_or(_bit(key)).alias("_bits"))
 
 
-def without_keys(rows: DataFrame, packed: DataFrame, key: str) -> DataFrame:
-    """The rows whose unique integer ``key`` is in none of the results of :func:`pack_keys` that ``packed`` unites."""
+def without_keys(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
+    """The rows whose unique integer ``key`` does not occur in ``seen``."""
+    return without_packed_keys(rows, pack_keys(seen, key), key)
+
+
+def without_packed_keys(rows: DataFrame, packed: DataFrame, key: str) -> DataFrame:
+    """:func:`without_keys` for any union of results of :func:`pack_keys`."""
     words = packed.groupBy("_word").agg(F.bit_or("_bits").alias("_bits"))
     return rows.join(words, _is_packed(key), "left_anti")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starload.cleaning.feeds import SALES_FEED
 from starload.operators.dedup import keep_first
-from starload.operators.joins import PACKED_KEYS_SCHEMA, pack_keys, without_keys
+from starload.operators.joins import PACKED_KEYS_SCHEMA, pack_keys, without_packed_keys
 from starload.schemas import DELIVERY, FACT_SALES
 from starload.scratch import staged
 from starload.streaming.inbox import Position, drain, read_inbox
@@ -44,7 +44,7 @@ def publish_new_sales(
             position = Position.of(accepted, batch_id)
             if position.is_due(published.marks()):
                 first_copies = keep_first(accepted, ["vente_id"], DELIVERY)
-                with staged(without_keys(first_copies, seen.packed_ids(), "vente_id")) as new:
+                with staged(without_packed_keys(first_copies, seen.packed_ids(), "vente_id")) as new:
                     published.append(_enrich(new, customers, products), position.marks)
 
     published.create(", ".join(f"{name} {data_type}" for name, data_type in NEW_SALE_TYPES.items()))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.joins import attach
+from starload.scratch import materialize
 from starload.warehouse.spec import TableSpec
 
 
@@ -41,6 +42,11 @@ def without_batches(rows: DataFrame, refused: DataFrame, spec: TableSpec, batch:
     return attach(rows, refused.select(batch), [batch], "anti", spread_by=spec.key.name)
 
 
+def without_refused(rows: DataFrame, spec: TableSpec, batch: str) -> DataFrame:
+    """The rows that a load would accept. ``rows`` are read more than once."""
+    return without_batches(rows, materialize(refused_batches(rows, spec, batch)), spec, batch)
+
+
 def count_repeated_keys(rows: DataFrame, spec: TableSpec) -> int:
     """How many keys occur more than once."""
     return rows.groupBy(spec.key.name).count().where(F.col("count") > 1).count()

@@ -16,7 +16,7 @@ from starload.operators.components import connected_components
 from starload.operators.cooccurrence import frequent_pairs, page_rank, partner_counts
 from starload.operators.dedup import keep_first, keep_last
 from starload.operators.edit_distance import near_texts
-from starload.operators.joins import attach, find_hot_keys, join_groups, pack_keys, with_keys, without_keys
+from starload.operators.joins import attach, find_hot_keys, join_groups, with_keys, without_keys
 from starload.operators.running import running_totals
 from starload.operators.upsert import fold_batches, overwriting_rows
 from starload.operators.versions import versions
@@ -99,8 +99,7 @@ class TestJoins:
         keys = [*range(-130, 130), 2**63 - 1, 2**63 - 2, -(2**63)]
         seen = [None, 63, 63, *Random(6).sample(keys, 150)]
         rows, seen_rows = (frame("key bigint", [(key,) for key in side]) for side in (keys, seen))
-        unseen = without_keys(rows, pack_keys(seen_rows, "key"), "key")
-        assert tuples(unseen) == [(key,) for key in sorted(set(keys) - set(seen))]
+        assert tuples(without_keys(rows, seen_rows, "key")) == [(key,) for key in sorted(set(keys) - set(seen))]
         with configured(NO_BROADCAST):
             assert tuples(with_keys(rows, seen_rows, "key")) == [(key,) for key in sorted(set(keys) & set(seen))]
 

@@ -85,6 +85,16 @@ def test_anomalies_are_measured_against_the_median_of_earlier_deliveries():
     ]
 
 
+@pytest.mark.parametrize(
+    ("dropped", "alert"),
+    [([30, 40], False), ([20, 30], False), ([30, 41], True), ([50, 10, 40], False), ([90, 10, 30, 41], True)],
+)
+def test_a_reject_share_exactly_on_the_bound_raises_no_alert(dropped, alert):
+    rows = [(night(number), 100 * 10**9, (100 - count) * 10**9) for number, count in enumerate(dropped)]
+    flagged = flag_anomalies(frame("livre_le timestamp_ntz, rows_read bigint, kept bigint", rows))
+    assert tuples(flagged, "livre_le", "reject_alert")[-1][1] == alert
+
+
 def test_gaps_may_span_all_64_bits_and_block_edges_add_none():
     edge, lowest, highest = 2**BLOCK_BITS, -(2**63), 2**63 - 1
     sales = table("fact_ventes", *({"vente_id": key} for key in (lowest, edge - 1, edge, edge + 2, highest)))
