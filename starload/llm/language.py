@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.llm.arrays import GOLDEN, bounds_of, mix, number_distinct, ranges, run_bounds, struct
-from starload.llm.texts import Texts, byte_table, chunks, id_and_text, map_texts
+from starload.llm.texts import CHUNK_BYTES, Texts, byte_table, chunks, id_and_text, map_texts
 from starload.scratch import staged
 
 UNDETERMINED = "und"
@@ -52,7 +52,9 @@ class LanguageModel:
 
     def predict(self, text: Column | str) -> Column:
         """A struct of ``lang_pred`` and ``score``, the winner's share in a softmax of the mean word scores."""
-        return map_texts(self._predict_texts, "struct<lang_pred: string, score: double>", F.make_valid_utf8(text))
+        # Every distinct word of a chunk has a score per language, so many languages call for smaller chunks.
+        chunk_bytes, result_type = CHUNK_BYTES // (1 + len(self.languages) // 32), "lang_pred string, score double"
+        return map_texts(self._predict_texts, result_type, F.make_valid_utf8(text), chunk_bytes)
 
     def _predict_texts(self, column: pa.Array) -> pa.Array:
         if not self.languages:

@@ -122,11 +122,13 @@ def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     return slices_by_weight(pc.binary_length(texts).fill_null(0).to_numpy(), chunk_bytes)
 
 
-def map_texts(function: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str) -> Column:
+def map_texts(
+    function: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str, chunk_bytes: int = CHUNK_BYTES
+) -> Column:
     """The column that ``function`` computes from chunks of texts. Other columns never leave the JVM."""
 
     def in_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[part]) for part in chunks(texts)] or [function(texts)])
+        return pa.concat_arrays([function(texts[part]) for part in chunks(texts, chunk_bytes)] or [function(texts)])
 
     # Without this mark, the optimizer would run the function once more for each filter on its result.
     return F.arrow_udf(in_chunks, result_type).asNondeterministic()(text)

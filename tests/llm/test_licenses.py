@@ -6,9 +6,9 @@ from random import Random
 
 import pytest
 
+from starload.llm.cli import main
 from starload.llm.license_templates import PHRASES, TEMPLATES
 from starload.llm.licenses import scan_licenses
-from starload.llm.queries import license_scan
 from tests.llm.corpus import documents, edited, odd_documents, prose
 from tests.support.results import in_order, tuples
 
@@ -55,7 +55,8 @@ def test_the_query_keeps_the_mentions_and_adds_the_best_label_of_each_family(spa
     lesser = next(template.text for template in reversed(TEMPLATES) if template.label == "lgpl")
     rows = [(1, "Licensed under CC BY-NC 4.0; see the MIT_License."), (2, lesser), (3, "cc byé"), (4, None)]
     documents(rows).write.parquet(str(tmp_path / "documents.parquet"))
-    assert tuples(license_scan(spark, str(tmp_path))) == [
+    main(["license_scan", "--data", str(tmp_path), "--output", str(tmp_path / "found")])
+    assert tuples(spark.read.parquet(str(tmp_path / "found"))) == [
         (1, 11, 2, 2, 9, "cc-by,mit", "cc-by,cc-by-nc,mit", 1.0),
         (2, len(words_of(lesser)), 0, None, None, "", "lgpl", 1.0),
         (3, 2, 0, None, None, "", "", 0.0),
