@@ -6,6 +6,8 @@ Each stage takes ``(spark, docs, sf_dir)`` and returns the documents that go on.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from starload.llm.queries import read_corpus_table
 from starload.operators.columns import unused_name
 from starload.operators.joins import broadcast_if_small
 from starload.scratch import Iteration, scope
+from starload.session import session_builder
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,3 +83,11 @@ def _by_id(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     """The documents whose id is (``semi``) or is not (``anti``) listed, with their columns in order."""
     other = unused_name(docs, "listed_id")
     return docs.join(listed.select(F.col("doc_id").alias(other)), F.col("doc_id") == F.col(other), how)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mixture.")
+    parser.add_argument("--data", required=True, help="the corpus folder")
+    parser.add_argument("--output", required=True, help="a new Parquet folder for the mixture")
+    args = parser.parse_args()
+    run(session_builder("starload corpus pipeline").getOrCreate(), args.data).write.parquet(args.output)
