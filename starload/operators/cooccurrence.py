@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starload.operators.dedup import top_per_group
 from starload.operators.joins import attach, find_hot_keys, salted_join, spread
 from starload.operators.unions import union_all
-from starload.scratch import materialize
+from starload.scratch import Iteration, materialize
 
 BLOCK_SIZE = 128
 ITERATIONS_PER_WRITE = 5
@@ -84,7 +84,7 @@ def page_rank(memberships: DataFrame, iterations: int, damping: float, block_siz
     blocks = None if large.isEmpty() else materialize(_blocks(large, block_size).withColumnRenamed("basket", "target"))
     hot = find_hot_keys(links, ["item"]) if item_count > LINKS_PER_TASK else {}
 
-    scores = items.select("item", F.lit(1 / item_count).alias("score"))
+    scores, state = items.select("item", F.lit(1 / item_count).alias("score")), Iteration()
     for iteration in range(1, iterations + 1):
         paying = salted_join(links, scores.hint("shuffle_hash"), ["item"], "inner", hot=hot, spread_by="target")
         payments = paying.select("target", "blocks", (F.col("score") * F.col("share")).alias("amount"))
@@ -92,7 +92,7 @@ def page_rank(memberships: DataFrame, iterations: int, damping: float, block_siz
         score = F.sum("amount") * damping + (1 - damping) / item_count
         scores = received.groupBy(F.col("target").alias("item")).agg(score.alias("score"))
         if iteration % ITERATIONS_PER_WRITE == 0:
-            scores = materialize(scores)
+            scores = state.advance(scores)
     return scores
 
 

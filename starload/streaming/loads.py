@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from starload.cleaning.feeds import Feed
 from starload.plans.nightly import load_sales
 from starload.schemas import DELIVERY
-from starload.scratch import staged
 from starload.sources.sales_csv import SalesFile
 from starload.sources.text_files import number_lines, with_file_split
 from starload.streaming.inbox import INBOX_OPTIONS, Position, drain, read_inbox
@@ -35,8 +34,7 @@ def load_deliveries(spark: SparkSession, feed: Feed, inbox: str, target: Table,
         with accepted_batches(feed.clean(raw), feed.target, DELIVERY) as (accepted, report):
             position = Position.of(accepted, batch_id)
             if position.is_due(target.marks()):
-                with staged(net_effect(accepted, feed.target, DELIVERY, F.col(DELIVERY))) as changes:
-                    target.upsert(changes, position.marks)
+                target.upsert(net_effect(accepted, feed.target, DELIVERY, F.col(DELIVERY)), position.marks)
         reports.append(report)
 
     target.create()

@@ -115,11 +115,8 @@ def load_batches(
     """
     spec = table.spec
     table.create()
-    with (
-        accepted_batches(spec.complete(rows), spec, batch) as (accepted, report),
-        staged(net_effect(accepted, spec, batch, load_time)) as changes,
-    ):
-        table.upsert(changes, marks)
+    with accepted_batches(spec.complete(rows), spec, batch) as (accepted, report):
+        table.upsert(net_effect(accepted, spec, batch, load_time), marks)
     return report
 
 
