@@ -1,7 +1,7 @@
 """Cover trees over the unit vectors of one task, and the dual traversal that finds all close pairs.
 
 After Beygelzimer, Kakade and Langford, "Cover Trees for Nearest Neighbor" (2006). The children of a node cover its
-points at half its scale, their centres are further apart than that, and the first child keeps the node's own centre.
+points at half its scale, inner children's centres are further apart than that, and one child keeps the node's centre.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from starload.llm.links import Pairs
 ROUNDING_SLACK = 1e-6
 
 _DIAMETER = 2.0
+# Opening a node costs more than comparing a few points, so a smaller group hangs in its parent as leaves.
+_LEAST_GROUP = 6
 
 
 class CoverTree:
@@ -44,13 +46,13 @@ class CoverTree:
         self.centres, self.radii = points[centres], np.array(radii)
 
     def _cover(self, members: np.ndarray, scale: float) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Cover ``members`` greedily: the points left on their own, and the other groups, each led by its centre."""
+        """Cover ``members`` greedily: the points that become leaves, and the other groups, each led by its centre."""
         points = self.points[members]
         near = points @ points.T >= cosine_at(scale)
         np.fill_diagonal(near, False)
         uncovered, groups = np.ones(len(members), bool), []
-        for centre in np.flatnonzero(near.any(axis=1)):
-            if uncovered[centre] and len(covered := np.flatnonzero(near[centre] & uncovered)):
+        for centre in np.flatnonzero(near.sum(axis=1, dtype=np.int32) + 1 >= _LEAST_GROUP):
+            if uncovered[centre] and len(covered := np.flatnonzero(near[centre] & uncovered)) + 1 >= _LEAST_GROUP:
                 group = np.append(centre, covered)
                 uncovered[group] = False
                 groups.append(members[group])
