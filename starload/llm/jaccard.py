@@ -16,7 +16,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starload.llm.arrays import bounds_of, mix, owners_of, parcels, ranges, repeats_within, unpack
@@ -24,7 +24,7 @@ from starload.llm.blocks import Blocks, read_census
 from starload.llm.links import TALLY_SCHEMA, collapse_copies, label_components, shuffles_released, tally
 from starload.llm.signature_tree import shared_token_bitmaps, similar_sets
 from starload.llm.texts import NON_SPACE, Texts, word_grams
-from starload.operators.joins import attach, spread
+from starload.operators.joins import attach, shuffle_partitions
 from starload.scratch import staged
 
 SHINGLE_WORDS = 5
@@ -32,8 +32,8 @@ MIN_PERCENT = 75
 TILE_SETS = 1024
 
 _BUCKETS_PER_BLOCK = 8
-# In a tile, a set takes the room of one more set for each so many bytes of shingles.
-_SET_BYTES = 4096
+# In a tile, a set takes the room of one more set for each so many shingles.
+_SET_SHINGLES = 512
 
 
 def jaccard_components(
@@ -65,8 +65,7 @@ def jaccard_components(
         staged(sets) as sets,
         staged(collapse_copies(sets, "n_shingles", "shingles", "buckets")) as nodes,
     ):
-        cell = ["bucket", "low_tile", "high_tile"]
-        cells = spread(_tile_pairs(nodes, tile_sets), *cell).groupBy(*cell)
+        cells = _tile_pairs(nodes, tile_sets)
         tallies = cells.applyInArrow(lambda members: _join_tiles(members, min_percent), TALLY_SCHEMA)
         labelled = label_components(sets.select("id", "n_shingles", "digest"), nodes, tallies)
     return labelled.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "n_links")
@@ -118,18 +117,27 @@ def _describe_sets(docs: pa.Table, inbox: pa.Table, width: int, percent: int, n_
     )
 
 
-def _tile_pairs(nodes: DataFrame, tile_sets: int) -> DataFrame:
-    """Each node once for every pair of tiles that it is part of, in every bucket where it is not alone."""
-    entries = nodes.withColumn("bucket", F.explode("buckets"))
-    room = F.sum(1 + F.floor(F.octet_length("shingles") / _SET_BYTES))
-    buckets = entries.groupBy("bucket").agg(F.count("*").alias("sets"), F.ceil(room / tile_sets).alias("tiles"))
+def _tile_pairs(nodes: DataFrame, tile_sets: int) -> GroupedData:
+    """The nodes of every pair of tiles, in every bucket with more than one node, dealt to the tasks in turn.
+
+    Where a full tile would outweigh an average task, tiles shrink to as little as a quarter.
+    """
+    entries, tasks = nodes.withColumn("bucket", F.explode("buckets")), shuffle_partitions(nodes)
+    room = F.sum(1 + F.floor(F.col("n_shingles") / _SET_SHINGLES))
+    tile_room = min(max((entries.agg(room).first()[0] or 0) / tasks, tile_sets / 4), tile_sets)
+    buckets = entries.groupBy("bucket").agg(F.count("*").alias("sets"), F.ceil(room / tile_room).alias("tiles"))
+    buckets = buckets.where("sets > 1").select("bucket", F.least("sets", "tiles").alias("tiles"))
+    turn = F.expr("bucket + high_tile * (high_tile + 1) DIV 2 + low_tile")
     return (
-        attach(entries, buckets.where("sets > 1"), ["bucket"], "inner", spread_by="node", narrow=True)
+        attach(entries, buckets, ["bucket"], "inner", spread_by="node", narrow=True)
+        .withColumn("earlier_buckets", F.filter("buckets", lambda bucket: bucket < F.col("bucket")))
         .withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
         .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .withColumns({"low_tile": F.least("tile", "other_tile"), "high_tile": F.greatest("tile", "other_tile")})
-        .withColumn("earlier_buckets", F.filter("buckets", lambda bucket: bucket < F.col("bucket")))
-        .drop("sets", "tiles", "other_tile", "buckets")
+        .withColumn("task", (turn % tasks).cast("int"))
+        .drop("tiles", "other_tile", "buckets")
+        .repartitionById(tasks, "task")
+        .groupBy("task", "bucket", "low_tile", "high_tile")
     )
 
 
