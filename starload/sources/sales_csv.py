@@ -28,6 +28,7 @@ MISSING_MARKERS = (
 )
 
 _FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
+_FIELD_NAME_CELL = rf'(?i)(^|,)["\s]*({"|".join(SALE_FIELDS)})["\s]*(,|$)'
 
 
 @dataclass(frozen=True)
@@ -43,13 +44,13 @@ class SalesFile:
     def by_header(cls, lines: DataFrame, date_formats: Sequence[str] = ()) -> SalesFile:
         """Take the columns, by exact name, from the header of numbered lines that know their ``file_path``.
 
-        A file's first line is a header if it mentions a sale field in any case. The very first line is also one if it
-        has no digit. All headers must agree. Files without one follow the others, or else the standard order.
+        A file's first line is a header if one of its cells names a sale field, in any case. So is the very first line
+        if it has no digit. Headers must agree. Files without one follow the others, or else the standard order.
         """
         text = F.col("texte")
         firsts = lines.where(text != "").groupBy("file_path").agg(F.min_by(text, LINE).alias("texte"))
         with staged(firsts) as firsts:
-            naming = firsts.where(text.rlike(f"(?i){'|'.join(SALE_FIELDS)}"))
+            naming = firsts.where(text.rlike(_FIELD_NAME_CELL))
             wordy = firsts.orderBy("file_path").limit(1).where(~text.rlike("[0-9]"))
             spellings = naming.union(wordy).groupBy(_without_quotes(text)).agg(F.min(text)).take(2)
         headers = list(csv.reader(spelling for _, spelling in spellings))

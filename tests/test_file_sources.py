@@ -90,6 +90,11 @@ class TestReadingFiles:
         (tmp_path / "sales.csv").write_text(f"\n{header}\na,b\n{header}\n")
         assert only_row(scan_sales(read_sales_files(spark, str(tmp_path)))) == {"ligne_id": 3, **fields}
 
+    def test_a_part_without_a_header_follows_the_others(self, spark, tmp_path):
+        (tmp_path / "a.csv").write_text("canal,vente_id\n")
+        (tmp_path / "b.csv").write_text("canal partenaire,5\n")
+        assert tuples(scan_sales(read_sales_files(spark, str(tmp_path)))) == [(2, "5", "canal partenaire")]
+
     def test_each_export_has_its_own_header_and_may_hold_line_breaks(self, spark, tmp_path):
         (tmp_path / "a.csv").write_text('note,"canal",vente_id\n"one,\ntwo"," say ""hi""\nnow",1\n')
         (tmp_path / "b.csv").write_text(f'{HEADER}\n2,,,,,,"NA"\n')

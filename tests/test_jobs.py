@@ -8,13 +8,16 @@ from decimal import Decimal
 import pytest
 
 from starload.cleaning.feeds import CUSTOMER_FEED, SALES_FEED
-from starload.plans.backfill import backfill, load_one_by_one
+from starload.findings import FINDINGS_SETTING
+from starload.plans.backfill import backfill, load_exports, load_one_by_one
 from starload.plans.export import export_star
 from starload.plans.nightly import load_customers, load_products, load_sales
 from starload.plans.refresh import Sources, control_totals, refresh
+from starload.plans.replay import replay_quarantine
 from starload.plans.retries import RetryPolicy, load_customers_with_retries
 from starload.quality.gate import QualityError
-from starload.schemas import DIM_CUSTOMERS
+from starload.quality.quarantine import rejected_sales
+from starload.schemas import DIM_CUSTOMERS, SALE_FIELDS
 from starload.streaming.sql import INCREMENTAL_CUSTOMER_LOAD
 from starload.warehouse.database import DatabaseTable
 from starload.warehouse.loading import RefusedError, SourceError
@@ -167,6 +170,31 @@ class TestBackfill:
         assert_matches_sql(target.read(), INCREMENTAL_CUSTOMER_LOAD, awkward_dir)
 
 
+def test_an_export_that_lacks_a_column_is_refused_and_listed(spark, warehouse, tmp_path, request):
+    spark.conf.set(FINDINGS_SETTING, str(tmp_path / "findings"))
+    request.addfinalizer(lambda: spark.conf.unset(FINDINGS_SETTING))
+    (tmp_path / "1.csv").write_text(f"{','.join(reversed(SALE_FIELDS))}\nsite,1,1,555,7,15.03.2026,1\n")
+    (tmp_path / "2.csv").write_text(f"{','.join(SALE_FIELDS[:-1])},Canal\n2,2026-03-15,7,555,1,1,site\n")
+    report = load_exports(spark, {night(n): str(tmp_path / f"{n}.csv") for n in (1, 2)}, warehouse.sales)
+    assert tuples(warehouse.sales.read(), *SALE_FIELDS[:4]) == [(1, date(2026, 3, 15), 7, 555)]
+    incomplete = spark.read.parquet(str(tmp_path / "findings" / "incomplete-exports-*"))
+    assert (report.refused_batches, tuples(incomplete, "livre_le", "absent_columns")) == (1, [(night(2), ["canal"])])
+
+
+def test_a_replay_repairs_prices_and_overwrites_nothing_newer(spark, warehouse, tmp_path, caplog):
+    backfill(SALES_FEED, table("ventes_raw", {"vente_id": 1}, {"vente_id": 2, "livre_le": night(3)}), warehouse.sales)
+    prices = {1: "4,90 €", 2: "5,00", 3: "€6", 4: "gratuit", 5: "100000000,00"}
+    sent = ({"vente_id": key, "livre_le": night(2), "prix_unitaire": price} for key, price in prices.items())
+    rejected_sales(table("ventes_raw", *sent)).write.parquet(str(tmp_path / "quarantine"))
+    with caplog.at_level(logging.INFO, "starload"):
+        loaded = replay_quarantine(spark, str(tmp_path / "quarantine"), warehouse.sales, night(9))
+    assert tuples(loaded, "vente_id", "prix_unitaire", "action", *AUDIT_COLUMNS) == [
+        (1, Decimal("4.90"), "update", night(1), night(9)),
+        (3, 6, "insert", night(9), night(9)),
+    ]
+    assert "2 rows loaded, 1 outdated, 2 still rejected" in caplog.text
+
+
 def test_a_rerun_replaces_the_export_and_months_have_their_own_folders(spark, tmp_path):
     dimensions = table("dim_clients"), table("dim_produits")
     export_star(table("fact_ventes", {"date_vente": date(2025, 5, 9)}), *dimensions, str(tmp_path))
