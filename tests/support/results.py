@@ -38,10 +38,10 @@ def only_row(rows: DataFrame) -> dict:
     return row.asDict()
 
 
-def run_sql(statement: str, data_dir: str) -> pa.Table:
-    """What DuckDB makes of a statement over the tables in ``data_dir``."""
+def run_sql(statement: str, data_dir: str, tables: Iterable[str] = TABLE_SCHEMAS) -> pa.Table:
+    """What DuckDB makes of a statement over the ``tables`` in ``data_dir``."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
+        for name in tables:
             path = Path(data_dir, f"{name}.parquet")
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         return connection.sql(statement).to_arrow_table()
@@ -51,9 +51,9 @@ def sql_tuples(statement: str, data_dir: str) -> list[tuple]:
     return _arrow_tuples(run_sql(statement, data_dir))
 
 
-def assert_matches_sql(rows: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(rows: DataFrame, statement: str, data_dir: str, tables: Iterable[str] = TABLE_SCHEMAS) -> None:
     """Names, types and values must agree. Only doubles may differ, in their last digits."""
-    actual, expected = rows.toArrow(), run_sql(statement, data_dir)
+    actual, expected = rows.toArrow(), run_sql(statement, data_dir, tables)
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
