@@ -3,6 +3,9 @@
 After Jauhiainen, Lindén and Jauhiainen, "HeLI, a Word-Based Backoff Method for Language Identification" (2016). A
 word that any language knows is scored by its log frequency in each. Any other word is scored by the mean over its
 longest n-grams that some language knows. A text goes to the language with the best mean over its words.
+
+Every word of the training texts is known, however rare. As many as a broadcast allows are scored during the scan. The
+others stay in a table, and a join then replaces their backoff scores with their own.
 """
 
 from __future__ import annotations
@@ -15,18 +18,20 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starload.llm.arrays import GOLDEN, bounds_of, mix, number_distinct, ranges, run_bounds, struct
+from starload.llm.arrays import GOLDEN, bounds_of, mix, number_distinct, parcels, ranges, run_bounds, struct
 from starload.llm.texts import CHUNK_BYTES, Texts, byte_table, chunks, id_and_text, map_texts
-from starload.scratch import staged
+from starload.operators.joins import attach
+from starload.scratch import materialize, staged
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
 MIN_SHARE = 5e-6
 MAX_LANGUAGES = 2_000
 MAX_ENTRIES = 10_000_000
+BROADCAST_WORDS = 1_000_000
 
 _WORD = 0
 _SPACE = ord(" ")
@@ -34,11 +39,14 @@ _LETTERS = byte_table(byte for byte in range(256) if byte > 127 or bytes([byte])
 # A feature that a language lacks is scored as if its frequency were this fraction of the least one kept.
 _UNSEEN_DISCOUNT = 0.1
 _TRAINING_CHUNK_BYTES = 2**23
+# Mean scores are compared to so many places, so that the order of a sum cannot break a tie.
+_PLACES = 9
+_READING_TYPE = "struct<n_words: bigint, sums: array<double>, unknown: array<bigint>>"
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """A sparse table: feature ``i`` has the entries ``bounds[i]`` up to ``bounds[i + 1]``.
+class Lexicon:
+    """The part of a model that every task holds: feature ``i`` has the entries ``bounds[i]`` up to ``bounds[i + 1]``.
 
     An entry names a language, and its *gain* is the feature's log frequency there less that of an unseen feature.
     """
@@ -50,33 +58,44 @@ class LanguageModel:
     entry_languages: np.ndarray
     gains: np.ndarray
 
-    def predict(self, text: Column | str) -> Column:
-        """A struct of ``lang_pred`` and ``score``, the winner's share in a softmax of the mean word scores."""
+    @classmethod
+    def gather(cls, entries: DataFrame, languages: tuple[str, ...], longest_gram: int) -> Lexicon:
+        """From a bounded number of rows ``(feature, lang, gain)``."""
+        table = entries.select("feature", "lang", "gain").toArrow().sort_by("feature")
+        features = table["feature"].to_numpy().view(np.uint64)
+        numbers = pc.index_in(table["lang"], pa.array(languages, pa.string())).to_numpy().astype(np.int16)
+        bounds = run_bounds(features)
+        return cls(languages, longest_gram, pd.Index(features[bounds[:-1]]), bounds, numbers, table["gain"].to_numpy())
+
+    def read(self, text: Column | str) -> Column:
+        """A struct of ``n_words`` (0 without a letter), their score ``sums`` by language, and the ``unknown`` ones."""
         # Every distinct word of a chunk has a score per language, so many languages call for smaller chunks.
-        chunk_bytes, result_type = CHUNK_BYTES // (1 + len(self.languages) // 32), "lang_pred string, score double"
-        return map_texts(self._predict_texts, result_type, F.make_valid_utf8(text), chunk_bytes)
-
-    def _predict_texts(self, column: pa.Array) -> pa.Array:
-        if not self.languages:
-            return struct(lang_pred=pa.repeat(UNDETERMINED, len(column)), score=np.zeros(len(column)))
-        words = _DistinctWords(column)
-        sums = [np.bincount(words.owners, scores[words.numbers], len(column)) for scores in self._word_scores(words)]
-        means = np.array(sums) / np.maximum(np.bincount(words.owners, minlength=len(column)), 1)
+        chunk_bytes = CHUNK_BYTES // (1 + len(self.languages) // 32)
+        return map_texts(self._read_texts, _READING_TYPE, F.make_valid_utf8(text), chunk_bytes)
+
+    def _read_texts(self, column: pa.Array) -> pa.Array:
+        words, rows = _DistinctWords(column), np.arange(len(column) + 1, dtype=np.int32)
+        scores, is_known = self._word_scores(words)
+        sums = np.array([np.bincount(words.owners, each[words.numbers], len(column)) for each in scores], np.float64)
         has_letter = pc.match_substring_regex(column, r"\pL").fill_null(False)
+        unknown = np.flatnonzero(~is_known[words.numbers])
+        unknown_bounds = np.searchsorted(words.owners[unknown], rows).astype(np.int32)
         return struct(
-            lang_pred=pc.if_else(has_letter, pa.array(self.languages).take(means.argmax(axis=0)), UNDETERMINED),
-            score=pc.if_else(has_letter, 1 / np.exp(means - means.max(axis=0)).sum(axis=0), 0.0),
+            n_words=pc.if_else(has_letter, np.bincount(words.owners, minlength=len(column)), 0),
+            sums=pa.ListArray.from_arrays(rows * len(self.languages), sums.T.ravel()),
+            unknown=pa.ListArray.from_arrays(unknown_bounds, words.hashes[words.numbers[unknown]].view(np.int64)),
         )
 
-    def _word_scores(self, words: _DistinctWords) -> np.ndarray:
-        """One row per language and one column per distinct word."""
+    def _word_scores(self, words: _DistinctWords) -> tuple[np.ndarray, np.ndarray]:
+        """One row per language and one column per distinct word, and whether each word is known as a whole."""
         size = len(words.hashes)
-        scores, known = self._mean_gains(words.hashes, np.arange(size), size)
+        scores, is_known = self._mean_gains(words.hashes, np.arange(size), size)
+        is_scored = is_known.copy()
         for length in range(self.longest_gram, 0, -1):
-            unknown = np.flatnonzero(~known)
-            grams, owners = _character_grams(words.spell(unknown), length)
-            scores[:, unknown], known[unknown] = self._mean_gains(grams, owners, len(unknown))
-        return scores
+            left = np.flatnonzero(~is_scored)
+            grams, owners = _character_grams(words.code_points(left), length)
+            scores[:, left], is_scored[left] = self._mean_gains(grams, owners, len(left))
+        return scores, is_known
 
     def _mean_gains(self, hashes: np.ndarray, owners: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         """For each language and owner, the mean gain of the owner's known features; and whether it has any."""
@@ -89,49 +108,103 @@ class LanguageModel:
         return sums.reshape(len(self.languages), size) / np.maximum(n_known, 1), n_known > 0
 
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """``rare_words`` holds the words that the lexicon has no room for, each with the ``correction`` to its backoff."""
+
+    lexicon: Lexicon
+    rare_words: DataFrame | None = None
+
+
 def train_language_model(
-    labelled: DataFrame, longest_gram: int = LONGEST_GRAM, min_share: float = MIN_SHARE, max_entries: int = MAX_ENTRIES
+    labelled: DataFrame,
+    longest_gram: int = LONGEST_GRAM,
+    min_share: float = MIN_SHARE,
+    max_entries: int = MAX_ENTRIES,
+    broadcast_words: int = BROADCAST_WORDS,
 ) -> LanguageModel:
     """Count the words and character n-grams of all rows whose ``text`` and ``lang`` are not null.
 
-    A language keeps the features that make up at least ``min_share`` of its words, or of its n-grams of one length,
-    so the model stops growing with the corpus; rarer words are left to the backoff. Raises ``ValueError`` rather
-    than gather more than ``max_entries`` entries or ``MAX_LANGUAGES`` languages.
+    All words are kept. At most ``broadcast_words`` pairs of a word and a language are gathered, which affects the
+    cost and never the result. For the backoff, a language keeps the n-grams that make up at least ``min_share`` of
+    those of their length. Raises ``ValueError`` beyond ``max_entries`` of these, or ``MAX_LANGUAGES`` languages.
     """
     rows = labelled.select(F.col("lang").cast("string"), F.make_valid_utf8("text").alias("text")).dropna()
     counted = rows.mapInArrow(
-        partial(_count_features, longest_gram=longest_gram), "lang string, kind int, feature bigint, count bigint"
+        partial(_count_features, longest_gram=longest_gram),
+        "lang string, kind int, feature bigint, word string, count bigint",
     )
-    with staged(counted.groupBy("lang", "kind", "feature").agg(F.sum("count").alias("count"))) as counts:
-        totals = counts.groupBy("lang", "kind").agg(F.sum("count").alias("total"))
-        languages = totals.where(F.col("kind") == _WORD).orderBy(F.desc("total"), "lang").take(MAX_LANGUAGES + 1)
+    with staged(counted.groupBy("lang", "kind", "feature", "word").agg(F.sum("count").alias("count"))) as counts:
+        is_word, share = F.col("kind") == _WORD, F.col("count") / F.col("total")
+        totals = counts.groupBy("lang", "kind").agg(F.sum("count").alias("total"), F.count("*").alias("entries"))
+        languages = totals.where(is_word).orderBy(F.desc("total"), "lang").take(MAX_LANGUAGES + 1)
         if len(languages) > MAX_LANGUAGES:
             raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages")
-        shares = counts.join(F.broadcast(totals), ["lang", "kind"]).withColumn("share", F.expr("count / total"))
-        kept = shares.where(F.col("share") >= min_share).select("feature", "lang", "share")
-        if kept.count() > max_entries:
-            raise ValueError(f"The model would have more than {max_entries} entries; raise min_share")
-        entries = kept.toArrow().sort_by([("feature", "ascending"), ("lang", "ascending")])
-    names, features = tuple(row.lang for row in languages), entries["feature"].to_numpy().view(np.uint64)
-    bounds = run_bounds(features)
-    return LanguageModel(
-        languages=names,
-        longest_gram=longest_gram,
-        features=pd.Index(features[bounds[:-1]]),
-        bounds=bounds,
-        entry_languages=pc.index_in(entries["lang"], pa.array(names, pa.string())).to_numpy().astype(np.int16),
-        gains=np.log(entries["share"].to_numpy() / (min_share * _UNSEEN_DISCOUNT)).astype(np.float32),
-    )
+        names, n_words = tuple(row.lang for row in languages), sum(row.total for row in languages)
+
+        least_share = F.when(is_word, min([min_share, *(1 / row.total for row in languages)])).otherwise(min_share)
+        gain = F.log(share / (least_share * _UNSEEN_DISCOUNT)).cast("float")
+        entries = counts.join(F.broadcast(totals), ["lang", "kind"]).withColumn("gain", gain)
+        words, grams = entries.where(is_word), entries.where(~is_word & (share >= min_share))
+        if grams.count() > max_entries:
+            raise ValueError(f"The model would have more than {max_entries} n-gram entries; raise min_share")
+        if sum(row.entries for row in languages) <= broadcast_words:
+            return LanguageModel(Lexicon.gather(words.union(grams), names, longest_gram))
+
+        # Each entry of a common word stands for n_words / broadcast_words uses or more, which bounds their number.
+        is_common = F.avg("count").over(Window.partitionBy("feature")) * broadcast_words >= n_words
+        words = words.withColumn("is_common", is_common)
+        lexicon = Lexicon.gather(words.where("is_common").drop("is_common").union(grams), names, longest_gram)
+        return LanguageModel(lexicon, materialize(_corrections(words.where("NOT is_common"), lexicon)))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """For each input row, ``doc_id``, ``lang_pred`` and ``score``, from its whole text alone, in one scan.
+    """For each input row, ``doc_id``, ``lang_pred`` and ``score``, from its whole text alone, which is read once.
 
-    A text that is null or has no letter gets ``und`` and 0, and so does every text if the model learned nothing.
-    A tie goes to the language with the most training words. Rows are independent, so null and repeated ids pass
-    through, and an empty table gives an empty result.
+    The score is the winner's share in a softmax of the mean word scores. A text that is null or has no letter gets
+    ``und`` and 0, and so does every text if the model learned nothing. A tie goes to the language with the most
+    training words. Rows are independent, so null and repeated ids pass through, and an empty table gives an empty
+    result.
     """
-    return id_and_text(docs).select("doc_id", model.predict("text").alias("guess")).select("doc_id", "guess.*")
+    docs, languages = id_and_text(docs), list(model.lexicon.languages)
+    if not languages:
+        return docs.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+    readings = docs.select("doc_id", model.lexicon.read("text").alias("reading")).select("doc_id", "reading.*")
+    if model.rare_words is not None:
+        readings = _corrected(readings, model.rare_words, len(languages))
+    means = F.when(F.col("n_words") > 0, F.transform("sums", lambda total: F.round(total / F.col("n_words"), _PLACES)))
+    winner = F.get(F.lit(languages), F.array_position("means", F.col("best")).cast("int") - 1)
+    odds = F.aggregate("means", F.lit(0.0), lambda total, mean: total + F.exp(mean - F.col("best")))
+    return (
+        readings.withColumn("means", means)
+        .withColumn("best", F.array_max("means"))
+        .select("doc_id", winner.alias("lang_pred"), (1 / odds).alias("score"))
+        .fillna({"lang_pred": UNDETERMINED, "score": 0.0})
+    )
+
+
+def _corrections(entries: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """For each word that the lexicon lacks, its own gains less those of its backoff, by language."""
+
+    def difference(lang: Column, backoff: Column) -> Column:
+        return F.coalesce(F.try_element_at("gains", lang), F.lit(0.0)) - backoff
+
+    return (
+        entries.groupBy("feature", "word")
+        .agg(F.map_from_entries(F.collect_list(F.struct("lang", "gain"))).alias("gains"))
+        .withColumn("reading", lexicon.read("word"))
+        .select("feature", F.zip_with(F.lit(list(lexicon.languages)), "reading.sums", difference).alias("correction"))
+    )
+
+
+def _corrected(readings: DataFrame, rare_words: DataFrame, n_languages: int) -> DataFrame:
+    """Add the corrections of each row's unknown words to its sums. Only those words' hashes are shuffled."""
+    readings = materialize(readings.withColumn("row", F.monotonically_increasing_id()))
+    uses = readings.select("row", F.explode("unknown").alias("feature"))
+    totals = F.array(*(F.sum(F.get("correction", number)) for number in range(n_languages))).alias("correction")
+    corrections = attach(uses, rare_words, ["feature"], "inner", spread_by="row").groupBy("row").agg(totals)
+    corrected = F.zip_with("sums", "correction", lambda total, correction: total + correction)
+    return readings.join(corrections, "row", "left").withColumn("sums", F.coalesce(corrected, "sums"))
 
 
 class _DistinctWords:
@@ -146,7 +219,11 @@ class _DistinctWords:
         self.owners, self.hashes = words.owners, hashes[distinct]
         self._starts, self._lengths = words.starts[distinct], words.lengths[distinct]
 
-    def spell(self, chosen: np.ndarray | slice) -> np.ndarray:
+    def spellings(self) -> pa.Array:
+        letters = self._texts.data[ranges(self._starts, self._lengths)]
+        return parcels(letters, bounds_of(self._lengths)).cast(pa.string())
+
+    def code_points(self, chosen: np.ndarray | slice) -> np.ndarray:
         """The code points of the chosen words, with one space before, between and after them."""
         lengths = self._lengths[chosen] + 1
         spelled = self._texts.data.take(ranges(self._starts[chosen], lengths), mode="clip")
@@ -174,20 +251,23 @@ def _count_features(batches: Iterator[pa.RecordBatch], longest_gram: int) -> Ite
             column = batch["text"].filter(pc.equal(batch["lang"], lang))
             for part in chunks(column, _TRAINING_CHUNK_BYTES):
                 words = _DistinctWords(column[part])
-                uses, points = np.bincount(words.numbers), words.spell(slice(None))
-                yield _counts(lang, _WORD, words.hashes, uses)
+                uses, points = np.bincount(words.numbers), words.code_points(slice(None))
+                yield _counts(lang, _WORD, words.hashes, uses, words.spellings())
                 for length in range(1, longest_gram + 1):
                     grams, owners = _character_grams(points, length)
                     numbers, distinct = number_distinct(grams)
                     yield _counts(lang, length, grams[distinct], np.bincount(numbers, uses[owners]))
 
 
-def _counts(lang: pa.Scalar, kind: int, hashes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+def _counts(
+    lang: pa.Scalar, kind: int, hashes: np.ndarray, counts: np.ndarray, words: pa.Array | None = None
+) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "lang": pa.repeat(lang, len(hashes)),
             "kind": np.full(len(hashes), kind, np.int32),
             "feature": hashes.view(np.int64),
+            "word": pa.nulls(len(hashes), pa.string()) if words is None else words,
             "count": counts.astype(np.int64),
         }
     )

@@ -8,10 +8,11 @@ import numpy as np
 import pytest
 import regex
 
-from starload.llm.language import MIN_SHARE, identify_language, train_language_model
+from starload.llm.language import BROADCAST_WORDS, MIN_SHARE, identify_language, train_language_model
 from starload.llm.queries import language_id, read_corpus_table
 from tests.llm.corpus import documents, odd_documents, prose
 from tests.support.results import tuples
+from tests.support.sessions import NO_BROADCAST, configured
 
 # Two made-up languages that share some syllables.
 SYLLABLES = {"aa": "ka lo mi ren tu", "bb": "ka lö zu ßt ñi"}
@@ -41,20 +42,33 @@ def brute_force_scores(training, text):
     return np.mean([word_scores(word) for word in regex.findall(r"[\p{L}\p{M}]+", text.lower())], axis=0)
 
 
-def test_scores_match_a_word_by_word_backoff(spark):
+@pytest.mark.parametrize("broadcast_words", [BROADCAST_WORDS, 60])
+def test_scores_match_a_word_by_word_backoff(spark, broadcast_words):
     random = Random(1)
     training = [(lang, prose(random, size, SYLLABLES[lang])) for lang, size in (("aa", 90), ("bb", 60))]
     texts = [prose(random, 4, f"{SYLLABLES['aa']} {SYLLABLES['bb']} q") for _ in range(40)] + ["ZULÖ—ka…1", "qöq", "xx"]
-    model = train_language_model(spark.createDataFrame([*training, (None, "zu zu"), ("cc", None)], SCHEMA))
-    guesses = tuples(identify_language(documents(enumerate(texts)), model))
+    labelled = spark.createDataFrame([*training, (None, "zu zu"), ("cc", None)], SCHEMA)
+    with configured(NO_BROADCAST):
+        model = train_language_model(labelled, broadcast_words=broadcast_words)
+        guesses = tuples(identify_language(documents(enumerate(texts)), model))
+    assert (model.rare_words is None) == (broadcast_words == BROADCAST_WORDS)
     for (_, lang, score), text in zip(guesses, texts, strict=True):
         first, second = brute_force_scores(training, text)
         assert lang == ("aa" if first >= second else "bb")
         assert score == pytest.approx(1 / (1 + math.exp(-abs(first - second))), abs=1e-5)
 
 
-def test_only_texts_without_a_letter_are_undetermined(spark):
-    model = train_language_model(spark.createDataFrame([("aa", "ka lo")] * 2, SCHEMA))
+def test_a_word_seen_once_outweighs_its_letters_without_being_gathered(spark):
+    training = [("aa", "kalo loka " * 500), ("bb", f"{'zu ' * 1000}kaloka")]
+    model = train_language_model(spark.createDataFrame(training, SCHEMA), min_share=0.01, broadcast_words=3)
+    assert model.rare_words.count() == 3
+    guesses = identify_language(documents([(1, "Kaloka"), (1, "lokalo"), (None, "zu")]), model)
+    assert tuples(guesses, "doc_id", "lang_pred") == [(None, "bb"), (1, "aa"), (1, "bb")]
+
+
+@pytest.mark.parametrize("broadcast_words", [BROADCAST_WORDS, 0])
+def test_only_texts_without_a_letter_are_undetermined(spark, broadcast_words):
+    model = train_language_model(spark.createDataFrame([("aa", "ka lo")] * 2, SCHEMA), broadcast_words=broadcast_words)
     rows = [*odd_documents(), (1, "12 – 34 🙂"), (2, "́")]
     expected = Counter((doc_id, "aa" if any(map(str.isalpha, text or "")) else "und") for doc_id, text in rows)
     assert Counter(tuples(identify_language(documents(rows), model), "doc_id", "lang_pred")) == expected
