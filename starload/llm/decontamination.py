@@ -8,11 +8,13 @@ change of case, which hides or invents names, cannot hide a copy. Only built-in
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.llm.texts import id_and_text
-from starload.operators.joins import attach, broadcast_if_small
+from starload.operators.joins import BROADCAST_WORD_LIMIT, attach
 from starload.scratch import materialize
 
 WINDOW_TOKENS = 8
@@ -38,6 +40,9 @@ UNIT_SIGNS = (
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
 _TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++){0,6}"
+_KEYS_PER_SIEVE_WORD = 4
+# In its 64-bit word of the sieve, a key sets the four bits that its own highest 24 name.
+_SIEVE_BITS = " | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in range(40, 64, 6))
 
 
 def template(text: Column | str) -> Column:
@@ -58,17 +63,24 @@ def find_benchmark_matches(
 
     A leak's consistent alignments cover ``min_tokens`` of the item's tokens, or ``min_coverage`` of them. Returns
     ``doc_id``, ``item_id``, ``n_tokens``, ``coverage`` and ``reparameterised`` (whether a slot has another value).
-    Up to ``broadcast_windows`` counted windows, the benchmark is broadcast and only matches are shuffled.
+    Up to ``broadcast_windows`` counted windows, the benchmark is broadcast and only matches are shuffled. Beyond
+    that, the documents' windows that pass a :func:`sieve` meet it in a join whose hot keys are salted.
 
     A window needs ``MIN_FIXED_WORDS`` words that are no placeholders, so null, empty and very short texts match
     nothing. An item shorter than the window must occur whole. Texts of any length are read whole. Documents without
-    an id are skipped, rows that share an id are judged as one document, and repeated items count once.
+    an id are skipped. Rows that share an id are aligned apart and add up to one document. Repeated items count once.
     """
-    windows = broadcast_if_small(_item_windows(benchmark, window), broadcast_windows)
-    widths = sorted(windows.agg(F.collect_set("width")).first()[0]) or [window]
-    seen = _windows(id_and_text(docs).where("doc_id IS NOT NULL"), window, F.lit(widths))
-    hits = seen.select("doc_id", "position", "key", F.slice("words", F.col("position") + 1, window).alias("values"))
-    hits = hits.join(windows.withColumnRenamed("position", "item_position"), "key")
+    windows = materialize(_item_windows(benchmark, window).withColumnRenamed("position", "item_position"))
+    n_windows, widths = windows.agg(F.count("*"), F.collect_set("width")).first()
+    texts = id_and_text(docs).where("doc_id IS NOT NULL").withColumn("digest", F.xxhash64("text"))
+    values = F.slice("words", F.col("position") + 1, window).alias("values")
+    seen = _windows(texts, window, F.lit(sorted(widths) or [window]))
+    seen = seen.select("doc_id", "digest", "position", "key", values)
+    if n_windows <= broadcast_windows:
+        hits = seen.join(F.broadcast(windows), "key")
+    else:
+        likely = materialize(sieve(seen, windows, n_windows))
+        hits = attach(likely, windows, ["key"], "inner", spread_by=F.struct("doc_id", F.spark_partition_id()))
 
     def filled(slot: Column) -> Column:
         return F.struct(slot.kind.alias("kind"), slot.value.alias("was"), F.get("values", slot.offset).alias("now"))
@@ -77,7 +89,7 @@ def find_benchmark_matches(
     covers = F.sequence("item_position", F.col("item_position") + F.col("width") - 1)
     alignments = (
         hits.withColumns({"covered": covers, "slots": F.transform("slots", filled)})
-        .groupBy(*item, "is_template", F.col("position") - F.col("item_position"))
+        .groupBy(*item, "digest", "is_template", F.col("position") - F.col("item_position"))
         .agg(_union("covered").alias("covered"), _union("slots").alias("slots"))
     )
     changed = F.exists("slots", lambda slot: slot.was != slot.now)
@@ -113,6 +125,20 @@ def contamination_report(docs: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, n_wanted: int) -> DataFrame:
+    """All rows whose hash ``key`` is among the ``n_wanted`` rows of ``wanted``, and a few others, without a shuffle.
+
+    The sieve is a blocked Bloom filter of at most ``BROADCAST_WORD_LIMIT`` words. Until it reaches that size, about
+    one other row in two hundred passes.
+    """
+    size = min(max(ceil(n_wanted / _KEYS_PER_SIEVE_WORD), 1), BROADCAST_WORD_LIMIT)
+    word, bits = F.pmod("key", F.lit(size)), F.expr(_SIEVE_BITS)
+    words = wanted.groupBy(word.alias("sieve_word")).agg(F.bit_or(bits).alias("sieve_bits"))
+    # Spark would push a semi join below the projection, and compute the key again for each mention.
+    passes = (word == F.col("sieve_word")) & (F.col("sieve_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), passes).select(rows.columns)
+
+
 def _tokens(text: Column | str) -> Column:
     # Upper case spells "ß" as "SS", which lower case does not undo.
     return F.regexp_extract_all(F.replace(text, F.lit("ß"), F.lit("ss")), F.lit(_TOKEN), 0)

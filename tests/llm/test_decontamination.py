@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from starload.llm.decontamination import contamination_report, find_benchmark_matches, template
+from starload.llm.decontamination import contamination_report, find_benchmark_matches, sieve, template
 from starload.llm.queries import benchmark_decontamination, read_corpus_table
 from tests.llm.corpus import documents, odd_documents, prose
 from tests.support.results import tuples, values
@@ -56,6 +56,27 @@ def test_copies_and_consistent_rewrites_are_caught(spark, broadcast_windows):
         assert ("BroadcastHashJoin" in plan) == (broadcast_windows > 0)
 
 
+def test_two_rewrites_under_one_id_do_not_hide_each_other(spark):
+    rewrites = [QUESTION.format("Zoë", 3, "g", "Ravi", "Zoë"), QUESTION.format("Al", 5, "oz", "Bo", "Al")]
+    matches = find_benchmark_matches(documents((1, text) for text in rewrites), spark.createDataFrame(ITEMS, SCHEMA))
+    assert tuples(matches, "doc_id", "item_id", "coverage") == [(1, 1, 1.0)]
+
+
+def test_the_sieve_passes_every_wanted_key_and_few_others(spark):
+    rows = spark.range(200_000).withColumn("key", F.xxhash64("id"))
+    passed = values(sieve(rows, rows.where("id < 5000"), 5000), "id")
+    assert passed[:5000] == list(range(5000))
+    assert len(passed) - 5000 < 0.01 * 195_000
+
+
+def test_a_passage_in_a_third_of_the_documents_is_salted_against_a_large_benchmark(spark):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, SHORT).alias("text"))
+    with configured(NO_BROADCAST):
+        matches = find_benchmark_matches(docs, spark.createDataFrame(ITEMS, SCHEMA), broadcast_windows=0)
+        assert values(matches, "doc_id") == list(range(0, 3000, 3))
+        assert "_salt" in matches._jdf.queryExecution().executedPlan().toString()
+
+
 def test_empty_tables(spark):
     assert find_benchmark_matches(documents([]), spark.createDataFrame(ITEMS, SCHEMA)).isEmpty()
     assert find_benchmark_matches(documents([(1, ORIGINAL)]), spark.createDataFrame([], SCHEMA)).isEmpty()
