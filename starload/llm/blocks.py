@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from starload.llm.arrays import bounds_of, owners_of, parcels, run_bounds, unpack
 from starload.llm.texts import id_and_text
-from starload.operators.joins import shuffle_partitions
+from starload.operators.joins import attach, shuffle_partitions
+from starload.scratch import materialize
 
 MIN_BLOCK_BYTES = 2**22
 MAX_BLOCK_BYTES = 2**26
@@ -32,16 +33,24 @@ class Blocks:
 
     Every block writes to every other, so by default blocks grow with the square root of the corpus, which keeps
     their mail in few, well-filled rows. A task needs about 25 times a block's bytes of Python memory.
+
+    A row's block follows from its id and text. A *pile* of rows equal in both is dealt over all blocks if it
+    outweighs the smallest one.
     """
 
     def __init__(self, docs: DataFrame, block_bytes: int | None = None) -> None:
-        docs = id_and_text(docs)
-        size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 1
+        docs = id_and_text(docs).withColumn("lot", F.xxhash64("doc_id", "text"))
+        weight = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)
+        is_heavy = (F.count("*") > 1) & (weight > (block_bytes or MIN_BLOCK_BYTES))
+        piles = docs.groupBy("lot").agg(weight.alias("bytes"), is_heavy.alias("is_heavy"))
+        size, n_heavy = piles.agg(F.coalesce(F.sum("bytes"), F.lit(1)), F.count_if("is_heavy")).first()
+        if n_heavy:
+            docs = _with_own_lots(docs, materialize(piles.where("is_heavy").select("lot")))
         block_bytes = block_bytes or min(max(16 * isqrt(size), MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
         cores = docs.sparkSession.sparkContext.defaultParallelism
         self.count = max(ceil(size / block_bytes), min(cores, ceil(16 * size / block_bytes)))
         self._partitions = min(self.count, shuffle_partitions(docs))
-        self._rows = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)).cast("int"))
+        self._rows = docs.withColumn("block", F.pmod("lot", F.lit(self.count)).cast("int")).drop("lot")
 
     def each(self, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """Apply ``function`` to the documents of each block."""
@@ -100,6 +109,12 @@ def mail(recipients: np.ndarray, sender: int, **columns: pa.Array) -> pa.Table:
     return pa.table({"block": recipients.astype(np.int32), "sender": senders, **columns})
 
 
+def _with_own_lots(docs: DataFrame, heavy: DataFrame) -> DataFrame:
+    """Give each row of a ``heavy`` lot a new one. These rows are written, so that every pass finds the same lots."""
+    piled, others = (attach(docs, heavy, ["lot"], how, spread_by=F.spark_partition_id()) for how in ("semi", "anti"))
+    return others.unionByName(materialize(piled.withColumn("lot", F.xxhash64(F.monotonically_increasing_id()))))
+
+
 def _addressed(hashes: np.ndarray, n_blocks: int) -> np.ndarray:
     """The block that counts each hash in the upper half, and its key there in the lower."""
     return ((hashes >> 32) * np.uint64(n_blocks) >> 32 << 32) | (hashes & 0xFFFFFFFF)

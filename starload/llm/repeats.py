@@ -19,6 +19,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from starload.llm.arrays import (
@@ -125,7 +126,17 @@ def _window_anchors(raw: bytes, width: int) -> np.ndarray:
     return anchors
 
 
+def _distinct_rows(docs: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """A block's documents without the rows that equal the one before, and for each row the number of its document."""
+    ids, is_new = docs["doc_id"].fill_null(_LAST_ID).to_numpy(), np.ones(len(docs), bool)
+    same_id = np.flatnonzero(ids[1:] == ids[:-1])
+    texts, next_texts = (docs["text"].take(rows).fill_null("") for rows in (same_id, same_id + 1))
+    is_new[same_id + 1] = pc.not_equal(texts, next_texts).to_numpy()
+    return docs if is_new.all() else docs.filter(is_new), np.cumsum(is_new) - 1
+
+
 def _anchors_per_document(docs: pa.Table, width: int) -> np.ndarray:
+    docs, _ = _distinct_rows(docs)
     texts = Texts.of(docs["text"])
     runs = _anchor_runs(texts, width)
     return runs.keys[~repeats_within(runs.keys, texts.owner_at(runs.starts))]
@@ -162,6 +173,7 @@ def _without_later_copies(
 
 def _send_pieces(docs: pa.Table, inbox: pa.Table, width: int, n_shards: int, routing: Routing) -> pa.Table:
     """A block sends each piece for its earliest document only. Later copies go to its own shard, without text."""
+    docs, _ = _distinct_rows(docs)
     texts, block = Texts.of(docs["text"]), docs["block"][0].as_py()
     runs = _anchor_runs(texts, width)
     pieces = _route(texts, runs, read_census(runs.keys, inbox, n_shards), width, n_shards, routing)
@@ -219,7 +231,8 @@ def _repeated_windows(shard: Texts, doc_ids: np.ndarray, width: int) -> np.ndarr
 
 
 def _cut(docs: pa.Table, inbox: pa.Table) -> pa.Table:
-    texts = Texts.of(docs["text"])
+    distinct, numbers = _distinct_rows(docs)
+    texts = Texts.of(distinct["text"])
     starts, ends = (np.sort(unpack(inbox[name], np.uint32)[0]).astype(np.int64) for name in ("start", "end"))
     owners = texts.owner_at(starts)
     # With starts and ends sorted apart, a union of ranges breaks wherever a start lies past the end before it.
@@ -231,11 +244,11 @@ def _cut(docs: pa.Table, inbox: pa.Table) -> pa.Table:
     kept = texts.data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
     removed_before = bounds_of(ends - starts)[np.searchsorted(starts, texts.bounds)]
     origins = texts.bounds[owners]
-    return pa.table(
+    results = pa.table(
         {
-            "doc_id": docs["doc_id"],
             "n_bytes": np.diff(texts.bounds),
             "removed": nested(owners, len(texts), start=starts - origins, end=ends - origins),
             "kept": parcels(kept, texts.bounds - removed_before),
         }
     )
+    return results.take(numbers).add_column(0, "doc_id", docs["doc_id"])

@@ -68,6 +68,12 @@ def test_the_join_matches_brute_force_with_hot_groups_over_many_tiles():
     assert tuples(jaccard_components(documents(rows), block_bytes=60_000, tile_sets=25)) == brute_force(rows)
 
 
+def test_every_row_of_a_heavy_pile_counts_as_a_link():
+    text = prose(Random(3), 80)
+    rows = [(1, edited(Random(4), text, 1)), (3, prose(Random(5), 80)), *[(2, text), (None, text)] * 60]
+    assert tuples(jaccard_components(documents(rows), block_bytes=9000)) == brute_force(rows)
+
+
 def test_an_empty_table_gives_an_empty_result():
     assert jaccard_components(documents([])).isEmpty()
 

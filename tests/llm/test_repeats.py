@@ -65,6 +65,12 @@ def test_removal_matches_brute_force_over_many_shards(width, routing):
     assert tuples(result) == in_order(brute_force(rows, width))
 
 
+def test_every_row_of_a_heavy_pile_gets_the_result_of_its_document():
+    own, shared = prose(Random(5), 20), prose(Random(6), 20)
+    rows = [(1, shared), (3, own), (2, own), *[(2, f"{own} {shared}"), (None, own), (None, None), (None, "")] * 150]
+    assert tuples(remove_repeats(documents(rows), block_bytes=9000)) == in_order(brute_force(rows))
+
+
 def test_matches_do_not_cross_documents_and_need_the_whole_length():
     first, second = prose(Random(3), 30)[:49], prose(Random(4), 30)[:49]
     rows = [(1, first), (2, second), (3, first + second), (4, f"<{(first + second)[10:60]}>")]
