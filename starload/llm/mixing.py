@@ -106,17 +106,17 @@ def rake(
     return fitted.select("cell", "tokens", probability.alias("probability"))
 
 
-def sample_mixture(docs: DataFrame, cells: DataFrame, seed: int = 0) -> DataFrame:
+def sample_mixture(docs: DataFrame, cells: DataFrame, seed: int = 0, identity: Column | str = "doc_id") -> DataFrame:
     """Draw each row with the probability that :func:`rake` gave its cell. Adds or replaces ``probability``.
 
-    The draw is a hash of ``doc_id`` and ``seed``, so it repeats exactly after a lost executor. Rows of one cell that
-    share an id, or all lack one, stay or go together. An empty table gives an empty sample.
+    The draw is a hash of ``identity`` and ``seed``, so it repeats exactly after a lost executor. Rows of one cell
+    with the same identity, or all without one, stay or go together. An empty table gives an empty sample.
     """
     cell = unused_name(docs, "cell")
     keyed = docs.withColumn(cell, F.struct(*cells.schema["cell"].dataType.names)).drop("probability")
     chances = cells.select(F.col("cell").alias(cell), "probability")
-    lot = F.pmod(F.xxhash64(F.lit("mixture"), F.lit(seed), "doc_id"), F.lit(_LOTS)) / _LOTS
-    return attach(keyed, chances, [cell], spread_by="doc_id").where(lot < F.col("probability")).drop(cell)
+    lot = F.pmod(F.xxhash64(F.lit("mixture"), F.lit(seed), identity), F.lit(_LOTS)) / _LOTS
+    return attach(keyed, chances, [cell], spread_by=identity).where(lot < F.col("probability")).drop(cell)
 
 
 def mix_documents(
@@ -126,10 +126,11 @@ def mix_documents(
 
     Adds or replaces ``n_tokens`` (by :func:`word_count`), ``topic`` (by :func:`vocabulary_topic`) and
     ``probability``. Null and empty texts have no tokens and no topic. The texts are read twice, and are not shuffled
-    as long as the cells pass the size test for a broadcast.
+    as long as the cells pass the size test for a broadcast. A row is drawn by its id or, lacking one, by its text.
     """
     profiled = docs.withColumns({"topic": vocabulary_topic("text"), "n_tokens": word_count("text")})
-    return sample_mixture(profiled, rake(profiled, targets, "n_tokens", keep_share), seed)
+    identity = F.struct("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
+    return sample_mixture(profiled, rake(profiled, targets, "n_tokens", keep_share), seed, identity)
 
 
 def _margin(cells: DataFrame, dimension: str, total: Column) -> DataFrame:

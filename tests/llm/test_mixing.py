@@ -65,5 +65,10 @@ def test_odd_rows_pass_through_with_their_own_columns():
         assert tuples(mixed.select(*CLASHING).distinct()) == [("mine",) * len(CLASHING)]
 
 
+def test_rows_without_an_id_are_drawn_one_by_one():
+    docs = documents((None, f"text {number}") for number in range(1000))
+    assert 440 < mix_documents(docs, {"source": Smoothed(1.0)}, keep_share=0.5).count() < 560
+
+
 def test_an_empty_table_gives_an_empty_sample():
     assert mix_documents(documents([])).isEmpty()
