@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starload.cleaning.faults import BAD_TYPE, MISSING_REQUIRED
 from starload.functions.parsing import parse_date, parse_id
 from starload.functions.text import to_text
+from starload.operators.dedup import keep_first
 from starload.operators.screening import COPY_KEY, FAULT, first_fault, kept_rows
 from starload.schemas import CUSTOMER_FIELDS, LINE
 
@@ -48,3 +49,10 @@ def clean_customers(
 ) -> DataFrame:
     """Validate, deduplicate and type raw customers, each ``batch`` on its own."""
     return type_customers(kept_rows(assess_customers(raw), order, batch), batch, date_formats)
+
+
+def screen_customers(
+    raw: DataFrame, batch: Sequence[str] = (), order: str = LINE, date_formats: Sequence[str] = ()
+) -> DataFrame:
+    """The rows of :func:`clean_customers` and each batch's first faulty record, told apart by ``fault``."""
+    return type_customers(keep_first(assess_customers(raw), [*batch, COPY_KEY], order), [*batch, FAULT], date_formats)

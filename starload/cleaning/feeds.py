@@ -9,9 +9,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starload.cleaning.customers import clean_customers
-from starload.cleaning.products import roll_up_stock
-from starload.cleaning.sales import clean_sales
+from starload.cleaning.customers import clean_customers, screen_customers
+from starload.cleaning.products import roll_up_stock, screen_stock
+from starload.cleaning.sales import clean_sales, screen_sales
 from starload.operators.joins import broadcast_if_small
 from starload.schemas import DELIVERY, DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, LINE
 from starload.sources.tables import read_table
@@ -20,16 +20,22 @@ from starload.warehouse.spec import TableSpec
 
 @dataclass(frozen=True)
 class Feed:
-    """A raw table of deliveries, the cleaning that applies to each delivery, and the table that it fills."""
+    """A raw table of deliveries, the cleaning that applies to each delivery, and the table that it fills.
+
+    ``screen`` also keeps rows with a ``fault``, so that a delivery which cleaning would empty stays in sight.
+    """
 
     table: str
     clean: Callable[..., DataFrame]
+    screen: Callable[..., DataFrame]
     target: TableSpec
 
     def with_date_formats(self, date_formats: Sequence[str]) -> Feed:
         """The same feed, whose dates, if it has any, may also follow these Spark patterns."""
-        has_dates = "date" in self.target.types.values()
-        return replace(self, clean=partial(self.clean, date_formats=date_formats)) if has_dates else self
+        if "date" not in self.target.types.values():
+            return self
+        clean, screen = (partial(step, date_formats=date_formats) for step in (self.clean, self.screen))
+        return replace(self, clean=clean, screen=screen)
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return read_table(spark, data_dir, self.table)
@@ -38,9 +44,13 @@ class Feed:
         return self.clean(self.read(spark, data_dir))
 
 
-SALES_FEED = Feed("ventes_raw", partial(clean_sales, batch=[DELIVERY]), FACT_SALES)
-CUSTOMER_FEED = Feed("clients_raw", partial(clean_customers, batch=[DELIVERY]), DIM_CUSTOMERS)
-PRODUCT_FEED = Feed("produits_raw", partial(roll_up_stock, batch=[DELIVERY], order=LINE), DIM_PRODUCTS)
+def _per_delivery(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    return partial(step, batch=[DELIVERY], order=LINE)
+
+
+SALES_FEED = Feed("ventes_raw", _per_delivery(clean_sales), _per_delivery(screen_sales), FACT_SALES)
+CUSTOMER_FEED = Feed("clients_raw", _per_delivery(clean_customers), _per_delivery(screen_customers), DIM_CUSTOMERS)
+PRODUCT_FEED = Feed("produits_raw", _per_delivery(roll_up_stock), _per_delivery(screen_stock), DIM_PRODUCTS)
 
 FEEDS = (SALES_FEED, CUSTOMER_FEED, PRODUCT_FEED)
 

@@ -11,10 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starload.cleaning.faults import MISSING_REQUIRED
 from starload.functions.aggregates import first_non_null, sorted_list, total, value_total
 from starload.functions.money import line_amount
 from starload.operators.columns import drop_null_required, fill_defaults
 from starload.operators.joins import attach
+from starload.operators.screening import FAULT
 from starload.operators.unions import union_all
 from starload.schemas import DELIVERY, DIM_PRODUCTS, PRODUCT_FIELDS
 
@@ -40,15 +42,20 @@ def roll_up_stock(joined: DataFrame, batch: Sequence[str] = (), order: str | Non
     Where a product's rows disagree, each attribute takes its own first non-null value by ``order``, while the
     stock value uses every row's own price.
     """
-    return (
-        drop_null_required(joined, "produit_id")
-        .groupBy(*batch, "produit_id")
-        .agg(
-            *(first_non_null(name, order).alias(name) for name in PRODUCT_FIELDS),
-            total("quantite_dispo").alias("quantite_total_stock"),
-            value_total(F.col("quantite_dispo"), F.col("prix_catalogue")).alias("valeur_stock"),
-            stocked_depots().alias("entrepots_concernes"),
-        )
+    return _per_product(drop_null_required(joined, "produit_id"), batch, order)
+
+
+def screen_stock(joined: DataFrame, batch: Sequence[str] = (), order: str | None = None) -> DataFrame:
+    """The rows of :func:`roll_up_stock` and one for each batch's stock without a product, told apart by ``fault``."""
+    return _per_product(joined, batch, order).withColumn(FAULT, F.when(F.col("produit_id").isNull(), MISSING_REQUIRED))
+
+
+def _per_product(joined: DataFrame, batch: Sequence[str], order: str | None) -> DataFrame:
+    return joined.groupBy(*batch, "produit_id").agg(
+        *(first_non_null(name, order).alias(name) for name in PRODUCT_FIELDS),
+        total("quantite_dispo").alias("quantite_total_stock"),
+        value_total(F.col("quantite_dispo"), F.col("prix_catalogue")).alias("valeur_stock"),
+        stocked_depots().alias("entrepots_concernes"),
     )
 
 

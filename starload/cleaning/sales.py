@@ -103,5 +103,16 @@ def clean_sales(
 
     Deduplication comes first: a sale whose first copy is invalid is lost even if a later copy is valid.
     """
-    first_copies = keep_first(raw, [_sale_number(raw), *batch], order) if "vente_id" in raw.columns else raw
-    return price_sales(where_parsed(assess_sales(first_copies, date_formats), F.col(FAULT).isNull()), batch)
+    assessed = assess_sales(_first_copies(raw, batch, order), date_formats)
+    return price_sales(where_parsed(assessed, F.col(FAULT).isNull()), batch)
+
+
+def screen_sales(
+    raw: DataFrame, batch: Sequence[str] = (), order: str = LINE, date_formats: Sequence[str] = ()
+) -> DataFrame:
+    """Every first copy as a fact row with its ``fault``. Those without one are what :func:`clean_sales` keeps."""
+    return price_sales(assess_sales(_first_copies(raw, batch, order), date_formats), [*batch, FAULT])
+
+
+def _first_copies(raw: DataFrame, batch: Sequence[str], order: str) -> DataFrame:
+    return keep_first(raw, [_sale_number(raw), *batch], order) if "vente_id" in raw.columns else raw

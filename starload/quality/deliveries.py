@@ -62,8 +62,7 @@ def _exceeds_median(share: Column, others: Column, margin: Fraction) -> Column:
 
 def limit_report(feed: Feed, deliveries: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per delivery and column, the cleaned rows beyond the target's limits, and whether the load must be refused."""
-    checked = check_batches(feed.clean(deliveries), feed.target, DELIVERY)
-    verdicts = deliveries.select(DELIVERY).distinct().join(checked, DELIVERY, "left").fillna(0).fillna(False)
+    verdicts = check_batches(feed.screen(deliveries), feed.target, DELIVERY, only=F.col(FAULT).isNull())
     by_column = verdicts.unpivot([DELIVERY, "rows_checked", "refused"], list(columns), "column_name", "violations")
     table_name = F.lit(feed.target.name).alias("table_name")
     return by_column.select(table_name, DELIVERY, "column_name", "rows_checked", "violations", "refused")

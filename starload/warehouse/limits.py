@@ -13,11 +13,14 @@ from starload.scratch import materialize
 from starload.warehouse.spec import TableSpec
 
 
-def violation_counts(rows: DataFrame, spec: TableSpec) -> list[Column]:
-    """Aggregates over ``rows``: ``rows_checked``, then under each field's name the rows that break its limits."""
-    sent_as = dict(rows.dtypes)
-    per_field = (F.count_if(field.is_violated(sent_as[field.name])).alias(field.name) for field in spec.fields)
-    return [F.count("*").alias("rows_checked"), *per_field]
+def violation_counts(rows: DataFrame, spec: TableSpec, only: Column | bool = True) -> list[Column]:
+    """Aggregates over ``rows``: ``rows_checked``, then under each field's name the rows that break its limits.
+
+    Rows for which ``only`` does not hold count nowhere.
+    """
+    sent_as, counts = dict(rows.dtypes), F.lit(only)
+    per_field = (F.count_if(counts & field.is_violated(sent_as[field.name])).alias(field.name) for field in spec.fields)
+    return [F.count_if(counts).alias("rows_checked"), *per_field]
 
 
 def is_within_limits(rows: DataFrame, spec: TableSpec) -> Column:
@@ -26,9 +29,9 @@ def is_within_limits(rows: DataFrame, spec: TableSpec) -> Column:
     return ~F.greatest(*(field.is_violated(sent_as[field.name]) for field in spec.fields))
 
 
-def check_batches(rows: DataFrame, spec: TableSpec, batch: str) -> DataFrame:
+def check_batches(rows: DataFrame, spec: TableSpec, batch: str, only: Column | bool = True) -> DataFrame:
     """One row per batch with its :func:`violation_counts` and whether it is ``refused``."""
-    counts = rows.groupBy(batch).agg(*violation_counts(rows, spec))
+    counts = rows.groupBy(batch).agg(*violation_counts(rows, spec, only))
     return counts.withColumn("refused", F.greatest(F.lit(0), *spec.types) > 0)
 
 

@@ -15,7 +15,7 @@ from starload.operators.cooccurrence import frequent_memberships
 from starload.operators.joins import attach, broadcast_if_small, find_hot_keys
 from starload.operators.running import running_totals
 from starload.operators.screening import rejected_rows
-from starload.quality.queries import quality_gate
+from starload.quality.queries import enforce_constraints, quality_gate
 from starload.reports.queries import stock_cover_days
 from starload.sources.tables import read_table
 from starload.warehouse.folder import VersionedFolder
@@ -55,6 +55,11 @@ def test_sales_are_parsed_once_and_only_after_their_copies_are_gone(spark, sampl
     assert (after_shuffle.count("regexp_replace(date_vente"), before_shuffle.count("RLIKE")) == (1, 0)
 
 
+def test_limits_are_reported_from_one_scan_of_each_feed(spark, sample_dir):
+    plan = plan_of(enforce_constraints(spark, sample_dir))
+    assert (plan.count("FileScan"), plan.count("Join")) == (3, 0)
+
+
 def test_the_gate_scans_each_table_once_and_only_its_required_columns(spark, sample_dir):
     assert re.findall(r"ReadSchema: struct<(.*)>", plan_of(quality_gate(spark, sample_dir))) == [
         "date_vente:date,quantite:int,prix_unitaire:decimal(10,2),canal:string",
