@@ -19,7 +19,8 @@ from starload.schemas import DELIVERY, LINE, SALE_FIELDS
 from starload.scratch import materialize
 from starload.sources.sales_csv import MISSING_MARKERS
 
-MAX_COLUMNS = 32
+# Files are first read at a usual width. Spark's CSV parser raises an error for a record beyond the widest.
+_USUAL_WIDTH, _WIDEST = 32, 20_480
 
 # Dates as in 15.03.2026, 2026-03-15 14:30:00 and 03/15/2026. Where day-first also reads, it wins.
 EXPORT_DATE_FORMATS = ("d.M.yyyy", "yyyy-M-d HH:mm:ss", "M/d/yyyy")
@@ -27,33 +28,46 @@ EXPORT_DATE_FORMATS = ("d.M.yyyy", "yyyy-M-d HH:mm:ss", "M/d/yyyy")
 Exports = Mapping[datetime, str | Sequence[str]]
 
 
-def read_sales_exports(
-    spark: SparkSession, exports: Exports, max_columns: int = MAX_COLUMNS
-) -> tuple[DataFrame, DataFrame]:
+def read_sales_exports(spark: SparkSession, exports: Exports) -> tuple[DataFrame, DataFrame]:
     """The records of the files or folders delivered at each time, and each file's ``absent_columns``.
 
     A record has ``livre_le``, the sale fields as text, and a ``ligne_id`` that orders it by file name and place.
-    Fields go by exact header name among a file's first ``max_columns``. Absent ones and missing markers are null.
+    Fields go by exact header name, however far to the right. Absent ones and missing markers are null.
     """
-    names = [f"cell_{place}" for place in range(max_columns)]
-    schema, cells = ", ".join(f"{name} string" for name in names), F.array(*names).alias("cells")
-    scans = (
-        spark.read.csv(paths if isinstance(paths, str) else list(paths), schema, escape='"', multiLine=True).select(
-            timestamp_literal(delivered_at).alias(DELIVERY), "_metadata.file_path", cells
-        )
-        for delivered_at, paths in exports.items()
-    )
-    rows, file = materialize(union_all(scans).withColumn("place", F.monotonically_increasing_id())), "file_path"
-    headers = materialize(
-        rows.groupBy(DELIVERY, file).agg(F.min("place").alias("top"), F.min_by("cells", "place").alias("header"))
-    )
+    file, absent = "file_path", F.array_except(F.lit([*SALE_FIELDS]), "header")
+    rows, headers = _read_cells(spark, exports, _USUAL_WIDTH)
+    width = headers.where(F.size(absent) > 0).agg(F.max("width")).first()[0] or 0
+    if width > _USUAL_WIDTH:
+        rows, headers = _read_cells(spark, exports, min(width, _WIDEST))
     positions = {f"{name}_at": F.array_position("header", name).cast("int") - 1 for name in SALE_FIELDS}
     markers = [F.lit(marker) for marker in MISSING_MARKERS]
     fields = (null_if_in(F.get("cells", f"{name}_at"), markers).alias(name) for name in SALE_FIELDS)
     records = (
-        attach(rows, headers.withColumns(positions).drop("header"), [DELIVERY, file], spread_by="place")
+        attach(rows, headers.withColumns(positions).drop("header", "width"), [DELIVERY, file], spread_by="place")
         .where(F.col("place") > F.col("top"))
         .select(F.struct(file, "place").alias(LINE), DELIVERY, *fields)
     )
-    absent = F.array_except(F.lit([*SALE_FIELDS]), "header").alias("absent_columns")
-    return records, headers.select(DELIVERY, file, absent)
+    return records, headers.select(DELIVERY, file, absent.alias("absent_columns"))
+
+
+def _read_cells(spark: SparkSession, exports: Exports, n_cells: int) -> tuple[DataFrame, DataFrame]:
+    """The first ``n_cells`` cells of every record, and each file's ``header`` with a bound on its full ``width``."""
+    names = [f"cell_{place}" for place in range(n_cells)]
+    # A record with any other number of cells also comes as text, and cannot have more of them than its commas allow.
+    reader = spark.read.schema(", ".join(f"{name} string" for name in [*names, "record"]))
+    reader = reader.options(escape='"', multiLine=True, columnNameOfCorruptRecord="record")
+    width = F.octet_length("record") - F.octet_length(F.replace("record", F.lit(","))) + 1
+    columns = ["_metadata.file_path", F.array(*names).alias("cells"), width.alias("width")]
+    scans = (
+        reader.csv(paths if isinstance(paths, str) else list(paths)).select(
+            timestamp_literal(delivered_at).alias(DELIVERY), *columns
+        )
+        for delivered_at, paths in exports.items()
+    )
+    rows = materialize(union_all(scans).withColumn("place", F.monotonically_increasing_id()))
+    headers = rows.groupBy(DELIVERY, "file_path").agg(
+        F.min("place").alias("top"),
+        F.min_by("cells", "place").alias("header"),
+        F.min_by("width", "place").alias("width"),
+    )
+    return rows, materialize(headers)

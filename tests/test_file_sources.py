@@ -134,3 +134,11 @@ class TestStaging:
     def test_reading_before_staging_fails(self, spark, tmp_path):
         with pytest.raises(FileNotFoundError):
             read_staged_records(spark, str(tmp_path))
+
+
+def test_export_columns_are_found_behind_any_number_of_unnamed_ones(spark, tmp_path):
+    (tmp_path / "wide.csv").write_text(f"vente_id{',' * 70}canal\n1\n2{',' * 70}web\n")
+    (tmp_path / "narrow.csv").write_text("canal,vente_id\nshop,3\n")
+    records, files = read_sales_exports(spark, {datetime(2026, 3, 2): str(tmp_path)})
+    assert tuples(records, "vente_id", "canal") == [("1", None), ("2", "web"), ("3", "shop")]
+    assert files.where("array_contains(absent_columns, 'canal')").isEmpty()
