@@ -18,8 +18,8 @@ from starload.llm.pii import default_span_model, mask_personal_data
 from starload.llm.quality import MIN_SCORE, train_quality_model
 from starload.llm.queries import read_corpus_table
 from starload.operators.columns import unused_name
-from starload.operators.joins import broadcast_if_small
-from starload.scratch import Iteration, scope
+from starload.operators.joins import attach
+from starload.scratch import Iteration, materialize, scope
 from starload.session import session_builder
 
 
@@ -37,7 +37,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     is_first = F.col("doc_id") == F.col("component_id")
     ids = jaccard_components(docs).where("doc_id IS NOT NULL").groupBy("doc_id")
     ids = ids.agg(F.bool_or(is_first).alias("stays"), F.count("*").alias("rows"))
-    unusual = broadcast_if_small(ids.where("NOT stays OR rows > 1"))
+    unusual = materialize(ids.where("NOT stays OR rows > 1"))
     single, repeated = _by_id(docs, unusual, "anti"), unusual.where("stays")
     if repeated.isEmpty():
         return single
@@ -47,7 +47,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row of an id that leaks a benchmark item. Rows without a text or an id stay."""
     leaks = find_benchmark_matches(docs, read_corpus_table(spark, sf_dir, "benchmark"))
-    return _by_id(docs, broadcast_if_small(leaks.select("doc_id").distinct()), "anti")
+    return _by_id(docs, leaks.select("doc_id").distinct(), "anti")
 
 
 def mask_private_details(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,9 +80,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _by_id(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
-    """The documents whose id is (``semi``) or is not (``anti``) listed, with their columns in order."""
-    other = unused_name(docs, "listed_id")
-    return docs.join(listed.select(F.col("doc_id").alias(other)), F.col("doc_id") == F.col(other), how)
+    """The documents whose id is (``semi``) or is not (``anti``) listed. A hot id, or null, is spread over tasks."""
+    return attach(docs, listed.select("doc_id"), ["doc_id"], how, spread_by=F.spark_partition_id(), narrow=True)
 
 
 if __name__ == "__main__":
