@@ -18,10 +18,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.llm.arrays import GOLDEN, bounds_of, mix, number_distinct, parcels, ranges, run_bounds, struct
+from starload.llm.links import shuffles_released
 from starload.llm.texts import CHUNK_BYTES, Texts, byte_table, chunks, id_and_text, map_texts
 from starload.operators.joins import attach
 from starload.scratch import materialize, staged
@@ -39,8 +40,9 @@ _LETTERS = byte_table(byte for byte in range(256) if byte > 127 or bytes([byte])
 # A feature that a language lacks is scored as if its frequency were this fraction of the least one kept.
 _UNSEEN_DISCOUNT = 0.1
 _TRAINING_CHUNK_BYTES = 2**23
-# Mean scores are compared to so many places, so that the order of a sum cannot break a tie.
-_PLACES = 9
+# Word scores are multiples of this, so that they fit single precision and their sums are exact in any order.
+_STEP = 2.0**-18
+_LEVELS_PER_DOUBLING = 8
 _READING_TYPE = "struct<n_words: bigint, sums: array<double>, unknown: array<bigint>>"
 
 
@@ -61,7 +63,7 @@ class Lexicon:
     @classmethod
     def gather(cls, entries: DataFrame, languages: tuple[str, ...], longest_gram: int) -> Lexicon:
         """From a bounded number of rows ``(feature, lang, gain)``."""
-        table = entries.select("feature", "lang", "gain").toArrow().sort_by("feature")
+        table = entries.toArrow().sort_by("feature")
         features = table["feature"].to_numpy().view(np.uint64)
         numbers = pc.index_in(table["lang"], pa.array(languages, pa.string())).to_numpy().astype(np.int16)
         bounds = run_bounds(features)
@@ -105,7 +107,8 @@ class Lexicon:
         entries = ranges(self.bounds[found], counts)
         cells = self.entry_languages[entries].astype(np.int64) * size + np.repeat(owners, counts)
         sums = np.bincount(cells, self.gains[entries], len(self.languages) * size)
-        return sums.reshape(len(self.languages), size) / np.maximum(n_known, 1), n_known > 0
+        means = sums.reshape(len(self.languages), size) / np.maximum(n_known, 1)
+        return np.rint(means / _STEP) * _STEP, n_known > 0
 
 
 @dataclass(frozen=True)
@@ -134,28 +137,21 @@ def train_language_model(
         partial(_count_features, longest_gram=longest_gram),
         "lang string, kind int, feature bigint, word string, count bigint",
     )
-    with staged(counted.groupBy("lang", "kind", "feature", "word").agg(F.sum("count").alias("count"))) as counts:
+    counts = counted.groupBy("lang", "kind", "feature", "word").agg(F.sum("count").alias("count"))
+    with shuffles_released(rows.sparkSession), staged(counts) as counts:
         is_word, share = F.col("kind") == _WORD, F.col("count") / F.col("total")
-        totals = counts.groupBy("lang", "kind").agg(F.sum("count").alias("total"), F.count("*").alias("entries"))
+        totals = counts.groupBy("lang", "kind").agg(F.sum("count").alias("total"))
         languages = totals.where(is_word).orderBy(F.desc("total"), "lang").take(MAX_LANGUAGES + 1)
         if len(languages) > MAX_LANGUAGES:
             raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages")
-        names, n_words = tuple(row.lang for row in languages), sum(row.total for row in languages)
 
         least_share = F.when(is_word, min([min_share, *(1 / row.total for row in languages)])).otherwise(min_share)
-        gain = F.log(share / (least_share * _UNSEEN_DISCOUNT)).cast("float")
+        gain = (F.rint(F.log(share / (least_share * _UNSEEN_DISCOUNT)) / _STEP) * _STEP).cast("float")
         entries = counts.join(F.broadcast(totals), ["lang", "kind"]).withColumn("gain", gain)
         words, grams = entries.where(is_word), entries.where(~is_word & (share >= min_share))
         if grams.count() > max_entries:
             raise ValueError(f"The model would have more than {max_entries} n-gram entries; raise min_share")
-        if sum(row.entries for row in languages) <= broadcast_words:
-            return LanguageModel(Lexicon.gather(words.union(grams), names, longest_gram))
-
-        # Each entry of a common word stands for n_words / broadcast_words uses or more, which bounds their number.
-        is_common = F.avg("count").over(Window.partitionBy("feature")) * broadcast_words >= n_words
-        words = words.withColumn("is_common", is_common)
-        lexicon = Lexicon.gather(words.where("is_common").drop("is_common").union(grams), names, longest_gram)
-        return LanguageModel(lexicon, materialize(_corrections(words.where("NOT is_common"), lexicon)))
+        return _assemble(words, grams, tuple(row.lang for row in languages), longest_gram, broadcast_words)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -172,7 +168,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     readings = docs.select("doc_id", model.lexicon.read("text").alias("reading")).select("doc_id", "reading.*")
     if model.rare_words is not None:
         readings = _corrected(readings, model.rare_words, len(languages))
-    means = F.when(F.col("n_words") > 0, F.transform("sums", lambda total: F.round(total / F.col("n_words"), _PLACES)))
+    means = F.when(F.col("n_words") > 0, F.transform("sums", lambda total: total / F.col("n_words")))
     winner = F.get(F.lit(languages), F.array_position("means", F.col("best")).cast("int") - 1)
     odds = F.aggregate("means", F.lit(0.0), lambda total, mean: total + F.exp(mean - F.col("best")))
     return (
@@ -183,18 +179,40 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _corrections(entries: DataFrame, lexicon: Lexicon) -> DataFrame:
+def _assemble(
+    words: DataFrame, grams: DataFrame, languages: tuple[str, ...], longest_gram: int, room: int
+) -> LanguageModel:
+    """Gather the n-grams and the most frequent words that fit in ``room`` entries, and write the other words."""
+    gains = F.map_from_entries(F.collect_list(F.struct("lang", "gain"))).alias("gains")
+    level = F.floor(F.log2(F.sum("count")) * _LEVELS_PER_DOUBLING).alias("level")
+    with staged(words.groupBy("feature", "word").agg(gains, level)) as vocabulary:
+        overflow = _overflowing_level(vocabulary, room)
+        is_common = F.col("level") > overflow
+        common = vocabulary.where(is_common).select("feature", F.explode("gains").alias("lang", "gain"))
+        lexicon = Lexicon.gather(common.union(grams.select(common.columns)), languages, longest_gram)
+        if overflow < 0:
+            return LanguageModel(lexicon)
+        return LanguageModel(lexicon, materialize(_corrections(vocabulary.where(~is_common), lexicon)))
+
+
+def _overflowing_level(vocabulary: DataFrame, room: int) -> int:
+    """The first level, from the most frequent down, that does not fit; -1 if all do. There are at most 504."""
+    levels = vocabulary.groupBy("level").agg(F.sum(F.size("gains")))
+    for level, n_entries in sorted(levels.collect(), reverse=True):
+        room -= n_entries
+        if room < 0:
+            return level
+    return -1
+
+
+def _corrections(vocabulary: DataFrame, lexicon: Lexicon) -> DataFrame:
     """For each word that the lexicon lacks, its own gains less those of its backoff, by language."""
 
     def difference(lang: Column, backoff: Column) -> Column:
-        return F.coalesce(F.try_element_at("gains", lang), F.lit(0.0)) - backoff
+        return (F.coalesce(F.try_element_at("gains", lang), F.lit(0.0)) - backoff).cast("float")
 
-    return (
-        entries.groupBy("feature", "word")
-        .agg(F.map_from_entries(F.collect_list(F.struct("lang", "gain"))).alias("gains"))
-        .withColumn("reading", lexicon.read("word"))
-        .select("feature", F.zip_with(F.lit(list(lexicon.languages)), "reading.sums", difference).alias("correction"))
-    )
+    correction = F.zip_with(F.lit(list(lexicon.languages)), "reading.sums", difference).alias("correction")
+    return vocabulary.withColumn("reading", lexicon.read("word")).select("feature", correction)
 
 
 def _corrected(readings: DataFrame, rare_words: DataFrame, n_languages: int) -> DataFrame:

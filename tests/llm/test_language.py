@@ -61,7 +61,7 @@ def test_scores_match_a_word_by_word_backoff(spark, broadcast_words):
 def test_a_word_seen_once_outweighs_its_letters_without_being_gathered(spark):
     training = [("aa", "kalo loka " * 500), ("bb", f"{'zu ' * 1000}kaloka")]
     model = train_language_model(spark.createDataFrame(training, SCHEMA), min_share=0.01, broadcast_words=3)
-    assert model.rare_words.count() == 3
+    assert model.rare_words.count() == 1
     guesses = identify_language(documents([(1, "Kaloka"), (1, "lokalo"), (None, "zu")]), model)
     assert tuples(guesses, "doc_id", "lang_pred") == [(None, "bb"), (1, "aa"), (1, "bb")]
 
