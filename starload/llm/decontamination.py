@@ -66,11 +66,14 @@ def find_benchmark_matches(
     Up to ``broadcast_windows`` counted windows, the benchmark is broadcast and only matches are shuffled. Beyond
     that, the documents' windows that pass a :func:`sieve` meet it in a join whose hot keys are salted.
 
-    A window needs ``MIN_FIXED_WORDS`` words that are no placeholders, so null, empty and very short texts match
+    An alignment needs ``MIN_FIXED_WORDS`` fixed words in all its windows together. A word is fixed if it is no
+    placeholder, or is capitalised and unchanged, like the "Who" of a question. Null, empty and very short texts match
     nothing. An item shorter than the window must occur whole. Texts of any length are read whole. Documents without
     an id are skipped. Rows that share an id are aligned apart and add up to one document. Repeated items count once.
     """
-    windows = materialize(_item_windows(benchmark, window).withColumnRenamed("position", "item_position"))
+    min_fixed = min(MIN_FIXED_WORDS, window)
+    windows = _item_windows(benchmark, window).where(F.col("item_tokens") >= min_fixed)
+    windows = materialize(windows.withColumnRenamed("position", "item_position"))
     n_windows, widths = windows.agg(F.count("*"), F.collect_set("width")).first()
     texts = id_and_text(docs).where("doc_id IS NOT NULL").withColumn("digest", F.xxhash64("text"))
     values = F.slice("words", F.col("position") + 1, window).alias("values")
@@ -85,12 +88,17 @@ def find_benchmark_matches(
     def filled(slot: Column) -> Column:
         return F.struct(slot.kind.alias("kind"), slot.value.alias("was"), F.get("values", slot.offset).alias("now"))
 
+    def is_parameter(slot: Column) -> Column:
+        return ~_is_name(slot) | (slot.value != F.get("values", slot.offset))
+
     item = ["doc_id", "item_id", "item_digest", "item_tokens"]
     covers = F.sequence("item_position", F.col("item_position") + F.col("width") - 1)
+    parameters = F.transform(F.filter("slots", is_parameter), lambda slot: F.col("item_position") + slot.offset)
     alignments = (
-        hits.withColumns({"covered": covers, "slots": F.transform("slots", filled)})
+        hits.withColumns({"covered": covers, "parameters": parameters, "slots": F.transform("slots", filled)})
         .groupBy(*item, "digest", "is_template", F.col("position") - F.col("item_position"))
-        .agg(_union("covered").alias("covered"), _union("slots").alias("slots"))
+        .agg(*(_union(name).alias(name) for name in ("covered", "parameters", "slots")))
+        .where(F.size("covered") - F.size("parameters") >= min_fixed)
     )
     changed = F.exists("slots", lambda slot: slot.was != slot.now)
     return (
@@ -190,7 +198,6 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     return (
         _windows(items, window, F.array(F.greatest(F.least(F.size("words"), F.lit(window)), F.lit(1))))
         .withColumns({"item_digest": F.xxhash64("text"), "item_tokens": F.size("words"), "slots": slots})
-        .where(F.col("width") - F.size("slots") >= min(MIN_FIXED_WORDS, window))
         .select("key", "item_id", "item_digest", "item_tokens", "is_template", "position", "width", "slots")
     )
 
@@ -199,11 +206,15 @@ def _union(arrays: str) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
 
+def _is_name(slot: Column) -> Column:
+    return slot.kind == F.xxhash64(F.lit(NAME))
+
+
 def _is_consistent(slots: Column) -> Column:
     """Whether each value of the item has one replacement throughout, and different names stay different."""
 
     def all_differ(values: Column) -> Column:
         return F.size(F.array_distinct(values)) == F.size(values)
 
-    names = F.filter(slots, lambda slot: slot.kind == F.xxhash64(F.lit(NAME)))
+    names = F.filter(slots, _is_name)
     return all_differ(slots.was) & all_differ(names.now)

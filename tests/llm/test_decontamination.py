@@ -56,6 +56,25 @@ def test_copies_and_consistent_rewrites_are_caught(spark, broadcast_windows):
         assert ("BroadcastHashJoin" in plan) == (broadcast_windows > 0)
 
 
+@pytest.mark.parametrize("broadcast_windows", [1000, 0])
+def test_rewrites_of_questions_dense_in_slots_are_caught(spark, broadcast_windows):
+    items = [
+        (1, "Tom runs 12 km in 3 hours. Mary runs 20 km in 4 hours. Who is faster?"),
+        (2, "Tom has 5 kg, Mary has 7 kg and Bob has 3 kg. How many kg in all?"),
+        (3, "Tom weighs 50 kg, Mary 70 kg, Bob 30 kg. Who weighs most?"),
+    ]
+    rows = [
+        (1, "Ana runs 15 miles in 5 minutes. Ravi runs 18 miles in 2 minutes. Who is faster?"),
+        (2, "Ana has 2 lb, Ravi has 9 lb and Lena has 4 lb. How many lb in all?"),
+        (3, "Ana weighs 90 lb, Ravi 80 lb, Lena 60 lb. Who weighs most?"),
+        (4, "Ana runs 15 miles in 5 minutes. Ana runs 18 miles in 2 minutes. Who is faster?"),
+        (5, "Ana runs 15 miles in 5 minutes. Ravi runs 18 miles a week."),
+    ]
+    benchmark = spark.createDataFrame(items, SCHEMA)
+    matches = find_benchmark_matches(documents(rows), benchmark, broadcast_windows=broadcast_windows)
+    assert tuples(matches, "doc_id", "item_id", "coverage", "reparameterised") == [(n, n, 1.0, True) for n in (1, 2, 3)]
+
+
 def test_two_rewrites_under_one_id_do_not_hide_each_other(spark):
     rewrites = [QUESTION.format("Zoë", 3, "g", "Ravi", "Zoë"), QUESTION.format("Al", 5, "oz", "Bo", "Al")]
     matches = find_benchmark_matches(documents((1, text) for text in rewrites), spark.createDataFrame(ITEMS, SCHEMA))
