@@ -2,7 +2,7 @@
 
 The model scores whole candidate spans by their shape, checksums and context, and chooses their boundaries and types
 together. Matches of the strict patterns always stay, and the model adds what they miss: national telephone formats,
-disguised addresses, IPv6, social security numbers, credentials, and names after a title.
+disguised addresses, IPv6, social security numbers, credentials, and names.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starload.llm.arrays import bounds_of
 from starload.llm.pii_examples import made_up_examples
-from starload.llm.pii_features import CUE_PATTERN, Tokens
+from starload.llm.pii_features import Tokens
 from starload.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
 from starload.llm.semi_crf import OUTSIDE, Segments, SemiCrf, fit_semi_crf
 from starload.llm.texts import Texts, id_and_text, map_texts
@@ -93,14 +93,13 @@ class _LocatedTokens(Tokens):
 
 def _find_spans(model: SemiCrf, column: pa.Array) -> Iterator[tuple[int, str, list[Span], list[Span]]]:
     """For each text that has spans: its row, the text, the patterns' spans and the model's."""
-    rows = np.flatnonzero(pc.match_substring_regex(column, CUE_PATTERN).fill_null(False))
-    strings = column.take(rows).to_pylist()
+    strings = column.fill_null("").to_pylist()
     certain, added = [pattern_spans(text) for text in strings], [[] for _ in strings]
     tokens = _LocatedTokens(strings)
     for start, end, kind in model.decode(tokens.free_candidates(certain)):
         span = Span(KINDS[kind], int(tokens.first_points[start]), int(tokens.end_points[end - 1]))
         added[tokens.owners[start]].append(span)
-    return (found for found in zip(rows.tolist(), strings, certain, added, strict=True) if found[2] or found[3])
+    return (found for found in zip(range(len(strings)), strings, certain, added, strict=True) if found[2] or found[3])
 
 
 def _list_spans(model: SemiCrf, column: pa.Array) -> pa.Array:

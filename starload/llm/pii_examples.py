@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from random import Random
 
 from starload.llm.pii_features import SECRET_NAMES, TITLES
+from starload.llm.pii_names import GIVEN_NAMES, PARTICLES
 from starload.llm.pii_patterns import Span, passes_luhn
 
 # In a format, "#" is a digit, "%" a lower-case hexadecimal digit, "^" an upper-case letter or a digit, "*" any letter
@@ -19,6 +20,7 @@ _PERSONAL = {
     "email": (
         "«{mailbox}@{host}»", "<«{mailbox}@{host}»>", "«{mailbox} @ {host}»", "«{mailbox} [at] {word} [dot] {top}»",
         "«{mailbox}(at){host}»", "«{mailbox} (at) {word} (dot) {top}»", "«{mailbox}[at]{host}»",
+        "«{mailbox} at {word} dot {top}»", "«{word} at {word} dot {top}»", "«{spelled_address}»",
     ),
     "ip": ("«{byte}.{byte}.{byte}.{byte}»",) * 3 + ("«2001:db8:%%%%:%%%%:%%%%:%%%:%%%%:%%%%»",),
     "card": ("«{card}»",),
@@ -31,8 +33,14 @@ _PERSONAL = {
         "{secret}=«{credential}»", '{secret} = "«{credential}»"', "{secret}: «{credential}»",
         "{secret}='«{credential}»'", '"{secret}": "«{credential}»"', "{secret} = «{credential}»",
         f"«AKIA{'^' * 16}»", f"«AKIA{'{capital}' * 16}»", f"«ghp_{'*' * 36}»", f"«sk-{'*' * 32}»",
+        "{secret}=«{letters}»", '{secret} = "«{letters}»"', "{setting}: «{letters}»",
+    ),
+    "name": (
+        "{title}. «{Word} {Word}»", "{title}. «{Word}» {word}", "{title} «{Word} {Word}»", "{title} «{Word}»,",
+        "«{Given} {Word}»", "{common} «{Given} {Word}»", "«{long_name}»", "«{long_name}» {word}",
+        "{greeting} «{Given}»,", "{greeting} «{Word} {Word}»", "{introduction} «{Word} {Word}»",
+        "«{Word} {Word}» {speaks}",
     ),
-    "name": ("{title}. «{Word} {Word}»", "{title}. «{Word}» {word}", "{title} «{Word} {Word}»", "{title} «{Word}»,"),
 }
 _HARMLESS = (
     "#", "##", "###", "####", "#####", "########", "#.#", "#.##", "##{percent}", "$#,###.##", "#,###,###", "(####)",
@@ -43,7 +51,8 @@ _HARMLESS = (
     "{not_card}", "{not_card}", "{not_card}", "%" * 8, "%" * 32, "%" * 40, "^" * 6, "^" * 20,
     "@{word}", "## @ $#.##", "(at {word})", "{title} {word}", "{title}, {word}",
     "{secret} {word}", "{secret}, {word}", "{secret} ##", "{secret}. {Word}", "{secret}. {Word} {Word}",
-    "{Secret} {Word}", "{Secret} {Word} {Word}",
+    "{Secret} {Word}", "{Secret} {Word} {Word}", "{Word} {Word}", "the {Word} {Word}", "{Word} {Word} {Word}",
+    "{common} {Word} {Word} {common}", "{word} at the dot {common}", "at {common} {word} dot {word}", "dot {top}",
 )
 _FILLER_WEIGHTS = {"{word} ": 4, "{common} ": 4, "{Word} ": 2, "{word}, ": 1, "{word}. ": 1, "{word}: ": 1}
 _COMMON_WORDS = "the of and to in is for on at with by from a was or call me see de la und el".split()
@@ -85,6 +94,8 @@ def _draw(field: str, random: Random) -> str:
             return random.choice(string.ascii_uppercase + string.digits)
         case "capital":
             return random.choice(string.ascii_uppercase)
+        case "letter":
+            return random.choice(string.ascii_letters)
         case "*":
             return random.choice(string.ascii_letters + string.digits)
         case "percent":
@@ -105,6 +116,8 @@ def _draw(field: str, random: Random) -> str:
             return number
         case "title":
             return random.choice(TITLES).title()
+        case "Given":
+            return random.choice(GIVEN_NAMES).title()
         case "Secret":
             return random.choice(SECRET_NAMES).title()
         case "secret":
@@ -115,5 +128,19 @@ def _draw(field: str, random: Random) -> str:
         "top": ("com", "org", "net", "example"),
         "call": ("tel", "Tel.", "phone:", "fax", "mobile:"),
         "credential": ("%" * 18, "%" * 32, "%" * 40, "#" + "*" * 11, "*" * 23 + "#", "{word}###", "{Word}####"),
+        "letters": ("{word}{word}", "{letter}" * 20),
+        "setting": [f"{{word}}_{name}" for name in SECRET_NAMES],
+        "spelled_address": (
+            "{word} dot {word} at {word} dot {top}", "{word} at {word} dot {word} dot {top}",
+            "{word} AT {word} DOT {top}",
+        ),
+        "long_name": (
+            "{Given} {Given} {Word}", "{Given} {capital}. {Word}", "{Given} {Word}-{Word}", "{Given}-{Given} {Word}",
+            "{Given} {particle} {Word}", "{Given} O'{Word}", "{Given} Mc{Word}",
+        ),
+        "particle": PARTICLES,
+        "greeting": ("Dear", "Hello", "Regards,"),
+        "introduction": ("my name is", "I am", "written by", "signed by"),
+        "speaks": ("said", "says", "wrote"),
     }
     return _fill(random.choice(choices[field]), random)

@@ -1,8 +1,8 @@
 """Candidate spans of personal data, and the whole-span features that describe them.
 
-A token is a run of letters and digits, or one punctuation mark. A candidate has at most ``MAX_SPAN_TOKENS`` tokens
-and holds a *cue*: a digit, an at sign, a bracketed "at", an access key's prefix, or the word after one that announces
-a name or a secret.
+A token is a run of letters and digits, or one punctuation mark. A candidate has at most ``MAX_SPAN_TOKENS`` tokens.
+It lies in a run of capitalised words, or holds a *cue*: a digit, an at sign, a bracketed "at", the word "dot", an
+access key's prefix, or the word after one that announces a name or a secret.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 
 from starload.llm.arrays import GOLDEN, bounds_of, combine, ranges
+from starload.llm.pii_names import GIVEN_NAMES, PARTICLES
 from starload.llm.semi_crf import Segments
 from starload.llm.texts import ALPHANUMERIC, Texts, byte_table
 
@@ -24,9 +25,6 @@ SECRET_NAMES = ("password", "passwd", "pwd", "token", "secret", "key")
 # The first four characters of a cloud access key.
 KEY_PREFIX = "AKIA"
 
-# A text without a match has no cue.
-CUE_PATTERN = rf"{KEY_PREFIX}|(?i)[0-9@]|[(\[]\s*at\b|\b({'|'.join(TITLES + SECRET_NAMES)})\b"
-
 _PUNCTUATION, _DIGITS = byte_table(string.punctuation.encode()), byte_table(string.digits.encode())
 _UPPER_CASE = byte_table(string.ascii_uppercase.encode())
 _LOWER, _TITLE, _UPPER, _CAMEL, _NUMBER, _MIXED = range(256, 262)
@@ -40,7 +38,7 @@ class Tokens:
         self.words = words = texts.words(ALPHANUMERIC, _PUNCTUATION)
         self.starts, self.ends, self.owners = words.starts, words.starts + words.lengths, words.owners
         starts, ends, lengths = self.starts, self.ends, words.lengths
-        digit_places, is_upper = np.flatnonzero(texts.classify(_DIGITS)), texts.classify(_UPPER_CASE)
+        digit_places, is_upper = np.flatnonzero(texts.classify(_DIGITS)), _capitals(texts)
         self._digits = np.append(np.searchsorted(digit_places, starts), len(digit_places))
         n_digits = np.diff(self._digits)
         n_upper = np.diff(np.searchsorted(np.flatnonzero(is_upper), starts), append=int(is_upper.sum()))
@@ -68,6 +66,13 @@ class Tokens:
         self._colons = bounds_of(self._kinds == ord(":"))
         self._announces = self._is_one_of([*TITLES]) + 2 * self._is_one_of([*SECRET_NAMES])
         self._announcers = bounds_of(self._announces > 0)
+        self._ends_setting = (self._announces > 1) & self._glued & (np.roll(self._kinds, 1) == ord("_"))
+        self._is_capitalised = (self._kinds >= _TITLE) & (self._kinds <= _CAMEL)
+        self._is_given_name = self._is_capitalised.copy()
+        self._is_given_name[self._is_capitalised] = np.isin(self._hashes[self._is_capitalised], _hashes_of(GIVEN_NAMES))
+        self._given_names = bounds_of(self._is_given_name)
+        self._is_particle = self._is_one_of(PARTICLES)
+        self._particles = bounds_of(self._is_particle)
 
         outline = np.where(is_mark, self._kinds, np.where(self._is_one_of(["at", "dot"]), 1, 0))
         powers = np.cumprod(np.full(len(starts), GOLDEN))
@@ -82,18 +87,27 @@ class Tokens:
         announced = self._near(self._announces > 0, tokens, self._previous_word(tokens))
         bracketed = self._is_one_of(["at"]) & np.isin(self._near(self._kinds, tokens, tokens - 1), list(b"(["))
         is_cue = (self._kinds >= _NUMBER) | (self._kinds == ord("@")) | bracketed | announced & (self._kinds >= _LOWER)
-        is_cue |= self._prefixes == _hashes_of([KEY_PREFIX])
-        next_cue, next_barred = (
-            np.minimum.accumulate(np.where(marked, tokens, len(tokens))[::-1])[::-1] for marked in (is_cue, barred)
+        is_cue |= (self._prefixes == _hashes_of([KEY_PREFIX])) | self._is_one_of(["dot"])
+        next_cue, next_barred, run_ends = (
+            np.minimum.accumulate(np.where(marked, tokens, len(tokens))[::-1])[::-1]
+            for marked in (is_cue, barred, ~self._continues_run())
         )
-        limits = np.minimum(next_barred, self.words.bounds[self.owners + 1])
-        counts = np.minimum(tokens + MAX_SPAN_TOKENS, limits) - next_cue
-        openers = np.flatnonzero(counts > 0)
+        limits = np.minimum(np.minimum(next_barred, self.words.bounds[self.owners + 1]), tokens + MAX_SPAN_TOKENS)
+        openers = np.flatnonzero((next_cue < limits) | self._is_capitalised & ~barred)
         for at in range(0, len(openers), _STARTS_PER_STEP):
             step = openers[at : at + _STARTS_PER_STEP]
-            starts, ends = np.repeat(step, counts[step]), ranges(next_cue[step] + 1, counts[step])
+            starts, lasts = np.repeat(step, limits[step] - step), ranges(step, limits[step] - step)
+            in_run = self._is_capitalised[starts] & self._is_capitalised[lasts] & (lasts < run_ends[starts])
+            chosen = in_run | (lasts >= next_cue[starts])
+            starts, ends = starts[chosen], lasts[chosen] + 1
             yield Segments(starts, ends, self._features(starts, ends))
 
+    def _continues_run(self) -> np.ndarray:
+        """Capitalised words, and what joins them in a name: particles, hyphens, apostrophes and an initial's stop."""
+        after_initial = np.roll((self._kinds == _UPPER) & (self.words.lengths == 1), 1)
+        joins = (self._kinds == ord("-")) | (self._kinds == ord("'")) | (self._kinds == ord(".")) & after_initial
+        return self._is_capitalised | self._is_particle | joins & self._glued
+
     def _features(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
         last, n_tokens, n_digits = end - 1, end - first, self._digits[end] - self._digits[first]
         parity = self._digits[end] % 2
@@ -111,6 +125,8 @@ class Tokens:
         word_before = self._near(self._hashes, first, self._previous_word(first))
         announced_as = self._near(self._announces, first, self._previous_word(first))
         mark_before = np.minimum(self._near(self._kinds, first, first - 1), _LOWER)
+        token_after, opens_as_name = self._near(self._hashes, last, end), self._is_given_name[first]
+        n_given, n_particles = (total[end] - total[first] for total in (self._given_names, self._particles))
         features = (
             (np.zeros_like(first),),
             (shapes,),
@@ -133,6 +149,12 @@ class Tokens:
             (announced_as,),
             (announced_as, mark_before, kinds),
             (self._announcers[end] > self._announcers[first],),
+            (self._near(self._ends_setting, first, self._previous_word(first)), mark_before, n_tokens),
+            (opens_as_name, self._kinds[last]),
+            (opens_as_name, n_given, n_particles, kinds),
+            (word_before, self._near(self._hashes, first, first - 2)),
+            (token_after, kinds),
+            (self._hashes[last], outline),
         )
         return np.column_stack([combine(*parts) + np.uint64(number) for number, parts in enumerate(features)])
 
@@ -156,6 +178,14 @@ class Tokens:
         return np.isin(self._hashes, _hashes_of(words))
 
 
+def _capitals(texts: Texts) -> np.ndarray:
+    """1 at the first byte of each upper-case letter, in any script."""
+    marks, wide = texts.classify(_UPPER_CASE).copy(), np.flatnonzero(texts.data > 127)
+    letters = np.frombuffer(texts.data[wide].tobytes().decode().encode("utf-32-le"), "<U1")
+    marks[wide[texts.data[wide] >> 6 == 3]] = np.strings.isupper(letters)
+    return marks
+
+
 def _hashes_of(words: list[str]) -> np.ndarray:
     listed = Texts.of(words)
     return listed.hash_words(listed.words(ALPHANUMERIC))

@@ -28,12 +28,19 @@ FOUND_BY_THE_MODEL = [
     ("use password=9f3b7c1e5a2d4086be here", "secret", "9f3b7c1e5a2d4086be"),
     (f'set token = "{"0a1b2c3d4e" * 4}" first', "secret", "0a1b2c3d4e" * 4),
     ("We met Dr. Maria Okonkwo at noon", "name", "Maria Okonkwo"),
+    ("We met Maria Okonkwo at noon", "name", "Maria Okonkwo"),
+    ("my name is Émeka Adeyemi, hello", "name", "Émeka Adeyemi"),
+    ("a letter from John F. Tolvane arrived", "name", "John F. Tolvane"),
+    ("write to jane at example dot org soon", "email", "jane at example dot org"),
+    ("use api_key=qwhzkplmvbnxtrsd here", "secret", "qwhzkplmvbnxtrsd"),
+    ("access_token: kQzRwpLmXvBnTsdYhG", "secret", "kQzRwpLmXvBnTsdYhG"),
 ]
 HARMLESS = [
     "Licensed under the Apache License, Version 2.0.",
     "On 2024-03-15 at 14:30 we sold 1,250 units for $19.99 each, up 12%.",
     "The key to a secret garden is a token of trust.",
     "The Secret Service flew to Key West.",
+    "Look at the red dot on the map of the United Kingdom.",
     "Order 4111111111111112 ships with build 999.10.300.4 of release 3.11.2",
 ]
 
