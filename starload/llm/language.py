@@ -4,8 +4,8 @@ After Jauhiainen, Lindén and Jauhiainen, "HeLI, a Word-Based Backoff Method for
 word that any language knows is scored by its log frequency in each. Any other word is scored by the mean over its
 longest n-grams that some language knows. A text goes to the language with the best mean over its words.
 
-Every word of the training texts is known, however rare. As many as a broadcast allows are scored during the scan. The
-others stay in a table, and a join then replaces their backoff scores with their own.
+Every word and n-gram of the training texts is known, however rare. As many as a broadcast allows are scored during the
+scan. The others stay in tables, and joins then correct the scores of the words that depend on them.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.llm.arrays import GOLDEN, bounds_of, mix, number_distinct, parcels, ranges, run_bounds, struct
@@ -33,6 +33,7 @@ MIN_SHARE = 5e-6
 MAX_LANGUAGES = 2_000
 MAX_ENTRIES = 10_000_000
 BROADCAST_WORDS = 1_000_000
+BROADCAST_GRAMS = 1_000_000
 
 _WORD = 0
 _SPACE = ord(" ")
@@ -43,7 +44,10 @@ _TRAINING_CHUNK_BYTES = 2**23
 # Word scores are multiples of this, so that they fit single precision and their sums are exact in any order.
 _STEP = 2.0**-18
 _LEVELS_PER_DOUBLING = 8
-_READING_TYPE = "struct<n_words: bigint, sums: array<double>, unknown: array<bigint>>"
+_READING_TYPE = (
+    "struct<n_words: bigint, sums: array<double>, unknown: array<bigint>, "
+    "unsure: array<struct<feature: bigint, word: string>>>"
+)
 
 
 @dataclass(frozen=True)
@@ -55,52 +59,62 @@ class Lexicon:
 
     languages: tuple[str, ...]
     longest_gram: int
+    has_all_grams: bool
     features: pd.Index
     bounds: np.ndarray
     entry_languages: np.ndarray
     gains: np.ndarray
 
     @classmethod
-    def gather(cls, entries: DataFrame, languages: tuple[str, ...], longest_gram: int) -> Lexicon:
+    def gather(cls, entries: DataFrame, languages: tuple[str, ...], longest_gram: int, has_all_grams: bool) -> Lexicon:
         """From a bounded number of rows ``(feature, lang, gain)``."""
         table = entries.toArrow().sort_by("feature")
         features = table["feature"].to_numpy().view(np.uint64)
         numbers = pc.index_in(table["lang"], pa.array(languages, pa.string())).to_numpy().astype(np.int16)
-        bounds = run_bounds(features)
-        return cls(languages, longest_gram, pd.Index(features[bounds[:-1]]), bounds, numbers, table["gain"].to_numpy())
+        bounds, gains = run_bounds(features), table["gain"].to_numpy()
+        return cls(languages, longest_gram, has_all_grams, pd.Index(features[bounds[:-1]]), bounds, numbers, gains)
 
     def read(self, text: Column | str) -> Column:
-        """A struct of ``n_words`` (0 without a letter), their score ``sums`` by language, and the ``unknown`` ones."""
+        """A struct of ``n_words`` (0 without a letter), their score ``sums`` by language, and the ``unknown`` ones.
+
+        An unknown word whose backoff may need an n-gram that is not held here is also ``unsure``, once per chunk.
+        """
         # Every distinct word of a chunk has a score per language, so many languages call for smaller chunks.
         chunk_bytes = CHUNK_BYTES // (1 + len(self.languages) // 32)
         return map_texts(self._read_texts, _READING_TYPE, F.make_valid_utf8(text), chunk_bytes)
 
     def _read_texts(self, column: pa.Array) -> pa.Array:
         words, rows = _DistinctWords(column), np.arange(len(column) + 1, dtype=np.int32)
-        scores, is_known = self._word_scores(words)
+        scores, is_known, lacks_gram = self._word_scores(words)
         sums = np.array([np.bincount(words.owners, each[words.numbers], len(column)) for each in scores], np.float64)
         has_letter = pc.match_substring_regex(column, r"\pL").fill_null(False)
         unknown = np.flatnonzero(~is_known[words.numbers])
         unknown_bounds = np.searchsorted(words.owners[unknown], rows).astype(np.int32)
+        unsure = np.flatnonzero(lacks_gram & (not self.has_all_grams))
+        unsure = unsure[np.argsort(words.places[unsure])]
+        unsure_bounds = np.searchsorted(words.owners[words.places[unsure]], rows).astype(np.int32)
+        unsure_words = struct(feature=words.hashes[unsure].view(np.int64), word=words.spellings(unsure))
         return struct(
             n_words=pc.if_else(has_letter, np.bincount(words.owners, minlength=len(column)), 0),
             sums=pa.ListArray.from_arrays(rows * len(self.languages), sums.T.ravel()),
             unknown=pa.ListArray.from_arrays(unknown_bounds, words.hashes[words.numbers[unknown]].view(np.int64)),
+            unsure=pa.ListArray.from_arrays(unsure_bounds, unsure_words),
         )
 
-    def _word_scores(self, words: _DistinctWords) -> tuple[np.ndarray, np.ndarray]:
-        """One row per language and one column per distinct word, and whether each word is known as a whole."""
+    def _word_scores(self, words: _DistinctWords) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Scores by language and distinct word, whether each word is known whole, and whether it missed an n-gram."""
         size = len(words.hashes)
-        scores, is_known = self._mean_gains(words.hashes, np.arange(size), size)
-        is_scored = is_known.copy()
+        scores, n_known = self._mean_gains(words.hashes, np.arange(size), size)
+        is_known, lacks_gram = n_known > 0, np.zeros(size, bool)
         for length in range(self.longest_gram, 0, -1):
-            left = np.flatnonzero(~is_scored)
+            left = np.flatnonzero(n_known == 0)
             grams, owners = _character_grams(words.code_points(left), length)
-            scores[:, left], is_scored[left] = self._mean_gains(grams, owners, len(left))
-        return scores, is_known
+            scores[:, left], n_known[left] = self._mean_gains(grams, owners, len(left))
+            lacks_gram[left] |= n_known[left] < np.bincount(owners, minlength=len(left))
+        return scores, is_known, lacks_gram
 
     def _mean_gains(self, hashes: np.ndarray, owners: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each language and owner, the mean gain of the owner's known features; and whether it has any."""
+        """For each language and owner, the mean gain of the owner's known features; and how many it has."""
         found = self.features.get_indexer(hashes)
         found, owners = found[found >= 0], owners[found >= 0]
         counts, n_known = self.bounds[found + 1] - self.bounds[found], np.bincount(owners, minlength=size)
@@ -108,15 +122,19 @@ class Lexicon:
         cells = self.entry_languages[entries].astype(np.int64) * size + np.repeat(owners, counts)
         sums = np.bincount(cells, self.gains[entries], len(self.languages) * size)
         means = sums.reshape(len(self.languages), size) / np.maximum(n_known, 1)
-        return np.rint(means / _STEP) * _STEP, n_known > 0
+        return np.rint(means / _STEP) * _STEP, n_known
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``rare_words`` holds the words that the lexicon has no room for, each with the ``correction`` to its backoff."""
+    """``rare_words`` holds the words that the lexicon has no room for, each with the ``correction`` to its backoff.
+
+    If the lexicon lacks some n-grams, ``grams`` holds all of them, each with its ``gains`` by language.
+    """
 
     lexicon: Lexicon
     rare_words: DataFrame | None = None
+    grams: DataFrame | None = None
 
 
 def train_language_model(
@@ -125,12 +143,14 @@ def train_language_model(
     min_share: float = MIN_SHARE,
     max_entries: int = MAX_ENTRIES,
     broadcast_words: int = BROADCAST_WORDS,
+    broadcast_grams: int = BROADCAST_GRAMS,
 ) -> LanguageModel:
     """Count the words and character n-grams of all rows whose ``text`` and ``lang`` are not null.
 
-    All words are kept. At most ``broadcast_words`` pairs of a word and a language are gathered, which affects the
-    cost and never the result. For the backoff, a language keeps the n-grams that make up at least ``min_share`` of
-    those of their length. Raises ``ValueError`` beyond ``max_entries`` of these, or ``MAX_LANGUAGES`` languages.
+    All are kept, and how many are gathered affects the cost and never the result. At most ``broadcast_words`` pairs
+    of a word and a language are. Beyond ``broadcast_grams`` pairs of an n-gram and a language, only the n-grams are
+    gathered that make up ``min_share`` of those of their length in some language. An unseen feature always counts as
+    rarer than that share. Raises ``ValueError`` beyond ``max_entries`` such pairs, or ``MAX_LANGUAGES`` languages.
     """
     rows = labelled.select(F.col("lang").cast("string"), F.make_valid_utf8("text").alias("text")).dropna()
     counted = rows.mapInArrow(
@@ -145,13 +165,17 @@ def train_language_model(
         if len(languages) > MAX_LANGUAGES:
             raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages")
 
-        least_share = F.when(is_word, min([min_share, *(1 / row.total for row in languages)])).otherwise(min_share)
+        totals = totals.withColumn("largest", F.max("total").over(Window.partitionBy("kind")))
+        least_share = F.least(F.lit(min_share), 1 / F.col("largest"))
         gain = (F.rint(F.log(share / (least_share * _UNSEEN_DISCOUNT)) / _STEP) * _STEP).cast("float")
         entries = counts.join(F.broadcast(totals), ["lang", "kind"]).withColumn("gain", gain)
-        words, grams = entries.where(is_word), entries.where(~is_word & (share >= min_share))
-        if grams.count() > max_entries:
-            raise ValueError(f"The model would have more than {max_entries} n-gram entries; raise min_share")
-        return _assemble(words, grams, tuple(row.lang for row in languages), longest_gram, broadcast_words)
+        words, grams, table = entries.where(is_word), entries.where(~is_word), None
+        if grams.count() > min(broadcast_grams, max_entries):
+            table = materialize(grams.groupBy("feature").agg(_gains_by_language(), F.max(share).alias("share")))
+            grams = table.where(F.col("share") >= min_share).select("feature", F.explode("gains").alias("lang", "gain"))
+            if grams.count() > max_entries:
+                raise ValueError(f"The lexicon would have more than {max_entries} n-gram entries; raise min_share")
+        return _assemble(words, grams, table, tuple(row.lang for row in languages), longest_gram, broadcast_words)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -166,8 +190,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     if not languages:
         return docs.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     readings = docs.select("doc_id", model.lexicon.read("text").alias("reading")).select("doc_id", "reading.*")
-    if model.rare_words is not None:
-        readings = _corrected(readings, model.rare_words, len(languages))
+    if model.rare_words is not None or model.grams is not None:
+        readings = _corrected(readings, model)
     means = F.when(F.col("n_words") > 0, F.transform("sums", lambda total: total / F.col("n_words")))
     winner = F.get(F.lit(languages), F.array_position("means", F.col("best")).cast("int") - 1)
     odds = F.aggregate("means", F.lit(0.0), lambda total, mean: total + F.exp(mean - F.col("best")))
@@ -179,20 +203,29 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _gains_by_language() -> Column:
+    return F.map_from_entries(F.collect_list(F.struct("lang", "gain"))).alias("gains")
+
+
 def _assemble(
-    words: DataFrame, grams: DataFrame, languages: tuple[str, ...], longest_gram: int, room: int
+    words: DataFrame,
+    grams: DataFrame,
+    gram_table: DataFrame | None,
+    languages: tuple[str, ...],
+    longest_gram: int,
+    room: int,
 ) -> LanguageModel:
     """Gather the n-grams and the most frequent words that fit in ``room`` entries, and write the other words."""
-    gains = F.map_from_entries(F.collect_list(F.struct("lang", "gain"))).alias("gains")
     level = F.floor(F.log2(F.sum("count")) * _LEVELS_PER_DOUBLING).alias("level")
-    with staged(words.groupBy("feature", "word").agg(gains, level)) as vocabulary:
+    with staged(words.groupBy("feature", "word").agg(_gains_by_language(), level)) as vocabulary:
         overflow = _overflowing_level(vocabulary, room)
         is_common = F.col("level") > overflow
         common = vocabulary.where(is_common).select("feature", F.explode("gains").alias("lang", "gain"))
-        lexicon = Lexicon.gather(common.union(grams.select(common.columns)), languages, longest_gram)
+        entries = common.union(grams.select(common.columns))
+        lexicon = Lexicon.gather(entries, languages, longest_gram, gram_table is None)
         if overflow < 0:
-            return LanguageModel(lexicon)
-        return LanguageModel(lexicon, materialize(_corrections(vocabulary.where(~is_common), lexicon)))
+            return LanguageModel(lexicon, grams=gram_table)
+        return LanguageModel(lexicon, materialize(_corrections(vocabulary.where(~is_common), lexicon)), gram_table)
 
 
 def _overflowing_level(vocabulary: DataFrame, room: int) -> int:
@@ -215,18 +248,45 @@ def _corrections(vocabulary: DataFrame, lexicon: Lexicon) -> DataFrame:
     return vocabulary.withColumn("reading", lexicon.read("word")).select("feature", correction)
 
 
-def _corrected(readings: DataFrame, rare_words: DataFrame, n_languages: int) -> DataFrame:
-    """Add the corrections of each row's unknown words to its sums. Only those words' hashes are shuffled."""
+def _unseen_words(readings: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each unsure word that no language knows, with the ``gains`` of its backoff over the table of all n-grams."""
+    unseen, languages = readings.select(F.inline("unsure")).dropDuplicates(["feature"]), list(model.lexicon.languages)
+    if model.rare_words is not None:
+        unseen = unseen.join(model.rare_words, "feature", "anti")
+    unseen = materialize(unseen)
+    list_grams = partial(_list_grams, longest_gram=model.lexicon.longest_gram)
+    uses = unseen.mapInArrow(list_grams, "feature bigint, kind int, gram bigint")
+    grams = model.grams.select(F.col("feature").alias("gram"), "gains")
+    means = (F.avg(F.coalesce(F.try_element_at("gains", F.lit(lang)), F.lit(0.0))) for lang in languages)
+    return (
+        attach(uses, grams, ["gram"], "inner", spread_by="feature")
+        .groupBy("feature", "kind")
+        .agg(F.array(*(F.rint(mean / _STEP) * _STEP for mean in means)).alias("means"))
+        .groupBy("feature")
+        .agg(F.map_from_arrays(F.lit(languages), F.max_by("means", "kind")).alias("gains"))
+        .join(unseen, "feature")
+    )
+
+
+def _corrected(readings: DataFrame, model: LanguageModel) -> DataFrame:
+    """Add the corrections of each row's unknown words to its sums. Only those words are shuffled, never the texts."""
     readings = materialize(readings.withColumn("row", F.monotonically_increasing_id()))
+    words, n_languages = model.rare_words, len(model.lexicon.languages)
+    if model.grams is not None:
+        unseen = materialize(_corrections(_unseen_words(readings, model), model.lexicon))
+        words = unseen if words is None else words.union(unseen)
     uses = readings.select("row", F.explode("unknown").alias("feature"))
     totals = F.array(*(F.sum(F.get("correction", number)) for number in range(n_languages))).alias("correction")
-    corrections = attach(uses, rare_words, ["feature"], "inner", spread_by="row").groupBy("row").agg(totals)
+    corrections = attach(uses, words, ["feature"], "inner", spread_by="row").groupBy("row").agg(totals)
     corrected = F.zip_with("sums", "correction", lambda total, correction: total + correction)
     return readings.join(corrections, "row", "left").withColumn("sums", F.coalesce(corrected, "sums"))
 
 
 class _DistinctWords:
-    """The lower-cased runs of letters in some texts. ``numbers`` and ``owners`` give each run's word and text."""
+    """The lower-cased runs of letters in some texts. ``numbers`` and ``owners`` give each run's word and text.
+
+    ``places`` names one run of each distinct word.
+    """
 
     def __init__(self, column: pa.Array) -> None:
         spaced = pc.replace_substring_regex(column, r"[^\x00-\x7F\pL\pM]+", " ")
@@ -234,12 +294,12 @@ class _DistinctWords:
         words = self._texts.words(_LETTERS)
         hashes = self._texts.hash_words(words)
         self.numbers, distinct = number_distinct(hashes)
-        self.owners, self.hashes = words.owners, hashes[distinct]
+        self.owners, self.hashes, self.places = words.owners, hashes[distinct], distinct
         self._starts, self._lengths = words.starts[distinct], words.lengths[distinct]
 
-    def spellings(self) -> pa.Array:
-        letters = self._texts.data[ranges(self._starts, self._lengths)]
-        return parcels(letters, bounds_of(self._lengths)).cast(pa.string())
+    def spellings(self, chosen: np.ndarray | slice = slice(None)) -> pa.Array:
+        letters = self._texts.data[ranges(self._starts[chosen], self._lengths[chosen])]
+        return parcels(letters, bounds_of(self._lengths[chosen])).cast(pa.string())
 
     def code_points(self, chosen: np.ndarray | slice) -> np.ndarray:
         """The code points of the chosen words, with one space before, between and after them."""
@@ -262,6 +322,18 @@ def _character_grams(points: np.ndarray, length: int) -> tuple[np.ndarray, np.nd
     return mix(rolled[firsts]), bounds_of(spaces)[firsts + 1] - 1
 
 
+def _list_grams(batches: Iterator[pa.RecordBatch], longest_gram: int) -> Iterator[pa.RecordBatch]:
+    """One row for each n-gram of each ``word``, with the word's hash as ``feature`` and the length as ``kind``."""
+    for batch in batches:
+        for part in chunks(batch["word"]):
+            words = _DistinctWords(batch["word"][part])
+            features, points = words.hashes.view(np.int64), words.code_points(slice(None))
+            for length in range(1, longest_gram + 1):
+                grams, owners = _character_grams(points, length)
+                kinds = np.full(len(grams), length, np.int32)
+                yield pa.record_batch({"feature": features[owners], "kind": kinds, "gram": grams.view(np.int64)})
+
+
 def _count_features(batches: Iterator[pa.RecordBatch], longest_gram: int) -> Iterator[pa.RecordBatch]:
     """Counts per chunk of one language. A feature's ``kind`` is 0 for a word, and otherwise its length."""
     for batch in batches:

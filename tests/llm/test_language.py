@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 import regex
 
-from starload.llm.language import BROADCAST_WORDS, MIN_SHARE, identify_language, train_language_model
+from starload.llm.language import BROADCAST_GRAMS, BROADCAST_WORDS, MIN_SHARE, identify_language, train_language_model
 from starload.llm.queries import language_id, read_corpus_table
 from tests.llm.corpus import documents, odd_documents, prose
 from tests.support.results import tuples
@@ -26,7 +26,7 @@ def features_of(word, length):
     return [padded[at : at + length] for at in range(len(padded) - length + 1)]
 
 
-def brute_force_scores(training, text):
+def brute_force_scores(training, text, min_share=MIN_SHARE):
     counts = {
         length: [Counter(f for word in known.split() for f in features_of(word, length)) for _, known in training]
         for length in (0, 4, 3, 2, 1)
@@ -35,7 +35,8 @@ def brute_force_scores(training, text):
     def word_scores(word):
         for length, tables in counts.items():
             if known := [each for each in features_of(word, length) if any(each in table for table in tables)]:
-                shares = [[table[each] / table.total() or MIN_SHARE / 10 for each in known] for table in tables]
+                unseen = min(min_share, *(1 / table.total() for table in tables)) / 10
+                shares = [[table[each] / table.total() or unseen for each in known] for table in tables]
                 return np.log(shares).mean(axis=1)
         return np.zeros(len(training))
 
@@ -58,6 +59,22 @@ def test_scores_match_a_word_by_word_backoff(spark, broadcast_words):
         assert score == pytest.approx(1 / (1 + math.exp(-abs(first - second))), abs=1e-5)
 
 
+@pytest.mark.parametrize("room", [(BROADCAST_WORDS, BROADCAST_GRAMS), (BROADCAST_WORDS, 0), (3, 0)])
+def test_rare_grams_decide_an_unseen_word_whether_gathered_or_joined(spark, room):
+    training = [("aa", "kalo loka " * 600), ("bb", f"{'zu ' * 1000}kaloxi ñu")]
+    texts = ["aloxi", "kaloxi zu", "kalox Kalox lokalo", "ñ", "qq", "xixi aloxi ñuzu"]
+    with configured(NO_BROADCAST):
+        labelled = spark.createDataFrame(training, SCHEMA)
+        model = train_language_model(labelled, min_share=0.01, broadcast_words=room[0], broadcast_grams=room[1])
+        guesses = tuples(identify_language(documents(enumerate(texts)), model))
+    assert (model.grams is None) == (room[1] == BROADCAST_GRAMS)
+    assert guesses[0][1] == "bb"
+    for (_, lang, score), text in zip(guesses, texts, strict=True):
+        first, second = brute_force_scores(training, text, min_share=0.01)
+        assert lang == ("aa" if first >= second else "bb")
+        assert score == pytest.approx(1 / (1 + math.exp(-abs(first - second))), abs=1e-5)
+
+
 def test_a_word_seen_once_outweighs_its_letters_without_being_gathered(spark):
     training = [("aa", "kalo loka " * 500), ("bb", f"{'zu ' * 1000}kaloka")]
     model = train_language_model(spark.createDataFrame(training, SCHEMA), min_share=0.01, broadcast_words=3)
