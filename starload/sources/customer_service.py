@@ -6,7 +6,7 @@ once, so that no later step calls the service again. A ``total_pages`` that rise
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -43,9 +43,24 @@ def fetch_listings(listings: DataFrame, archive: VersionedFolder, client: PageCl
     A pass asks a listing for no more pages than have succeeded so far, and a task gives a listing up at its first
     failed request. So a failure wastes fewer requests than there were good pages before it.
     """
-    passes = [_fetch(listings.withColumn("page", F.lit(1)), client, first_id=0)]
+
+    def answer(wanted: DataFrame, number: int) -> DataFrame:
+        return _fetch(wanted, client, first_id=number * client.connections * _IDS_PER_PARTITION)
+
+    return fetch_in_passes(listings, archive, answer)
+
+
+def fetch_in_passes(
+    listings: DataFrame, archive: VersionedFolder, answer: Callable[[DataFrame, int], DataFrame]
+) -> DataFrame:
+    """Like :func:`fetch_listings`, from any source of responses.
+
+    ``answer`` gets the wanted pages (``collecte_id``, ``url``, ``page``) and the number of their pass, from 0. It
+    returns their responses, already written down, with at least one row for a page that failed.
+    """
+    passes = [answer(listings.withColumn("page", F.lit(1)), 0)]
     while not (wanted := materialize(_next_pages(passes[-1]))).isEmpty():
-        passes.append(_fetch(wanted, client, first_id=len(passes) * client.connections * _IDS_PER_PARTITION))
+        passes.append(answer(wanted, len(passes)))
     return archive.replace(union_all(passes).drop("url"))
 
 
