@@ -12,17 +12,18 @@ from starload.cleaning.feeds import SALES_FEED
 from starload.cleaning.products import join_stock
 from starload.cleaning.sales import assess_sales
 from starload.operators.cooccurrence import frequent_memberships
-from starload.operators.joins import attach, broadcast_if_small, find_hot_keys
+from starload.operators.joins import attach, broadcast_if_small, find_hot_keys, with_keys
 from starload.operators.running import running_totals
 from starload.operators.screening import rejected_rows
 from starload.quality.queries import enforce_constraints, quality_gate
 from starload.reports.queries import stock_cover_days
+from starload.schemas import DIM_CUSTOMERS
 from starload.sources.tables import read_table
 from starload.warehouse.folder import VersionedFolder
 from starload.warehouse.loading import load_batch
 from starload.warehouse.members import describe_sales
 from starload.warehouse.table import ParquetTable
-from tests.support.results import values
+from tests.support.results import tuples, values
 from tests.support.rows import night, table
 from tests.support.sessions import NO_BROADCAST, configured
 
@@ -136,6 +137,55 @@ def test_a_delivery_neither_shuffles_nor_rewrites_the_stored_sales(spark, sample
     assert "ReadSchema: struct<vente_id:bigint,date_chargement:timestamp_ntz>" in plans[0]
 
 
+class TestTooManySupersededRowsToBroadcast:
+    @pytest.fixture
+    def resent(self, spark):
+        return spark.range(10).selectExpr("id AS client_id", "'resent' AS nom")
+
+    @pytest.fixture
+    def target(self, spark, tmp_path, monkeypatch, resent):
+        monkeypatch.setattr("starload.warehouse.table.BROADCAST_SUPERSEDED_KEYS", 0)
+        stored = ParquetTable(spark, str(tmp_path), DIM_CUSTOMERS)
+        load_batch(stored, spark.range(1_000).selectExpr("id AS client_id", "'first' AS nom"), night(1))
+        load_batch(stored, resent, night(2))
+        with configured(NO_BROADCAST):
+            yield stored
+
+    @pytest.fixture
+    def plans(self, target, monkeypatch):
+        written, write = [], target.folder.write
+        monkeypatch.setattr(target.folder, "write", lambda rows: written.append(plan_of(rows)) or write(rows))
+        return written
+
+    def test_loads_and_lookups_shuffle_only_the_rows_of_their_keys(self, target, resent, plans):
+        load_batch(target, resent, night(3))
+        found = target.matching(resent)
+        for plan in (plans[0], plan_of(found)):
+            between_scan_and_shuffle = plan.split(target.folder.path)[0].rsplit("Exchange", 1)[-1]
+            assert re.search("BroadcastHashJoin .* LeftSemi", between_scan_and_shuffle)
+        assert tuples(found, "date_chargement", "date_modification") == [(night(1), night(3))] * 10
+
+    def test_a_key_costs_no_more_for_having_been_resent_often(self, target, resent, monkeypatch):
+        looked_up = []
+
+        def counting(*arguments):
+            looked_up.append((found := with_keys(*arguments)).count())
+            assert "LeftAnti" not in plan_of(found)
+            return found
+
+        monkeypatch.setattr("starload.warehouse.table.with_keys", counting)
+        for number in (3, 4, 5):
+            load_batch(target, resent, night(number))
+        assert looked_up == [looked_up[0]] * 3
+
+    def test_compaction_is_one_shuffle_and_leaves_sorted_files(self, target, plans):
+        before = tuples(target.read())
+        target.compact()
+        assert (plans[0].count("Exchange"), plans[0].count("FileScan")) == (1, 1)
+        assert tuples(target.folder.read()) == before
+        assert [row.client_id for row in target.read().collect()] == list(range(1_000))
+
+
 def test_rare_items_make_no_pairs(spark):
     rows = spark.range(3_000).selectExpr("id % 3 AS basket", "if(id < 6, id DIV 3, id) AS item", "1000 AS size")
     assert values(frequent_memberships(rows, 3), "item") == [0, 0, 0, 1, 1, 1]

@@ -1,5 +1,6 @@
 """Publishing, limits and loads. What every target must do is tested on Parquet and on a SQL database."""
 
+from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -163,6 +164,19 @@ class TestParquetTable:
         load_batch(reopened, customers({"client_id": 9}), night(3))
         assert tuples(reopened.read().where("client_id = 9"), *AUDIT_COLUMNS) == [(night(2), night(3))]
 
+    def test_stored_rows_with_null_or_repeated_keys_or_no_load_time_survive_loads_and_compaction(self, spark, tmp_path):
+        stored = [(1, STORED_AT), (2, None), (3, STORED_AT), (3, None), (None, STORED_AT), (None, STORED_AT)]
+        target = ParquetTable(spark, str(tmp_path), DIM_CUSTOMERS)
+        target.folder.replace(table("dim_clients", *({"client_id": key, "date_chargement": at} for key, at in stored)))
+        load_batch(target, customers({}), night(1))
+        for number in (2, 3, 4):
+            load_batch(target, customers({}, {}, {}, {}), night(number))
+        first_loads = [(1, STORED_AT), (2, night(2)), (3, STORED_AT), (3, night(2)), (4, night(2))]
+        expected = Counter([(None, STORED_AT, STORED_AT)] * 2 + [(*first, night(4)) for first in first_loads])
+        assert Counter(tuples(target.read(), "client_id", *AUDIT_COLUMNS)) == expected
+        compact_table(target)
+        assert Counter(tuples(target.folder.read(), "client_id", *AUDIT_COLUMNS)) == expected
+
     def test_a_crash_before_the_commit_shows_nothing(self, target):
         before = tuples(target.read())
         with crash_at_commit("clients"):
